@@ -24,6 +24,7 @@ from stationcast.streaming.feeds import StreamOptions
 JOBS: dict[str, Callable] = {
     "extract": ingest.extract,
     "load": ingest.load,
+    "audit-files": ingest.audit_files,
     "validate": screen.validate,
     "chart-station-counts": screen.chart_station_counts,
     "chart-gaps": screen.chart_gaps,
@@ -76,6 +77,8 @@ OPTIONS: dict[str, dict] = {
     "sample_fraction": {"type": float, "help": "share of the train rows used in the search"},
     "n_folds": {"type": int, "help": "number of time-ordered folds"},
     "inputs": {"nargs": "+", "help": "the columns that the model sees"},
+    "settings": {"type": json.loads, "help": 'settings to override, such as {"depth": 6}'},
+    "grid": {"type": json.loads, "help": 'candidates, such as [{"depth": 3}, {"depth": 5}]'},
     "values": {"type": json.loads, "help": 'settings to sweep, such as {"depth": [3, 5]}'},
     "every": {"help": "time between batches, such as '1 minute'; without it, stop when caught up"},
     "files_per_batch": {"type": int, "help": "most files in one batch"},

@@ -1,5 +1,7 @@
 """Cutting CSV lines into cells when neither their number nor their order is known in advance."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def cell_text(cells: Column, position: Column) -> Column:
-    """The text of the cell at `position` (from 0); null if it is empty or absent."""
-    cell = F.get(cells, position)
-    return F.when(~cell.isin("", '""'), unquote(cell))
+def pick_cells(cells: Column, positions: Iterable[Column]) -> Column:
+    """The text of the cells at `positions` (from 1); null where a cell is empty or absent."""
+    picked = F.array(*[F.get(cells, position - 1) for position in positions])
+    return F.transform(picked, lambda cell: F.when(~cell.isin("", '""'), unquote(cell)))

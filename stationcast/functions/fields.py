@@ -1,10 +1,12 @@
 """How each value is packed into a raw report, and the expressions that unpack it."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationcast.functions.logic import any_of
 from stationcast.functions.text import parse_mostly_whole_number, parse_number, subfield
 
 
@@ -23,6 +25,7 @@ class Field:
     divisor: int = 1
     keeps_sentinel: bool = False
 
+    @cached_property
     def number(self) -> Column:
         """The number as written in the raw cell; null if it can't be read."""
         cell = F.col(self.source)
@@ -30,14 +33,16 @@ class Field:
             return parse_number(cell)
         return parse_mostly_whole_number(subfield(cell, self.index))
 
-    def is_sentinel(self, number: Column) -> Column:
-        """Whether `number` is a missing-value code; null if `number` is."""
-        return number.isin(*map(float, self.sentinels))
+    @cached_property
+    def is_sentinel(self) -> Column:
+        """Whether the number in the column `name` is a missing-value code; null without one."""
+        return any_of(F.col(self.name) == sentinel for sentinel in self.sentinels)
 
-    def decode(self, number: Column) -> Column:
-        """`number` in the field's unit; null if it stands for a missing value."""
-        value = number / self.divisor
-        return value if self.keeps_sentinel else F.when(~self.is_sentinel(number), value)
+    @cached_property
+    def value(self) -> Column:
+        """The number in the column `name` in the field's unit; null if it stands for missing."""
+        scaled = F.col(self.name) if self.divisor == 1 else F.col(self.name) / self.divisor
+        return scaled if self.keeps_sentinel else F.when(~self.is_sentinel, scaled)
 
 
 # Positions, missing-value codes and scales of the hourly surface report format.

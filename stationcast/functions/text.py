@@ -32,3 +32,12 @@ def parse_mostly_whole_number(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """`yyyy-MM-ddTHH:mm:ss` as a UTC instant; null for any other form or an impossible time."""
     return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def parsed_once(value: Column) -> Column:
+    """`value` as a new column that is parsed only once even if a filter tests it.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which
+    doubles the cost of parsing. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))

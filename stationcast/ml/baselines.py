@@ -1,9 +1,9 @@
 """Forecasts that need no training run. A model is only useful if it beats them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.metrics import error_metrics, rmse
@@ -17,12 +17,18 @@ PREVIOUS_LABEL = "tmp_lag1"
 BLEND_WEIGHTS = (0.5, 0.9, 0.97, 0.99, 1.0)
 
 
-def score_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Per split, the errors of repeating the previous temperature and of the training mean."""
+def score_baselines(
+    train: DataFrame, test: DataFrame, rivals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per split, the errors of repeating the previous temperature and of the training mean.
+
+    `rivals` names further forecasts to be scored beside them in the same scan.
+    """
     train_mean = train.agg(F.avg(LABEL)).first()[0]
     forecasts = {
         "persistence": F.col(PREVIOUS_LABEL),
         "train_mean": F.lit(train_mean).cast("double"),
+        **(rivals or {}),
     }
     scores = [
         F.struct(F.lit(name).alias("forecaster"), "split_name", *error_metrics(F.col(LABEL), guess))

@@ -109,6 +109,12 @@ TUNED = {
     "rf": ModelSpec("rf", {"trees": 100, "depth": 8, "row_share": 0.9, "leaf_rows": 5}),
 }
 
+
+def tuned(name: str, changes: Mapping[str, Any] | None = None) -> ModelSpec:
+    """A model kind with its tuned settings, except for `changes`."""
+    return ModelSpec(name, {**for_model(TUNED, name).settings, **(changes or {})})
+
+
 # The candidates of the training job, numbered from 1.
 GRIDS = {
     "elastic": _grid(

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,28 +17,30 @@ from stationcast.schema import CHRONOLOGICAL, LABEL, MODEL_INPUTS, PREDICTION, r
 
 # Trees run a job per level, and each task sends a histogram per node whatever its size. So small
 # tables get few tasks, and large ones as many as keep a cached partition comfortably in memory.
-MIN_TREE_TASK_ROWS = 8_000
-MAX_TREE_TASK_ROWS = 1_000_000
+MIN_TASK_ROWS = 8_000
+MAX_TASK_ROWS = 1_000_000
+
+# A linear fit reads its rows three times. Up to this size they come from too few files to keep
+# all cores busy, and are better spread out once and cached.
+SMALL_TABLE_ROWS_PER_CORE = 100_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows scaled by a fitted `scaling`, on which any number of models can be fitted."""
+    """Rows scaled by the fitted stages of `scaling`, on which many models can be fitted."""
 
-    scaling: PipelineModel
+    scaling: Sequence[Transformer]
     scaled: DataFrame
-    n_rows: int
 
     def fit(self, spec: ModelSpec) -> PipelineModel:
         """The scaling and a regressor fitted on the scaled rows, as one model."""
-        return PipelineModel([*self.scaling.stages, spec.estimator().fit(self.scaled)])
+        return PipelineModel([*self.scaling, spec.estimator().fit(self.scaled)])
 
 
-def _laid_out_for_trees(rows: DataFrame, n_rows: int) -> DataFrame:
+def _laid_out(rows: DataFrame, n_rows: int, cores: int) -> DataFrame:
     """Trees draw their random rows by position, so a fixed layout makes them reproducible."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(math.ceil(n_rows / MIN_TREE_TASK_ROWS), cores)
-    n_tasks = max(busy, math.ceil(n_rows / MAX_TREE_TASK_ROWS))
+    busy = min(math.ceil(n_rows / MIN_TASK_ROWS), cores)
+    n_tasks = max(busy, math.ceil(n_rows / MAX_TASK_ROWS))
     return rows.repartition(n_tasks, *CHRONOLOGICAL).sortWithinPartitions(*CHRONOLOGICAL)
 
 
@@ -50,24 +52,21 @@ def training_set(
     for_trees: bool,
     n_rows: int | None = None,
 ) -> Iterator[TrainingSet]:
-    """Fit the scaling on usable `rows`. For trees, the scaled rows are cached inside the block."""
-    require_columns(rows, [*inputs, LABEL])
+    """Fit the scaling on usable `rows`. Whatever is cached for the fits ends with the block."""
+    require_columns(rows, [*CHRONOLOGICAL, *inputs, LABEL])
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no usable training rows")
-    stages = [
-        VectorAssembler(inputCols=list(inputs), outputCol="unscaled"),
-        MinMaxScaler(inputCol="unscaled", outputCol="features"),
-    ]
-    scaling = Pipeline(stages=stages).fit(rows)
-    if not for_trees:
-        yield TrainingSet(scaling, scaling.transform(rows).select("features", LABEL), n_rows)
-        return
-    scaled = scaling.transform(_laid_out_for_trees(rows, n_rows)).select("features", LABEL).cache()
-    try:
-        yield TrainingSet(scaling, scaled, n_rows)
-    finally:
-        scaled.unpersist()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="unscaled")
+    with ExitStack() as cleanup:
+        if for_trees or n_rows <= cores * SMALL_TABLE_ROWS_PER_CORE:
+            vectors = assembler.transform(_laid_out(rows, n_rows, cores)).select("unscaled", LABEL)
+            cleanup.callback(vectors.cache().unpersist)
+        else:
+            vectors = assembler.transform(rows)
+        scaler = MinMaxScaler(inputCol="unscaled", outputCol="features").fit(vectors)
+        yield TrainingSet([assembler, scaler], scaler.transform(vectors).select("features", LABEL))
 
 
 def fit_model(
@@ -76,7 +75,7 @@ def fit_model(
     inputs: Sequence[str] = MODEL_INPUTS,
     n_rows: int | None = None,
 ) -> PipelineModel:
-    """Fit scaling and regressor on all usable `rows`, which are counted unless `n_rows` is given."""
+    """Fit scaling and regressor on all usable `rows`, counting them unless `n_rows` is given."""
     with training_set(rows, inputs, for_trees=spec.grows_trees, n_rows=n_rows) as prepared:
         return prepared.fit(spec)
 

@@ -11,7 +11,8 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A linear model's terms in scaled space, each with the range that scales its input."""
     _, scaler, linear = model.stages
     vectors = (linear.coefficients, scaler.originalMin, scaler.originalMax)
-    terms = zip(model_inputs(model), *(vector.toArray().tolist() for vector in vectors), strict=True)
+    columns = [vector.toArray().tolist() for vector in vectors]
+    terms = zip(model_inputs(model), *columns, strict=True)
     rows = [*terms, ("intercept", linear.intercept, None, None)]
     schema = "term string, coefficient double, scale_min double, scale_max double"
     return small_table(spark, rows, schema)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.metrics import rmse, varies
@@ -57,7 +57,7 @@ def fit_single_inputs(
 def _best_linear_functions(train: DataFrame, input_sets: Sequence[Sequence[str]]) -> list[Column]:
     """Per set of inputs, a least-squares prediction, all solved from one correlation matrix."""
     columns = [LABEL, *dict.fromkeys(name for inputs in input_sets for name in inputs)]
-    stats: dict[str, Row] = {row.feature: row for row in describe_features(train, columns).collect()}
+    stats = {row.feature: row for row in describe_features(train, columns).collect()}
     varying = [name for name in columns if stats[name].min_value != stats[name].max_value]
     mean_label = F.lit(stats[LABEL].mean_value).cast("double")
     if LABEL not in varying:

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.logic import any_of
-
 DOUBLE_TOLERANCE = 1e-12
 
 
-def _differs(name: str, kind: str) -> Column:
-    before, after = F.col("old")[name], F.col("new")[name]
-    unequal = ~before.eqNullSafe(after)
-    if kind != "double":
-        return unequal
-    return unequal & F.coalesce(F.abs(before - after) >= DOUBLE_TOLERANCE, F.lit(True))
+def _moved(before: Column, after: Column) -> Column:
+    far_apart = F.coalesce(F.abs(before - after) >= DOUBLE_TOLERANCE, F.lit(True))
+    return ~before.eqNullSafe(after) & far_apart
+
+
+def _is_updated() -> Column:
+    """Doubles are only looked at one by one in the few rows where they are not all identical."""
+    before, after = F.col("old_doubles"), F.col("new_doubles")
+    any_moved = F.array_contains(F.zip_with(before, after, _moved), True)
+    return (F.col("old_others") != F.col("new_others")) | ((before != after) & any_moved)
 
 
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,13 +26,23 @@ def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     `change_type` is 'insert', 'update' or 'delete'. Keys must be unique and not null.
     """
     values = {name: kind for name, kind in new.dtypes if name not in keys}
-    paired = old.select(*keys, F.struct(*values).alias("old")).join(
-        new.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
-    )
+    doubles = [name for name, kind in values.items() if kind == "double"]
+    others = [name for name in values if name not in doubles]
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        numbers = F.array(*doubles).cast("array<double>").alias(f"{side}_doubles")
+        return rows.select(*keys, numbers, F.struct(*others).alias(f"{side}_others"))
+
+    def unpacked(name: str) -> Column:
+        if name in doubles:
+            return F.get("new_doubles", doubles.index(name)).alias(name)
+        return F.col("new_others")[name].alias(name)
+
     change_type = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .when(any_of(_differs(name, kind) for name, kind in values.items()), "update")
+        F.when(F.isnull("old_others"), "insert")
+        .when(F.isnull("new_others"), "delete")
+        .when(_is_updated(), "update")
     )
-    changes = paired.select(*keys, change_type.alias("change_type"), "new.*")
-    return changes.where(F.col("change_type").isNotNull())
+    paired = packed(old, "old").join(packed(new, "new"), list(keys), "full")
+    changes = paired.withColumn("change_type", change_type).where(F.isnotnull("change_type"))
+    return changes.select(*keys, "change_type", *map(unpacked, values))

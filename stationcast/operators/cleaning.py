@@ -102,12 +102,13 @@ def _store_numbers(gaps: Series) -> Series:
 
 def clean(reports: DataFrame, rules: CleaningRules = CleaningRules()) -> Cleaning:
     """Take raw reports through steps 1 to 5. Repeated rows count as reports of their own."""
-    require_columns(reports, RAW_COLUMNS)
-    tiebreak = ("obs_id",) if "obs_id" in reports.columns else TEXT_TIEBREAK
+    ids = ("obs_id",) if "obs_id" in reports.columns else ()
+    reports = require_columns(reports, RAW_COLUMNS).select(*ids, *RAW_COLUMNS)
 
     census = take_census(reports, rules.station_quantile, rules.rank_error)
     placed = placed_reports(census.keep(reports))
-    numbers = _store_numbers(with_gaps(tied_series(placed, tiebreak, longest=census.longest_kept)))
+    series = tied_series(placed, ids or TEXT_TIEBREAK, longest=census.longest_kept)
+    numbers = _store_numbers(with_gaps(series))
     [gap_threshold] = quantiles(numbers.rows, "dt_min", [rules.gap_quantile], rules.rank_error)
 
     decoded = numbers.where(is_short_gap(gap_threshold)).transform(decode_numbers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.cyclic import encode_calendar, encode_degrees
 from stationcast.functions.fields import FIELDS, MEASURES
 from stationcast.functions.logic import all_present
-from stationcast.functions.text import parse_time
+from stationcast.functions.text import parse_time, parsed_once
 from stationcast.schema import STATION, TIME
 
 
@@ -29,17 +29,17 @@ def with_time(reports: DataFrame) -> DataFrame:
 
 def placed_reports(reports: DataFrame) -> DataFrame:
     """The raw reports that have a place in a series, that is a station and a `date_ts`."""
-    return with_time(reports).where(all_present([STATION, TIME]))
+    return reports.withColumn(TIME, parsed_once(report_time())).where(all_present([STATION, TIME]))
 
 
 def read_numbers(reports: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
     """Add the named fields as the numbers that were written: unscaled, sentinels included."""
-    return reports.withColumns({name: FIELDS[name].number() for name in names})
+    return reports.withColumns({name: FIELDS[name].number for name in names})
 
 
 def decode_numbers(numbers: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
     """Scale the columns made by `read_numbers` and turn their sentinels into nulls."""
-    return numbers.withColumns({name: FIELDS[name].decode(F.col(name)) for name in names})
+    return numbers.withColumns({name: FIELDS[name].value for name in names})
 
 
 def decode(reports: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:

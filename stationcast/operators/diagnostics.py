@@ -23,7 +23,14 @@ from stationcast.sources.scratch import materialize
 
 GROUP = ("model_name", "split_name")
 
-SUMMARY_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99, "p999": 0.999}
+SUMMARY_PERCENTILES = {
+    "p25": 0.25,
+    "p50": 0.5,
+    "p75": 0.75,
+    "p95": 0.95,
+    "p99": 0.99,
+    "p999": 0.999,
+}
 TAIL_PROBABILITIES = (0.5, 0.95, 0.99, 0.999)
 TAIL_RANK_ERROR = 0.0002
 OUTLIER_QUANTILE = 0.99
@@ -78,7 +85,7 @@ def residual_curve(log: DataFrame, points: int = SERIES_POINTS) -> DataFrame:
     order = [*GROUP, *CHRONOLOGICAL]
     numbered = number_rows(scored_rows(log).select(*order, "residual"), order).rows
     extents = numbered.groupBy(*GROUP).agg(F.min(ROW_INDEX).alias("start"), F.count("*").alias("n"))
-    placed = join_lookup(numbered, materialize(extents, "curve-extents"), GROUP)
+    placed = join_lookup(numbered, extents, GROUP)
     index = F.col(ROW_INDEX) - F.col("start")
     point_no = F.call_function("div", index * points, F.col("n")).cast("int")
     return placed.groupBy(*GROUP, point_no.alias("point_no")).agg(
@@ -135,7 +142,7 @@ def outlying_predictions(log: DataFrame, probability: float = OUTLIER_QUANTILE)
     rows = materialize(_distinct_residuals(log), "residuals").withColumn("size", F.abs(residual))
     thresholds = quantile_by_group(rows, "size", probability, GROUP)
     totals = rows.groupBy(*GROUP).agg(F.sum(residual * residual).alias("squared_error"))
-    groups = materialize(totals.join(thresholds, list(GROUP)), "outlier-thresholds")
+    groups = totals.join(thresholds, list(GROUP))
     outliers = join_lookup(rows, groups, GROUP).where(F.col("size") > F.col("value"))
     return outliers.select(
         *GROUP,

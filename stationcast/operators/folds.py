@@ -27,7 +27,7 @@ def check_fold_count(n_folds: int) -> None:
 
 @dataclass(frozen=True)
 class PrefixFolds:
-    """Numbered rows cut into `n_folds` consecutive parts of equal size, the last taking the rest."""
+    """Numbered rows cut into `n_folds` equal consecutive parts, the last taking the rest."""
 
     numbered: Numbered
     n_folds: int = DEFAULT_FOLDS

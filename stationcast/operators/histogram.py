@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.sources.scratch import materialize
+from stationcast.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,13 @@ def histograms(
     # Half steps, so that widening by 0.5 is a whole number of ticks too.
     per_unit = 2 * steps_per_unit
     tick = F.rint(F.col(column) * per_unit).cast("long")
-    ticks = materialize(counts.select(tick.alias("tick"), F.col(weight).alias("n")), "histogram")
-    smallest, largest = ticks.agg(F.min("tick"), F.max("tick")).first()
+    ticks, extent = materialize_measured(
+        counts.select(tick.alias("tick"), F.col(weight).alias("n")),
+        "histogram",
+        smallest=F.min("tick"),
+        largest=F.max("tick"),
+    )
+    smallest, largest = extent["smallest"], extent["largest"]
 
     def bins(chart: Chart) -> DataFrame:
         if chart.limits is not None:

@@ -1,7 +1,11 @@
-"""Filling missing values of a series linearly in time."""
+"""Filling missing values of a series linearly in time.
+
+A hole can be longer than a block of the series. So every block is framed by two extra rows, which
+hold the nearest known values of the blocks before and after it. One window per block then sees
+all it needs, and only a row per block passes through a window over the whole station.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,51 +13,58 @@ from pyspark.sql import functions as F
 from stationcast.functions.logic import count_true
 from stationcast.operators.series import BLOCK, Series
 
-# For each side of a hole: the window function that looks that way, and the aggregate that picks
-# the end of another block which faces the hole.
-SIDES = {"before": ("lag", F.max_by), "after": ("lead", F.min_by)}
+FRAME = "_frame"
+OPENING, INSIDE, CLOSING = -1, 0, 1
+
 
+def _known_before(column: str, window: WindowSpec) -> Column:
+    return F.expr(f"lag(`{column}`) IGNORE NULLS").over(window)
 
-def _nearest(side: str, column: str, window: WindowSpec) -> Column:
-    """The closest non-null value on one side. Unlike an open-ended frame, this is linear."""
-    return F.expr(f"{SIDES[side][0]}(`{column}`) IGNORE NULLS").over(window)
 
+def _known_after(column: str, window: WindowSpec) -> Column:
+    """Takes linear time, unlike `first` over a frame that is open at the end."""
+    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)
 
-def _nearest_outside_blocks(series: Series, columns: Sequence[str]) -> DataFrame:
-    """Per block, `<column>_before` and `<column>_after`: the closest values in other blocks."""
+
+def _frames(series: Series, columns: Sequence[str]) -> DataFrame:
+    """Per block, an opening and a closing row with the closest non-null values outside it."""
     position = F.struct(*series.order) if len(series.order) > 1 else F.col(*series.order)
-    facing_ends = [
-        pick(name, F.when(F.col(name).isNotNull(), position)).alias(f"{name}_{side}")
+    ends = [
+        pick(name, F.when(F.isnotnull(name), position)).alias(f"{end}_{name}")
         for name in columns
-        for side, (_, pick) in SIDES.items()
+        for end, pick in {"first": F.min_by, "last": F.max_by}.items()
     ]
-    blocks = series.rows.groupBy(series.entity, BLOCK).agg(*facing_ends)
-    across_blocks = Window.partitionBy(series.entity).orderBy(BLOCK)
-    return blocks.withColumns(
-        {
-            f"{name}_{side}": _nearest(side, f"{name}_{side}", across_blocks)
-            for name in columns
-            for side in SIDES
-        }
+    blocks = series.rows.groupBy(series.entity, BLOCK).agg(*ends)
+    across = Window.partitionBy(series.entity).orderBy(BLOCK)
+    opening = [_known_before(f"last_{name}", across).alias(name) for name in columns]
+    closing = [_known_after(f"first_{name}", across).alias(name) for name in columns]
+    frames = F.array(
+        F.struct(F.lit(OPENING).alias(FRAME), *opening),
+        F.struct(F.lit(CLOSING).alias(FRAME), *closing),
     )
+    return blocks.withColumn("frames", frames).select(series.entity, BLOCK, F.inline("frames"))
 
 
 def with_nearest_known(series: Series, columns: Sequence[str]) -> Series:
     """Add `<column>_before` and `<column>_after`: the entity's closest non-null values."""
-    joined = series.rows.join(_nearest_outside_blocks(series, columns), [series.entity, BLOCK])
-    nearest = {
-        f"{name}_{side}": F.coalesce(_nearest(side, name, series.block_window), f"{name}_{side}")
-        for name in columns
-        for side in SIDES
-    }
-    return replace(series, rows=joined.withColumns(nearest))
+    framed_block = Window.partitionBy(series.entity, BLOCK).orderBy(FRAME, *series.order)
+    before = {f"{name}_before": _known_before(name, framed_block) for name in columns}
+    after = {f"{name}_after": _known_after(name, framed_block) for name in columns}
 
+    def look_around(rows: DataFrame) -> DataFrame:
+        inside = rows.withColumn(FRAME, F.lit(INSIDE))
+        framed = inside.unionByName(_frames(series, columns), allowMissingColumns=True)
+        return framed.withColumns(before | after).where(F.col(FRAME) == INSIDE).drop(FRAME)
 
-def _on_line(name: str, now: Column) -> Column:
+    return series.transform(look_around)
+
+
+def _fill(name: str, now: Column) -> Column:
+    """The value on the line between the known neighbours; null unless the row needs one."""
     start, end = F.col(f"{name}_before"), F.col(f"{name}_after")
     start_at, end_at = F.col(f"{name}_at_before"), F.col(f"{name}_at_after")
     rise = F.try_divide((end - start) * (now - start_at), end_at - start_at)
-    return F.when(start_at == end_at, start).otherwise(start + rise)
+    return F.when(F.isnull(name), F.when(start_at == end_at, start).otherwise(start + rise))
 
 
 def interpolate(series: Series, columns: Sequence[str]) -> Series:
@@ -63,12 +74,10 @@ def interpolate(series: Series, columns: Sequence[str]) -> Series:
     same time, the earlier row's value is taken.
     """
     now = F.unix_seconds(series.time)
-    known_at = {f"{name}_at": F.when(F.col(name).isNotNull(), now) for name in columns}
+    known_at = {f"{name}_at": F.when(F.isnotnull(name), now) for name in columns}
     surrounded = with_nearest_known(series.with_columns(known_at), [*columns, *known_at])
-    fills = {name: _on_line(name, now) for name in columns}
-    n_filled = count_true(F.col(name).isNull() & fill.isNotNull() for name, fill in fills.items())
-    result = [
-        F.coalesce(name, fills[name]).alias(name) if name in fills else F.col(name)
-        for name in series.rows.columns
-    ]
-    return surrounded.transform(lambda rows: rows.select(*result, n_filled.alias("n_filled")))
+    fills = {f"{name}_fill": _fill(name, now) for name in columns}
+    filled = {name: F.coalesce(name, f"{name}_fill") for name in columns}
+    n_filled = {"n_filled": count_true(map(F.isnotnull, fills))}
+    result = surrounded.with_columns(fills).with_columns(filled | n_filled)
+    return result.transform(lambda rows: rows.select(*series.rows.columns, "n_filled"))

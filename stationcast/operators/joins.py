@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.sources.scratch import materialize
+from stationcast.sources.scratch import materialize_measured
 
 # Lookups hold a key and a few numbers, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -28,18 +28,20 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to `lookup` (inner, left, semi or anti) without sending a hot key to one task.
 
-    A lookup of at most `max_broadcast_rows` is broadcast. Of a larger one, only the entries of the
-    most frequent keys are; every other key then holds under 1 / `max_broadcast_rows` of the rows,
-    so their shuffle is balanced. Null keys match each other. `lookup` is counted unless
-    `lookup_rows` gives its size, so it should be cheap to read twice.
+    A lookup of at most `max_broadcast_rows` is broadcast. Of a larger one, only the entries of keys
+    that hold over 1 / `max_broadcast_rows` of the rows are. There can't be more such keys than
+    `max_broadcast_rows`, and the shuffle of the rest is balanced. Null keys match each other.
+    `lookup` is stored and counted, unless `lookup_rows` gives its size.
     """
     if lookup_rows is None:
-        lookup_rows = lookup.count()
+        lookup, size = materialize_measured(lookup, "lookup", n_rows=F.count("*"))
+        lookup_rows = size["n_rows"]
     if lookup_rows <= max_broadcast_rows:
         return _join(rows, F.broadcast(lookup), keys, how)
 
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(max_broadcast_rows)
-    hot_keys = F.broadcast(materialize(frequent.select(*keys), "hot-keys"))
+    counts, total = materialize_measured(rows.groupBy(*keys).count(), "keys", n_rows=F.sum("count"))
+    is_hot = F.col("count") > (total["n_rows"] or 0) / max_broadcast_rows
+    hot_keys = F.broadcast(counts.where(is_hot).select(*keys))
     hot_lookup = F.broadcast(_join(lookup, hot_keys, keys, "left_semi"))
     hot = _join(_join(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     others = _join(_join(rows, hot_keys, keys, "left_anti"), lookup, keys, how)

@@ -61,10 +61,7 @@ def describe_gaps_and_sentinels(cleaning: Cleaning) -> dict[str, Any]:
         parts = {"count": F.count, "min": F.min, "max": F.max, "mean": F.avg}
         return F.struct(*[aggregate(gap).alias(name) for name, aggregate in parts.items()])
 
-    sentinels = [
-        F.count_if(short & field.is_sentinel(F.col(name))).alias(name)
-        for name, field in FIELDS.items()
-    ]
+    sentinels = [F.count_if(short & FIELDS[name].is_sentinel).alias(name) for name in FIELDS]
     described = cleaning.numbers.agg(
         figures(F.col("dt_min")).alias("gaps_before"),
         figures(F.when(short, F.col("dt_min"))).alias("gaps_after"),

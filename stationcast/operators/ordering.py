@@ -40,14 +40,18 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     for range_no, first_id, size in ranges:
         shifts[range_no] = n_rows - first_id
         n_rows += size
-    index = F.col("_id") + F.get(F.lit(shifts), F.col("_range"))
+    # As text the list reaches the JVM in one call, however many ranges there are.
+    by_range = F.expr(f"array({', '.join(map(str, shifts))})")
+    index = F.col("_id") + F.get(by_range, F.col("_range"))
     return Numbered(stored.withColumn(ROW_INDEX, index).drop("_range", "_id"), n_rows)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first `limit` rows in ascending `order`, with `row_idx`.
 
-    Every task keeps only its own first rows, so the table is neither sorted nor shuffled. The
-    result is one sorted partition, in which the generated ids count up from 0.
+    One task per core keeps only its own first rows, so the table is neither sorted nor shuffled.
+    The result is one sorted partition, in which the generated ids count up from 0.
     """
-    return rows.orderBy(*order).limit(limit).withColumn(ROW_INDEX, F.monotonically_increasing_id())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    first = rows.coalesce(cores).orderBy(*order).limit(limit)
+    return first.withColumn(ROW_INDEX, F.monotonically_increasing_id())

@@ -12,19 +12,18 @@ from stationcast.operators.decoding import (
     is_complete,
     placed_reports,
     read_numbers,
-    report_time,
     with_time,
 )
 from stationcast.operators.series import distinct_series, with_gaps
 from stationcast.operators.summaries import summary_rows
-from stationcast.schema import LABEL, RAW_COLUMNS, STATION, TIME, require_columns
+from stationcast.schema import LABEL, STATION, TIME
 
 
 def profile_sentinels(reports: DataFrame) -> DataFrame:
     """Per field, how many reports hold its sentinel, something unreadable, or a valid number."""
 
     def profile(name: str) -> Column:
-        is_sentinel = FIELDS[name].is_sentinel(F.col(name))
+        is_sentinel = FIELDS[name].is_sentinel
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(is_sentinel).alias("n_sentinel"),
@@ -51,38 +50,6 @@ def profile_nulls(reports: DataFrame) -> DataFrame:
     return summary_rows(decoded, profiles)
 
 
-def _failure(check: str, source: str, parsed: Column, is_sentinel: Column) -> Column:
-    """A description of the failure if the check fails, else null."""
-    cell = F.col(source)
-    reason = F.when(cell.isNull(), "null").when(is_sentinel, "sentinel").otherwise("unreadable")
-    described = F.struct(
-        F.lit(check).alias("failed_check"), cell.alias("raw_text"), reason.alias("reason")
-    )
-    return F.when(parsed.isNull() | is_sentinel, described)
-
-
-def with_first_failure(reports: DataFrame) -> DataFrame:
-    """Add `failure`: why cleaning can't use a report, or null if it can.
-
-    Checked in order: station, date, the measures, the position, and that there is any elevation
-    text. The struct holds `failed_check`, the cell's `raw_text`, and the `reason`.
-    """
-    require_columns(reports, RAW_COLUMNS)
-    checked = {f"_{name}": field for name, field in FIELDS.items() if name != "elevation"}
-    numbers = reports.withColumns({column: field.number() for column, field in checked.items()})
-    never = F.lit(False)
-    failure = F.coalesce(
-        _failure(STATION, STATION, F.col(STATION), never),
-        _failure("obs_date", "obs_date", report_time(), never),
-        *[
-            _failure(field.name, field.source, F.col(column), field.is_sentinel(F.col(column)))
-            for column, field in checked.items()
-        ],
-        _failure("elevation", "elevation", F.col("elevation"), never),
-    )
-    return numbers.withColumn("failure", failure).drop(*checked)
-
-
 def monthly_station_quality(reports: DataFrame) -> DataFrame:
     """Per station and month: rows, complete rows, distinct times, and the median and longest gap.
 
@@ -109,7 +76,7 @@ def daily_quality(reports: DataFrame) -> DataFrame:
 
     Rows without a time count under a null day. Works on streams as well as on tables.
     """
-    has_sentinel = any_of(field.is_sentinel(F.col(field.name)) for field in MEASURE_FIELDS)
+    has_sentinel = any_of(field.is_sentinel for field in MEASURE_FIELDS)
     numbers = read_numbers(with_time(reports), MEASURES).withColumn("has_sentinel", has_sentinel)
     by_day = decode_numbers(numbers, MEASURES).groupBy(utc_date(F.col(TIME)).alias("obs_day"))
     return by_day.agg(

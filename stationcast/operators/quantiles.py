@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stationcast.operators.joins import join_lookup
-from stationcast.sources.scratch import materialize
+from stationcast.sources.scratch import materialize_measured
 
 # First-pass bins are about 1 / 4096 of a value wide, so they need no knowledge of the range.
 COARSE_BINS_PER_LOG_UNIT = 4096
 FINE_BINS = 65_536
+MAX_SORTED_BIN_ROWS = 1_000_000
 
 RankRule = Callable[[Column], Sequence[Column]]
 
@@ -38,7 +39,7 @@ def _coarse_bin(value: Column) -> Column:
 
 
 def _fine_bin(low: Column | float, high: Column | float) -> Column:
-    return F.floor((F.col("value") - low) / (high - low) * FINE_BINS)
+    return F.floor(F.try_divide(F.col("value") - low, F.lit(high - low)) * FINE_BINS)
 
 
 def _values(rows: DataFrame, column: str, by: Sequence[str], weight: Column) -> DataFrame:
@@ -112,17 +113,23 @@ def _with_running_weight(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _bins_holding_rank(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     rank_in_bin = F.col("rank") - F.col("before")
-    brackets = bins.where(rank_in_bin.between(1, F.col("weight"))).select(
-        *by, "n_values", "target", rank_in_bin.alias("rank"), "low", "high"
+    return bins.where(rank_in_bin.between(1, F.col("weight"))).select(
+        *by, "n_values", "target", rank_in_bin.alias("rank"), "low", "high", "weight"
     )
-    return materialize(brackets, "quantile-brackets")
 
 
-def order_statistics(rows: DataFrame, column: str, ranks: RankRule, by: Sequence[str]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame,
+    column: str,
+    ranks: RankRule,
+    by: Sequence[str],
+    max_bin_rows: int = MAX_SORTED_BIN_ROWS,
+) -> DataFrame:
     """The values at chosen ranks (from 1, ascending) of each of any number of groups.
 
     `ranks` maps a group's size to the ranks wanted. One row per group and rank: the `by` columns,
-    `n_values`, `target` (the rank's place in that list, from 0) and `value`.
+    `n_values`, `target` (the rank's place in that list, from 0) and `value`. Once no bin that
+    holds a rank has more than `max_bin_rows` rows, its values are simply sorted.
     """
     low, high = F.col("low"), F.col("high")
     values = _values(rows, column, by, F.lit(1))
@@ -132,13 +139,18 @@ def order_statistics(rows: DataFrame, column: str, ranks: RankRule, by: Sequence
     brackets = _bins_holding_rank(bins.withColumnRenamed("total", "n_values"), by)
 
     keys = [*by, "n_values", "target", "rank"]
-    while n_open := brackets.where(low < high).count():
-        still_open = brackets.where(low < high).withColumn("coarse_bin", _coarse_bin(low))
-        nearby = join_lookup(values, still_open, [*by, "coarse_bin"], lookup_rows=n_open)
+    too_large = F.bool_or((low < high) & (F.col("weight") > max_bin_rows))
+    while True:
+        stored, found = materialize_measured(
+            brackets, "quantile-brackets", n_rows=F.count("*"), too_large=too_large
+        )
+        lookup = stored.drop("weight").withColumn("coarse_bin", _coarse_bin(low))
+        nearby = join_lookup(values, lookup, [*by, "coarse_bin"], lookup_rows=found["n_rows"])
         inside = nearby.where(F.col("value").between(low, high))
-        finer = _with_running_weight(_count_bins(inside, *keys, _fine_bin(low, high)), keys)
-        brackets = brackets.where(low == high).unionByName(_bins_holding_rank(finer, by))
-    return brackets.select(*by, "n_values", "target", low.alias("value"))
+        finer = _count_bins(inside, *keys, _fine_bin(low, high) if found["too_large"] else "value")
+        brackets = _bins_holding_rank(_with_running_weight(finer, keys), by)
+        if not found["too_large"]:
+            return brackets.select(*by, "n_values", "target", low.alias("value"))
 
 
 def quantile_by_group(

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.fields import FIELDS
+from stationcast.functions.text import parsed_once
 from stationcast.functions.times import minutes_between
-from stationcast.operators.decoding import decode, first_report_per_time, placed_reports
+from stationcast.operators.decoding import decode_numbers, first_report_per_time
 from stationcast.operators.series import Series, distinct_series, with_lags
 from stationcast.schema import LABEL, STATION, TIME
 
+SPIKE_MIN_JUMP = 10.0
+SPIKE_MAX_GAP_MINUTES = 180
+
 
 def _back(column: str, steps: int) -> Column:
     return F.col(f"{column}_lag{steps}" if steps else column)
@@ -51,9 +56,36 @@ def with_past_rates(series: Series, value: str = LABEL) -> Series:
     return _rated(lagged, value, 1, _gap(lagged, 1))
 
 
-def temperature_readings(reports: DataFrame) -> DataFrame:
-    """`station`, `date_ts`, `obs_id` and decoded `tmp` of the raw reports that have all four."""
-    decoded = decode(placed_reports(reports), [LABEL])
+def spikes(
+    series: Series,
+    value: str = LABEL,
+    min_jump: float = SPIKE_MIN_JUMP,
+    max_gap_minutes: float = SPIKE_MAX_GAP_MINUTES,
+) -> DataFrame:
+    """The values that lie at least `min_jump` above, or below, both of their near neighbours.
+
+    Such a value is almost always a transmission error. It passes the sentinel check and spoils the
+    rates of three rows. `jump` is its signed distance from the closer neighbour.
+    """
+    after, middle, before = (_back(value, steps) for steps in range(3))
+    nearest = F.least(F.greatest(middle, F.least(before, after)), F.greatest(before, after))
+    jump = F.round(middle - nearest, 6)
+    lagged = with_lags(series, [value, series.time], 2)
+    near = (_gap(lagged, 0) <= max_gap_minutes) & (_gap(lagged, 1) <= max_gap_minutes)
+    return lagged.rows.where(near & (F.abs(jump) >= min_jump)).select(
+        series.entity,
+        _back(series.time, 1).alias(series.time),
+        middle.alias(value),
+        before.alias(f"{value}_before"),
+        after.alias(f"{value}_after"),
+        jump.alias("jump"),
+    )
+
+
+def temperature_readings(placed: DataFrame) -> DataFrame:
+    """`station`, `date_ts`, `obs_id` and decoded `tmp` of the placed reports that have a `tmp`."""
+    numbers = placed.withColumn(LABEL, parsed_once(FIELDS[LABEL].number))
+    decoded = decode_numbers(numbers, [LABEL])
     return decoded.where(F.col(LABEL).isNotNull()).select(STATION, TIME, "obs_id", LABEL)
 
 

@@ -24,8 +24,9 @@ def run_fragments(reports: DataFrame, max_gap_minutes: int = MAX_RUN_GAP_MINUTES
     Reports within one slot as long as the largest allowed gap always share a run. So a station
     yields a few fragments a day, however many reports it sends.
     """
-    lone = reports.withColumns({"run_start": F.col(TIME), "run_end": F.col(TIME), "n_rows": F.lit(1)})
-    return _join_up(lone.groupBy(STATION, time_slot(F.col(TIME), max_gap_minutes * 60)))
+    time = F.col(TIME)
+    lone = reports.withColumns({"run_start": time, "run_end": time, "n_rows": F.lit(1)})
+    return _join_up(lone.groupBy(STATION, time_slot(time, max_gap_minutes * 60)))
 
 
 def merge_runs(runs: DataFrame, max_gap_minutes: int = MAX_RUN_GAP_MINUTES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import ROW_INDEX, Numbered
+from stationcast.sources.scratch import materialize_measured
 
 SEED = 42
 
@@ -37,7 +38,14 @@ def downsample(rows: DataFrame, target_rows: int, seed: int = SEED) -> DataFrame
 
 def capped_sample(rows: DataFrame, fraction: float, max_rows: int, seed: int = SEED) -> DataFrame:
     """Each row with probability `fraction`; if that makes too many, a random `max_rows` of them."""
-    return rows.sample(fraction=fraction, seed=seed).orderBy(F.rand(seed)).limit(max_rows)
+    drawn = rows.sample(fraction=fraction, seed=seed)
+    sample, size = materialize_measured(drawn, "sample", n_rows=F.count("*"))
+    if size["n_rows"] <= max_rows:
+        return sample
+    # The final cut runs in one task, so it only gets the rows with a real chance to be among them.
+    contenders = (max_rows + 10 * math.sqrt(max_rows) + 50) / size["n_rows"]
+    lots = sample.withColumn("_lot", F.rand(seed)).where(F.col("_lot") < contenders)
+    return lots.orderBy("_lot").limit(max_rows).drop("_lot")
 
 
 def hash_sample(rows: DataFrame, key: str, one_in: int) -> DataFrame:

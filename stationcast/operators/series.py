@@ -7,6 +7,7 @@ rows at the ends of each block meet in a second, per-station window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from stationcast.functions.times import SECONDS_PER_DAY, minutes_between, time_s
 from stationcast.operators.joins import join_lookup
 from stationcast.operators.ordering import ROW_INDEX, number_rows
 from stationcast.schema import STATION, TIME
-from stationcast.sources.scratch import materialize
+from stationcast.sources.scratch import materialize_measured
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -89,10 +90,11 @@ def tied_series(
     if (longest is not None and longest <= max_block_rows) or crowded.isEmpty():
         return Series(weekly, entity, time, order)
 
-    crowded = materialize(crowded.distinct(), "crowded")
-    busy = number_rows(join_lookup(rows, crowded, [entity], "left_semi"), [entity, *order])
+    crowded, size = materialize_measured(crowded.distinct(), "crowded", n_rows=F.count("*"))
+    join_crowded = partial(join_lookup, lookup=crowded, keys=[entity], lookup_rows=size["n_rows"])
+    busy = number_rows(join_crowded(rows, how="left_semi"), [entity, *order])
     by_count = busy.rows.withColumn(BLOCK, F.floor(F.col(ROW_INDEX) / max_block_rows))
-    by_week = join_lookup(weekly, crowded, [entity], "left_anti")
+    by_week = join_crowded(weekly, how="left_anti")
     return Series(by_week.unionByName(by_count.drop(ROW_INDEX)), entity, time, order)
 
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.plans.reporting import Report, publish_report
 from stationcast.sources.archives import index_archives, read_archive_folder, unpack_latest
-from stationcast.sources.folders import read_csv_folder
+from stationcast.sources.folders import cut_packed_files, read_csv_folder
 from stationcast.sources.scratch import scratch_scope
-from stationcast.sources.station_csv import parse_station_files
+from stationcast.sources.station_csv import audit_headers, parse_station_files
 from stationcast.sources.tables import read_table, write_counted, write_tables
 
 
 def read_station_files(spark: SparkSession, source: str, *, packed: bool = False) -> DataFrame:
     """A folder of CSV files or, if `packed`, a Parquet table of `file_name` and `csv_text`."""
     if packed:
-        return read_table(spark, source, ["file_name", "csv_text"])
+        return cut_packed_files(read_table(spark, source, ["file_name", "csv_text"]))
     return read_csv_folder(spark, source)
 
 
@@ -40,3 +40,11 @@ def load(spark: SparkSession, source: str, output: str, *, packed: bool = False)
     """Load station CSV files (see `read_station_files`) into the all-text table `raw`."""
     rows = parse_station_files(read_station_files(spark, source, packed=packed))
     return publish_report(spark, output, "load", {"rows": write_counted(rows, f"{output}/raw")})
+
+
+def audit_files(spark: SparkSession, source: str, output: str, *, packed: bool = False) -> Report:
+    """Check the headers and line lengths of station CSV files, and write `header_audit`."""
+    with scratch_scope(spark):
+        audit = audit_headers(read_station_files(spark, source, packed=packed))
+        n_files = write_counted(audit, f"{output}/header_audit")
+    return publish_report(spark, output, "audit", {"files": n_files})

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from stationcast.ml.catalog import (
     REDUCED_GRID,
     REDUCED_INPUTS,
     SWEEPS,
-    TUNED,
     ModelSpec,
     Sweep,
     for_model,
+    tuned,
 )
 from stationcast.ml.fitting import fit_model, load_model, predict, save_model
 from stationcast.ml.search import (
@@ -47,6 +48,7 @@ from stationcast.schema import (
 from stationcast.sources.scratch import materialize, scratch_scope
 from stationcast.sources.tables import read_table, write_table, write_tables
 
+Settings = Mapping[str, Any]
 TableMakers = dict[str, Callable[[], DataFrame]]
 
 CHARTS = {
@@ -88,7 +90,9 @@ def _chart_tables(predictions: DataFrame, kind: str) -> TableMakers:
     return {name: partial(chart, log) for name, chart in CHARTS.items()}
 
 
-def _model_tables(model: PipelineModel, kind: str, train: DataFrame, test: DataFrame) -> TableMakers:
+def _model_tables(
+    model: PipelineModel, kind: str, train: DataFrame, test: DataFrame
+) -> TableMakers:
     spark = train.sparkSession
     if kind == "elastic":
         return {
@@ -129,7 +133,7 @@ def train(
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     n_folds: int = DEFAULT_FOLDS,
     *,
-    candidates: Sequence[ModelSpec] | None = None,
+    grid: Sequence[Settings] | None = None,
     inputs: Sequence[str] = MODEL_INPUTS,
     with_diagnostics: bool = True,
 ) -> Report:
@@ -137,10 +141,11 @@ def train(
 
     Writes `model`, `predictions` and, under `diagnostics`, the search scores, the chart data, and
     the coefficients, importances and loss history that the model kind has. The report lists the
-    candidates best first, with their score on each fold, and the test errors.
+    candidates best first, with their score on each fold, and the test errors. `grid` lists the
+    candidates' settings, in place of the model kind's usual ones.
     """
-    default_grid = for_model(GRIDS, model_name)
-    candidates = default_grid if candidates is None else candidates
+    usual = for_model(GRIDS, model_name)
+    candidates = usual if grid is None else [ModelSpec(model_name, settings) for settings in grid]
     training, test = read_usable(spark, train_source), read_usable(spark, test_source)
     with scratch_scope(spark):
         folds = sampled_folds(training, sample_fraction, n_folds, inputs)
@@ -178,20 +183,26 @@ def train_reduced(
         output,
         sample_fraction,
         n_folds,
-        candidates=REDUCED_GRID,
+        grid=[candidate.settings for candidate in REDUCED_GRID],
         inputs=inputs,
         with_diagnostics=False,
     )
 
 
 def evaluate(
-    spark: SparkSession, model_name: str, train_source: str, test_source: str, output: str
+    spark: SparkSession,
+    model_name: str,
+    train_source: str,
+    test_source: str,
+    output: str,
+    settings: Settings | None = None,
 ) -> Report:
     """Fit a model with its tuned settings and report its errors on all train and test rows.
 
     Writes `diagnostics` like `train`, with chart data from about 10,000 random test rows.
+    `settings` overrides some of the tuned ones.
     """
-    spec = for_model(TUNED, model_name)
+    spec = tuned(model_name, settings)
     training, test = read_usable(spark, train_source), read_usable(spark, test_source)
     model, report = _timed_fit(training, spec)
     with scratch_scope(spark):
@@ -227,9 +238,16 @@ def sweep(
     return publish_report(spark, output, "sweep", report)
 
 
-def fit(spark: SparkSession, model_name: str, train_source: str, output: str) -> Report:
-    """Fit a model with its tuned settings and save it, with its scaling, as `model`."""
-    model, report = _timed_fit(read_usable(spark, train_source), for_model(TUNED, model_name))
+def fit(
+    spark: SparkSession,
+    model_name: str,
+    train_source: str,
+    output: str,
+    settings: Settings | None = None,
+) -> Report:
+    """Fit a model with its tuned or given settings and save it, with its scaling, as `model`."""
+    spec = tuned(model_name, settings)
+    model, report = _timed_fit(read_usable(spark, train_source), spec)
     save_model(model, f"{output}/model")
     return publish_report(spark, output, "fit", report)
 

@@ -7,8 +7,8 @@ from stationcast.functions.times import year_month
 from stationcast.operators.decoding import report_time
 from stationcast.operators.gaps import count_gaps
 from stationcast.operators.histogram import GAP_CHARTS, STATION_COUNT_CHARTS, histograms
-from stationcast.operators.quality import with_first_failure
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, count_by_station, take_census
+from stationcast.operators.validation import sort_out
 from stationcast.plans.reporting import Report, publish_report
 from stationcast.schema import STATION
 from stationcast.sources.scratch import scratch_scope
@@ -39,14 +39,9 @@ def validate(spark: SparkSession, source: str, output: str) -> Report:
 
     All others go to `quarantine`, with the first check they fail, the cell's text and the reason.
     """
-    reports = read_table(spark, source)
-    checked = with_first_failure(reports)
-    passes = F.col("failure").isNull()
-    tables = {
-        "accepted": checked.where(passes).drop("failure"),
-        "quarantine": checked.where(~passes).select(*reports.columns, "failure.*"),
-    }
-    return publish_report(spark, output, "validate", {"rows": write_tables(output, tables)})
+    accepted, rejected = sort_out(read_table(spark, source))
+    n_rows = write_tables(output, {"accepted": accepted, "quarantine": rejected})
+    return publish_report(spark, output, "validate", {"rows": n_rows})
 
 
 def drop_sparse_stations(

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.plans import ingest, prepare, workflows
 from stationcast.queries.dataset import location, table
 from stationcast.schema import LABEL, STATION, TIME
+from stationcast.sources.archives import take_inventory
+from stationcast.sources.folders import cut_packed_files
 from stationcast.sources.scratch import new_folder
 from stationcast.sources.station_csv import audit_headers
 from stationcast.sources.tables import read_table
@@ -17,6 +19,11 @@ def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{output}/manifest")
 
 
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive: whether it is damaged, its CSV members, and how many of those are current."""
+    return take_inventory(table(spark, data_dir, "station_archives"))
+
+
 def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all station files as one all-text table, each bound to its own header."""
     output = new_folder(spark, "load")
@@ -26,7 +33,7 @@ def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station file: lacking columns, ragged lines, and whether its layout is unusual."""
-    return audit_headers(table(spark, data_dir, "station_files"))
+    return audit_headers(cut_packed_files(table(spark, data_dir, "station_files")))
 
 
 def clean_station_files(spark: SparkSession, data_dir: str) -> DataFrame:

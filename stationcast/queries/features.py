@@ -34,8 +34,8 @@ def periodic_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _temperatures(spark: SparkSession, data_dir: str) -> Series:
-    readings = rates.temperature_readings(table(spark, data_dir, "observations"))
-    return rates.temperature_series(readings)
+    placed = decoding.placed_reports(table(spark, data_dir, "observations"))
+    return rates.temperature_series(rates.temperature_readings(placed))
 
 
 def temperature_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def leak_free_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select(STATION, TIME, LABEL, "dt_min", *HISTORY)
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures 10 degrees or more above, or below, both neighbours within three hours."""
+    return rates.spikes(_temperatures(spark, data_dir))
+
+
 def interpolate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per station and time, with missing measures filled linearly in time."""
     placed = decoding.placed_reports(table(spark, data_dir, "observations"))

@@ -126,6 +126,18 @@ SELECT station, date_ts, tmp, dt_min, tmp_lag1,
 FROM rated r WINDOW w AS (PARTITION BY station ORDER BY date_ts)
 QUALIFY row_number() OVER w > 3"""
 
+TEMPERATURE_SPIKES = f"""
+WITH {DECODED}, {temperature_rates("placed")},
+flanked AS (
+    SELECT station, date_ts, tmp, tmp_lag1 AS tmp_before, lead(tmp) OVER w AS tmp_after
+    FROM steps WINDOW w AS (PARTITION BY station ORDER BY date_ts)
+    QUALIFY dt_min <= 180 AND lead(dt_min) OVER w <= 180
+)
+SELECT *, round(
+    greatest(tmp - greatest(tmp_before, tmp_after), 0)
+    + least(tmp - least(tmp_before, tmp_after), 0), 6) AS jump
+FROM flanked WHERE abs(jump) >= 10"""
+
 INTERPOLATE_MEASURES = f"""
 WITH {DECODED},
 firsts AS (

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from stationcast.concurrency import run_concurrently
 from stationcast.ml import baselines, inspection, least_squares, search
 from stationcast.ml.catalog import GRIDS, TUNED
-from stationcast.ml.fitting import fit_model, training_set
-from stationcast.plans import models, workflows
+from stationcast.ml.fitting import fit_model, predict, training_set
+from stationcast.operators.cleaning import CleaningRules
+from stationcast.operators.splitting import SplitRules
+from stationcast.plans import models, prepare, workflows
 from stationcast.plans.reporting import Report
 from stationcast.queries.dataset import location, side_locations, table, usable_sides, usable_train
 from stationcast.schema import LABEL, PREDICTION, STATION, TIME
@@ -163,6 +165,21 @@ def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{output}/predictions")
 
 
+def leak_free_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the linear model gains over the baselines when nothing leaks, from the raw reports.
+
+    Rates come from earlier reports only, and the trim is learned from the train side alone.
+    """
+    output = new_folder(spark, "leak-free")
+    source = location(data_dir, "observations")
+    prepare.clean_table(spark, source, output, CleaningRules(rates="past_only"))
+    prepare.split(spark, f"{output}/features", output, SplitRules(trim_on_train=True))
+    train, test = (models.read_usable(spark, f"{output}/{side}") for side in ("train", "test"))
+    model = fit_model(train, TUNED["elastic"])
+    rivals = {"elastic": F.col(PREDICTION)}
+    return baselines.score_baselines(predict(model, train), predict(model, test), rivals)
+
+
 def baseline_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors to beat: those of the previous temperature and of the training mean."""
     return baselines.score_baselines(*usable_sides(spark, data_dir))

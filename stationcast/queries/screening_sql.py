@@ -47,7 +47,7 @@ FROM bins LEFT JOIN hits USING (chart, bin_no)"""
 
 
 def _check(name: str, cell: str, value: str, sentinel: str = "false") -> str:
-    reason = f"CASE WHEN {cell} IS NULL THEN 'null' WHEN {sentinel} THEN 'sentinel' ELSE 'unreadable' END"
+    reason = f"if({cell} IS NULL, 'null', if({sentinel}, 'sentinel', 'unreadable'))"
     return f"WHEN {value} IS NULL OR {sentinel} THEN ['{name}', {cell}, {reason}]"
 
 
@@ -87,7 +87,8 @@ FROM gaps WHERE {included}"""
 
 FILTER_LONG_GAPS = f"""
 WITH {DECODED}, {gaps_of("placed")}
-SELECT obs_id, station, date_ts, dt_min FROM gaps WHERE dt_min <= {quantile("gaps", "dt_min", 95)}"""
+SELECT obs_id, station, date_ts, dt_min FROM gaps
+WHERE dt_min <= {quantile("gaps", "dt_min", 95)}"""
 
 SENTINEL_PROFILE = f"WITH {DECODED}\n" + union_all(
     [

@@ -44,7 +44,8 @@ def approx_trim_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [(side, n_rows, *learned) for side, n_rows in report["rows"].items()],
-        "split_name string, n_rows bigint, lower_bound double, upper_bound double, cutoff timestamp",
+        "split_name string, n_rows bigint, "
+        "lower_bound double, upper_bound double, cutoff timestamp",
     )
 
 

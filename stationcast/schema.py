@@ -61,7 +61,14 @@ PREDICTION_LOG_SCHEMA = (
     "tmp double, prediction double"
 )
 STATION_FILE_SCHEMA = "file_name string, csv_text string"
-ARCHIVE_SCHEMA = "archive_name string, archive_bytes binary"
+
+
+def with_standard_names(rows: DataFrame) -> DataFrame:
+    """Rename known columns that are spelt as in a CSV header or in another case, like `TMP`."""
+    known = CSV_HEADERS | {name.upper(): name for name in FEATURE_COLUMNS}
+    names = [known.get(name.upper(), name) for name in rows.columns]
+    ambiguous = len(set(names)) < len(names)
+    return rows if ambiguous or names == rows.columns else rows.toDF(*names)
 
 
 def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:

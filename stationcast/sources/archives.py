@@ -5,7 +5,7 @@ memory. A first pass checks every archive to its end and lists its members. Spar
 member per file name, and a second pass writes those. Member content is never shuffled.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,28 @@ def index_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listed.where(sound).drop("error"), listed.where(~sound).select("archive_name", "error")
 
 
+def _latest(members: DataFrame) -> DataFrame:
+    """Per base name, the member that wins: the greatest archive name, then the later member."""
+    place = F.struct("archive_name", "member_no")
+    return members.groupBy("file_name").agg(F.max(place).alias("place")).select("place.*")
+
+
+def take_inventory(archives: DataFrame) -> DataFrame:
+    """Per archive: whether it is `damaged`, its `n_members`, and the `n_current` among those.
+
+    A member is current unless a later one has its base name. An archive without any adds nothing.
+    """
+    members, damaged = index_archives(archives)
+    parts = {"any": archives, "damage": damaged, "member": members, "current": _latest(members)}
+    tagged = [rows.select("archive_name", F.lit(tag).alias("tag")) for tag, rows in parts.items()]
+    by_archive = reduce(DataFrame.unionByName, tagged).groupBy("archive_name")
+    return by_archive.agg(
+        F.bool_or(F.col("tag") == "damage").alias("damaged"),
+        F.count_if(F.col("tag") == "member").alias("n_members"),
+        F.count_if(F.col("tag") == "current").alias("n_current"),
+    )
+
+
 def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging: str) -> DataFrame:
     """A table of the files in `folder` that evaluating it writes there, one per base name.
 
@@ -52,8 +74,9 @@ def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging:
     in `staging`, which must be on the same file system, and then moved over any older file.
     """
     spark = archives.sparkSession
-    latest = members.groupBy("file_name").agg(F.max(F.struct("archive_name", "member_no")).alias("at"))
-    wanted = latest.groupBy("at.archive_name").agg(F.collect_list("at.member_no").alias("wanted"))
+    # One number per member, for the one task that has to stream the archive anyway.
+    numbers = F.collect_list("member_no").alias("wanted")
+    wanted = _latest(members).groupBy("archive_name").agg(numbers)
     write = partial(
         task_io.write_members,
         folder_uri=make_folder(spark, folder),

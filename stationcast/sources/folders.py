@@ -5,7 +5,7 @@ nothing about the header of a file it reads from the middle. A delivery needs al
 """
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ TASK_BYTES = 128 << 20
 def list_folder(spark: SparkSession, folder: str, suffixes: str | tuple[str, ...]) -> DataFrame:
     """`folder`, `file_name` and `size` of the files in `folder` whose name ends in a suffix."""
     uri = qualified_uri(spark, folder)
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = task_io.open_folder(uri)
     entries = filesystem.get_file_info(FileSelector(path))
     files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffixes)]
     listing = {
@@ -39,8 +39,8 @@ def read_csv_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFr
     total_bytes = listing.agg(F.sum("size")).first()[0] or 0
     n_tasks = max(total_bytes // TASK_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    starts = listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(piece_bytes))))
-    pieces = starts.withColumn("end", F.col("start") + piece_bytes)
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(piece_bytes)))
+    pieces = listing.withColumn("start", starts).withColumn("end", F.col("start") + piece_bytes)
     spread = pieces.repartition(n_tasks, "file_name", "start")
     return spread.mapInArrow(task_io.read_pieces, STATION_FILE_SCHEMA)
 
@@ -48,3 +48,23 @@ def read_csv_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFr
 def read_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The `.csv` files of `folder`, as `read_csv_files` gives them."""
     return read_csv_files(list_folder(spark, folder, task_io.CSV_SUFFIX), piece_bytes)
+
+
+def cut_packed_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A table with one row per whole file, in the pieces that `read_csv_files` would give.
+
+    Only the files longer than `piece_bytes` are cut and shuffled.
+    """
+    size = F.octet_length("csv_text")
+    whole = files.select("file_name", "csv_text")
+    long = whole.where(size > piece_bytes).withColumn("lines", F.split("csv_text", "\n"))
+    n_lines = F.size("lines")
+    step = F.ceil(n_lines / size * piece_bytes).cast("int")
+    starts = long.select("file_name", "lines", step.alias("step")).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), n_lines, "step"))
+    )
+    body = F.slice("lines", F.col("start") + 1, "step")
+    text = F.concat_ws("\n", F.get("lines", 0), body, F.lit(""))
+    pieces = starts.select("file_name", text.alias("csv_text"), "start")
+    spread = pieces.hint("rebalance", "file_name", "start").drop("start")
+    return whole.where(size <= piece_bytes).unionByName(spread)

@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stationcast.sources.files import hadoop_path
 from stationcast.sources.tables import write_table
@@ -59,6 +60,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, location)
 
 
+def materialize_measured(
+    rows: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and evaluate `aggregates` during the write instead of in another pass."""
+    measured = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(measured, *named), label), measured.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `materialize` makes inside the block as soon as the block ends."""

@@ -8,31 +8,32 @@ every line is parsed next to its own header, in the JVM and without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.csv_cells import cell_text, split_cells, unquote
-from stationcast.schema import CSV_HEADERS
+from stationcast.functions.csv_cells import pick_cells, split_cells, unquote
+from stationcast.schema import CSV_HEADERS, RAW_COLUMNS
 from stationcast.sources.scratch import materialize
 from stationcast.sources.task_io import CSV_SUFFIX
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Per CSV file: `n_columns`, its `body` lines, and the `layout` of the needed columns.
+def _lines_with_header(files: DataFrame) -> DataFrame:
+    """Each `line` after the header, with its file's `n_columns` and `layout`.
 
-    The layout lists each needed column's position, from 1, or 0 if the header lacks it.
+    The layout lists each needed column's position, from 1, or 0 if the header lacks it. A file
+    without lines has one row with a null line.
     """
     lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
     split = files.where(F.col("file_name").endswith(CSV_SUFFIX)).withColumn("lines", lines)
     header = F.regexp_replace(F.col("lines")[0], f"^{BYTE_ORDER_MARK}", "")
     names = F.when(header != "", F.transform(split_cells(header), unquote)).otherwise(F.array())
-    return split.withColumn("names", names).select(
+    layout = F.transform(F.lit(list(CSV_HEADERS)), lambda name: F.array_position("names", name))
+    described = split.withColumn("names", names).select(
         "file_name",
         F.size("names").alias("n_columns"),
-        F.array(*[F.array_position("names", name) for name in CSV_HEADERS])
-        .cast("array<int>")
-        .alias("layout"),
+        layout.cast("array<int>").alias("layout"),
         F.slice("lines", 2, F.size("lines")).alias("body"),
     )
+    return described.withColumn("line", F.explode_outer("body")).drop("body")
 
 
 def parse_station_files(files: DataFrame) -> DataFrame:
@@ -40,13 +41,12 @@ def parse_station_files(files: DataFrame) -> DataFrame:
 
     Cells that are empty, cut off by a short line or lacking from the header are null.
     """
-    lines = _with_header(files).select("file_name", "layout", F.explode("body").alias("line"))
-    cells = lines.where(F.col("line") != "").withColumn("cells", split_cells(F.col("line")))
-    needed = [
-        cell_text(F.col("cells"), F.col("layout")[index] - 1).alias(column)
-        for index, column in enumerate(CSV_HEADERS.values())
-    ]
-    return cells.select("file_name", *needed)
+    lines = _lines_with_header(files).where(F.col("line") != "")
+    cells = lines.withColumn("cells", split_cells(F.col("line")))
+    positions = [F.get("layout", index) for index in range(len(RAW_COLUMNS))]
+    picked = cells.withColumn("needed", pick_cells(F.col("cells"), positions))
+    needed = [F.get("needed", index).alias(name) for index, name in enumerate(RAW_COLUMNS)]
+    return picked.select("file_name", *needed)
 
 
 def _missing_columns(layout: Column) -> Column:
@@ -60,7 +60,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
     A file is `misaligned` if reading it by position would go wrong: its layout is not the one
     that most files have (on a tie, the one with the smallest file name).
     """
-    lines = _with_header(files).withColumn("line", F.explode_outer("body"))
+    lines = _lines_with_header(files)
     n_cells = F.when(F.col("line") != "", F.size(split_cells(F.col("line"))))
     by_file = lines.withColumn("n_cells", n_cells).groupBy("file_name", "n_columns", "layout")
     counted = by_file.agg(
@@ -69,8 +69,10 @@ def audit_headers(files: DataFrame) -> DataFrame:
         F.count_if(F.col("n_cells") > F.col("n_columns")).alias("n_long"),
     )
     audited = materialize(counted, "header-audit")
-    layouts = audited.groupBy("layout").agg(F.count("*").alias("n"), F.min("file_name").alias("name"))
-    usual = layouts.orderBy(F.desc("n"), "name").first()
+    layouts = audited.groupBy("layout").agg(
+        F.count("*").alias("n_files"), F.min("file_name").alias("first_name")
+    )
+    usual = layouts.orderBy(F.desc("n_files"), "first_name").first()
     layout = F.col("layout")
     misaligned = layout != F.lit(usual.layout) if usual else F.lit(False)
     verdicts = {"missing_columns": _missing_columns(layout), "misaligned": misaligned}

@@ -10,13 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationcast.concurrency import run_concurrently
-from stationcast.schema import require_columns
+from stationcast.schema import require_columns, with_standard_names
 from stationcast.sources.files import exists
 
 
 def read_table(spark: SparkSession, location: str, needed: Iterable[str] = ()) -> DataFrame:
     """Read a Parquet table, failing early if it lacks any of the `needed` columns."""
-    return require_columns(spark.read.parquet(location), needed)
+    return require_columns(with_standard_names(spark.read.parquet(location)), needed)
 
 
 def read_declared(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """File access inside tasks, for what Spark has no reader or writer: tar members and named files.
 
-Each public function maps Arrow batches to Arrow batches. The module imports nothing from this
-package and is sent along with the tasks, so executors need no installation.
+The module imports nothing from this package and is sent along with the tasks, so executors need no
+installation.
 """
 
 import gzip
 import hashlib
 import io
+import re
 import sys
 import tarfile
 import uuid
@@ -60,10 +61,15 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _locate(folder_uri: str, name: str) -> tuple[FileSystem, str]:
+def open_folder(folder_uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI. Connections are kept for the next file."""
     if folder_uri not in _folders:
-        _folders[folder_uri] = FileSystem.from_uri(folder_uri)
-    filesystem, folder = _folders[folder_uri]
+        _folders[folder_uri] = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    return _folders[folder_uri]
+
+
+def _locate(folder_uri: str, name: str) -> tuple[FileSystem, str]:
+    filesystem, folder = open_folder(folder_uri)
     return filesystem, f"{folder}/{name}"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationcast.functions.fields import FIELDS
 from stationcast.ml.fitting import load_model, predict
 from stationcast.operators.cleaning import to_features, with_numbers
-from stationcast.operators.decoding import decode_numbers, is_complete, placed_reports
+from stationcast.operators.decoding import decode_numbers, is_complete
 from stationcast.operators.gaps import is_short_gap
 from stationcast.operators.inputs import is_usable, usable_rows
 from stationcast.operators.rates import temperature_readings, temperature_series, with_rates
@@ -47,12 +47,13 @@ def compute_rates(
     spark: SparkSession, source: str, output: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep `rates` current: each station's temperature lag and rates. Late reports go to `late`."""
-    process = partial(settle_batch, Derivation("rates", temperature_readings, _derive_rates), output)
+    derivation = Derivation("rates", temperature_readings, _derive_rates)
+    process = partial(settle_batch, derivation, output)
     return start(read_feed(spark, source, OBSERVATION_SCHEMA, options), output, process, options)
 
 
-def _decoded_reports(reports: DataFrame) -> DataFrame:
-    decoded = decode_numbers(with_numbers(placed_reports(reports)))
+def _decoded_reports(placed: DataFrame) -> DataFrame:
+    decoded = decode_numbers(with_numbers(placed))
     columns = [STATION, TIME, "obs_id", *FIELDS, "elevation_text"]
     return decoded.select(*columns, F.lit(False).alias("done"))
 
@@ -62,7 +63,8 @@ def _derive_predictions(
 ) -> tuple[DataFrame, DataFrame]:
     # A gap of 0 lets a report that is done serve as a predecessor but never give features again.
     gap = F.when(F.col("done"), 0.0).otherwise(F.col("dt_min"))
-    measured = with_gaps(tied_series(reports, ["obs_id"])).with_columns({"dt_min": gap})
+    series = tied_series(materialize(reports, "reports"), ["obs_id"])
+    measured = with_gaps(series).with_columns({"dt_min": gap})
     measured = measured.transform(partial(materialize, label="measured"))
     complete = measured.where(is_short_gap(max_gap_minutes) & is_complete())
     features = usable_rows(to_features(with_rates(complete, keep_gaps=True).rows))

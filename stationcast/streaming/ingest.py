@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from stationcast.concurrency import run_concurrently
 from stationcast.functions.fields import FIELDS, MEASURES
 from stationcast.functions.logic import all_present
+from stationcast.functions.text import parsed_once
 from stationcast.operators.decoding import (
     current_report_per_time,
     decode,
     placed_reports,
+    report_time,
     with_time,
 )
 from stationcast.schema import OBSERVATION_SCHEMA, STATION, STATION_FILE_SCHEMA, TIME
-from stationcast.sources.folders import read_csv_files
-from stationcast.sources.scratch import materialize
+from stationcast.sources.folders import cut_packed_files, read_csv_files
+from stationcast.sources.scratch import materialize_measured
 from stationcast.sources.station_csv import parse_station_files
 from stationcast.sources.tables import read_partitions, write_table
 from stationcast.streaming.feeds import StreamOptions, read_feed, start, watch_csv_folder
@@ -75,14 +77,16 @@ def load_files(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch if packed else read_csv_files(batch)
+        files = cut_packed_files(batch) if packed else read_csv_files(batch)
         raw = append_batch(parse_station_files(files), f"{output}/raw", batch_id)
         carry = Carry(batch.sparkSession, output, batch_id)
         write_table(carry.save(_station_totals(raw, carry)), f"{output}/stations")
 
     if packed:
-        return start(read_feed(spark, source, STATION_FILE_SCHEMA, options), output, process, options)
-    return start(watch_csv_folder(spark, source, options), output, process, options)
+        feed = read_feed(spark, source, STATION_FILE_SCHEMA, options)
+    else:
+        feed = watch_csv_folder(spark, source, options)
+    return start(feed, output, process, options)
 
 
 def decode_reports(
@@ -94,17 +98,17 @@ def decode_reports(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        accepted = all_present([STATION, TIME, *MEASURES])
-        decoded = decode(with_time(batch.withColumn("raw", F.struct(*batch.columns))))
+        # Decoding replaces raw columns, so the row is kept whole beside its values.
+        timed = batch.withColumns({"raw": F.struct("*"), TIME: parsed_once(report_time())})
+        rejected = F.when(~all_present([STATION, TIME, *MEASURES]), F.col("raw"))
         typed = ["obs_id", STATION, TIME, *FIELDS, PERIOD]
-        sorted_out = with_period(decoded, options.period).select(
-            *typed, F.when(~accepted, F.col("raw")).alias("rejected")
-        )
-        rows = materialize(sorted_out, "decoded")
-        good = rows.where(F.col("rejected").isNull()).select(*typed)
-        bad = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+        decoded = with_period(decode(timed), options.period).select(*typed, rejected.alias("raw"))
+        rows, found = materialize_measured(decoded, "decoded", periods=F.collect_set(PERIOD))
+        good = rows.where(F.isnull("raw")).select(*typed)
+        bad = rows.where(F.isnotnull("raw")).select("raw.*")
+        table = f"{output}/decoded"
         writes = [
-            partial(append_unseen, good, ["obs_id"], f"{output}/decoded", batch_id),
+            partial(append_unseen, good, found["periods"], ["obs_id"], table, batch_id),
             partial(append_batch, bad, f"{output}/quarantine", batch_id),
         ]
         run_concurrently(batch.sparkSession, writes)

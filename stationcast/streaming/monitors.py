@@ -11,8 +11,8 @@ from stationcast.operators.quality import daily_quality
 from stationcast.operators.runs import MAX_RUN_GAP_MINUTES, merge_runs, run_fragments
 from stationcast.schema import OBSERVATION_SCHEMA, PREDICTION_LOG_SCHEMA, STATION, TIME
 from stationcast.sources.files import make_folder
-from stationcast.sources.scratch import materialize
-from stationcast.sources.tables import write_table
+from stationcast.sources.scratch import materialize_measured
+from stationcast.sources.tables import read_declared, write_table
 from stationcast.streaming.feeds import StreamOptions, read_feed, start
 from stationcast.streaming.sinks import (
     PERIOD,
@@ -20,6 +20,7 @@ from stationcast.streaming.sinks import (
     append_unseen,
     merge_batch,
     periods_of,
+    read_appended,
     with_period,
 )
 
@@ -65,11 +66,14 @@ def track_runs(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def merge() -> tuple[DataFrame, list[str]]:
-            fragments = materialize(run_fragments(batch, max_gap_minutes), "run-fragments")
             reach = F.timestamp_seconds(F.unix_seconds(F.min("run_start")) - max_gap_minutes * 60)
-            first_period = fragments.agg(period_start(reach, options.period)).first()[0]
-            stored = batch.sparkSession.read.schema(f"{RUNS_SCHEMA}, {PERIOD} string").parquet(table)
-            recent = stored.where(F.col(PERIOD) >= F.lit(first_period))
+            fragments, found = materialize_measured(
+                run_fragments(batch, max_gap_minutes),
+                "run-fragments",
+                first_period=period_start(reach, options.period),
+            )
+            stored = read_declared(batch.sparkSession, table, f"{RUNS_SCHEMA}, {PERIOD} string")
+            recent = stored.where(F.col(PERIOD) >= F.lit(found["first_period"]))
             runs = merge_runs(fragments.unionByName(recent.drop(PERIOD)), max_gap_minutes)
             return with_period(runs, options.period, "run_end"), periods_of(recent)
 
@@ -121,8 +125,9 @@ def watch_errors(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keys = ["model_name", STATION, TIME]
-        unseen = append_unseen(batch, keys, f"{output}/residuals", batch_id)
+        table, periods = f"{output}/residuals", periods_of(batch)
+        append_unseen(batch, periods, ["model_name", STATION, TIME], table, batch_id)
+        unseen = read_appended(batch, periods, table, batch_id)
         carry = Carry(batch.sparkSession, output, batch_id)
         daily_sums = carry.save(_daily_error_sums(unseen, carry))
         write_table(_sliding_errors(daily_sums, days), f"{output}/errors")

@@ -13,10 +13,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stationcast.concurrency import run_concurrently
+from stationcast.functions.logic import all_present
+from stationcast.functions.text import parsed_once
 from stationcast.functions.times import LATE_AFTER_HOURS, MICROS_PER_HOUR, is_late
 from stationcast.operators.decoding import report_time
 from stationcast.schema import STATION, TIME
@@ -32,7 +34,7 @@ class Derivation:
 
     Attributes:
         table: the name of the result table.
-        prepare: turns raw reports that came on time into working rows.
+        prepare: turns raw reports with a station and `date_ts` into working rows.
         derive: takes the working rows, carried and new, and the condition for a settled row. It
             returns the results, and the working rows to carry on; settled ones among those must
             not give results again.
@@ -50,8 +52,23 @@ def last_per_station(rows: DataFrame, order: Sequence[str], count: int) -> DataF
     return ranked.where(F.col("_age") <= count).drop("_age")
 
 
-def _before(time: Column, horizon: int | None) -> Column:
-    return F.coalesce(F.unix_micros(time) < F.lit(horizon), F.lit(False))
+def _before(horizon: int | None) -> Column:
+    return F.coalesce(F.unix_micros(TIME) < F.lit(horizon), F.lit(False))
+
+
+def _set_aside(reports: DataFrame, late: Column, table: str, batch_id: int) -> int | None:
+    """Append the late reports to `table`, and return the microsecond of the last arrival of all."""
+    arrivals = Observation()
+    observed = reports.observe(arrivals, F.max(F.unix_micros("received_at")).alias("last"))
+    append_batch(observed.where(late).drop(TIME), table, batch_id)
+    return arrivals.get["last"]
+
+
+def _advance(horizon: int | None, last_arrival: int | None) -> int | None:
+    if last_arrival is None:
+        return horizon
+    reached = last_arrival - LATE_AFTER_HOURS * MICROS_PER_HOUR
+    return reached if horizon is None else max(horizon, reached)
 
 
 def settle_batch(derivation: Derivation, output: str, batch: DataFrame, batch_id: int) -> None:
@@ -62,19 +79,18 @@ def settle_batch(derivation: Derivation, output: str, batch: DataFrame, batch_id
     """
     carry = Carry(batch.sparkSession, output, batch_id)
     old_horizon = carry.previous_note()
-    reached = F.max(F.unix_micros("received_at")) - LATE_AFTER_HOURS * MICROS_PER_HOUR
-    horizon = batch.agg(F.greatest(reached, F.lit(old_horizon).cast("long"))).first()[0]
+    reports = batch.withColumn(TIME, parsed_once(report_time()))
+    late = is_late(F.col(TIME), F.col("received_at")) | _before(old_horizon)
+    horizon = _advance(old_horizon, _set_aside(reports, late, f"{output}/late", batch_id))
 
-    late = is_late(report_time(), F.col("received_at")) | _before(report_time(), old_horizon)
-    settled = _before(F.col(TIME), horizon)
-    working = carry.with_previous(derivation.prepare(batch.where(~late)))
-    results, carried = derivation.derive(working, settled)
+    settled = _before(horizon)
+    on_time = reports.where(~late & all_present([STATION, TIME]))
+    results, carried = derivation.derive(carry.with_previous(derivation.prepare(on_time)), settled)
 
     labelled = results.withColumn(BATCH, F.when(settled, str(batch_id)).otherwise(PENDING))
     table = f"{output}/{derivation.table}"
     writes = [
         partial(replace_partitions, labelled, table, BATCH, [str(batch_id), PENDING]),
-        partial(append_batch, batch.where(late), f"{output}/late", batch_id),
         partial(carry.save, carried, horizon),
     ]
     run_concurrently(batch.sparkSession, writes)

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stationcast.functions.times import period_start
 from stationcast.schema import TIME
@@ -32,20 +32,26 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     return write_table(rows, f"{table}/{BATCH}={batch_id}")
 
 
-def append_unseen(rows: DataFrame, keys: Sequence[str], table: str, batch_id: int) -> DataFrame:
-    """Append one copy of each row whose `keys` no earlier batch has appended, and return those.
+def append_unseen(
+    rows: DataFrame, periods: Sequence[str], keys: Sequence[str], table: str, batch_id: int
+) -> None:
+    """Append one copy of each row whose `keys` no earlier batch has appended.
 
-    Copies share a time, so only the keys stored for the periods of `rows` are compared. A repeat
-    is caught however late it comes, with no state that grows with the stream.
+    Copies share a time, so only the keys stored for `periods`, those of `rows`, are compared. A
+    repeat is caught however late it comes, with no state that grows with the stream.
     """
-    arrived = rows.distinct().withColumn(BATCH, F.lit(batch_id).cast("long"))
-    read_stored = partial(
-        read_partitions, rows.sparkSession, table, arrived.schema, PERIOD, periods_of(rows)
-    )
-    unseen = arrived.join(read_stored().where(F.col(BATCH) < batch_id), list(keys), "left_anti")
+    arrived = rows.dropDuplicates(list(keys)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    stored = read_partitions(rows.sparkSession, table, arrived.schema, PERIOD, periods)
+    unseen = arrived.join(stored.where(F.col(BATCH) < batch_id), list(keys), "left_anti")
     writer = unseen.hint("rebalance", PERIOD).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table, mode="overwrite", partitionBy=[PERIOD, BATCH])
-    return read_stored().where(F.col(BATCH) == batch_id)
+
+
+def read_appended(rows: DataFrame, periods: Sequence[str], table: str, batch_id: int) -> DataFrame:
+    """Those of `rows` that `append_unseen` appended in this batch."""
+    schema = StructType([*rows.schema, StructField(BATCH, LongType())])
+    stored = read_partitions(rows.sparkSession, table, schema, PERIOD, periods)
+    return stored.where(F.col(BATCH) == batch_id)
 
 
 def merge_batch(
