@@ -68,6 +68,7 @@ OPTIONS: dict[str, dict] = {
     "rank_error": {"type": float, "help": "estimate quantiles within this share; 0 is exact"},
     "interpolate": {"action": "store_true", "help": "fill missing measures linearly in time"},
     "rates": {"choices": list(RATE_MODES), "help": "how temperature rates are measured"},
+    "max_block_rows": {"type": int, "help": "most rows of a station that are sorted together"},
     "lower_quantile": {"type": float, "help": "trim temperatures below this quantile"},
     "upper_quantile": {"type": float, "help": "trim temperatures above this quantile"},
     "train_share": {"type": float, "help": "share of the time span that goes to train"},

@@ -1,5 +1,7 @@
 """What a fitted model has learned, and how its loss fell, as small tables."""
 
+from itertools import accumulate
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +30,11 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def linear_loss_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A freshly fitted linear model's objective per iteration, relative to predicting the mean."""
-    start, *later = model.stages[-1].summary.objectiveHistory
+    """A freshly fitted linear model's objective per iteration, relative to predicting the mean.
+
+    The optimiser now and then tries a step uphill, so each row has the lowest objective so far.
+    """
+    start, *later = accumulate(model.stages[-1].summary.objectiveHistory, min)
     relative = [1.0, *(objective / start for objective in later)]
     return small_table(spark, enumerate(relative), "iteration int, relative_loss double")
 

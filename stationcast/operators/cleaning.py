@@ -30,7 +30,7 @@ from stationcast.operators.gaps import LONG_GAP_QUANTILE, is_short_gap
 from stationcast.operators.interpolation import interpolate
 from stationcast.operators.quantiles import quantiles
 from stationcast.operators.rates import with_past_rates, with_rates
-from stationcast.operators.series import BLOCK, Series, tied_series, with_gaps
+from stationcast.operators.series import BLOCK, MAX_BLOCK_ROWS, Series, tied_series, with_gaps
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, StationCensus, take_census
 from stationcast.schema import FEATURE_COLUMNS, RAW_COLUMNS, STATION, TIME, require_columns
 from stationcast.sources.scratch import materialize
@@ -57,6 +57,8 @@ class CleaningRules:
         rates: 'raw_gaps' divides by the gap of step 2 even if the report before was dropped since,
             'surviving_gaps' measures gaps anew, and 'past_only' also leaves the row's own
             temperature out of its rates, so that they don't give away the label.
+        max_block_rows: the most rows of one station that are sorted together. It bounds a task's
+            work and never changes the result.
     """
 
     station_quantile: float = SPARSE_STATION_QUANTILE
@@ -64,8 +66,13 @@ class CleaningRules:
     rank_error: float = 0.0
     interpolate: bool = False
     rates: str = "raw_gaps"
+    max_block_rows: int = MAX_BLOCK_ROWS
 
     def __post_init__(self) -> None:
+        if not (0 <= self.station_quantile <= 1 and 0 <= self.gap_quantile <= 1):
+            raise ValueError("the station and gap quantiles must lie in [0, 1]")
+        if self.max_block_rows < 1:
+            raise ValueError(f"a block must hold at least one row, got {self.max_block_rows}")
         if self.rates not in RATE_MODES:
             raise ValueError(f"unknown rates {self.rates!r}; choose from {', '.join(RATE_MODES)}")
 
@@ -106,8 +113,12 @@ def clean(reports: DataFrame, rules: CleaningRules = CleaningRules()) -> Cleanin
     reports = require_columns(reports, RAW_COLUMNS).select(*ids, *RAW_COLUMNS)
 
     census = take_census(reports, rules.station_quantile, rules.rank_error)
-    placed = placed_reports(census.keep(reports))
-    series = tied_series(placed, ids or TEXT_TIEBREAK, longest=census.longest_kept)
+    series = tied_series(
+        placed_reports(census.keep(reports)),
+        tiebreak=ids or TEXT_TIEBREAK,
+        longest=census.longest_kept,
+        max_block_rows=rules.max_block_rows,
+    )
     numbers = _store_numbers(with_gaps(series))
     [gap_threshold] = quantiles(numbers.rows, "dt_min", [rules.gap_quantile], rules.rank_error)
 

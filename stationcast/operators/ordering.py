@@ -54,4 +54,5 @@ def first_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     first = rows.coalesce(cores).orderBy(*order).limit(limit)
-    return first.withColumn(ROW_INDEX, F.monotonically_increasing_id())
+    in_order = first.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(ROW_INDEX, F.monotonically_increasing_id())

@@ -4,6 +4,8 @@ They spell out every rule afresh, with plain whole-table windows, rather than re
 constants, so that agreement between the two means something.
 """
 
+from stationcast.schema import MODEL_INPUTS
+
 MEASURES = ("tmp", "dew", "wnd_dir", "wnd_speed", "vis", "cig", "slp")
 FIELDS = (*MEASURES, "latitude", "longitude", "elevation")
 FILLABLE = ("tmp", "dew", "wnd_speed", "vis", "cig", "slp")
@@ -131,6 +133,9 @@ inputs AS (
     INTO NAME feature VALUE x
 )"""
 
+# A join that gives every model input a row, even if there is no data.
+EVERY_INPUT = f"RIGHT JOIN (SELECT unnest({list(MODEL_INPUTS)}) AS feature) USING (feature)"
+
 # Defines `numbered`: the train rows with `row_idx` and the `own_fold` that validates them.
 NUMBERED = """
 numbered AS (

@@ -1,6 +1,6 @@
 """The analyses of `models` that have a closed form, stated in DuckDB's SQL."""
 
-from stationcast.queries.common_sql import NUMBERED, USABLE, errors
+from stationcast.queries.common_sql import EVERY_INPUT, NUMBERED, USABLE, errors
 
 BASELINE_FORECAST_SCORES = f"""
 WITH {USABLE},
@@ -39,4 +39,4 @@ lines AS (
 SELECT feature, slope, intercept,
     sqrt(avg((tmp - intercept - slope * x) ** 2) FILTER (split_name = 'train')) AS train_rmse,
     sqrt(avg((tmp - intercept - slope * x) ** 2) FILTER (split_name = 'test')) AS test_rmse
-FROM inputs LEFT JOIN lines USING (feature) GROUP BY feature, slope, intercept"""
+FROM inputs {EVERY_INPUT} LEFT JOIN lines USING (feature) GROUP BY feature, slope, intercept"""

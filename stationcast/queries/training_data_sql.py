@@ -1,6 +1,7 @@
 """The analyses of `training_data`, stated in DuckDB's SQL."""
 
 from stationcast.queries.common_sql import (
+    EVERY_INPUT,
     NUMBERED,
     USABLE,
     number,
@@ -63,9 +64,10 @@ FROM {side}_features QUALIFY row_idx < {limit}"""
 
 NUMERIC_FEATURE_PROFILE = f"""
 WITH typed AS (SELECT * REPLACE ({number("elevation")} AS elevation) FROM train_features)
-SELECT feature, count(x) AS n_values, count(*) - count(x) AS n_null, min(x) AS min_value,
+SELECT feature, count(x) AS n_values, count(station) - count(x) AS n_null, min(x) AS min_value,
     max(x) AS max_value, avg(x) AS mean_value, stddev_samp(x) AS std_value
 FROM typed UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(MODEL_INPUTS)}))
+{EVERY_INPUT}
 GROUP BY feature"""
 
 MINMAX_SCALE_FEATURES = _scaled(0.5, "min({x}) OVER ()", "max({x}) OVER () - min({x}) OVER ()")
@@ -84,7 +86,7 @@ SELECT feature, train_min, train_max,
     count(*) FILTER (x > train_max + 1e-9) AS n_above,
     CASE WHEN train_min < train_max THEN (avg(x) FILTER (split_name = 'test') - centre) / spread END
         AS mean_shift
-FROM inputs LEFT JOIN fitted USING (feature)
+FROM inputs {EVERY_INPUT} LEFT JOIN fitted USING (feature)
 GROUP BY feature, train_min, train_max, centre, spread"""
 
 LABEL_LEAK_AUDIT = union_all(
