@@ -3,13 +3,17 @@
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.metrics import rmse, varies
-from stationcast.operators.inputs import by_feature, describe_features, with_every_input
+from stationcast.operators.inputs import (
+    collect_summaries,
+    describe_features,
+    learned,
+    standard,
+    summarize_inputs,
+)
 from stationcast.operators.splitting import stack_sides
 from stationcast.operators.summaries import summary_rows
 from stationcast.schema import LABEL, MODEL_INPUTS
@@ -39,43 +43,44 @@ def fit_single_inputs(
     """Per input, the least-squares line of the label on it alone, with train and test RMSE."""
     value = F.col("value")
     steepness = F.try_divide(F.covar_pop(value, LABEL), F.var_pop(value))
-    slope = F.when(varies(value), steepness).when(F.count(value) > 0, 0.0)
+    slope = F.when(varies(value), steepness).otherwise(0.0)
     intercept = F.avg(LABEL) - slope * F.avg(value)
-    lines = by_feature(train, inputs, LABEL).groupBy("feature").agg(
-        slope.alias("slope"), intercept.alias("intercept")
-    )
-    values = by_feature(stack_sides(train, test), inputs, "split_name", LABEL)
-    # There is one line per input.
-    paired = with_every_input(values, inputs).join(F.broadcast(lines), "feature", "left")
-    return paired.groupBy("feature").agg(
-        F.first("slope").alias("slope"),
-        F.first("intercept").alias("intercept"),
-        *_rmse_per_side(F.col("intercept") + F.col("slope") * value),
-    )
+    fits = summarize_inputs(train, inputs, slope.alias("slope"), intercept.alias("intercept"))
+    lines = collect_summaries(fits, inputs)
+    line = {figure: learned(lines, figure) for figure in ("slope", "intercept")}
+    errors = _rmse_per_side(line["intercept"] + line["slope"] * value)
+    return summarize_inputs(stack_sides(train, test), inputs, *errors, **line)
+
+
+def _correlations(rows: DataFrame, standardised: Mapping[str, Column], n_rows: int) -> np.ndarray:
+    """The correlation matrix of standardised columns, from one scan."""
+    names = list(standardised)
+    products = F.array(*[F.sum(F.col("value") * F.col(name)) for name in names]).alias("products")
+    sums = summarize_inputs(rows.withColumns(dict(standardised)), names, products)
+    return np.array([row.products for row in collect_summaries(sums, names)]) / (n_rows - 1)
 
 
 def _best_linear_functions(train: DataFrame, input_sets: Sequence[Sequence[str]]) -> list[Column]:
     """Per set of inputs, a least-squares prediction, all solved from one correlation matrix."""
     columns = [LABEL, *dict.fromkeys(name for inputs in input_sets for name in inputs)]
-    stats = {row.feature: row for row in describe_features(train, columns).collect()}
-    varying = [name for name in columns if stats[name].min_value != stats[name].max_value]
-    mean_label = F.lit(stats[LABEL].mean_value).cast("double")
+    described = collect_summaries(describe_features(train, columns), columns)
+    standardised = {
+        column.feature: standard(F.col(column.feature), column)
+        for column in described
+        if column.min_value != column.max_value
+    }
+    label, varying = described[0], list(standardised)
+    mean_label = F.lit(label.mean_value).cast("double")
     if LABEL not in varying:
         return [mean_label] * len(input_sets)
-
-    vectors = VectorAssembler(inputCols=varying, outputCol="vector").transform(train)
-    correlation = Correlation.corr(vectors, "vector").first()[0].toArray()
+    correlation = _correlations(train, standardised, label.n_values)
 
     def solve(inputs: Sequence[str]) -> Column:
         used = [varying.index(name) for name in inputs if name in varying]
         among_inputs, with_label = correlation[np.ix_(used, used)], correlation[used, 0]
         weights = np.linalg.lstsq(among_inputs, with_label, rcond=COLLINEARITY_CUTOFF)[0]
-        prediction = mean_label
-        for index, weight in zip(used, weights.tolist(), strict=True):
-            column = stats[varying[index]]
-            slope = weight * stats[LABEL].std_value / column.std_value
-            prediction += slope * (F.col(column.feature) - column.mean_value)
-        return prediction
+        slopes = zip(used, (weights * label.std_value).tolist(), strict=True)
+        return sum((slope * standardised[varying[index]] for index, slope in slopes), mean_label)
 
     return [solve(inputs) for inputs in input_sets]
 

@@ -10,6 +10,9 @@ from stationcast.functions.text import parse_number
 from stationcast.operators.splitting import stack_sides
 from stationcast.operators.summaries import summary_rows
 from stationcast.schema import LABEL, MODEL_INPUTS, TIME
+from stationcast.sources.tables import small_table
+
+INPUT_NO = "_input_no"
 
 # Differences smaller than these are floating-point noise.
 RANGE_TOLERANCE = 1e-9
@@ -40,35 +43,45 @@ def numeric_features(rows: DataFrame, exclude: Iterable[str] = (LABEL, TIME)) ->
     return [name for name in numeric if name not in excluded]
 
 
-def by_feature(rows: DataFrame, inputs: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and input, as `feature` and `value` beside the `kept` columns.
+def summarize_inputs(
+    rows: DataFrame, inputs: Sequence[str], *aggregates: Column, **known: Column
+) -> DataFrame:
+    """One row per input, even without data: its name as `feature`, `known`, and `aggregates`.
 
-    Grouping this by `feature` aggregates all inputs in one scan and shuffles one row per input
-    and task.
+    The aggregates see the input as `value`, beside the row's own columns; `known` are figures
+    `learned` before. All inputs share one scan, and the generated code stays short, which it would
+    not with a set of aggregates for every column.
     """
-    values = [F.col(name).cast("double").alias(name) for name in inputs]
-    return rows.select(*kept, *values).unpivot(list(kept), list(inputs), "feature", "value")
+    exploded = F.posexplode(F.array(*inputs).cast("array<double>")).alias(INPUT_NO, "value")
+    summaries = rows.select("*", exploded).groupBy(INPUT_NO).agg(*aggregates)
+    names = small_table(rows.sparkSession, enumerate(inputs), f"{INPUT_NO} int, feature string")
+    # The summaries are one row per input too.
+    return names.withColumns(known).join(F.broadcast(summaries), INPUT_NO, "left").drop(INPUT_NO)
+
+
+def collect_summaries(summaries: DataFrame, inputs: Sequence[str]) -> list[Row]:
+    """The rows of `summarize_inputs` in the order of `inputs`."""
+    return sorted(summaries.collect(), key=lambda row: inputs.index(row.feature))
 
 
-def with_every_input(values: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add an all-null row per input, so that aggregates list every input even without data."""
-    one_row = values.sparkSession.range(1, numPartitions=1)
-    placeholders = one_row.select(F.explode(F.lit(list(inputs))).alias("feature"))
-    return values.unionByName(placeholders, allowMissingColumns=True)
+def learned(summaries: Sequence[Row], figure: str) -> Column:
+    """Within `summarize_inputs`, a figure that an earlier summary found for the same input."""
+    return F.get(F.lit([row[figure] for row in summaries]).cast("array<double>"), INPUT_NO)
 
 
 def describe_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Per input: values, nulls, range, mean and sample standard deviation."""
-    values = by_feature(rows, inputs).withColumn("is_null", F.col("value").isNull())
-    by_input = with_every_input(values, inputs).groupBy("feature")
-    return by_input.agg(
+    described = summarize_inputs(
+        rows,
+        inputs,
         F.count("value").alias("n_values"),
-        F.count_if("is_null").alias("n_null"),
+        F.count_if(F.isnull("value")).alias("n_null"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
     )
+    return described.fillna(0, ["n_values", "n_null"])
 
 
 def min_max(value: Column, fitted: Row) -> Column:
@@ -110,18 +123,20 @@ def range_drift(
 
     The shift is in training standard deviations, and null for an input that was constant.
     """
-    fitted = F.broadcast(describe_features(train, inputs))  # One row per input.
+    fitted = collect_summaries(describe_features(train, inputs), inputs)
+    low, high = learned(fitted, "min_value"), learned(fitted, "max_value")
+    mean, deviation = learned(fitted, "mean_value"), learned(fitted, "std_value")
     value = F.col("value")
-    low, high = F.first("min_value"), F.first("max_value")
-    shift = F.try_divide(F.avg(value) - F.first("mean_value"), F.first("std_value"))
-    tested = with_every_input(by_feature(test, inputs), inputs).join(fitted, "feature")
-    return tested.groupBy("feature").agg(
-        low.alias("train_min"),
-        high.alias("train_max"),
-        F.count_if(F.col("min_value") - value > RANGE_TOLERANCE).alias("n_below"),
-        F.count_if(value - F.col("max_value") > RANGE_TOLERANCE).alias("n_above"),
-        F.when(low < high, shift).alias("mean_shift"),
+    drift = summarize_inputs(
+        test,
+        inputs,
+        F.count_if(low - value > RANGE_TOLERANCE).alias("n_below"),
+        F.count_if(value - high > RANGE_TOLERANCE).alias("n_above"),
+        F.when(low < high, F.try_divide(F.avg(value) - mean, deviation)).alias("mean_shift"),
+        train_min=low,
+        train_max=high,
     )
+    return drift.fillna(0, ["n_below", "n_above"])
 
 
 def label_recovery(features: DataFrame) -> DataFrame:
