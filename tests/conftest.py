@@ -5,24 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from stationcast.session import build_session
 from tests.support import awkward
+from tests.support.session import local_session
 from tests.support.tables import TABLE_SCHEMAS, write_parquet
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("stationcast tests", settings)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    with local_session() as session:
+        yield session
 
 
 @pytest.fixture
