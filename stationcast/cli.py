@@ -65,7 +65,7 @@ OPTIONS: dict[str, dict] = {
     "load_name": {"help": "name of this load; a load of the same name is replaced"},
     "station_quantile": {"type": float, "help": "remove stations up to this quantile of size"},
     "gap_quantile": {"type": float, "help": "drop reports after gaps above this quantile"},
-    "rank_error": {"type": float, "help": "estimate quantiles within this share; 0 is exact"},
+    "rank_error": {"type": float, "help": "estimate the trim within this share; 0 is exact"},
     "interpolate": {"action": "store_true", "help": "fill missing measures linearly in time"},
     "rates": {"choices": list(RATE_MODES), "help": "how temperature rates are measured"},
     "max_block_rows": {"type": int, "help": "most rows of a station that are sorted together"},

@@ -14,6 +14,7 @@ from stationcast.functions.logic import all_present
 from stationcast.ml.catalog import ModelSpec
 from stationcast.operators.inputs import with_numeric_elevation
 from stationcast.schema import CHRONOLOGICAL, LABEL, MODEL_INPUTS, PREDICTION, require_columns
+from stationcast.sources.scratch import shared_folder
 
 # Trees run a job per level, and each task sends a histogram per node whatever its size. So small
 # tables get few tasks, and large ones as many as keep a cached partition comfortably in memory.
@@ -57,6 +58,9 @@ def training_set(
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no usable training rows")
+    if for_trees:
+        # Spark ML only cuts the long lineage of boosting if it has a checkpoint folder.
+        shared_folder(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="unscaled")
     with ExitStack() as cleanup:

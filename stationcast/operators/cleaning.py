@@ -7,18 +7,18 @@
 5. Add the previous temperature and the temperature rates, among the reports that are left.
 6. Drop reports without a position or elevation, and add the periodic encodings.
 
-The raw text is read in full once. Its numbers are stored after step 2, because the threshold of
-step 3 has to be known before going on; every later figure comes from that table.
+A first pass over station and date gives both thresholds. The reports are then read, parsed and
+shuffled once, and every later step works on that partitioning. Steps 3 to 6 only mark the rows
+they drop, so that the same pass can say how many there were and why.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.fields import FIELDS, INTERPOLATED_MEASURES
-from stationcast.functions.logic import all_present
 from stationcast.operators.decoding import (
     decode_numbers,
     is_complete,
@@ -26,18 +26,32 @@ from stationcast.operators.decoding import (
     read_numbers,
     with_periodic_encodings,
 )
-from stationcast.operators.gaps import LONG_GAP_QUANTILE, is_short_gap
+from stationcast.operators.gaps import (
+    LONG_GAP_QUANTILE,
+    MAX_BLOCK_ROWS,
+    gap_threshold,
+    is_short_gap,
+    measure_gaps,
+)
 from stationcast.operators.interpolation import interpolate
-from stationcast.operators.quantiles import quantiles
-from stationcast.operators.rates import with_past_rates, with_rates
-from stationcast.operators.series import BLOCK, MAX_BLOCK_ROWS, Series, tied_series, with_gaps
-from stationcast.operators.stations import SPARSE_STATION_QUANTILE, StationCensus, take_census
+from stationcast.operators.rates import HAS_RATES, with_past_rates, with_rates
+from stationcast.operators.stations import SPARSE_STATION_QUANTILE, StationCensus, screen_stations
 from stationcast.schema import FEATURE_COLUMNS, RAW_COLUMNS, STATION, TIME, require_columns
 from stationcast.sources.scratch import materialize
 
 # Reports of one station and time are ordered by `obs_id`, or else by these raw columns.
 TEXT_TIEBREAK = ("tmp", "dew", "wnd", "vis", "cig", "slp", "latitude", "longitude", "elevation")
 
+# For steps 2 to 6, the condition that a row of a cleaning is still there after the step.
+SURVIVES = {
+    "gaps": "true",
+    "short_gaps": "short_gap",
+    "complete": "complete",
+    "rates": f"complete AND {HAS_RATES}",
+    "located": f"""complete AND {HAS_RATES}
+        AND latitude IS NOT NULL AND longitude IS NOT NULL AND elevation_text IS NOT NULL""",
+}
+
 RATE_MODES = {
     "raw_gaps": partial(with_rates, keep_gaps=True),
     "surviving_gaps": with_rates,
@@ -52,7 +66,6 @@ class CleaningRules:
     Attributes:
         station_quantile: stations need more rows than this quantile of the row counts.
         gap_quantile: reports may follow a gap of at most this quantile of all gaps.
-        rank_error: the error allowed in both quantiles' ranks; 0 is exact.
         interpolate: fill missing measures, except wind direction, before step 4.
         rates: 'raw_gaps' divides by the gap of step 2 even if the report before was dropped since,
             'surviving_gaps' measures gaps anew, and 'past_only' also leaves the row's own
@@ -63,7 +76,6 @@ class CleaningRules:
 
     station_quantile: float = SPARSE_STATION_QUANTILE
     gap_quantile: float = LONG_GAP_QUANTILE
-    rank_error: float = 0.0
     interpolate: bool = False
     rates: str = "raw_gaps"
     max_block_rows: int = MAX_BLOCK_ROWS
@@ -79,69 +91,47 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The thresholds of a cleaning and the rows left along the way.
+    """The thresholds of a cleaning, and its rows.
 
     Attributes:
         census: the outcome of step 1.
-        numbers: the stored rows after step 2, with fields as written, sentinels included.
         gap_threshold: the longest gap that step 3 accepts; None if there are no gaps.
-        complete: the decoded rows after step 4.
-        rated: the rows after step 5, ready for `to_features`.
+        rows: the decoded rows after step 2, not yet computed. `SURVIVES` tells how far each gets.
     """
 
     census: StationCensus
-    numbers: DataFrame
     gap_threshold: float | None
-    complete: DataFrame
-    rated: DataFrame
-
-
-def with_numbers(reports: DataFrame) -> DataFrame:
-    """Read all fields of raw reports, keeping the elevation's text as `elevation_text`."""
-    return read_numbers(reports.withColumn("elevation_text", F.col("elevation")))
+    rows: DataFrame
 
 
-def _store_numbers(gaps: Series) -> Series:
-    columns = [STATION, TIME, BLOCK, *gaps.order, "dt_min", *FIELDS, "elevation_text"]
-    measured = gaps.where(F.col("dt_min").isNotNull()).transform(with_numbers)
-    return measured.transform(lambda rows: materialize(rows.select(*columns), "numbers"))
+def to_numbers(placed: DataFrame, tiebreak: str = "obs_id") -> DataFrame:
+    """Of placed reports, only the keys, every field's number and the `elevation_text`."""
+    numbers = read_numbers(placed.withColumn("elevation_text", F.col("elevation")))
+    return numbers.select(STATION, TIME, tiebreak, *FIELDS, "elevation_text")
 
 
 def clean(reports: DataFrame, rules: CleaningRules = CleaningRules()) -> Cleaning:
     """Take raw reports through steps 1 to 5. Repeated rows count as reports of their own."""
-    ids = ("obs_id",) if "obs_id" in reports.columns else ()
-    reports = require_columns(reports, RAW_COLUMNS).select(*ids, *RAW_COLUMNS)
-
-    census = take_census(reports, rules.station_quantile, rules.rank_error)
-    series = tied_series(
-        placed_reports(census.keep(reports)),
-        tiebreak=ids or TEXT_TIEBREAK,
-        longest=census.longest_kept,
-        max_block_rows=rules.max_block_rows,
-    )
-    numbers = _store_numbers(with_gaps(series))
-    [gap_threshold] = quantiles(numbers.rows, "dt_min", [rules.gap_quantile], rules.rank_error)
-
-    decoded = numbers.where(is_short_gap(gap_threshold)).transform(decode_numbers)
+    require_columns(reports, RAW_COLUMNS)
+    census, timetable = screen_stations(reports, rules.station_quantile)
+    longest_gap = gap_threshold(timetable.gap_counts(), rules.gap_quantile)
+
+    tiebreak = F.col("obs_id") if "obs_id" in reports.columns else F.struct(*TEXT_TIEBREAK)
+    placed = placed_reports(census.keep(reports)).withColumn("_tie", tiebreak)
+    numbers = measure_gaps(to_numbers(placed, "_tie"), timetable, "_tie", rules.max_block_rows)
+    sentinels = F.concat_ws(",", *[F.when(FIELDS[name].is_sentinel, name) for name in FIELDS])
+    decoded = numbers.with_columns({"sentinels": sentinels}).transform(decode_numbers)
+
+    series = decoded.divide("short_gap", is_short_gap(longest_gap))
     if rules.interpolate:
-        filled = interpolate(decoded, INTERPOLATED_MEASURES).where(is_complete())
-        complete = filled.transform(lambda rows: materialize(rows, "interpolated"))
-    else:
-        complete = decoded.where(is_complete())
-    rated = RATE_MODES[rules.rates](complete)
-    return Cleaning(
-        census, numbers.to_frame(), gap_threshold, complete.to_frame(), rated.to_frame()
-    )
-
-
-def is_located() -> Column:
-    """Whether a report has a position and any elevation text."""
-    return all_present(["latitude", "longitude", "elevation_text"])
-
-
-def to_features(rated: DataFrame, *extra_columns: str) -> DataFrame:
-    """Step 6: the columns of the feature table, in which elevation stays raw text."""
-    encoded = with_periodic_encodings(rated.where(is_located()))
-    return encoded.withColumn("elevation", F.col("elevation_text")).select(
-        *FEATURE_COLUMNS, *extra_columns
-    )
+        stored = series.transform(lambda rows: materialize(rows.drop("_tie"), "decoded"))
+        series = interpolate(stored, INTERPOLATED_MEASURES)
+    series = series.divide("complete", F.col("short_gap") & is_complete())
+    return Cleaning(census, longest_gap, RATE_MODES[rules.rates](series).to_frame())
+
+
+def to_features(rows: DataFrame, *extra_columns: str) -> DataFrame:
+    """Step 6: the rows of a cleaning that pass every step, as a feature table."""
+    encoded = with_periodic_encodings(rows.where(SURVIVES["located"]))
+    raw_elevation = encoded.withColumn("elevation", F.col("elevation_text"))
+    return raw_elevation.select(*FEATURE_COLUMNS, *extra_columns)

@@ -1,57 +1,93 @@
-"""The long-gap rule: reports that follow an unusually long silence are dropped."""
+"""Gaps between a station's reports, and the rule that drops reports after a long silence."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.times import minutes_between
 from stationcast.operators.decoding import placed_reports
+from stationcast.operators.joins import join_lookup
+from stationcast.operators.ordering import ROW_INDEX, number_rows
 from stationcast.operators.quantiles import exact_quantiles
-from stationcast.operators.series import distinct_series, tied_series, with_gaps
+from stationcast.operators.series import BLOCK, POSITION, Series, in_weeks
 from stationcast.operators.summaries import summary_rows
+from stationcast.operators.timetable import Timetable, take_timetable
 from stationcast.schema import STATION, TIME
-from stationcast.sources.scratch import materialize
+from stationcast.sources.scratch import materialize, materialize_measured
 
 LONG_GAP_QUANTILE = 0.95
+MAX_BLOCK_ROWS = 200_000
 
 
-def is_short_gap(threshold: float | None) -> Column:
-    """Whether a row's `dt_min` is at most `threshold`. Without a threshold no gap is."""
-    return F.col("dt_min") <= F.lit(threshold).cast("double")
+def _in_blocks(rows: DataFrame, timetable: Timetable, order: Sequence[str], size: int) -> DataFrame:
+    """`rows` with their `_block`, and per block a bare row with the time of the report before it.
+
+    Blocks are weeks, except for stations with more than `size` rows in some week. Their rows are
+    numbered and cut by count, which also splits a flood of copies of a single report.
+    """
+    by_week = in_weeks(rows).unionByName(timetable.previous_times(), allowMissingColumns=True)
+    if timetable.largest_week <= size:
+        return by_week
+
+    crowded = timetable.crowded_stations(size)
+    stations, found = materialize_measured(crowded, "crowded", n_rows=F.count("*"))
+    of_crowded = partial(join_lookup, lookup=stations, keys=[STATION], lookup_rows=found["n_rows"])
+    numbered = number_rows(of_crowded(rows, how="left_semi"), [STATION, *order]).rows
+    by_count = numbered.withColumn(BLOCK, F.floor(F.col(ROW_INDEX) / size))
+    closing = by_count.where((F.col(ROW_INDEX) + 1) % size == 0)
+    previous_times = closing.select(STATION, TIME, (F.col(BLOCK) + 1).alias(BLOCK))
+    recut = by_count.drop(ROW_INDEX).unionByName(previous_times, allowMissingColumns=True)
+    return of_crowded(by_week, how="left_anti").unionByName(recut)
+
+
+def measure_gaps(
+    placed: DataFrame,
+    timetable: Timetable,
+    tiebreak: str = "obs_id",
+    max_block_rows: int = MAX_BLOCK_ROWS,
+) -> Series:
+    """The series of all reports but each station's first, with `dt_min` since the one before.
+
+    `timetable` is that of `placed`. Reports that share a time are ordered by `tiebreak`.
+    """
+    order = (TIME, tiebreak)
+    blocks = Series(_in_blocks(placed, timetable, order, max_block_rows), order)
+    gap = minutes_between(F.lag(TIME).over(blocks.block_window), TIME)
+    position = F.row_number().over(blocks.block_window)
+    measured = blocks.rows.withColumns({"dt_min": gap, POSITION: position})
+    # The bare row opens its block, so it has no gap and goes with the stations' first reports.
+    return Series(measured.where(F.isnotnull("dt_min")), (POSITION,))
 
 
-def report_gaps(reports: DataFrame) -> DataFrame:
-    """`obs_id`, `station`, `date_ts` and `dt_min` of every report but each station's first."""
-    placed = placed_reports(reports).select("obs_id", STATION, TIME)
-    return with_gaps(tied_series(placed, ["obs_id"])).to_frame().where(F.col("dt_min").isNotNull())
+def gap_threshold(gap_counts: DataFrame, probability: float = LONG_GAP_QUANTILE) -> float | None:
+    """The longest gap to accept: a quantile of a timetable's gaps. None if there are none."""
+    return exact_quantiles(gap_counts, "dt_min", [probability], weight="n_gaps")[0]
 
 
-def drop_long_gaps(gaps: DataFrame, probability: float = LONG_GAP_QUANTILE) -> DataFrame:
-    """The rows whose `dt_min` is at most a quantile of all of them."""
-    stored = materialize(gaps, "gaps")
-    [threshold] = exact_quantiles(stored, "dt_min", [probability])
-    return stored.where(is_short_gap(threshold))
+def is_short_gap(threshold: float | None) -> Column:
+    """Whether a row's `dt_min` is at most `threshold`. Without a threshold no gap is."""
+    return F.col("dt_min") <= F.lit(threshold).cast("double")
 
 
-def count_gaps(reports: DataFrame) -> DataFrame:
-    """How often (`n_gaps`) each `dt_min` occurs between consecutive reports of a station.
+def report_gaps(reports: DataFrame, max_quantile: float | None = None) -> DataFrame:
+    """`obs_id`, `station`, `date_ts` and `dt_min` of every raw report but each station's first.
 
-    Reports of one station and time are counted before any shuffle: all but one have a gap of 0.
+    With `max_quantile`, only those whose gap is at most that quantile of all gaps.
     """
-    instants = placed_reports(reports).groupBy(STATION, TIME).count()
-    gaps = with_gaps(distinct_series(instants)).rows
-    since_previous = F.struct("dt_min", F.lit(1).cast("long").alias("n"))
-    repeats = F.struct(F.lit(0.0).alias("dt_min"), (F.col("count") - 1).alias("n"))
-    return (
-        gaps.select(F.inline(F.array(since_previous, repeats)))
-        .where(F.col("dt_min").isNotNull() & (F.col("n") > 0))
-        .groupBy("dt_min")
-        .agg(F.sum("n").alias("n_gaps"))
-    )
+    placed = placed_reports(reports).select("obs_id", STATION, TIME)
+    timetable = take_timetable(placed)
+    gaps = measure_gaps(placed, timetable).to_frame()
+    if max_quantile is None:
+        return gaps
+    return gaps.where(is_short_gap(gap_threshold(timetable.gap_counts(), max_quantile)))
 
 
 def summarize_gaps(gap_counts: DataFrame, probability: float = LONG_GAP_QUANTILE) -> DataFrame:
-    """Count, range and mean of the gaps of `count_gaps`, 'before' and 'after' the long ones go."""
+    """Count, range and mean of a timetable's gaps, 'before' and 'after' the long ones go."""
     stored = materialize(gap_counts, "gap-counts")
-    [threshold] = exact_quantiles(stored, "dt_min", [probability], weight="n_gaps")
+    threshold = gap_threshold(stored, probability)
 
     def stage(name: str, included: Column) -> Column:
         gap, n_gaps = F.when(included, F.col("dt_min")), F.when(included, F.col("n_gaps"))

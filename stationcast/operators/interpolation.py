@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.logic import count_true
 from stationcast.operators.series import BLOCK, Series
+from stationcast.schema import TIME
 
 FRAME = "_frame"
 OPENING, INSIDE, CLOSING = -1, 0, 1
@@ -34,20 +35,20 @@ def _frames(series: Series, columns: Sequence[str]) -> DataFrame:
         for name in columns
         for end, pick in {"first": F.min_by, "last": F.max_by}.items()
     ]
-    blocks = series.rows.groupBy(series.entity, BLOCK).agg(*ends)
-    across = Window.partitionBy(series.entity).orderBy(BLOCK)
+    blocks = series.rows.groupBy(*series.keys, BLOCK).agg(*ends)
+    across = Window.partitionBy(*series.keys).orderBy(BLOCK)
     opening = [_known_before(f"last_{name}", across).alias(name) for name in columns]
     closing = [_known_after(f"first_{name}", across).alias(name) for name in columns]
     frames = F.array(
         F.struct(F.lit(OPENING).alias(FRAME), *opening),
         F.struct(F.lit(CLOSING).alias(FRAME), *closing),
     )
-    return blocks.withColumn("frames", frames).select(series.entity, BLOCK, F.inline("frames"))
+    return blocks.withColumn("frames", frames).select(*series.keys, BLOCK, F.inline("frames"))
 
 
 def with_nearest_known(series: Series, columns: Sequence[str]) -> Series:
-    """Add `<column>_before` and `<column>_after`: the entity's closest non-null values."""
-    framed_block = Window.partitionBy(series.entity, BLOCK).orderBy(FRAME, *series.order)
+    """Add `<column>_before` and `<column>_after`: the series' closest non-null values."""
+    framed_block = Window.partitionBy(*series.keys, BLOCK).orderBy(FRAME, *series.order)
     before = {f"{name}_before": _known_before(name, framed_block) for name in columns}
     after = {f"{name}_after": _known_after(name, framed_block) for name in columns}
 
@@ -73,7 +74,7 @@ def interpolate(series: Series, columns: Sequence[str]) -> Series:
     Nulls before the first or after the last known value stay. Between two known values of the
     same time, the earlier row's value is taken.
     """
-    now = F.unix_seconds(series.time)
+    now = F.unix_seconds(TIME)
     known_at = {f"{name}_at": F.when(F.isnotnull(name), now) for name in columns}
     surrounded = with_nearest_known(series.with_columns(known_at), [*columns, *known_at])
     fills = {f"{name}_fill": _fill(name, now) for name in columns}

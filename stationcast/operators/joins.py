@@ -17,6 +17,11 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """`lookup`, marked for broadcast if `n_rows` allows. Enough for joins without hot keys."""
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,43 +1,31 @@
 """The account of a cleaning: what each step left, and what the data looked like on the way."""
 
-from functools import reduce
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.fields import FIELDS
-from stationcast.operators.cleaning import Cleaning, is_located
-from stationcast.operators.gaps import is_short_gap
+from stationcast.operators.cleaning import SURVIVES, Cleaning
 from stationcast.operators.summaries import summary_rows
 from stationcast.schema import STATION
 
-STAGES = ("read", "stations", "gaps", "short_gaps", "complete", "rates", "located")
-
 
 def _rows_by_station(cleaning: Cleaning) -> DataFrame:
     """Per station, one column per stage with the number of its rows that the stage left."""
-
-    def tally(rows: DataFrame, **weights: Column) -> DataFrame:
-        columns = [weights.get(stage, F.lit(0)).cast("long").alias(stage) for stage in STAGES]
-        return rows.select(STATION, *columns)
-
-    each, n_rows = F.lit(1), F.col("n_rows")
-    tallies = [
-        tally(cleaning.census.stations, read=n_rows, stations=n_rows * F.col("kept").cast("int")),
-        tally(cleaning.numbers, gaps=each, short_gaps=is_short_gap(cleaning.gap_threshold)),
-        tally(cleaning.complete, complete=each),
-        tally(cleaning.rated, rates=each, located=is_located()),
-    ]
-    by_station = reduce(DataFrame.unionByName, tallies).groupBy(STATION)
-    return by_station.agg(*[F.sum(stage).alias(stage) for stage in STAGES])
+    n_rows = F.col("n_rows")
+    early = {"read": n_rows, "stations": F.when(F.col("kept"), n_rows)}
+    later = {stage: F.expr(survives).cast("long") for stage, survives in SURVIVES.items()}
+    by_census = cleaning.census.stations.withColumns(early).select(STATION, *early)
+    by_row = cleaning.rows.withColumns(later).select(STATION, *later)
+    by_station = by_census.unionByName(by_row, allowMissingColumns=True).groupBy(STATION)
+    return by_station.agg(*[F.sum(stage).alias(stage) for stage in early | later])
 
 
 def ledger(cleaning: Cleaning) -> DataFrame:
     """One row per stage: the rows and stations it left and removed, and the threshold it used."""
     thresholds = {"stations": cleaning.census.threshold, "short_gaps": cleaning.gap_threshold}
-    rows = [F.coalesce(F.sum(stage), F.lit(0)) for stage in STAGES]
-    stations = [F.count_if(F.col(stage) > 0) for stage in STAGES]
+    counts = _rows_by_station(cleaning).drop(STATION)
+    rows = [F.coalesce(F.sum(stage), F.lit(0)) for stage in counts.columns]
+    stations = [F.count_if(F.col(stage) > 0) for stage in counts.columns]
     entries = [
         F.struct(
             F.lit(number).alias("stage_no"),
@@ -48,30 +36,33 @@ def ledger(cleaning: Cleaning) -> DataFrame:
             (stations[max(number - 1, 0)] - stations[number]).alias("stations_removed"),
             F.lit(thresholds.get(stage)).cast("double").alias("threshold"),
         )
-        for number, stage in enumerate(STAGES)
+        for number, stage in enumerate(counts.columns)
     ]
-    return summary_rows(_rows_by_station(cleaning), entries)
+    return summary_rows(counts, entries)
+
 
+def _figures(name: str, aggregates: dict[str, str]) -> Column:
+    fields = ", ".join(f"{aggregate} AS {key}" for key, aggregate in aggregates.items())
+    return F.expr(f"struct({fields}) AS {name}")
 
-def describe_gaps_and_sentinels(cleaning: Cleaning) -> dict[str, Any]:
-    """The gaps before and after step 3, and the sentinels per field in the rows it left."""
-    short = is_short_gap(cleaning.gap_threshold)
 
-    def figures(gap: Column) -> Column:
-        parts = {"count": F.count, "min": F.min, "max": F.max, "mean": F.avg}
-        return F.struct(*[aggregate(gap).alias(name) for name, aggregate in parts.items()])
+def cleaning_figures() -> list[Column]:
+    """Aggregates of a cleaning's rows, to be observed while its features are written.
 
-    sentinels = [F.count_if(short & FIELDS[name].is_sentinel).alias(name) for name in FIELDS]
-    described = cleaning.numbers.agg(
-        figures(F.col("dt_min")).alias("gaps_before"),
-        figures(F.when(short, F.col("dt_min"))).alias("gaps_after"),
-        F.struct(*sentinels).alias("sentinels"),
-    )
-    return described.first().asDict(recursive=True)
+    They are the rows left after each step, the gaps before and after step 3, the sentinels per
+    field before step 4, and the nulls per field after it.
+    """
 
+    def spread_of(gap: str) -> dict[str, str]:
+        return {figure: f"{figure}({gap})" for figure in ("count", "min", "max", "mean")}
 
-def describe_nulls(cleaning: Cleaning) -> tuple[int, dict[str, int]]:
-    """The number of rows left after step 4, and the nulls per field among them."""
-    nulls = [F.count_if(F.col(name).isNull()) for name in FIELDS]
-    n_rows, *counts = cleaning.complete.agg(F.count("*"), *nulls).first()
-    return n_rows, dict(zip(FIELDS, counts, strict=True))
+    sentinels = {
+        name: f"count_if(short_gap AND find_in_set('{name}', sentinels) > 0)" for name in FIELDS
+    }
+    return [
+        _figures("rows_left", {stage: f"count_if({left})" for stage, left in SURVIVES.items()}),
+        _figures("gaps_before", spread_of("dt_min")),
+        _figures("gaps_after", spread_of("if(short_gap, dt_min, NULL)")),
+        _figures("sentinels", sentinels),
+        _figures("nulls", {name: f"count_if(complete AND {name} IS NULL)" for name in FIELDS}),
+    ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.fields import FIELDS, MEASURE_FIELDS, MEASURES
 from stationcast.functions.logic import any_of
-from stationcast.functions.times import is_late, utc_date, year_month
+from stationcast.functions.times import is_late, minutes_between, utc_date, year_month
 from stationcast.operators.decoding import (
     decode,
     decode_numbers,
@@ -14,7 +14,7 @@ from stationcast.operators.decoding import (
     read_numbers,
     with_time,
 )
-from stationcast.operators.series import distinct_series, with_gaps
+from stationcast.operators.series import distinct_series, with_lags
 from stationcast.operators.summaries import summary_rows
 from stationcast.schema import LABEL, STATION, TIME
 
@@ -61,7 +61,8 @@ def monthly_station_quality(reports: DataFrame) -> DataFrame:
         .groupBy(STATION, TIME)
         .agg(F.count("*").alias("n_rows"), F.count_if(is_complete()).alias("n_complete"))
     )
-    gaps = with_gaps(distinct_series(instants)).rows
+    lagged = with_lags(distinct_series(instants), [TIME], 1).rows
+    gaps = lagged.withColumn("dt_min", minutes_between(f"{TIME}_lag1", TIME))
     return gaps.groupBy(STATION, year_month(F.col(TIME)).alias("year_month")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_complete").alias("n_complete"),

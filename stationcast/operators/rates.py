@@ -10,6 +10,9 @@ from stationcast.operators.decoding import decode_numbers, first_report_per_time
 from stationcast.operators.series import Series, distinct_series, with_lags
 from stationcast.schema import LABEL, STATION, TIME
 
+# Holds for a row with enough predecessors, if no gap between them or before the row is zero.
+HAS_RATES = "time_a IS NOT NULL AND dt_min != 0"
+
 SPIKE_MIN_JUMP = 10.0
 SPIKE_MAX_GAP_MINUTES = 180
 
@@ -18,42 +21,38 @@ def _back(column: str, steps: int) -> Column:
     return F.col(f"{column}_lag{steps}" if steps else column)
 
 
-def _gap(series: Series, steps: int) -> Column:
+def _gap(steps: int) -> Column:
     """Minutes between the row `steps` back and the one before it."""
-    return minutes_between(_back(series.time, steps + 1), _back(series.time, steps))
+    return minutes_between(_back(TIME, steps + 1), _back(TIME, steps))
 
 
-def _rated(lagged: Series, value: str, newest: int, newest_gap: Column) -> Series:
+def _rates(value: str, newest: int, newest_gap: Column) -> dict[str, Column]:
     """Rates over three consecutive values, the last of them `newest` rows back."""
     last, middle, first = (_back(value, newest + steps) for steps in range(3))
     speed1 = F.try_divide(last - middle, newest_gap)
-    speed2 = F.try_divide(middle - first, _gap(lagged, newest + 1))
+    speed2 = F.try_divide(middle - first, _gap(newest + 1))
     time_speed = (speed1 + speed2) / 2
     time_a = F.try_divide(speed2 - time_speed, newest_gap)
-    rates = {"speed1": speed1, "speed2": speed2, "time_speed": time_speed, "time_a": time_a}
-    return lagged.where((newest_gap != 0) & (_gap(lagged, newest + 1) != 0)).with_columns(rates)
+    return {"speed1": speed1, "speed2": speed2, "time_speed": time_speed, "time_a": time_a}
 
 
 def with_rates(series: Series, value: str = LABEL, *, keep_gaps: bool = False) -> Series:
     """Add two lags, the last two rates (`speed1`, `speed2`), their mean and a second-order rate.
 
-    Rows that lack two predecessors or would divide by zero are dropped. `dt_min` is measured
-    between the rows of `series`, unless `keep_gaps` asks to use the `dt_min` they already carry.
+    `dt_min` is measured between the rows of `series`, unless `keep_gaps` asks to use the `dt_min`
+    they already carry.
 
     `time_speed` and `time_a` draw on the row's own value, so together with its lag they give it
     away: value = lag1 + dt_min * (time_speed - time_a * dt_min).
     """
-    lagged = with_lags(series, [value, series.time], 2)
-    if not keep_gaps:
-        lagged = lagged.with_columns({"dt_min": _gap(lagged, 0)})
-    return _rated(lagged, value, 0, F.col("dt_min"))
+    gap = F.col("dt_min") if keep_gaps else _gap(0)
+    return with_lags(series, [value, TIME], 2).with_columns({"dt_min": gap} | _rates(value, 0, gap))
 
 
 def with_past_rates(series: Series, value: str = LABEL) -> Series:
     """Like `with_rates`, but from the three previous rows only, so a row's value stays unknown."""
-    lagged = with_lags(series, [value, series.time], 3)
-    lagged = lagged.with_columns({"dt_min": _gap(lagged, 0)}).where(F.col("dt_min") != 0)
-    return _rated(lagged, value, 1, _gap(lagged, 1))
+    lagged = with_lags(series, [value, TIME], 3)
+    return lagged.with_columns({"dt_min": _gap(0)} | _rates(value, 1, _gap(1)))
 
 
 def spikes(
@@ -70,11 +69,11 @@ def spikes(
     after, middle, before = (_back(value, steps) for steps in range(3))
     nearest = F.least(F.greatest(middle, F.least(before, after)), F.greatest(before, after))
     jump = F.round(middle - nearest, 6)
-    lagged = with_lags(series, [value, series.time], 2)
-    near = (_gap(lagged, 0) <= max_gap_minutes) & (_gap(lagged, 1) <= max_gap_minutes)
+    lagged = with_lags(series, [value, TIME], 2)
+    near = (_gap(0) <= max_gap_minutes) & (_gap(1) <= max_gap_minutes)
     return lagged.rows.where(near & (F.abs(jump) >= min_jump)).select(
-        series.entity,
-        _back(series.time, 1).alias(series.time),
+        *series.keys,
+        _back(TIME, 1).alias(TIME),
         middle.alias(value),
         before.alias(f"{value}_before"),
         after.alias(f"{value}_after"),

@@ -7,37 +7,31 @@ rows at the ends of each block meet in a second, per-station window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationcast.functions.times import SECONDS_PER_DAY, minutes_between, time_slot
-from stationcast.operators.joins import join_lookup
-from stationcast.operators.ordering import ROW_INDEX, number_rows
+from stationcast.functions.times import SECONDS_PER_DAY, time_slot
 from stationcast.schema import STATION, TIME
-from stationcast.sources.scratch import materialize_measured
 
 BLOCK = "_block"
 POSITION = "_position"
 
 BLOCK_SECONDS = 7 * SECONDS_PER_DAY
-MAX_BLOCK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in order per `entity`: by the `_block` column, then by `order` within the block."""
+    """Rows in order per value of `keys`: by the `_block` column, then by `order` within it."""
 
     rows: DataFrame
-    entity: str
-    time: str
     order: tuple[str, ...]
+    keys: tuple[str, ...] = (STATION,)
 
     @property
     def block_window(self) -> WindowSpec:
         """The rows of one block, in order."""
-        return Window.partitionBy(self.entity, BLOCK).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a step that filters rows or changes columns but keeps the ordering columns."""
@@ -47,6 +41,13 @@ class Series:
         """The series of the rows that meet `condition`."""
         return replace(self, rows=self.rows.where(condition))
 
+    def divide(self, name: str, condition: Column) -> "Series":
+        """Like `where`, but the other rows stay, as a series of their own with `name` false.
+
+        Both lie in the same blocks, so this takes no shuffle.
+        """
+        return Series(self.rows.withColumn(name, condition), self.order, (*self.keys, name))
+
     def with_columns(self, columns: dict[str, Column]) -> "Series":
         """The series with `columns` added or replaced."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -56,50 +57,21 @@ class Series:
         return self.rows.drop(BLOCK, POSITION)
 
 
-def _in_weeks(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn(BLOCK, time_slot(F.col(time), BLOCK_SECONDS))
+def in_weeks(rows: DataFrame) -> DataFrame:
+    """Add `_block`, the number of the week that holds `date_ts`."""
+    return rows.withColumn(BLOCK, time_slot(F.col(TIME), BLOCK_SECONDS))
 
 
-def distinct_series(rows: DataFrame, entity: str = STATION, time: str = TIME) -> Series:
-    """The series of `rows` that hold at most one row per entity and second.
+def distinct_series(rows: DataFrame) -> Series:
+    """The series of `rows` that hold at most one row per station and second.
 
     Blocks are weeks, which therefore hold at most 604,800 rows however large the table is.
     """
-    return Series(_in_weeks(rows, time), entity, time, (time,))
-
-
-def tied_series(
-    rows: DataFrame,
-    tiebreak: Sequence[str],
-    entity: str = STATION,
-    time: str = TIME,
-    *,
-    longest: int | None = None,
-    max_block_rows: int = MAX_BLOCK_ROWS,
-) -> Series:
-    """The series of `rows` that may share a time, in which case `tiebreak` orders them.
-
-    Blocks are weeks, except for entities with more than `max_block_rows` rows in some week. Their
-    rows are numbered and cut by count, which also splits a flood of copies of a single report.
-    The check reads the input once, unless `longest`, the size of the largest entity, settles it.
-    """
-    order = (time, *tiebreak)
-    weekly = _in_weeks(rows, time)
-    block_sizes = weekly.groupBy(entity, BLOCK).count()
-    crowded = block_sizes.where(F.col("count") > max_block_rows).select(entity)
-    if (longest is not None and longest <= max_block_rows) or crowded.isEmpty():
-        return Series(weekly, entity, time, order)
-
-    crowded, size = materialize_measured(crowded.distinct(), "crowded", n_rows=F.count("*"))
-    join_crowded = partial(join_lookup, lookup=crowded, keys=[entity], lookup_rows=size["n_rows"])
-    busy = number_rows(join_crowded(rows, how="left_semi"), [entity, *order])
-    by_count = busy.rows.withColumn(BLOCK, F.floor(F.col(ROW_INDEX) / max_block_rows))
-    by_week = join_crowded(weekly, how="left_anti")
-    return Series(by_week.unionByName(by_count.drop(ROW_INDEX)), entity, time, order)
+    return Series(in_weeks(rows), (TIME,))
 
 
 def with_lags(series: Series, columns: Sequence[str], depth: int) -> Series:
-    """Add `<column>_lag1` to `<column>_lag<depth>`: the values of the entity's previous rows."""
+    """Add `<column>_lag1` to `<column>_lag<depth>`: the values of the series' previous rows."""
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, depth + 1)
@@ -110,20 +82,12 @@ def with_lags(series: Series, columns: Sequence[str], depth: int) -> Series:
     local = series.rows.withColumns(
         {
             **lags(in_block),
-            "_closes_block": F.lead(series.time, depth).over(in_block).isNull(),
+            "_closes_block": F.lead(TIME, depth).over(in_block).isNull(),
             POSITION: F.row_number().over(in_block),
         }
     )
     opens_block = F.col(POSITION) <= depth
-    across_blocks = Window.partitionBy(series.entity).orderBy(BLOCK, POSITION)
+    across_blocks = Window.partitionBy(*series.keys).orderBy(BLOCK, POSITION)
     seams = local.where(opens_block | F.col("_closes_block")).withColumns(lags(across_blocks))
     rows = local.where(~opens_block).unionByName(seams.where(opens_block))
     return replace(series, rows=rows.drop("_closes_block"), order=(POSITION,))
-
-
-def with_gaps(series: Series) -> Series:
-    """Add `dt_min`, the minutes since the entity's previous row; null for its first row."""
-    previous = f"{series.time}_lag1"
-    gap = minutes_between(previous, series.time)
-    lagged = with_lags(series, [series.time], 1)
-    return lagged.transform(lambda rows: rows.withColumn("dt_min", gap).drop(previous))

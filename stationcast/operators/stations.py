@@ -1,12 +1,14 @@
 """The sparse-station rule: stations with too few reports are removed whole."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.operators.decoding import with_time
 from stationcast.operators.joins import join_lookup
-from stationcast.operators.quantiles import quantiles
+from stationcast.operators.quantiles import exact_quantiles
+from stationcast.operators.timetable import Timetable, take_timetable
 from stationcast.schema import STATION
 from stationcast.sources.scratch import materialize
 
@@ -23,7 +25,6 @@ class StationCensus:
     n_stations: int
     n_rows_kept: int
     n_stations_kept: int
-    longest_kept: int
 
     def keep(self, reports: DataFrame) -> DataFrame:
         """The rows of `reports` that belong to a kept station."""
@@ -52,11 +53,11 @@ def count_by_station(reports: DataFrame) -> DataFrame:
 
 
 def take_census(
-    reports: DataFrame, probability: float = SPARSE_STATION_QUANTILE, rank_error: float = 0.0
+    rows_per_station: DataFrame, probability: float = SPARSE_STATION_QUANTILE
 ) -> StationCensus:
-    """Keep the non-null stations with strictly more rows than a quantile of the row counts."""
-    counts = materialize(count_by_station(reports), "station-counts")
-    [threshold] = quantiles(counts, "n_rows", [probability], rank_error)
+    """Keep the non-null stations whose `n_rows` is strictly above a quantile of all of them."""
+    counts = materialize(rows_per_station, "station-counts")
+    [threshold] = exact_quantiles(counts, "n_rows", [probability])
     limit = F.lit(threshold).cast("long")
     kept = F.col(STATION).isNotNull() & (F.col("n_rows") > limit)
     kept_rows = F.when(kept, F.col("n_rows"))
@@ -65,10 +66,18 @@ def take_census(
         F.count("*").alias("n_stations"),
         F.sum(kept_rows).alias("n_rows_kept"),
         F.count(kept_rows).alias("n_stations_kept"),
-        F.max(kept_rows).alias("longest_kept"),
     ).first()
     return StationCensus(
         counts.withColumns({"threshold": limit, "kept": kept}),
         threshold,
         **{name: total or 0 for name, total in totals.asDict().items()},
     )
+
+
+def screen_stations(
+    reports: DataFrame, probability: float = SPARSE_STATION_QUANTILE
+) -> tuple[StationCensus, Timetable]:
+    """The census of raw reports and the timetable of the stations that it keeps, from one scan."""
+    timetable = take_timetable(with_time(reports))
+    census = take_census(timetable.rows_per_station(), probability)
+    return census, replace(timetable, weeks=census.keep(timetable.weeks))

@@ -1,43 +1,53 @@
 """A quick look at all thresholds of cleaning and trimming, before running either."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.operators.decoding import decode
-from stationcast.operators.gaps import LONG_GAP_QUANTILE, report_gaps
+from stationcast.concurrency import run_concurrently
+from stationcast.operators.decoding import decode, with_time
+from stationcast.operators.gaps import LONG_GAP_QUANTILE, gap_threshold
 from stationcast.operators.quantiles import estimated_quantiles
 from stationcast.operators.splitting import SplitRules
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, count_by_station
-from stationcast.operators.summaries import summary_rows
+from stationcast.operators.timetable import take_timetable
 from stationcast.schema import LABEL
+from stationcast.sources.scratch import materialize_measured, scratch_scope
+from stationcast.sources.tables import small_table
 
+THRESHOLD_SCHEMA = "threshold_name string, probability double, n_values bigint, estimate double"
 
-def _estimate(
+
+def _sketched(
     rows: DataFrame, column: str, probabilities: dict[str, float], rank_error: float
-) -> DataFrame:
+) -> list[tuple]:
     value = F.col(column).cast("double")
-    estimates = estimated_quantiles(value, list(probabilities.values()), rank_error)
-    thresholds = [
-        F.struct(
-            F.lit(name).alias("threshold_name"),
-            F.lit(probability).alias("probability"),
-            F.count(value).alias("n_values"),
-            estimates[index].alias("estimate"),
-        )
+    sketch = estimated_quantiles(value, list(probabilities.values()), rank_error)
+    n_values, estimates = rows.agg(F.count(value), sketch).first()
+    return [
+        (name, probability, n_values, estimates[index] if n_values else None)
         for index, (name, probability) in enumerate(probabilities.items())
     ]
-    return summary_rows(rows, thresholds)
+
+
+def _of_gaps(reports: DataFrame) -> list[tuple]:
+    """Gaps come already counted, so their exact quantile costs no more than an estimate."""
+    counts = take_timetable(with_time(reports)).gap_counts()
+    stored, total = materialize_measured(counts, "gap-counts", n_gaps=F.sum("n_gaps"))
+    return [("gap_minutes", LONG_GAP_QUANTILE, total["n_gaps"] or 0, gap_threshold(stored))]
 
 
 def estimate_thresholds(reports: DataFrame, rank_error: float) -> DataFrame:
     """One row per threshold, each estimated from all raw reports, unaffected by the others."""
-    trim = SplitRules()
-    trim_quantiles = {"tmp_low": trim.lower_quantile, "tmp_high": trim.upper_quantile}
-    measured = [
-        (count_by_station(reports), "n_rows", {"station_rows": SPARSE_STATION_QUANTILE}),
-        (report_gaps(reports), "dt_min", {"gap_minutes": LONG_GAP_QUANTILE}),
-        (decode(reports, [LABEL]), LABEL, trim_quantiles),
+    spark, trim = reports.sparkSession, SplitRules()
+    of_stations = {"station_rows": SPARSE_STATION_QUANTILE}
+    of_labels = {"tmp_low": trim.lower_quantile, "tmp_high": trim.upper_quantile}
+    estimates = [
+        partial(_sketched, count_by_station(reports), "n_rows", of_stations, rank_error),
+        partial(_of_gaps, reports),
+        partial(_sketched, decode(reports, [LABEL]), LABEL, of_labels, rank_error),
     ]
-    return reduce(DataFrame.unionByName, (_estimate(*each, rank_error) for each in measured))
+    with scratch_scope(spark):
+        found = run_concurrently(spark, estimates)
+    return small_table(spark, [row for rows in found for row in rows], THRESHOLD_SCHEMA)

@@ -1,21 +1,18 @@
 """Jobs that turn raw reports into feature, train and test tables."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.concurrency import run_concurrently
 from stationcast.operators.cleaning import CleaningRules, clean, to_features
-from stationcast.operators.ledger import STAGES, describe_gaps_and_sentinels, describe_nulls
-from stationcast.operators.splitting import SplitRules, learn_split, stack_sides
+from stationcast.operators.ledger import cleaning_figures
+from stationcast.operators.splitting import Split, SplitRules, learn_split, stack_sides
 from stationcast.plans.ingest import read_station_files
 from stationcast.plans.reporting import Report, publish_report
 from stationcast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, RAW_COLUMNS
 from stationcast.sources.scratch import materialize, scratch_scope
 from stationcast.sources.station_csv import parse_station_files
-from stationcast.sources.tables import read_declared, read_table, write_counted, write_tables
+from stationcast.sources.tables import read_declared, read_table, write_table, write_tables
 
 # Interpolated temperatures carry floating-point noise, which must not decide the trim.
 INTERPOLATED_DECIMALS = 6
@@ -32,38 +29,18 @@ def read_sides(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _write_features(reports: DataFrame, output: str, rules: CleaningRules) -> Report:
-    spark = reports.sparkSession
     cleaning = clean(reports, rules)
-    rated = Observation()
-    features = to_features(
-        cleaning.rated.observe(rated, F.count("*").alias("n_rows")),
-        *(["n_filled"] if rules.interpolate else []),
-    )
-    n_features, described, (n_complete, nulls) = run_concurrently(
-        spark,
-        [
-            partial(write_counted, features, f"{output}/features"),
-            partial(describe_gaps_and_sentinels, cleaning),
-            partial(describe_nulls, cleaning),
-        ],
-    )
-    rows_left = (
-        cleaning.census.n_rows,
-        cleaning.census.n_rows_kept,
-        described["gaps_before"]["count"],
-        described["gaps_after"]["count"],
-        n_complete,
-        rated.get["n_rows"],
-        n_features,
-    )
-    report = {
-        "stations": cleaning.census.summary(),
-        "gap_threshold": cleaning.gap_threshold,
-        "rows_left": dict(zip(STAGES, rows_left, strict=True)),
-        **described,
-        "nulls": nulls,
-    }
-    return publish_report(spark, output, "clean", report)
+    observation = Observation()
+    observed = cleaning.rows.observe(observation, *cleaning_figures())
+    extra_columns = ["n_filled"] if rules.interpolate else []
+    write_table(to_features(observed, *extra_columns), f"{output}/features")
+
+    census = cleaning.census
+    report = {"stations": census.summary(), "gap_threshold": cleaning.gap_threshold}
+    report |= {name: figures.asDict() for name, figures in observation.get.items()}
+    early_stages = {"read": census.n_rows, "stations": census.n_rows_kept}
+    report["rows_left"] = early_stages | report["rows_left"]
+    return publish_report(reports.sparkSession, output, "clean", report)
 
 
 def clean_table(
@@ -108,6 +85,11 @@ def split(
     return publish_report(spark, output, "split", report)
 
 
+def reported_split(report: Report, rules: SplitRules) -> Split:
+    """The bounds and cutoff that `split` learned under `rules`, to apply them to other rows."""
+    return Split(rules, report["lower_bound"], report["upper_bound"], report["cutoff"])
+
+
 def interpolate_and_split(
     spark: SparkSession,
     source: str,

@@ -43,7 +43,7 @@ def apply_load(
     make_folder(spark, f"{store}/features")
     with scratch_scope(spark):
         cleaning = clean(_keep_load(load, name, store), rules)
-        wanted = materialize(to_features(cleaning.rated), "refreshed")
+        wanted = materialize(to_features(cleaning.rows), "refreshed")
         stored = read_features(spark, store)
         changes = write_table(table_changes(stored, wanted, [STATION, TIME]), f"{store}/changes")
         counts = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in CHANGE_TYPES]

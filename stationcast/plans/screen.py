@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.times import year_month
-from stationcast.operators.decoding import report_time
-from stationcast.operators.gaps import count_gaps
+from stationcast.operators.decoding import report_time, with_time
 from stationcast.operators.histogram import GAP_CHARTS, STATION_COUNT_CHARTS, histograms
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, count_by_station, take_census
+from stationcast.operators.timetable import take_timetable
 from stationcast.operators.validation import sort_out
 from stationcast.plans.reporting import Report, publish_report
 from stationcast.schema import STATION
@@ -28,8 +28,9 @@ def chart_station_counts(spark: SparkSession, source: str, output: str) -> DataF
 
 def chart_gaps(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write and return `gap_histogram`, which shows where to cut long gaps."""
-    frequencies = count_gaps(read_table(spark, source, [STATION, "obs_date"]))
+    reports = with_time(read_table(spark, source, [STATION, "obs_date"]))
     with scratch_scope(spark):
+        frequencies = take_timetable(reports).gap_counts()
         charts = histograms(frequencies, "dt_min", "n_gaps", GAP_CHARTS, steps_per_unit=60)
         return write_table(charts.coalesce(1), f"{output}/gap_histogram")
 
@@ -54,7 +55,7 @@ def drop_sparse_stations(
     reports = read_table(spark, source, [STATION, "obs_date"])
     month = F.coalesce(year_month(report_time()), F.lit(UNKNOWN_MONTH))
     with scratch_scope(spark):
-        census = take_census(reports, station_quantile)
+        census = take_census(count_by_station(reports), station_quantile)
         kept = census.keep(reports).withColumn("year_month", month)
         write_table(kept, f"{output}/reports_by_month", ["year_month"])
     return publish_report(spark, output, "stations", census.summary())

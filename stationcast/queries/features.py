@@ -10,6 +10,7 @@ from stationcast.operators.cleaning import clean
 from stationcast.operators.interpolation import interpolate
 from stationcast.operators.ledger import ledger
 from stationcast.operators.series import Series, distinct_series
+from stationcast.operators.splitting import SplitRules
 from stationcast.plans import prepare, refresh
 from stationcast.queries.dataset import location, table
 from stationcast.schema import CYCLIC_COLUMNS, LABEL, STATION, TIME
@@ -40,14 +41,14 @@ def _temperatures(spark: SparkSession, data_dir: str) -> Series:
 
 def temperature_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature with its two predecessors and the rates between the three."""
-    rated = rates.with_rates(_temperatures(spark, data_dir)).rows
+    rated = rates.with_rates(_temperatures(spark, data_dir)).rows.where(rates.HAS_RATES)
     lags = ["tmp_lag1", "tmp_lag2", "dt_min"]
     return rated.select(STATION, TIME, LABEL, *lags, "speed1", "speed2", "time_speed", "time_a")
 
 
 def leak_free_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature with rates from earlier reports only, as a true forecast would have."""
-    rated = rates.with_past_rates(_temperatures(spark, data_dir)).rows
+    rated = rates.with_past_rates(_temperatures(spark, data_dir)).rows.where(rates.HAS_RATES)
     return rated.select(STATION, TIME, LABEL, "dt_min", *HISTORY)
 
 
@@ -80,9 +81,11 @@ def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_interpolate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test rows when missing measures are filled, and how many each row needed."""
     output = new_folder(spark, "interpolate")
-    prepare.interpolate_and_split(spark, location(data_dir, "observations"), output)
-    filled = read_table(spark, f"{output}/features").select(STATION, TIME, "n_filled")
-    sides = prepare.read_sides(spark, output).join(filled, [STATION, TIME])
+    report = prepare.interpolate_and_split(spark, location(data_dir, "observations"), output)
+    rules = SplitRules(decimals=prepare.INTERPOLATED_DECIMALS)
+    split = prepare.reported_split(report["split"], rules)
+    kept = read_table(spark, f"{output}/features").where(split.is_kept())
+    sides = kept.withColumn("split_name", split.split_name())
     return sides.select(STATION, TIME, "split_name", *INTERPOLATED_MEASURES, *HISTORY, "n_filled")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators import gaps, quality
 from stationcast.operators.sampling import capped_sample, hash_sample
-from stationcast.operators.stations import take_census
+from stationcast.operators.stations import count_by_station, screen_stations, take_census
 from stationcast.operators.thresholds import estimate_thresholds
 from stationcast.plans import screen
 from stationcast.queries.dataset import location, table
@@ -15,7 +15,7 @@ from stationcast.sources.tables import read_declared, read_table
 
 def station_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's number of reports, and whether the sparse-station rule keeps it."""
-    return take_census(table(spark, data_dir, "observations")).stations
+    return take_census(count_by_station(table(spark, data_dir, "observations"))).stations
 
 
 def station_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of the kept stations, before and after the longest 5% are dropped."""
-    reports = table(spark, data_dir, "observations")
-    return gaps.summarize_gaps(gaps.count_gaps(take_census(reports).keep(reports)))
+    _, timetable = screen_stations(table(spark, data_dir, "observations"))
+    return gaps.summarize_gaps(timetable.gap_counts())
 
 
 def filter_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports, with their gap, that don't follow one of the longest 5% of gaps."""
-    return gaps.drop_long_gaps(gaps.report_gaps(table(spark, data_dir, "observations")))
+    return gaps.report_gaps(table(spark, data_dir, "observations"), gaps.LONG_GAP_QUANTILE)
 
 
 def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from stationcast.operators import inputs
 from stationcast.operators.folds import PrefixFolds
 from stationcast.operators.ordering import ROW_INDEX, Numbered, first_rows, number_rows
 from stationcast.operators.sampling import every_nth, stride_of
-from stationcast.operators.splitting import Split, SplitRules, stack_sides
+from stationcast.operators.splitting import SplitRules, stack_sides
 from stationcast.plans import prepare
 from stationcast.queries.dataset import location, table, usable_sides
 from stationcast.schema import CHRONOLOGICAL, LABEL, MODEL_INPUTS, STATION, TIME
@@ -31,7 +31,7 @@ def split_with_train_only_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = SplitRules(trim_on_train=True)
     source = location(data_dir, "clean_features")
     report = prepare.split(spark, source, new_folder(spark, "split"), rules)
-    split = Split(rules, report["lower_bound"], report["upper_bound"], report["cutoff"])
+    split = prepare.reported_split(report, rules)
     verdicts = [split.split_name().alias("split_name"), split.is_kept().alias("kept")]
     return table(spark, data_dir, "clean_features").select(STATION, TIME, LABEL, *verdicts)
 

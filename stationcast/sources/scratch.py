@@ -23,20 +23,20 @@ _roots_lock = threading.Lock()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Spark's own checkpoints are made to use it too."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stationcast-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stationcast-"))
+    return folder or context.getCheckpointDir()
 
 
 def _application_root(spark: SparkSession) -> str:
     with _roots_lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _roots:
             root = f"{shared.rstrip('/')}/stationcast-{uuid.uuid4().hex}"

@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.functions.fields import FIELDS
 from stationcast.ml.fitting import load_model, predict
-from stationcast.operators.cleaning import to_features, with_numbers
+from stationcast.operators.cleaning import to_features, to_numbers
 from stationcast.operators.decoding import decode_numbers, is_complete
-from stationcast.operators.gaps import is_short_gap
+from stationcast.operators.gaps import is_short_gap, measure_gaps
 from stationcast.operators.inputs import is_usable, usable_rows
-from stationcast.operators.rates import temperature_readings, temperature_series, with_rates
-from stationcast.operators.series import BLOCK, tied_series, with_gaps
+from stationcast.operators.rates import (
+    HAS_RATES,
+    temperature_readings,
+    temperature_series,
+    with_rates,
+)
+from stationcast.operators.series import BLOCK
+from stationcast.operators.timetable import take_timetable
 from stationcast.schema import FEATURE_SCHEMA, LABEL, OBSERVATION_SCHEMA, PREDICTION, STATION, TIME
 from stationcast.sources.scratch import materialize
 from stationcast.streaming.feeds import StreamOptions, read_feed, start
@@ -40,7 +45,7 @@ def _derive_rates(readings: DataFrame, settled: Column) -> tuple[DataFrame, Data
     # Two carried entries lack two predecessors themselves, so they give no rates again.
     predecessors = last_per_station(series.rows.where(settled), [TIME], 2)
     carried = series.rows.where(~settled).unionByName(predecessors).select(*readings.columns)
-    return with_rates(series).rows.select(*RATE_COLUMNS), carried
+    return with_rates(series).rows.where(HAS_RATES).select(*RATE_COLUMNS), carried
 
 
 def compute_rates(
@@ -53,9 +58,7 @@ def compute_rates(
 
 
 def _decoded_reports(placed: DataFrame) -> DataFrame:
-    decoded = decode_numbers(with_numbers(placed))
-    columns = [STATION, TIME, "obs_id", *FIELDS, "elevation_text"]
-    return decoded.select(*columns, F.lit(False).alias("done"))
+    return decode_numbers(to_numbers(placed)).withColumn("done", F.lit(False))
 
 
 def _derive_predictions(
@@ -63,19 +66,21 @@ def _derive_predictions(
 ) -> tuple[DataFrame, DataFrame]:
     # A gap of 0 lets a report that is done serve as a predecessor but never give features again.
     gap = F.when(F.col("done"), 0.0).otherwise(F.col("dt_min"))
-    series = tied_series(materialize(reports, "reports"), ["obs_id"])
-    measured = with_gaps(series).with_columns({"dt_min": gap})
-    measured = measured.transform(partial(materialize, label="measured"))
-    complete = measured.where(is_short_gap(max_gap_minutes) & is_complete())
+    stored = materialize(reports, "reports")
+    measured = measure_gaps(stored, take_timetable(stored)).with_columns({"dt_min": gap})
+    accepted = measured.divide("complete", is_short_gap(max_gap_minutes) & is_complete())
+    complete = accepted.where(F.col("complete")).transform(partial(materialize, label="complete"))
     features = usable_rows(to_features(with_rates(complete, keep_gaps=True).rows))
     predictions = predict(model, features).select(STATION, TIME, LABEL, "tmp_lag1", PREDICTION)
 
-    # The next gap is measured from the last report of any kind, the next rates from complete ones.
-    last_time = measured.rows.where(settled).groupBy(STATION).agg(F.max(TIME).alias(TIME))
+    # The next rates need the last two complete reports. The next gap is measured from the last
+    # time of any report, and the first time keeps a predecessor from being dropped as the first.
+    ends = F.array(F.min(TIME), F.max(TIME)).alias(TIME)
+    bare_times = stored.where(settled).groupBy(STATION).agg(ends).withColumn(TIME, F.explode(TIME))
     predecessors = last_per_station(complete.rows.where(settled), [BLOCK, *complete.order], 2)
-    done = predecessors.unionByName(last_time, allowMissingColumns=True)
-    carried = measured.rows.where(~settled).unionByName(done.withColumn("done", F.lit(True)))
-    return predictions, carried.select(*reports.columns)
+    done = predecessors.unionByName(bare_times, allowMissingColumns=True)
+    carried = done.withColumn("done", F.lit(True)).select(*stored.columns)
+    return predictions, stored.where(~settled).unionByName(carried)
 
 
 def predict_from_feed(

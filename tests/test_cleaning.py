@@ -40,7 +40,7 @@ def test_cleaning_accounts_for_every_row(spark, tmp_path):
 @pytest.mark.parametrize(("rates", "gap"), [("raw_gaps", 60), ("surviving_gaps", 120)])
 def test_the_gap_after_a_dropped_report_depends_on_the_rules(spark, rates, gap):
     cleaning = clean(frame(spark, OBSERVATION_SCHEMA, REPORTS), CleaningRules(rates=rates))
-    [row] = to_features(cleaning.rated).collect()
+    [row] = to_features(cleaning.rows).collect()
     assert (row.tmp, row.tmp_lag1, row.dt_min, row.elevation) == (14, 13, gap, "12.5")
     assert row.time_speed == pytest.approx((1 / gap + 3 / 60) / 2)
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stationcast.operators.cleaning import clean, to_features
 from stationcast.operators.splitting import learn_split
 from stationcast.queries import diagnostics, features, screening, training_data
 from stationcast.queries.dataset import table
@@ -41,6 +42,13 @@ def test_raw_reports_are_read_and_parsed_once(spark, small_dir, final_plan, anal
     assert not re.search("SinglePartition|Python|Arrow|Broadcast|Cartesian", plan)
 
 
+def test_cleaning_shuffles_the_reports_once(spark, small_dir, final_plan):
+    plan = final_plan(to_features(clean(table(spark, small_dir, "observations")).rows))
+    assert plan.count("observations.parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(station#\d+, _block", plan)) == 1
+    assert "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize("analysis", [features.decode_observations, training_data.prefix_folds])
 def test_row_by_row_steps_do_not_shuffle(spark, small_dir, final_plan, analysis):
     assert "Exchange" not in final_plan(analysis(spark, small_dir))

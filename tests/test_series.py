@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stationcast.functions.times import minutes_between
+from stationcast.operators.gaps import measure_gaps
 from stationcast.operators.interpolation import interpolate
 from stationcast.operators.joins import join_lookup
-from stationcast.operators.rates import spikes, with_past_rates, with_rates
+from stationcast.operators.rates import HAS_RATES, spikes, with_past_rates, with_rates
 from stationcast.operators.runs import merge_runs, run_fragments
-from stationcast.operators.series import BLOCK, distinct_series, tied_series, with_lags
+from stationcast.operators.series import BLOCK, distinct_series, with_lags
+from stationcast.operators.timetable import take_timetable
 from tests.support.compare import assert_same_rows
 from tests.support.tables import WEEK, at, frame, records
 
@@ -36,24 +39,48 @@ def skewed(spark):
     return frame(spark, SCHEMA, [*rows, *[("A", at(3000), 999, 1.0)] * 100])
 
 
+def in_blocks_of(max_block_rows, rows):
+    return measure_gaps(rows, take_timetable(rows), max_block_rows=max_block_rows)
+
+
+def plain_gaps(rows):
+    gap = minutes_between(F.lag("date_ts").over(whole_station()), "date_ts")
+    return rows.withColumn("dt_min", gap).dropna(subset="dt_min")
+
+
+def whole_station(*further_order):
+    return Window.partitionBy("station").orderBy("date_ts", "obs_id", *further_order)
+
+
 @pytest.mark.parametrize("max_block_rows", [1, 2, 25, 1000])
-def test_lags_reach_across_blocks_of_any_size(skewed, max_block_rows):
-    series = tied_series(skewed, ["obs_id"], max_block_rows=max_block_rows)
-    whole = Window.partitionBy("station").orderBy("date_ts", "obs_id")
-    expected = skewed.withColumns({f"tmp_lag{k}": F.lag("tmp", k).over(whole) for k in (1, 2, 3)})
-    assert_same_rows(with_lags(series, ["tmp"], 3).to_frame(), expected)
+def test_gaps_and_lags_reach_across_blocks_of_any_size(skewed, max_block_rows):
+    # Of several copies, the one that follows a gap comes first.
+    lags = {f"tmp_lag{k}": F.lag("tmp", k).over(whole_station(F.desc("dt_min"))) for k in (1, 2, 3)}
+    found = with_lags(in_blocks_of(max_block_rows, skewed), ["tmp"], 3)
+    assert_same_rows(found.to_frame(), plain_gaps(skewed).withColumns(lags))
+
+
+def test_the_timetable_knows_every_gap(skewed):
+    expected = plain_gaps(skewed).groupBy("dt_min").agg(F.count("*").alias("n_gaps"))
+    assert_same_rows(take_timetable(skewed).gap_counts(), expected)
 
 
 def test_a_flood_of_copies_is_cut_into_bounded_blocks(skewed):
-    blocks = tied_series(skewed, ["obs_id"], max_block_rows=25).rows.groupBy("station", BLOCK)
-    sizes = [row["count"] for row in blocks.count().collect()]
-    assert max(sizes) <= 25
-    assert sum(sizes) == 300
+    blocks = in_blocks_of(25, skewed).rows.groupBy("station", BLOCK).count()
+    assert max(row["count"] for row in blocks.collect()) == 25
+
+
+def test_a_divided_series_lags_like_a_filtered_one(skewed):
+    series, known = in_blocks_of(25, skewed), F.isnotnull("tmp")
+    divided = with_lags(series.divide("known", known), ["obs_id"], 2).to_frame()
+    filtered = with_lags(series.where(known), ["obs_id"], 2).to_frame()
+    assert_same_rows(divided.where("known").drop("known"), filtered)
+    assert divided.count() == series.rows.count()
 
 
 def test_interpolation_does_not_depend_on_the_blocks(skewed):
-    cut, weekly = (tied_series(skewed, ["obs_id"], max_block_rows=size) for size in (2, 1000))
-    assert_same_rows(interpolate(cut, ["tmp"]).to_frame(), interpolate(weekly, ["tmp"]).to_frame())
+    cut, weekly = (interpolate(in_blocks_of(size, skewed), ["tmp"]) for size in (2, 1000))
+    assert_same_rows(cut.to_frame(), weekly.to_frame())
 
 
 def test_holes_are_filled_over_many_weeks_but_not_at_the_ends(spark):
@@ -65,13 +92,13 @@ def test_holes_are_filled_over_many_weeks_but_not_at_the_ends(spark):
 
 
 def test_a_hole_between_values_of_one_time_takes_the_earlier(spark):
-    series = tied_series(one_station(spark, [(0, 1.0), (0, None), (0, 5.0)]), ["obs_id"])
+    series = in_blocks_of(1000, one_station(spark, [(0, 9.0), (5, 1.0), (5, None), (5, 5.0)]))
     assert [row["tmp"] for row in records(interpolate(series, ["tmp"]).rows, "obs_id")] == [1, 1, 5]
 
 
 def test_rates_give_the_label_away(spark):
     series = distinct_series(one_station(spark, [(60, 10.0), (120, 13.0), (240, 14.0)]))
-    [row] = with_rates(series).rows.collect()
+    [row] = with_rates(series).rows.where(HAS_RATES).collect()
     assert (row.speed1, row.speed2) == pytest.approx((1 / 120, 3 / 60))
     rebuilt = row.tmp_lag1 + row.dt_min * (row.time_speed - row.time_a * row.dt_min)
     assert rebuilt == pytest.approx(14)
@@ -80,7 +107,7 @@ def test_rates_give_the_label_away(spark):
 def test_past_rates_ignore_the_label(spark):
     def rated(label):
         rows = one_station(spark, [(0, 9.0), (60, 10.0), (90, 13.0), (240, label)])
-        return records(with_past_rates(distinct_series(rows)).rows.drop("tmp"))
+        return records(with_past_rates(distinct_series(rows)).rows.where(HAS_RATES).drop("tmp"))
 
     [row] = rated(14.0)
     assert row["time_speed"] == pytest.approx((3 / 30 + 1 / 60) / 2)
