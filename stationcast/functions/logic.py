@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of `columns` is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from typing import Any, TypeVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 
+from stationcast.ml.ensembles import BoostedTrees, Forest
 from stationcast.schema import LABEL
 
 T = TypeVar("T")
@@ -39,13 +40,11 @@ _LINEAR_NAMES = {
 KINDS = {
     "elastic": ModelKind(LinearRegression, _LINEAR_NAMES, {"standardization": False}),
     "gbrt": ModelKind(
-        GBTRegressor, _TREE_NAMES | {"trees": "maxIter", "step_size": "stepSize"}, {"seed": SEED}
+        BoostedTrees, _TREE_NAMES | {"trees": "maxIter", "step_size": "stepSize"}, {"seed": SEED}
     ),
     # Remembering each row's node spares a forest from walking every tree again at each level.
     "rf": ModelKind(
-        RandomForestRegressor,
-        _TREE_NAMES | {"trees": "numTrees"},
-        {"seed": SEED, "cacheNodeIds": True},
+        Forest, _TREE_NAMES | {"trees": "numTrees"}, {"seed": SEED, "cacheNodeIds": True}
     ),
 }
 

@@ -26,13 +26,7 @@ from stationcast.operators.decoding import (
     read_numbers,
     with_periodic_encodings,
 )
-from stationcast.operators.gaps import (
-    LONG_GAP_QUANTILE,
-    MAX_BLOCK_ROWS,
-    gap_threshold,
-    is_short_gap,
-    measure_gaps,
-)
+from stationcast.operators.gaps import LONG_GAP_QUANTILE, gap_threshold, is_short_gap, measure_gaps
 from stationcast.operators.interpolation import interpolate
 from stationcast.operators.rates import HAS_RATES, with_past_rates, with_rates
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, StationCensus, screen_stations
@@ -71,19 +65,19 @@ class CleaningRules:
             'surviving_gaps' measures gaps anew, and 'past_only' also leaves the row's own
             temperature out of its rates, so that they don't give away the label.
         max_block_rows: the most rows of one station that are sorted together. It bounds a task's
-            work and never changes the result.
+            work and never changes the result; None derives it from the table's size.
     """
 
     station_quantile: float = SPARSE_STATION_QUANTILE
     gap_quantile: float = LONG_GAP_QUANTILE
     interpolate: bool = False
     rates: str = "raw_gaps"
-    max_block_rows: int = MAX_BLOCK_ROWS
+    max_block_rows: int | None = None
 
     def __post_init__(self) -> None:
         if not (0 <= self.station_quantile <= 1 and 0 <= self.gap_quantile <= 1):
             raise ValueError("the station and gap quantiles must lie in [0, 1]")
-        if self.max_block_rows < 1:
+        if self.max_block_rows is not None and self.max_block_rows < 1:
             raise ValueError(f"a block must hold at least one row, got {self.max_block_rows}")
         if self.rates not in RATE_MODES:
             raise ValueError(f"unknown rates {self.rates!r}; choose from {', '.join(RATE_MODES)}")

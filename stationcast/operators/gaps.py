@@ -1,5 +1,6 @@
 """Gaps between a station's reports, and the rule that drops reports after a long silence."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,46 +19,62 @@ from stationcast.schema import STATION, TIME
 from stationcast.sources.scratch import materialize, materialize_measured
 
 LONG_GAP_QUANTILE = 0.95
-MAX_BLOCK_ROWS = 200_000
 
+# A block should be a small part of one core's share of the rows, within these limits.
+BLOCKS_PER_CORE = 4
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 50_000, 1_000_000
 
-def _in_blocks(rows: DataFrame, timetable: Timetable, order: Sequence[str], size: int) -> DataFrame:
-    """`rows` with their `_block`, and per block a bare row with the time of the report before it.
+# When weeks are cut further, each gets this many block numbers.
+BLOCKS_PER_WEEK = 1 << 32
 
-    Blocks are weeks, except for stations with more than `size` rows in some week. Their rows are
-    numbered and cut by count, which also splits a flood of copies of a single report.
-    """
-    by_week = in_weeks(rows).unionByName(timetable.previous_times(), allowMissingColumns=True)
-    if timetable.largest_week <= size:
-        return by_week
-
-    crowded = timetable.crowded_stations(size)
-    stations, found = materialize_measured(crowded, "crowded", n_rows=F.count("*"))
-    of_crowded = partial(join_lookup, lookup=stations, keys=[STATION], lookup_rows=found["n_rows"])
-    numbered = number_rows(of_crowded(rows, how="left_semi"), [STATION, *order]).rows
-    by_count = numbered.withColumn(BLOCK, F.floor(F.col(ROW_INDEX) / size))
-    closing = by_count.where((F.col(ROW_INDEX) + 1) % size == 0)
+
+def _balanced_block_rows(timetable: Timetable) -> int:
+    cores = timetable.weeks.sparkSession.sparkContext.defaultParallelism
+    return min(max(timetable.n_rows // (BLOCKS_PER_CORE * cores), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
+
+def _cut_crowded_weeks(
+    by_week: DataFrame, timetable: Timetable, order: Sequence[str], size: int
+) -> DataFrame:
+    """Cut the weeks with more than `size` rows by count, which also splits a flood of copies."""
+    weeks, found = materialize_measured(
+        timetable.crowded_weeks(size), "crowded", n_weeks=F.count("*"), n_rows=F.sum("n_rows")
+    )
+    keys = [STATION, BLOCK]
+    join_weeks = partial(join_lookup, by_week, weeks, keys, lookup_rows=found["n_weeks"])
+    # Copies compress so well that adaptive execution would merge them into a few tasks again.
+    n_tasks = math.ceil(found["n_rows"] / _balanced_block_rows(timetable))
+    numbered = number_rows(join_weeks("left_semi"), [*keys, *order], n_tasks).rows
+
+    first_block, index = F.col(BLOCK) * BLOCKS_PER_WEEK, F.col(ROW_INDEX)
+    cut = numbered.withColumn(BLOCK, first_block + F.floor(index / size))
+    closing = cut.where((index + 1) % size == 0)
     previous_times = closing.select(STATION, TIME, (F.col(BLOCK) + 1).alias(BLOCK))
-    recut = by_count.drop(ROW_INDEX).unionByName(previous_times, allowMissingColumns=True)
-    return of_crowded(by_week, how="left_anti").unionByName(recut)
+    uncut = join_weeks("left_anti").withColumn(BLOCK, first_block)
+    rows = uncut.unionByName(cut.drop(ROW_INDEX))
+    return rows.unionByName(previous_times, allowMissingColumns=True)
 
 
 def measure_gaps(
     placed: DataFrame,
     timetable: Timetable,
     tiebreak: str = "obs_id",
-    max_block_rows: int = MAX_BLOCK_ROWS,
+    max_block_rows: int | None = None,
 ) -> Series:
     """The series of all reports but each station's first, with `dt_min` since the one before.
 
-    `timetable` is that of `placed`. Reports that share a time are ordered by `tiebreak`.
+    `timetable` is that of `placed`. Reports that share a time are ordered by `tiebreak`. Blocks are
+    weeks, or parts of weeks with more than `max_block_rows`. Each is opened by a bare row with the
+    time of the report before it. Having no gap itself, that row goes with the first reports.
     """
     order = (TIME, tiebreak)
-    blocks = Series(_in_blocks(placed, timetable, order, max_block_rows), order)
-    gap = minutes_between(F.lag(TIME).over(blocks.block_window), TIME)
-    position = F.row_number().over(blocks.block_window)
-    measured = blocks.rows.withColumns({"dt_min": gap, POSITION: position})
-    # The bare row opens its block, so it has no gap and goes with the stations' first reports.
+    size = max_block_rows or _balanced_block_rows(timetable)
+    rows = in_weeks(placed).unionByName(timetable.previous_times(), allowMissingColumns=True)
+    if timetable.largest_week > size:
+        rows = _cut_crowded_weeks(rows, timetable, order, size)
+    in_block = Series(rows, order).block_window
+    gap = minutes_between(F.lag(TIME).over(in_block), TIME)
+    measured = rows.withColumns({"dt_min": gap, POSITION: F.row_number().over(in_block)})
     return Series(measured.where(F.isnotnull("dt_min")), (POSITION,))
 
 

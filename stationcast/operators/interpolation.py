@@ -60,12 +60,16 @@ def with_nearest_known(series: Series, columns: Sequence[str]) -> Series:
     return series.transform(look_around)
 
 
-def _fill(name: str, now: Column) -> Column:
+def _fill(name: str) -> Column:
     """The value on the line between the known neighbours; null unless the row needs one."""
-    start, end = F.col(f"{name}_before"), F.col(f"{name}_after")
-    start_at, end_at = F.col(f"{name}_at_before"), F.col(f"{name}_at_after")
-    rise = F.try_divide((end - start) * (now - start_at), end_at - start_at)
-    return F.when(F.isnull(name), F.when(start_at == end_at, start).otherwise(start + rise))
+    start, end = f"`{name}_before`", f"`{name}_after`"
+    start_at, end_at = f"`{name}_at_before`", f"`{name}_at_after`"
+    return F.expr(
+        f"""CASE WHEN `{name}` IS NOT NULL THEN NULL WHEN {start_at} = {end_at} THEN {start} ELSE
+            {start} + ({end} - {start}) * (unix_seconds({TIME}) - {start_at})
+                / ({end_at} - {start_at})
+        END"""
+    )
 
 
 def interpolate(series: Series, columns: Sequence[str]) -> Series:
@@ -77,7 +81,7 @@ def interpolate(series: Series, columns: Sequence[str]) -> Series:
     now = F.unix_seconds(TIME)
     known_at = {f"{name}_at": F.when(F.isnotnull(name), now) for name in columns}
     surrounded = with_nearest_known(series.with_columns(known_at), [*columns, *known_at])
-    fills = {f"{name}_fill": _fill(name, now) for name in columns}
+    fills = {f"{name}_fill": _fill(name) for name in columns}
     filled = {name: F.coalesce(name, f"{name}_fill") for name in columns}
     n_filled = {"n_filled": count_true(map(F.isnotnull, fills))}
     result = surrounded.with_columns(fills).with_columns(filled | n_filled)

@@ -18,16 +18,18 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> Numbered:
     """Add `row_idx`, each row's position (from 0) in ascending `order`.
 
     Rows are range-partitioned, numbered within their range, and stored, which pins the sampled
     range bounds. One count per range then turns local numbers into global ones. The input
-    partition is the last range key, so even a huge group of identical rows is spread out.
+    partition is the last range key, so even a huge group of identical rows is spread out. Without
+    `n_ranges`, adaptive execution chooses their number.
     """
+    ranges_by = [*order, "_origin"] if n_ranges is None else [n_ranges, *order, "_origin"]
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*ranges_by)
         .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

@@ -26,10 +26,12 @@ class Timetable:
     Attributes:
         weeks: per station and week, either of which may be null: `n_rows`, the `first` and `last`
             second with a report, and the `steps` in seconds from each such second to the next.
+        n_rows: the number of reports that were read.
         largest_week: no station has more rows than this in one week.
     """
 
     weeks: DataFrame
+    n_rows: int
     largest_week: int
 
     @property
@@ -56,9 +58,9 @@ class Timetable:
         previous = F.timestamp_seconds(_previous_second()).alias(TIME)
         return self._placed.select(STATION, BLOCK, previous)
 
-    def crowded_stations(self, max_rows: int) -> DataFrame:
-        """The stations that have more than `max_rows` rows in some week."""
-        return self._placed.where(F.col("n_rows") > max_rows).select(STATION).distinct()
+    def crowded_weeks(self, max_rows: int) -> DataFrame:
+        """The stations and weeks whose `n_rows` is above `max_rows`."""
+        return self._placed.where(F.col("n_rows") > max_rows).select(STATION, BLOCK, "n_rows")
 
 
 def take_timetable(reports: DataFrame) -> Timetable:
@@ -78,5 +80,5 @@ def take_timetable(reports: DataFrame) -> Timetable:
         F.transform(later, lambda second, index: second - F.get("seconds", index)).alias("steps"),
     )
     largest = F.max(F.when(all_present([STATION, BLOCK]), F.col("n_rows")))
-    stored, found = materialize_measured(weeks, "timetable", largest=largest)
-    return Timetable(stored, found["largest"] or 0)
+    stored, found = materialize_measured(weeks, "timetable", total=F.sum("n_rows"), largest=largest)
+    return Timetable(stored, found["total"] or 0, found["largest"] or 0)

@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from stationcast.ml.catalog import tuned
-from stationcast.ml.fitting import fit_model, predict
+from stationcast.ml.fitting import fit_model, predict, save_model
 from stationcast.plans import models as jobs
 from stationcast.queries import models
 from stationcast.queries.dataset import side_locations, usable_sides
@@ -22,6 +23,19 @@ def test_a_forest_does_not_depend_on_how_its_input_is_stored(spark, small_dir):
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("kind", ["rf", "gbrt"])
+def test_a_saved_ensemble_is_a_plain_spark_model(spark, small_dir, tmp_path, kind):
+    train, test = usable_sides(spark, small_dir)
+    model = fit_model(train, tuned(kind, {"trees": 3}))
+    save_model(model, str(tmp_path / "model"))
+    assert "trees" not in vars(model.stages[-1])
+
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert type(loaded.stages[-1]).__module__ == "pyspark.ml.regression"
+    assert len(loaded.stages[-1].trees) == len(model.stages[-1].trees) == 3
+    assert_same_rows(predict(loaded, test), predict(model, test))
+
+
 def test_reported_errors_are_those_of_the_spark_evaluator(spark, small_dir, tmp_path):
     settings = {"trees": 3}
     report = jobs.evaluate(spark, "gbrt", *side_locations(small_dir), str(tmp_path), settings)
