@@ -1,5 +1,6 @@
 """Numbering the rows of a whole table without an unpartitioned window."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,9 @@ from stationcast.sources.scratch import materialize
 
 ROW_INDEX = "row_idx"
 
+# The most rows that all tasks together hand to the one that picks the first rows of a table.
+MAX_MERGED_ROWS = 10_000_000
+
 
 class Numbered(NamedTuple):
     """Rows whose `row_idx` takes each value from 0 to `n_rows` - 1 once."""
@@ -51,10 +55,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], n_ranges: int | None = No
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first `limit` rows in ascending `order`, with `row_idx`.
 
-    One task per core keeps only its own first rows, so the table is neither sorted nor shuffled.
-    The result is one sorted partition, in which the generated ids count up from 0.
+    Every task keeps only its own first rows, so the table is neither sorted nor shuffled. The
+    result is one sorted partition, in which the generated ids count up from 0.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    first = rows.coalesce(cores).orderBy(*order).limit(limit)
+    max_tasks = math.ceil(MAX_MERGED_ROWS / max(limit, 1))
+    first = rows.coalesce(max_tasks).orderBy(*order).limit(limit)
     in_order = first.coalesce(1).sortWithinPartitions(*order)
     return in_order.withColumn(ROW_INDEX, F.monotonically_increasing_id())

@@ -12,13 +12,17 @@ from stationcast.sources.files import make_folder
 from stationcast.sources.scratch import new_folder
 from stationcast.sources.tables import read_declared
 from stationcast.streaming import features, ingest, monitors
+from stationcast.streaming.feeds import StreamOptions
 
+Starter = Callable[[str, StreamOptions], StreamingQuery]
 
-def _drain(
-    spark: SparkSession, start: Callable[[str], StreamingQuery], table: str, schema: str
-) -> DataFrame:
+# A whole year arrives at once, so long periods cost nothing and keep the files few.
+CATCHING_UP = StreamOptions(period="month")
+
+
+def _drain(spark: SparkSession, start: Starter, table: str, schema: str) -> DataFrame:
     output = new_folder(spark, f"stream-{table}")
-    start(output).awaitTermination()
+    start(output, CATCHING_UP).awaitTermination()
     make_folder(spark, f"{output}/{table}")
     return read_declared(spark, f"{output}/{table}", schema)
 

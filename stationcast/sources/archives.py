@@ -13,34 +13,34 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.sources import task_io
 from stationcast.sources.files import make_folder
-from stationcast.sources.folders import list_folder
+from stationcast.sources.folders import list_folder, task_count
 from stationcast.sources.scratch import materialize
 
 ARCHIVE_SUFFIXES = (".tar.gz", ".tgz")
-TASKS_PER_CORE = 4
+COMPRESSED_TASK_BYTES = 32 << 20
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives in `folder` by `archive_name` and `folder`, without their content."""
+    """The archives in `folder` by `archive_name`, `folder` and `size`, without their content."""
     listing = list_folder(spark, folder, ARCHIVE_SUFFIXES)
-    return listing.select(F.col("file_name").alias("archive_name"), "folder")
+    return listing.withColumnRenamed("file_name", "archive_name")
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """Rows that only name an archive look tiny to Spark, which would give them all to one task."""
+def _spread(work: DataFrame, archives: DataFrame) -> DataFrame:
+    """Spread `work` on `archives` over tasks, unless they are rows that Spark spreads by size."""
     if "archive_bytes" in archives.columns:
-        return archives
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.repartition(TASKS_PER_CORE * cores, "archive_name")
+        return work
+    return work.repartition(task_count(archives, COMPRESSED_TASK_BYTES), "archive_name")
 
 
 def index_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The CSV members of the sound archives, and the damaged archives with their `error`.
 
-    `archives` has `archive_name` and either `archive_bytes` or the `folder` that holds the file.
+    `archives` has `archive_name` and `archive_bytes`, or comes from `read_archive_folder`.
     """
     schema = from_arrow_schema(task_io.MEMBER_SCHEMA)
-    listed = materialize(_spread(archives).mapInArrow(task_io.list_members, schema), "members")
+    members = _spread(archives, archives).mapInArrow(task_io.list_members, schema)
+    listed = materialize(members, "members")
     sound = F.col("error").isNull()
     return listed.where(sound).drop("error"), listed.where(~sound).select("archive_name", "error")
 
@@ -82,5 +82,5 @@ def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging:
         folder_uri=make_folder(spark, folder),
         staging_uri=make_folder(spark, staging),
     )
-    assigned = _spread(archives.join(wanted, "archive_name"))
+    assigned = _spread(archives.join(wanted, "archive_name"), archives)
     return assigned.mapInArrow(write, from_arrow_schema(task_io.MANIFEST_SCHEMA))

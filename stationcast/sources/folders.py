@@ -30,18 +30,22 @@ def list_folder(spark: SparkSession, folder: str, suffixes: str | tuple[str, ...
     return spark.createDataFrame(pa.table(listing)).withColumn("folder", F.lit(uri))
 
 
+def task_count(listing: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """How many tasks should read the listed files. Spark can't tell: it only sees their names."""
+    total_bytes = listing.agg(F.sum("size")).first()[0] or 0
+    return max(total_bytes // task_bytes, listing.sparkSession.sparkContext.defaultParallelism)
+
+
 def read_csv_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The listed files as rows of `file_name` and `csv_text`.
 
     A file longer than `piece_bytes` becomes several rows, cut at line ends, each of which starts
     with the file's header. So one huge file is spread over many tasks.
     """
-    total_bytes = listing.agg(F.sum("size")).first()[0] or 0
-    n_tasks = max(total_bytes // TASK_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(piece_bytes)))
     pieces = listing.withColumn("start", starts).withColumn("end", F.col("start") + piece_bytes)
-    spread = pieces.repartition(n_tasks, "file_name", "start")
+    spread = pieces.repartition(task_count(listing), "file_name", "start")
     return spread.mapInArrow(task_io.read_pieces, STATION_FILE_SCHEMA)
 
 

@@ -26,7 +26,7 @@ def _lines_with_header(files: DataFrame) -> DataFrame:
     split = files.where(F.col("file_name").endswith(CSV_SUFFIX)).withColumn("lines", lines)
     header = F.regexp_replace(F.col("lines")[0], f"^{BYTE_ORDER_MARK}", "")
     names = F.when(header != "", F.transform(split_cells(header), unquote)).otherwise(F.array())
-    layout = F.transform(F.lit(list(CSV_HEADERS)), lambda name: F.array_position("names", name))
+    layout = F.array(*[F.array_position("names", name) for name in CSV_HEADERS])
     described = split.withColumn("names", names).select(
         "file_name",
         F.size("names").alias("n_columns"),

@@ -55,6 +55,13 @@ def test_the_loss_falls_from_one_to_near_its_minimum(spark, data_dir):
     assert curve.relative_loss.iloc[[0, -1]].tolist() == [1, pytest.approx(lowest, rel=0.02)]
 
 
+def test_a_table_too_large_to_cache_gives_the_same_model(spark, awkward_dir, monkeypatch):
+    cached = to_pandas(models.elastic_net_coefficients(spark, awkward_dir))
+    monkeypatch.setattr("stationcast.ml.fitting.SMALL_TABLE_ROWS_PER_CORE", 0)
+    streamed = to_pandas(models.elastic_net_coefficients(spark, awkward_dir))
+    pd.testing.assert_frame_equal(streamed, cached, atol=1e-4)
+
+
 def test_a_constant_label_needs_no_iteration(spark):
     rows = frame(spark, FEATURE_SCHEMA, [feature_row("A", n, 0.1, dew=n / 3) for n in range(77)])
     model = fit_model(usable_rows(rows), TUNED["elastic"])

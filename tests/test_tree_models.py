@@ -50,6 +50,12 @@ def test_reported_errors_are_those_of_the_spark_evaluator(spark, small_dir, tmp_
     assert len(pd.read_parquet(tmp_path / "diagnostics" / "importances")) == 24
 
 
+def test_an_empty_test_table_has_undefined_errors(spark, small_dir, empty_dir, tmp_path):
+    train, test = side_locations(small_dir)[0], side_locations(empty_dir)[1]
+    report = jobs.evaluate(spark, "gbrt", train, test, str(tmp_path), {"trees": 2})
+    assert report["test"] == {"n_rows": 0, "rmse": None, "mae": None, "mape": None, "r2": None}
+
+
 def test_any_setting_can_be_swept_in_the_given_order(spark, small_dir, tmp_path):
     source = f"{small_dir}/train_features.parquet"
     jobs.sweep(spark, "rf", source, str(tmp_path), 1.0, 2, values={"depth": [4, 0, 2]})
