@@ -1,27 +1,20 @@
 """Dropping lines that recur across documents, such as menus, footers and licence notices."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.documents import ROW_KEY, WHITE_SPACE, attach, place, row_key, whole_text
+from stationcast.llm.expressions import let, lower_ascii
 from stationcast.llm.groups import with_group_figures
 from stationcast.llm.storage import store, store_result
 
 
-def _lower_ascii(text: Column) -> Column:
-    """`text` with only A to Z lowered. `lower` is much faster, and the same on pure ASCII."""
-    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
-
-
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The `position` and the 128-bit `line_hash` of every line that is long enough."""
     lines = docs.select(*row_key(), F.split(whole_text(), "\n").alias("lines"))
     placed = lines.select(*ROW_KEY, F.posexplode_outer("lines").alias("position", "line"))
     stripped = placed.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-    line_hash = F.unhex(F.md5(_lower_ascii(F.col("line"))))
+    line_hash = F.unhex(F.md5(lower_ascii(F.col("line"))))
     return stripped.where(F.length("line") >= min_chars).select(
         *ROW_KEY, "position", line_hash.alias("line_hash")
     )
@@ -43,10 +36,20 @@ def _dropped_positions(
     return dropped.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("dropped"))
 
 
+def _reassembled(lines: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    return F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
+
+
 def drop_shared_lines(
-    docs: DataFrame, *, min_chars: int = 10, min_documents: int = 2, keep_first: bool = True
+    docs: DataFrame,
+    *,
+    min_chars: int = 10,
+    min_documents: int = 2,
+    keep_first: bool = True,
+    with_counts: bool = True,
 ) -> DataFrame:
-    """`docs` without their shared lines, with `n_lines` before dropping and `n_dropped`.
+    """`docs` without their shared lines and, `with_counts`, `n_lines` before that and `n_dropped`.
 
     Texts are split at line feeds. Lines are compared without surrounding white space and with A to
     Z lowered. A line of at least `min_chars` code points that at least `min_documents` different
@@ -67,12 +70,9 @@ def drop_shared_lines(
         F.split(F.coalesce("document.text", F.lit("")), "\n").alias("lines"),
         F.coalesce("dropped", F.array()).alias("dropped"),
     )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    text = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
-    rebuilt = (
-        F.col("document")
-        .withField("text", text)
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size("dropped").cast("long"))
-    )
-    return split.select(rebuilt.alias("document")).select("document.*")
+    rebuilt = F.col("document").withField("text", let(F.col("lines"), _reassembled))
+    if with_counts:
+        rebuilt = rebuilt.withField("n_lines", F.size("lines").cast("long"))
+        rebuilt = rebuilt.withField("n_dropped", F.size("dropped").cast("long"))
+    # As a generator, `inline` keeps a later filter on the text from rebuilding it for itself.
+    return split.select(F.inline(F.array(rebuilt)))

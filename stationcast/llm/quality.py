@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.documents import ROW_KEY, WHITE_SPACE, row_key, whole_text, without
+from stationcast.llm.expressions import let
 from stationcast.llm.storage import store, store_counted
 from stationcast.operators.joins import join_lookup
 
@@ -63,11 +64,6 @@ class QualityRules:
     sketch_size: int = 4096
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _windows(items: Column, join: Callable[[Column, Column], Column], width: int = 1) -> Column:
     """One value per run of `WINDOW_WORDS` words, from `items` for the runs of `width` words."""
     if width == WINDOW_WORDS:
@@ -77,12 +73,12 @@ def _windows(items: Column, join: Callable[[Column, Column], Column], width: int
         n_doubled = F.greatest(F.size(runs) - width, F.lit(0))
         return F.zip_with(F.slice(runs, 1, n_doubled), F.slice(runs, 1 + width, n_doubled), join)
 
-    return _windows(_let(items, doubled), join, 2 * width)
+    return _windows(let(items, doubled), join, 2 * width)
 
 
 def _n_repeats(items: Column) -> Column:
     """How many of `items` equal an earlier one."""
-    return _let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+    return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
 def _n_repeat_words(words: Column) -> Column:
@@ -103,7 +99,7 @@ def _n_repeat_words(words: Column) -> Column:
 
     texts = _windows(words, lambda left, right: F.concat_ws(" ", left, right))
     placed = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
-    exact = _let(_let(F.sort_array(placed), repeated_starts), n_covered)
+    exact = let(let(F.sort_array(placed), repeated_starts), n_covered)
     # Hashes show cheaply that most documents repeat nothing. Only the others are sorted as text.
     hashes = _windows(words, lambda left, right: F.xxhash64(left, right))
     return F.when(_n_repeats(hashes) > 0, exact).otherwise(0)
