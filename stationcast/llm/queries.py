@@ -5,13 +5,19 @@ benchmark   `item_id` and `text` of the test items that must stay out of trainin
 pages       `page_id`, `url` and `html`
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.decontamination import judge_contamination
 from stationcast.llm.lines import drop_shared_lines
+from stationcast.llm.minhash import Forest
+from stationcast.llm.near_copies import group_near_copies
 from stationcast.llm.personal_data import SEED_KINDS, find_personal_data
 from stationcast.llm.quality import judge_quality
+from stationcast.llm.repeats import remove_repeats
+from stationcast.llm.tokenizing import encode_documents
 from stationcast.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from stationcast.queries.dataset import table
 
@@ -23,6 +29,15 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model_path(folder: str | None = None) -> str:
+    """Where `PIECE_MODEL` lies: in `folder`, or else in the one that TOKENIZER_DIR names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
+    return os.path.join(folder, PIECE_MODEL)
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the cutoffs of its language and source."""
@@ -69,6 +84,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    return encode_documents(table(spark, data_dir, "documents"), piece_model_path())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one for 50 bytes, and a digest of the rest."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at 85% similarity of three-word shingles."""
+    forest = Forest(shingle_words=3, min_percent=85)
+    return group_near_copies(table(spark, data_dir, "documents"), forest)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, unchanged or with words replaced."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
