@@ -30,6 +30,7 @@ from stationcast.operators.gaps import LONG_GAP_QUANTILE, gap_threshold, is_shor
 from stationcast.operators.interpolation import interpolate
 from stationcast.operators.rates import HAS_RATES, with_past_rates, with_rates
 from stationcast.operators.stations import SPARSE_STATION_QUANTILE, StationCensus, screen_stations
+from stationcast.operators.timetable import Timetable
 from stationcast.schema import FEATURE_COLUMNS, RAW_COLUMNS, STATION, TIME, require_columns
 from stationcast.sources.scratch import materialize
 
@@ -104,24 +105,36 @@ def to_numbers(placed: DataFrame, tiebreak: str = "obs_id") -> DataFrame:
     return numbers.select(STATION, TIME, tiebreak, *FIELDS, "elevation_text")
 
 
+def clean_numbers(
+    numbers: DataFrame,
+    timetable: Timetable,
+    longest_gap: float | None,
+    rules: CleaningRules = CleaningRules(),
+    tiebreak: str = "obs_id",
+) -> DataFrame:
+    """Steps 2 to 5 for the rows of `to_numbers` and their `timetable`, given the `longest_gap`."""
+    measured = measure_gaps(numbers, timetable, tiebreak, rules.max_block_rows)
+    sentinels = F.concat_ws(",", *[F.when(FIELDS[name].is_sentinel, name) for name in FIELDS])
+    decoded = measured.with_columns({"sentinels": sentinels}).transform(decode_numbers)
+    if rules.interpolate:
+        divided = decoded.pinned().divide("short_gap", is_short_gap(longest_gap))
+        stored = divided.transform(lambda rows: materialize(rows.drop(tiebreak), "decoded"))
+        series = interpolate(stored, INTERPOLATED_MEASURES)
+    else:
+        series = decoded.with_columns({"short_gap": is_short_gap(longest_gap)})
+    complete = series.among("complete", F.col("short_gap") & is_complete())
+    return RATE_MODES[rules.rates](complete).to_frame()
+
+
 def clean(reports: DataFrame, rules: CleaningRules = CleaningRules()) -> Cleaning:
     """Take raw reports through steps 1 to 5. Repeated rows count as reports of their own."""
     require_columns(reports, RAW_COLUMNS)
     census, timetable = screen_stations(reports, rules.station_quantile)
     longest_gap = gap_threshold(timetable.gap_counts(), rules.gap_quantile)
-
     tiebreak = F.col("obs_id") if "obs_id" in reports.columns else F.struct(*TEXT_TIEBREAK)
-    placed = placed_reports(census.keep(reports)).withColumn("_tie", tiebreak)
-    numbers = measure_gaps(to_numbers(placed, "_tie"), timetable, "_tie", rules.max_block_rows)
-    sentinels = F.concat_ws(",", *[F.when(FIELDS[name].is_sentinel, name) for name in FIELDS])
-    decoded = numbers.with_columns({"sentinels": sentinels}).transform(decode_numbers)
-
-    series = decoded.divide("short_gap", is_short_gap(longest_gap))
-    if rules.interpolate:
-        stored = series.transform(lambda rows: materialize(rows.drop("_tie"), "decoded"))
-        series = interpolate(stored, INTERPOLATED_MEASURES)
-    series = series.divide("complete", F.col("short_gap") & is_complete())
-    return Cleaning(census, longest_gap, RATE_MODES[rules.rates](series).to_frame())
+    numbers = to_numbers(placed_reports(census.keep(reports)).withColumn("_tie", tiebreak), "_tie")
+    rows = clean_numbers(numbers, timetable, longest_gap, rules, "_tie")
+    return Cleaning(census, longest_gap, rows)
 
 
 def to_features(rows: DataFrame, *extra_columns: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stationcast.operators.decoding import placed_reports
 from stationcast.operators.joins import join_lookup
 from stationcast.operators.ordering import ROW_INDEX, number_rows
 from stationcast.operators.quantiles import exact_quantiles
-from stationcast.operators.series import BLOCK, POSITION, Series, in_weeks
+from stationcast.operators.series import BLOCK, Series, in_weeks
 from stationcast.operators.summaries import summary_rows
 from stationcast.operators.timetable import Timetable, take_timetable
 from stationcast.schema import STATION, TIME
@@ -74,8 +74,7 @@ def measure_gaps(
         rows = _cut_crowded_weeks(rows, timetable, order, size)
     in_block = Series(rows, order).block_window
     gap = minutes_between(F.lag(TIME).over(in_block), TIME)
-    measured = rows.withColumns({"dt_min": gap, POSITION: F.row_number().over(in_block)})
-    return Series(measured.where(F.isnotnull("dt_min")), (POSITION,))
+    return Series(rows.withColumn("dt_min", gap).where(F.isnotnull("dt_min")), order)
 
 
 def gap_threshold(gap_counts: DataFrame, probability: float = LONG_GAP_QUANTILE) -> float | None:

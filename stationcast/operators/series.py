@@ -22,11 +22,15 @@ BLOCK_SECONDS = 7 * SECONDS_PER_DAY
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in order per value of `keys`: by the `_block` column, then by `order` within it."""
+    """Rows in order per value of `keys`: by the `_block` column, then by `order` within it.
+
+    If `members` names a boolean column, only the rows where it is true take part in lags.
+    """
 
     rows: DataFrame
     order: tuple[str, ...]
     keys: tuple[str, ...] = (STATION,)
+    members: str | None = None
 
     @property
     def block_window(self) -> WindowSpec:
@@ -48,6 +52,15 @@ class Series:
         """
         return Series(self.rows.withColumn(name, condition), self.order, (*self.keys, name))
 
+    def among(self, name: str, condition: Column) -> "Series":
+        """Like `where` for lags, but the other rows stay, with `name` false. This takes no sort."""
+        return replace(self, rows=self.rows.withColumn(name, condition), members=name)
+
+    def pinned(self) -> "Series":
+        """The series ordered by row number, so that tied rows keep their order once stored."""
+        numbered = self.rows.withColumn(POSITION, F.row_number().over(self.block_window))
+        return replace(self, rows=numbered, order=(POSITION,))
+
     def with_columns(self, columns: dict[str, Column]) -> "Series":
         """The series with `columns` added or replaced."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -71,23 +84,30 @@ def distinct_series(rows: DataFrame) -> Series:
 
 
 def with_lags(series: Series, columns: Sequence[str], depth: int) -> Series:
-    """Add `<column>_lag1` to `<column>_lag<depth>`: the values of the series' previous rows."""
+    """Add `<column>_lag1` to `<column>_lag<depth>`: the values of the series' previous members.
+
+    Other rows are skipped rather than sorted apart, so rows that are already in the series' order
+    aren't sorted again. Their own lags mean nothing.
+    """
+    steps = range(1, depth + 1)
+    is_member = F.col(series.members) if series.members else F.lit(True)
+    valued = series.rows.withColumn("_values", F.when(is_member, F.struct(*columns)))
 
     def lags(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, depth + 1)
-        return {f"{name}_lag{k}": F.lag(name, k).over(window) for name in columns for k in steps}
+        return {f"_lag{k}": F.expr(f"lag(_values, {k}) IGNORE NULLS").over(window) for k in steps}
 
     # Row numbers become the new order, which pins rows that were tied but get different lags.
     in_block = series.block_window
-    local = series.rows.withColumns(
-        {
-            **lags(in_block),
-            "_closes_block": F.lead(TIME, depth).over(in_block).isNull(),
-            POSITION: F.row_number().over(in_block),
-        }
+    later = F.expr(f"lead(_values, {depth}) IGNORE NULLS").over(in_block)
+    local = valued.withColumns(
+        {**lags(in_block), "_closes_block": later.isNull(), POSITION: F.row_number().over(in_block)}
     )
-    opens_block = F.col(POSITION) <= depth
+    opens_block = is_member & F.isnull(f"_lag{depth}")
+    ends = local.withColumn("_opens_block", opens_block)
+    at_seams = ends.where(opens_block | (is_member & F.col("_closes_block")))
     across_blocks = Window.partitionBy(*series.keys).orderBy(BLOCK, POSITION)
-    seams = local.where(opens_block | F.col("_closes_block")).withColumns(lags(across_blocks))
-    rows = local.where(~opens_block).unionByName(seams.where(opens_block))
-    return replace(series, rows=rows.drop("_closes_block"), order=(POSITION,))
+    mended = at_seams.withColumns(lags(across_blocks)).where("_opens_block")
+    rows = ends.where(~opens_block).unionByName(mended)
+    unpacked = {f"{name}_lag{k}": F.col(f"_lag{k}")[name] for name in columns for k in steps}
+    helpers = ("_values", "_opens_block", "_closes_block", *(f"_lag{k}" for k in steps))
+    return replace(series, rows=rows.withColumns(unpacked).drop(*helpers), order=(POSITION,))
