@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Real
 from typing import Any, TypeVar
 
 from pyspark.ml import Estimator
@@ -75,11 +76,15 @@ class ModelSpec:
         """The same model with one setting changed."""
         return ModelSpec(self.kind, {**self.settings, name: value})
 
-    def estimator(self) -> Estimator:
-        """An unfitted regressor of the label on the `features` vector."""
+    def without_setting(self, name: str) -> "ModelSpec":
+        """The same model with one setting left at Spark ML's default."""
+        return ModelSpec(self.kind, {key: self.settings[key] for key in self.settings.keys() - {name}})
+
+    def estimator(self, label: str = LABEL) -> Estimator:
+        """An unfitted regressor of the column `label` on the `features` vector."""
         kind = KINDS[self.kind]
         params = {kind.spark_names.get(name, name): value for name, value in self.settings.items()}
-        regressor = kind.regressor(labelCol=LABEL, **kind.defaults)
+        regressor = kind.regressor(labelCol=label, **kind.defaults)
         if unknown := [name for name in params if not regressor.hasParam(name)]:
             raise ValueError(f"model {self.kind!r} has no setting {', '.join(unknown)}")
         return regressor.setParams(**params)
@@ -92,6 +97,11 @@ class Sweep:
     base: ModelSpec
     values: Mapping[str, Sequence[float]]
 
+    def __post_init__(self) -> None:
+        for name, values in self.values.items():
+            if not all(isinstance(value, Real) for value in values):
+                raise ValueError(f"only numbers can be swept, but {name!r} has {list(values)}")
+
 
 def _grid(kind: str, names: Sequence[str], *rows: Sequence, **shared: Any) -> tuple[ModelSpec, ...]:
     return tuple(ModelSpec(kind, dict(zip(names, row, strict=True)) | shared) for row in rows)
@@ -170,3 +180,11 @@ SWEEPS = {
         },
     ),
 }
+
+# A second sweep for boosted trees, at their default step size.
+BOOSTED_SHAPE_VALUES = {
+    "depth": tuple(range(2, 9)),
+    "trees": (20, 50, 80, 100, 150),
+    "bins": (16, 32, 64),
+    "row_share": (0.5, 0.7, 0.8, 0.9, 1.0),
+}

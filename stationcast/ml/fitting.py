@@ -1,12 +1,13 @@
-"""Fitting, saving and applying a model. A model is a pipeline: assemble, min-max scale, regress."""
+"""Fitting, saving and applying a model. A model is a pipeline: assemble, scale, regress."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,15 @@ from stationcast.operators.inputs import with_numeric_elevation
 from stationcast.schema import CHRONOLOGICAL, LABEL, MODEL_INPUTS, PREDICTION, require_columns
 from stationcast.sources.scratch import shared_folder
 
+# A constant input becomes 0.5 under the first scaling and 0 under the second.
+SCALERS = {"minmax": MinMaxScaler, "standard": partial(StandardScaler, withMean=True)}
+DEFAULT_SCALING = "minmax"
+
 # Trees run a job per level, and each task sends a histogram per node whatever its size. So small
 # tables get few tasks, and large ones as many as keep a cached partition comfortably in memory.
 MIN_TASK_ROWS = 8_000
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 500_000
+SMALL_TABLE_TASKS = 8
 
 # A linear fit reads its rows three times. Up to this size they come from too few files to keep
 # all cores busy, and are better spread out once and cached.
@@ -32,19 +38,26 @@ class TrainingSet:
 
     scaling: Sequence[Transformer]
     scaled: DataFrame
+    label: str
 
     def fit(self, spec: ModelSpec) -> PipelineModel:
         """The scaling and a regressor fitted on the scaled rows, as one model."""
-        return PipelineModel([*self.scaling, spec.estimator().fit(self.scaled)])
+        return PipelineModel([*self.scaling, spec.estimator(self.label).fit(self.scaled)])
 
 
-def _laid_out(rows: DataFrame, n_rows: int, cores: int) -> DataFrame:
-    """Trees draw their random rows by position, so a fixed layout makes them reproducible."""
-    busy = min(math.ceil(n_rows / MIN_TASK_ROWS), cores)
-    n_tasks = max(busy, math.ceil(n_rows / MAX_TASK_ROWS))
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Trees draw their random rows by position, so the layout may depend on the data alone."""
+    n_small_tasks = min(math.ceil(n_rows / MIN_TASK_ROWS), SMALL_TABLE_TASKS)
+    n_tasks = max(n_small_tasks, math.ceil(n_rows / MAX_TASK_ROWS))
     return rows.repartition(n_tasks, *CHRONOLOGICAL).sortWithinPartitions(*CHRONOLOGICAL)
 
 
+def check_scaling(scaling: str) -> None:
+    """Raise a ValueError unless `scaling` is one of `SCALERS`."""
+    if scaling not in SCALERS:
+        raise ValueError(f"unknown scaling {scaling!r}; choose from {', '.join(SCALERS)}")
+
+
 @contextmanager
 def training_set(
     rows: DataFrame,
@@ -52,9 +65,12 @@ def training_set(
     *,
     for_trees: bool,
     n_rows: int | None = None,
+    scaling: str = DEFAULT_SCALING,
+    label: str = LABEL,
 ) -> Iterator[TrainingSet]:
     """Fit the scaling on usable `rows`. Whatever is cached for the fits ends with the block."""
-    require_columns(rows, [*CHRONOLOGICAL, *inputs, LABEL])
+    check_scaling(scaling)
+    require_columns(rows, [*CHRONOLOGICAL, *inputs, label])
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no usable training rows")
@@ -65,12 +81,13 @@ def training_set(
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="unscaled")
     with ExitStack() as cleanup:
         if for_trees or n_rows <= cores * SMALL_TABLE_ROWS_PER_CORE:
-            vectors = assembler.transform(_laid_out(rows, n_rows, cores)).select("unscaled", LABEL)
+            vectors = assembler.transform(_laid_out(rows, n_rows)).select("unscaled", label)
             cleanup.callback(vectors.cache().unpersist)
         else:
             vectors = assembler.transform(rows)
-        scaler = MinMaxScaler(inputCol="unscaled", outputCol="features").fit(vectors)
-        yield TrainingSet([assembler, scaler], scaler.transform(vectors).select("features", LABEL))
+        scaler = SCALERS[scaling](inputCol="unscaled", outputCol="features").fit(vectors)
+        scaled = scaler.transform(vectors).select("features", label)
+        yield TrainingSet([assembler, scaler], scaled, label)
 
 
 def fit_model(
@@ -78,9 +95,14 @@ def fit_model(
     spec: ModelSpec,
     inputs: Sequence[str] = MODEL_INPUTS,
     n_rows: int | None = None,
+    *,
+    scaling: str = DEFAULT_SCALING,
+    label: str = LABEL,
 ) -> PipelineModel:
     """Fit scaling and regressor on all usable `rows`, counting them unless `n_rows` is given."""
-    with training_set(rows, inputs, for_trees=spec.grows_trees, n_rows=n_rows) as prepared:
+    with training_set(
+        rows, inputs, for_trees=spec.grows_trees, n_rows=n_rows, scaling=scaling, label=label
+    ) as prepared:
         return prepared.fit(spec)
 
 

@@ -1,23 +1,38 @@
 """What a fitted model has learned, and how its loss fell, as small tables."""
 
-from itertools import accumulate
-
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import MinMaxScalerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.ml.fitting import model_inputs, scale
 from stationcast.sources.tables import small_table
 
 
-def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A linear model's terms in scaled space, each with the range that scales its input."""
-    _, scaler, linear = model.stages
-    vectors = (linear.coefficients, scaler.originalMin, scaler.originalMax)
-    columns = [vector.toArray().tolist() for vector in vectors]
+def _terms(spark: SparkSession, model: PipelineModel, **figures: np.ndarray) -> DataFrame:
+    """A linear model's terms in scaled space, each input with its `figures`."""
+    linear = model.stages[-1]
+    columns = [values.tolist() for values in (linear.coefficients.toArray(), *figures.values())]
     terms = zip(model_inputs(model), *columns, strict=True)
-    rows = [*terms, ("intercept", linear.intercept, None, None)]
-    schema = "term string, coefficient double, scale_min double, scale_max double"
-    return small_table(spark, rows, schema)
+    rows = [*terms, ("intercept", linear.intercept, *[None] * len(figures))]
+    doubles = ", ".join(f"{name} double" for name in ("coefficient", *figures))
+    return small_table(spark, rows, f"term string, {doubles}")
+
+
+def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """A min-max scaled linear model's terms, each with the range that scales its input."""
+    scaler = model.stages[1]
+    low, high = scaler.originalMin.toArray(), scaler.originalMax.toArray()
+    return _terms(spark, model, scale_min=low, scale_max=high)
+
+
+def scaled_terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """A linear model's terms under either scaling; an input enters as (value - centre) / spread."""
+    scaler = model.stages[1]
+    if isinstance(scaler, MinMaxScalerModel):
+        low, high = scaler.originalMin.toArray(), scaler.originalMax.toArray()
+        return _terms(spark, model, centre=low, spread=high - low)
+    return _terms(spark, model, centre=scaler.mean.toArray(), spread=scaler.std.toArray())
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -32,25 +47,27 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def linear_loss_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A freshly fitted linear model's objective per iteration, relative to predicting the mean.
 
-    The optimiser now and then tries a step uphill, so each row has the lowest objective so far.
+    The optimiser now and then takes a step uphill, which shows as a rise.
     """
-    start, *later = accumulate(model.stages[-1].summary.objectiveHistory, min)
+    start, *later = model.stages[-1].summary.objectiveHistory
     relative = [1.0, *(objective / start for objective in later)]
     return small_table(spark, enumerate(relative), "iteration int, relative_loss double")
 
 
-def staged_mse(model: PipelineModel, rows: DataFrame) -> list[float | None]:
+def staged_mse(model: PipelineModel, rows: DataFrame, n_rows: int) -> list[float | None]:
     """The mean squared error on `rows` of the first 1, 2, ... boosted trees, from one pass."""
     boosted = model.stages[-1]
-    if rows.isEmpty():
+    if not n_rows:
         return [None] * boosted.getNumTrees
     return boosted.evaluateEachIteration(scale(model, rows), "squared")
 
 
-def boosting_loss_history(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def boosting_loss_history(
+    model: PipelineModel, train: DataFrame, test: DataFrame, n_train: int | None = None
+) -> DataFrame:
     """Train and test error by number of trees; `is_best` marks the first lowest test error."""
-    n_train, n_test = train.count(), test.count()
-    train_mse, test_mse = staged_mse(model, train), staged_mse(model, test)
+    n_train, n_test = n_train or train.count(), test.count()
+    train_mse, test_mse = staged_mse(model, train, n_train), staged_mse(model, test, n_test)
     best = test_mse.index(min(test_mse)) if n_test else None
     rows = [
         (index + 1, n_train, n_test, *errors, index == best)

@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.logic import any_of
 from stationcast.sources.scratch import materialize_measured
 
 # Lookups hold a key and a few numbers, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter as a table: a key sets one bit in each word of one row. It lets through about 1% of
+# other keys while it has room, and is some 200 MB at most, which is room for 100 million keys.
+FILTER_WORDS = 8
+KEYS_PER_FILTER_ROW = 48
+MAX_FILTER_ROWS = 1 << 21
+
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -22,6 +29,35 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
+def _likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """The `rows` whose `keys` are among the `wanted` ones, and a few others."""
+    n_filter_rows = min(n_keys // KEYS_PER_FILTER_ROW + 1, MAX_FILTER_ROWS)
+    place = {"_filter_row": F.pmod(F.hash(*keys), F.lit(n_filter_rows)), "_bits": F.xxhash64(*keys)}
+    words = [f"_word_{number}" for number in range(FILTER_WORDS)]
+
+    def bit(word: str) -> Column:
+        return F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * words.index(word)}) & 63))")
+
+    by_row = wanted.withColumns(place).groupBy("_filter_row")
+    bloom = by_row.agg(*[F.bit_or(bit(word)).alias(word) for word in words])
+    probed = rows.withColumns(place).join(F.broadcast(bloom), "_filter_row")
+    lacks_a_bit = any_of(F.col(word).bitwiseAND(bit(word)) == 0 for word in words)
+    return probed.where(~lacks_a_bit).drop(*place, *words)
+
+
+def join_few(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int, how: str = "inner"
+) -> DataFrame:
+    """Join (inner or semi) `rows` to `n_wanted` rows that only a small part of them match.
+
+    If `wanted` is too large to broadcast, a filter of its keys is, so that the other `rows` still
+    stay out of the shuffle.
+    """
+    if n_wanted > MAX_BROADCAST_ROWS:
+        rows = _likely_matches(rows, wanted, keys, n_wanted)
+    return rows.join(broadcast_if_small(wanted, n_wanted), list(keys), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

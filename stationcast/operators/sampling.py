@@ -1,6 +1,7 @@
 """Systematic, random and repeatable samples."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def stride_of(fraction: float) -> int:
     """The step between the rows of a systematic sample: floor(1 / fraction)."""
     if not 0 < fraction <= 1:
         raise ValueError(f"the sample fraction must lie in (0, 1], got {fraction}")
-    return math.floor(1 / fraction)
+    return math.floor(1 / Decimal(str(fraction)))
 
 
 def every_nth(numbered: Numbered, step: int) -> DataFrame:

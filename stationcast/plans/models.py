@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -22,7 +22,15 @@ from stationcast.ml.catalog import (
     for_model,
     tuned,
 )
-from stationcast.ml.fitting import fit_model, load_model, predict, save_model
+from stationcast.ml.fitting import (
+    DEFAULT_SCALING,
+    SCALERS,
+    check_scaling,
+    fit_model,
+    load_model,
+    predict,
+    save_model,
+)
 from stationcast.ml.search import (
     DEFAULT_SAMPLE_FRACTION,
     Scores,
@@ -49,6 +57,7 @@ from stationcast.sources.scratch import materialize, scratch_scope
 from stationcast.sources.tables import read_table, write_table, write_tables
 
 Settings = Mapping[str, Any]
+SweepValues = Mapping[str, Sequence[float]]
 TableMakers = dict[str, Callable[[], DataFrame]]
 
 CHARTS = {
@@ -75,11 +84,14 @@ def _errors(predictions: DataFrame) -> Report:
 
 
 def _timed_fit(
-    rows: DataFrame, spec: ModelSpec, inputs: Sequence[str] = MODEL_INPUTS
+    rows: DataFrame,
+    spec: ModelSpec,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    scaling: str = DEFAULT_SCALING,
 ) -> tuple[PipelineModel, Report]:
     started = time.perf_counter()
     n_train = rows.count()
-    model = fit_model(rows, spec, inputs, n_train)
+    model = fit_model(rows, spec, inputs, n_train, scaling=scaling)
     seconds = round(time.perf_counter() - started, 3)
     described = {"model": spec.kind, "settings": dict(spec.settings), "n_train": n_train}
     return model, described | {"fit_seconds": seconds}
@@ -91,7 +103,7 @@ def _chart_tables(predictions: DataFrame, kind: str) -> TableMakers:
 
 
 def _model_tables(
-    model: PipelineModel, kind: str, train: DataFrame, test: DataFrame
+    model: PipelineModel, kind: str, train: DataFrame, test: DataFrame, n_train: int
 ) -> TableMakers:
     spark = train.sparkSession
     if kind == "elastic":
@@ -101,7 +113,8 @@ def _model_tables(
         }
     tables: TableMakers = {"importances": partial(inspection.importances, spark, model)}
     if kind == "gbrt":
-        tables["loss_history"] = partial(inspection.boosting_loss_history, model, train, test)
+        history = partial(inspection.boosting_loss_history, model, train, test, n_train)
+        tables["loss_history"] = history
     return tables
 
 
@@ -157,7 +170,7 @@ def train(
     tables: TableMakers = {"search_scores": partial(score_table, spark, scores)}
     if with_diagnostics:
         tables |= _chart_tables(predictions, winner.kind)
-        tables |= _model_tables(model, winner.kind, training, test)
+        tables |= _model_tables(model, winner.kind, training, test, report["n_train"])
     finishing = [partial(_errors, predictions), partial(save_model, model, f"{output}/model")]
     with scratch_scope(spark):
         errors, *_ = run_concurrently(spark, finishing + _writers(output, tables))
@@ -208,12 +221,53 @@ def evaluate(
     with scratch_scope(spark):
         charted = _predictions(model, downsample(test, diagnostics.CHART_SAMPLE_ROWS))
         tables = _chart_tables(materialize(charted, "charted"), spec.kind)
-        tables |= _model_tables(model, spec.kind, training, test)
+        tables |= _model_tables(model, spec.kind, training, test, report["n_train"])
         measuring = [partial(_errors, _predictions(model, rows)) for rows in (training, test)]
         on_train, on_test, *_ = run_concurrently(spark, measuring + _writers(output, tables))
     return publish_report(spark, output, "evaluate", report | {"train": on_train, "test": on_test})
 
 
+def _run_sweeps(
+    training: DataFrame, sweeps: Sequence[Sweep], output: str, sample_fraction: float, n_folds: int
+) -> Report:
+    spark = training.sparkSession
+    with scratch_scope(spark):
+        folds = sampled_folds(training, sample_fraction, n_folds)
+        runs = [partial(run_sweep, folds, each) for each in sweeps]
+        n_rows, *by_model = run_concurrently(spark, [training.count, *runs])
+    scores = reduce(DataFrame.unionByName, by_model).coalesce(1)
+    first_fold = scores.where(F.col("fold") == folds.scorable()[0].number)
+    curves = first_fold.select("model_name", "param_name", "point_no", "param_value", "avg_rmse")
+    write_tables(output, {"sweep_scores": scores.drop("point_no"), "sweep_curves": curves})
+    report = {
+        "n_rows": n_rows,
+        "n_sampled": folds.numbered.n_rows,
+        "curves": [point.asDict() for point in curves.collect()],
+    }
+    return publish_report(spark, output, "sweep", report)
+
+
+def sweep_models(
+    spark: SparkSession,
+    train_source: str,
+    output: str,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
+    n_folds: int = DEFAULT_FOLDS,
+    values_by_model: Mapping[str, SweepValues | None] | None = None,
+) -> Report:
+    """Sweep several model kinds on one sample and one set of folds, so that their curves compare.
+
+    `values_by_model` names the kinds, each with its values or None for its usual ones. Without it,
+    boosted trees and the linear model are swept. Writes the tables of `sweep`, and reports how many
+    rows there were and how many were sampled.
+    """
+    sweeps = []
+    for name, values in (values_by_model or dict.fromkeys(["gbrt", "elastic"])).items():
+        usual = for_model(SWEEPS, name)
+        sweeps.append(usual if values is None else Sweep(usual.base, values))
+    return _run_sweeps(read_usable(spark, train_source), sweeps, output, sample_fraction, n_folds)
+
+
 def sweep(
     spark: SparkSession,
     model_name: str,
@@ -221,21 +275,13 @@ def sweep(
     output: str,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     n_folds: int = DEFAULT_FOLDS,
-    values: Mapping[str, Sequence[float]] | None = None,
+    values: SweepValues | None = None,
 ) -> Report:
     """Measure validation error as settings vary one at a time over `values` or the usual ones.
 
     Writes `sweep_scores`, fold by fold, and `sweep_curves`, the mean RMSE in the given order.
     """
-    usual = for_model(SWEEPS, model_name)
-    with scratch_scope(spark):
-        folds = sampled_folds(read_usable(spark, train_source), sample_fraction, n_folds)
-        scores = run_sweep(folds, usual if values is None else Sweep(usual.base, values))
-    first_fold = scores.where(F.col("fold") == folds.scorable()[0].number)
-    curves = first_fold.select("param_name", "point_no", "param_value", "avg_rmse")
-    write_tables(output, {"sweep_scores": scores.drop("point_no"), "sweep_curves": curves})
-    report = {"model": model_name, "curves": [point.asDict() for point in curves.collect()]}
-    return publish_report(spark, output, "sweep", report)
+    return sweep_models(spark, train_source, output, sample_fraction, n_folds, {model_name: values})
 
 
 def fit(
@@ -244,10 +290,11 @@ def fit(
     train_source: str,
     output: str,
     settings: Settings | None = None,
+    scaling: str = DEFAULT_SCALING,
 ) -> Report:
     """Fit a model with its tuned or given settings and save it, with its scaling, as `model`."""
     spec = tuned(model_name, settings)
-    model, report = _timed_fit(read_usable(spark, train_source), spec)
+    model, report = _timed_fit(read_usable(spark, train_source), spec, scaling=scaling)
     save_model(model, f"{output}/model")
     return publish_report(spark, output, "fit", report)
 
@@ -267,3 +314,29 @@ def score(
     written = write_table(_predictions(model, features), f"{output}/predictions")
     report = _errors(written) if LABEL in written.columns else {"n_rows": written.count()}
     return publish_report(spark, output, "score", report)
+
+
+def compare_scalings(
+    spark: SparkSession,
+    model_name: str,
+    train_source: str,
+    test_source: str,
+    output: str,
+    scalings: Sequence[str] = tuple(SCALERS),
+    settings: Settings | None = None,
+) -> Report:
+    """Fit and save a model under each input scaling, and report the saved models' test errors.
+
+    Each scaling has a folder of its own for its `model`, `predictions` and `reports`.
+    """
+
+    def fit_and_score(scaling: str) -> Report:
+        folder = f"{output}/{scaling}"
+        fit(spark, model_name, train_source, folder, settings, scaling)
+        return score(spark, f"{folder}/model", test_source, folder, usable_only=True)
+
+    distinct = list(dict.fromkeys(scalings))
+    for scaling in distinct:
+        check_scaling(scaling)
+    errors = run_concurrently(spark, [partial(fit_and_score, scaling) for scaling in distinct])
+    return publish_report(spark, output, "scalings", dict(zip(distinct, errors, strict=True)))

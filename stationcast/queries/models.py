@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stationcast.concurrency import run_concurrently
 from stationcast.ml import baselines, inspection, least_squares, search
-from stationcast.ml.catalog import GRIDS, TUNED
-from stationcast.ml.fitting import fit_model, predict, training_set
+from stationcast.ml.catalog import BOOSTED_SHAPE_VALUES, GRIDS, TUNED
+from stationcast.ml.fitting import fit_model, load_model, predict, training_set
 from stationcast.operators.cleaning import CleaningRules
 from stationcast.operators.splitting import SplitRules
-from stationcast.plans import models, prepare, workflows
+from stationcast.plans import forecast, models, prepare, workflows
 from stationcast.plans.reporting import Report
 from stationcast.queries.dataset import location, side_locations, table, usable_sides, usable_train
 from stationcast.schema import LABEL, PREDICTION, STATION, TIME
@@ -92,10 +92,12 @@ def report_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluate(spark, data_dir, "rf")
 
 
-def _sweep(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+def _sweep(
+    spark: SparkSession, data_dir: str, model_name: str, values: models.SweepValues | None = None
+) -> DataFrame:
     output = new_folder(spark, f"sweep-{model_name}")
-    models.sweep(spark, model_name, location(data_dir, "train_features"), output)
-    return read_table(spark, f"{output}/sweep_scores")
+    models.sweep(spark, model_name, location(data_dir, "train_features"), output, values=values)
+    return read_table(spark, f"{output}/sweep_scores").drop("model_name")
 
 
 def sweep_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +110,18 @@ def sweep_boosted_step_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sweep(spark, data_dir, "gbrt")
 
 
+def sweep_boosted_tree_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees' validation error by depth, by tree count, by bins and by row share."""
+    return _sweep(spark, data_dir, "gbrt", BOOSTED_SHAPE_VALUES)
+
+
+def sweep_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweeps of the boosted trees and the linear model, on one sample and set of folds."""
+    output = new_folder(spark, "sweep-all")
+    models.sweep_models(spark, location(data_dir, "train_features"), output)
+    return read_table(spark, f"{output}/sweep_scores")
+
+
 def sweep_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's validation error by tree count, by depth and by row share."""
     return _sweep(spark, data_dir, "rf")
@@ -126,6 +140,32 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.coefficients(spark, model)
 
 
+def compare_model_scalings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved linear model's terms and test error under min-max and under standard scaling."""
+    output = new_folder(spark, "scalings")
+    report = models.compare_scalings(spark, "elastic", *side_locations(data_dir), output)
+    by_scaling = (
+        inspection.scaled_terms(spark, load_model(f"{output}/{scaling}/model")).select(
+            F.lit(scaling).alias("scaling"),
+            "term",
+            "centre",
+            "spread",
+            "coefficient",
+            F.lit(errors["n_rows"]).cast("long").alias("n_test"),
+            F.lit(errors["rmse"]).cast("double").alias("test_rmse"),
+        )
+        for scaling, errors in report.items()
+    )
+    return reduce(DataFrame.unionByName, by_scaling)
+
+
+def forecast_hours_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the temperature 1, 6 and 24 hours after each test row, beside the outcomes."""
+    output = new_folder(spark, "forecast")
+    forecast.forecast(spark, *side_locations(data_dir), output)
+    return read_table(spark, f"{output}/forecasts")
+
+
 def elastic_net_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned linear model's loss by iteration, which shows whether it converged."""
     model = fit_model(usable_train(spark, data_dir), TUNED["elastic"])

@@ -1,5 +1,7 @@
 """The linear model's jobs, against the same problem solved with NumPy."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from stationcast.ml.inspection import linear_loss_history
 from stationcast.ml.least_squares import LEAK_INPUT_SETS
 from stationcast.operators.inputs import usable_rows
 from stationcast.plans import models as jobs
+from stationcast.plans.forecast import forecast
 from stationcast.queries import models
 from stationcast.queries.common_sql import number, trim_and_split
 from stationcast.queries.dataset import side_locations, table, usable_train
@@ -50,11 +53,58 @@ def test_the_loss_falls_from_one_to_near_its_minimum(spark, data_dir):
     curve = to_pandas(models.elastic_net_loss_curve(spark, data_dir))
 
     assert curve.iteration.tolist() == list(range(len(curve)))
-    assert curve.relative_loss.is_monotonic_decreasing
     lowest = exact.minimum / (exact.label.var() / 2)
     assert curve.relative_loss.iloc[[0, -1]].tolist() == [1, pytest.approx(lowest, rel=0.02)]
 
 
+def test_the_loss_history_shows_a_step_uphill(spark):
+    fitted = SimpleNamespace(summary=SimpleNamespace(objectiveHistory=[0.5, 0.25, 0.375, 0.125]))
+    history = linear_loss_history(spark, SimpleNamespace(stages=[fitted]))
+    assert [row.relative_loss for row in history.collect()] == [1, 0.5, 0.75, 0.25]
+
+
+def test_either_scaling_gives_terms_that_rebuild_its_test_error(spark, data_dir):
+    train, test = (brute_force.usable(data_dir, side) for side in ("train", "test"))
+    inputs = train[list(MODEL_INPUTS)]
+    scalings = {
+        "minmax": (inputs.min(), inputs.max() - inputs.min(), 0.5),
+        "standard": (inputs.mean(), inputs.std() * (inputs.nunique() > 1), 0.0),
+    }
+    found = to_pandas(models.compare_model_scalings(spark, data_dir))
+    assert len(found) == 50 and set(found.n_test) == {len(test)}
+    for scaling, (centre, spread, constant) in scalings.items():
+        terms = found[found.scaling == scaling].set_index("term")
+        weights = terms.loc[list(MODEL_INPUTS)]
+        assert weights.centre.tolist() == pytest.approx(centre.tolist(), abs=1e-9)
+        assert weights.spread.tolist() == pytest.approx(spread.tolist(), abs=1e-9)
+        scaled = ((test[inputs.columns] - centre) / spread.where(spread > 0)).fillna(constant)
+        predicted = scaled @ weights.coefficient + terms.coefficient["intercept"]
+        assert terms.test_rmse.tolist() == pytest.approx(
+            [brute_force.errors(test.tmp, predicted)["rmse"]] * 25
+        )
+    assert found.test_rmse.max() < 1.1 * found.test_rmse.min()
+
+
+def test_forecasts_learn_from_the_temperature_exactly_that_much_later(spark, tmp_path):
+    def side(name, hours):
+        # The temperature rises by 2 degrees an hour. The row of hour 3 is not usable.
+        rows = [feature_row("A", 60 * h, 2.0 * h, elevation="?" if h == 3 else "0") for h in hours]
+        return write_parquet(tmp_path / name, FEATURE_SCHEMA, [*rows, feature_row("B", 61, 0)])
+
+    sides = side("train", range(10)), side("test", [2, 3, 8])
+    report = forecast(spark, *sides, str(tmp_path), [24, 1, 6])
+    assert [figures["n_train"] for figures in report.values()] == [8, 3, 0]
+    assert [figures["test"]["n_rows"] for figures in report.values()] == [1, 1, 0]
+
+    found = pd.read_parquet(tmp_path / "forecasts").query("station == 'A'")
+    found = found.sort_values(["date_ts", "horizon_hours"]).fillna(-1)
+    assert found.actual.tolist() == [6, 16, -1, -1, -1, -1]
+    assert found.prediction.tolist() == pytest.approx([6, 16, -1, 18, 28, -1], abs=0.01)
+    assert ((found.target_ts - found.date_ts) / pd.Timedelta(hours=1)).tolist() == [1, 6, 24] * 2
+    rescored = predict(load_model(f"{tmp_path}/models/6h"), spark.read.parquet(sides[1]))
+    assert rescored.first().prediction == pytest.approx(found.prediction.iloc[1])
+
+
 def test_a_table_too_large_to_cache_gives_the_same_model(spark, awkward_dir, monkeypatch):
     cached = to_pandas(models.elastic_net_coefficients(spark, awkward_dir))
     monkeypatch.setattr("stationcast.ml.fitting.SMALL_TABLE_ROWS_PER_CORE", 0)

@@ -65,6 +65,10 @@ def test_a_stride_sample_starts_with_the_first_row(spark):
     assert sample.n_rows == 4
 
 
+def test_the_step_is_not_thrown_off_by_binary_fractions():
+    assert [stride_of(fraction) for fraction in (1, 0.1, 0.00001)] == [1, 10, 100_000]
+
+
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.5, float("nan")])
 def test_a_fraction_outside_the_unit_interval_is_refused(fraction):
     with pytest.raises(ValueError, match="sample fraction"):

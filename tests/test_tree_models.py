@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from stationcast.ml.catalog import tuned
+from stationcast.ml.catalog import GRIDS, SWEEPS, TUNED, ModelSpec, Sweep, tuned
 from stationcast.ml.fitting import fit_model, predict, save_model
+from stationcast.ml.search import sampled_folds, score_candidates
 from stationcast.plans import models as jobs
 from stationcast.queries import models
 from stationcast.queries.dataset import side_locations, usable_sides
@@ -23,10 +25,72 @@ def test_a_forest_does_not_depend_on_how_its_input_is_stored(spark, small_dir):
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("kind", ["rf", "gbrt"])
+def test_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch, kind):
+    rows = spark.range(60_000).selectExpr(
+        "string(id % 7) AS station",
+        "timestamp_seconds(id) AS date_ts",
+        "double(id % 89) AS dew",
+        "double(id % 89 + hash(id) % 10) AS tmp",
+    )
+    spec = tuned(kind, {"trees": 2, "depth": 3, "row_share": 0.5})
+    predictions = []
+    for n_cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        predictions.append(predict(fit_model(rows, spec, ["dew"]), rows.limit(89)))
+    assert_same_rows(*predictions)
+
+
+@pytest.mark.parametrize(
+    ("spec", "expected"),
+    [
+        (TUNED["gbrt"], (70, 4, 32, 1.0, 5, 0.2)),
+        (GRIDS["gbrt"][0], (80, 5, 32, 1.0, 5, 0.1)),
+        (GRIDS["gbrt"][1], (120, 7, 64, 0.8, 5, 0.1)),
+        (SWEEPS["gbrt"].base, (20, 5, 32, 1.0, 1, 0.1)),
+        (TUNED["rf"], (100, 8, 32, 0.9, 5)),
+        (GRIDS["rf"][0], (80, 8, 32, 0.8, 1)),
+        (SWEEPS["rf"].base, (20, 5, 32, 1.0, 1)),
+    ],
+)
+def test_the_settings_reach_the_regressor(spark, spec, expected):
+    shape = ["maxDepth", "maxBins", "subsamplingRate", "minInstancesPerNode"]
+    names = ["maxIter", *shape, "stepSize"] if spec.kind == "gbrt" else ["numTrees", *shape]
+    regressor = spec.estimator()
+    assert tuple(map(regressor.getOrDefault, names)) == expected
+    assert regressor.getSeed() == 42
+
+
+def test_fewer_boosted_trees_score_alike_in_a_shared_fit_and_in_their_own(spark, small_dir):
+    folds = sampled_folds(usable_sides(spark, small_dir)[0], 1.0, 2)
+    [fold] = folds.scorable()
+    few, more = (ModelSpec("gbrt", {"trees": n, "depth": 2, "row_share": 0.7}) for n in (2, 4))
+    alone = fit_model(folds.train(fold), few).transform(folds.validation(fold))
+    shared = score_candidates(folds, [few, more])
+    assert shared.mean(0) == pytest.approx(RegressionEvaluator(labelCol="tmp").evaluate(alone))
+    assert shared.mean(1) != shared.mean(0)
+
+
+def test_models_score_alike_swept_together_or_alone(spark, small_dir, tmp_path):
+    source, values = f"{small_dir}/train_features.parquet", {"trees": [2, 1]}
+    both = {"gbrt": values, "elastic": {"penalty": [0.1]}}
+    together = jobs.sweep_models(spark, source, str(tmp_path), 0.5, 2, both)
+    alone = jobs.sweep(spark, "gbrt", source, str(tmp_path), 0.5, 2, values)
+    assert [point["model_name"] for point in together["curves"]] == ["gbrt", "gbrt", "elastic"]
+    assert together["curves"][:2] == alone["curves"]
+    n_rows = len(brute_force.usable(small_dir, "train"))
+    assert (together["n_rows"], together["n_sampled"]) == (n_rows, (n_rows + 1) // 2)
+
+
+def test_a_text_setting_is_refused_before_any_fit():
+    with pytest.raises(ValueError, match="only numbers"):
+        Sweep(SWEEPS["gbrt"].base, {"lossType": ["absolute"]})
+
+
 @pytest.mark.parametrize("kind", ["rf", "gbrt"])
 def test_a_saved_ensemble_is_a_plain_spark_model(spark, small_dir, tmp_path, kind):
     train, test = usable_sides(spark, small_dir)
-    model = fit_model(train, tuned(kind, {"trees": 3}))
+    model = fit_model(train, tuned(kind, {"trees": 3}), scaling="standard")
     save_model(model, str(tmp_path / "model"))
     assert "trees" not in vars(model.stages[-1])
 
@@ -130,7 +194,11 @@ def test_every_boosted_tree_lowers_the_training_error(spark, medium_dir):
 @pytest.mark.slow
 @pytest.mark.parametrize(
     ("analysis", "n_settings", "n_models"),
-    [(models.sweep_boosted_step_size, 5, 5), (models.sweep_random_forest, 16, 14)],
+    [
+        (models.sweep_boosted_step_size, 5, 5),
+        (models.sweep_boosted_tree_shape, 20, 17),
+        (models.sweep_random_forest, 16, 14),
+    ],
 )
 def test_all_settings_see_the_same_folds(spark, medium_dir, analysis, n_settings, n_models):
     scores = to_pandas(analysis(spark, medium_dir))
