@@ -1,17 +1,33 @@
 """Jobs that bring deliveries in: archives to CSV files, and CSV files to a raw table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationcast.plans.reporting import Report, publish_report
-from stationcast.sources.archives import index_archives, read_archive_folder, unpack_latest
-from stationcast.sources.folders import cut_packed_files, read_csv_folder
+from stationcast.schema import RAW_COLUMNS
+from stationcast.sources.archives import (
+    ARCHIVE_SUFFIXES,
+    index_archives,
+    read_archive_folder,
+    read_latest,
+    unpack_latest,
+)
+from stationcast.sources.folders import (
+    cut_packed_files,
+    list_files,
+    read_csv_files,
+    read_csv_folder,
+)
 from stationcast.sources.scratch import scratch_scope
 from stationcast.sources.station_csv import audit_headers, parse_station_files
 from stationcast.sources.tables import read_table, write_counted, write_tables
+from stationcast.sources.task_io import CSV_SUFFIX
 
 
 def read_station_files(spark: SparkSession, source: str, *, packed: bool = False) -> DataFrame:
-    """A folder of CSV files or, if `packed`, a Parquet table of `file_name` and `csv_text`."""
+    """CSV files by folder, pattern or path or, if `packed`, a table of `file_name` and `csv_text`."""
     if packed:
         return cut_packed_files(read_table(spark, source, ["file_name", "csv_text"]))
     return read_csv_folder(spark, source)
@@ -20,9 +36,9 @@ def read_station_files(spark: SparkSession, source: str, *, packed: bool = False
 def extract(spark: SparkSession, source: str, output: str, *, packed: bool = False) -> Report:
     """Unpack the CSV members of all archives into one flat folder.
 
-    `source` is a folder of `.tar.gz` files or, if `packed`, a Parquet table of `archive_name` and
-    `archive_bytes`. Writes the folder `csv`, the table `manifest` of the files in it, and the
-    table `damaged` of archives that could not be read to their end and so contributed nothing.
+    `source` is a folder, pattern or path of `.tar.gz` files or, if `packed`, a Parquet table of
+    `archive_name` and `archive_bytes`. Writes the folder `csv`, the table `manifest` of the files in
+    it, and the table `damaged` of archives that could not be read to their end and so gave nothing.
     """
     if packed:
         archives = read_table(spark, source, ["archive_name", "archive_bytes"])
@@ -42,6 +58,32 @@ def load(spark: SparkSession, source: str, output: str, *, packed: bool = False)
     return publish_report(spark, output, "load", {"rows": write_counted(rows, f"{output}/raw")})
 
 
+def load_deliveries(spark: SparkSession, sources: Sequence[str], output: str) -> Report:
+    """Load loose CSV files and archives from several places into one `raw` table.
+
+    Each of `sources` is a folder, a path pattern or one file, and a file that several of them name
+    is read once. Of the archives' members, those that `extract` would write are read; loose files
+    neither replace them nor are replaced. A row names its `source_path` below the folder that holds
+    all sources, and its `member_path` if that is an archive. Damaged archives go to `damaged`.
+    """
+    with scratch_scope(spark):
+        files = list_files(spark, sources, (CSV_SUFFIX, *ARCHIVE_SUFFIXES))
+        name, is_loose = F.col("file_name"), F.col("file_name").endswith(CSV_SUFFIX)
+        archives = files.where(~is_loose).withColumnRenamed("file_name", "archive_name")
+        members, damaged = index_archives(archives)
+        texts = read_latest(archives, members).unionByName(
+            read_csv_files(files.where(is_loose)), allowMissingColumns=True
+        )
+        raw = parse_station_files(texts).select(
+            F.coalesce("archive_name", name).alias("source_path"),
+            F.when(F.isnotnull("archive_name"), name).alias("member_path"),
+            *RAW_COLUMNS,
+        )
+        counts = write_tables(output, {"raw": raw, "damaged": damaged})
+    report = {"rows": counts["raw"], "damaged_archives": counts["damaged"]}
+    return publish_report(spark, output, "load", report)
+
+
 def audit_files(spark: SparkSession, source: str, output: str, *, packed: bool = False) -> Report:
     """Check the headers and line lengths of station CSV files, and write `header_audit`."""
     with scratch_scope(spark):

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.sources.files import exists, read_json, write_json
@@ -22,11 +22,12 @@ def publish_report(spark: SparkSession, output: str, job: str, report: Report) -
     return report
 
 
-def _fingerprint(spark: SparkSession, locations: Sequence[str]) -> list[int | None]:
-    """A digest of the names, sizes and times of all files under `locations`. Reads no content."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return list(reader.load(list(locations)).agg(F.count("*"), digest).first())
+def _fingerprint(spark: SparkSession, files: Sequence[str] | DataFrame) -> list[int | None]:
+    """A digest of the names, sizes and times of the files of tables, or of a listing of files."""
+    if not isinstance(files, DataFrame):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(list(files)).drop("content")
+    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def run_stage(
@@ -35,12 +36,13 @@ def run_stage(
     name: str,
     job: Callable[[], Report],
     *,
-    reads: Sequence[str],
+    reads: Sequence[str] | DataFrame,
     writes: Sequence[str],
     settings: object = None,
 ) -> Report:
     """Run `job`, unless it already finished on the same files with the same `settings`.
 
+    `reads` has the locations of the job's tables, or the listing of the files that it is given.
     A stage that runs again rewrites its tables, which makes the stages that read them run too.
     """
     marker = f"{output}/stages/{name}.json"

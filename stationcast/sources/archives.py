@@ -2,27 +2,34 @@
 
 Gzip can't be split, so work is spread archive by archive, and each is streamed in constant
 memory. A first pass checks every archive to its end and lists its members. Spark then picks one
-member per file name, and a second pass writes those. Member content is never shuffled.
+member per file name, and a second pass writes or reads those.
+
+Archives in folders are never shuffled, only their names. Archives that are rows of a table stay
+where they are as long as the list of picked members is small enough to broadcast.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stationcast.operators.joins import broadcast_if_small
 from stationcast.sources import task_io
 from stationcast.sources.files import make_folder
-from stationcast.sources.folders import list_folder, task_count
-from stationcast.sources.scratch import materialize
+from stationcast.sources.folders import PIECE_BYTES, list_files, task_count
+from stationcast.sources.scratch import materialize, materialize_measured
 
 ARCHIVE_SUFFIXES = (".tar.gz", ".tgz")
 COMPRESSED_TASK_BYTES = 32 << 20
 
+# So many member numbers take about as much room as one row of a lookup.
+MEMBERS_PER_LOOKUP_ROW = 16
+
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives in `folder` by `archive_name`, `folder` and `size`, without their content."""
-    listing = list_folder(spark, folder, ARCHIVE_SUFFIXES)
+def read_archive_folder(spark: SparkSession, source: str) -> DataFrame:
+    """The archives at `source` (see `list_files`) by `archive_name`, without their content."""
+    listing = list_files(spark, source, ARCHIVE_SUFFIXES)
     return listing.withColumnRenamed("file_name", "archive_name")
 
 
@@ -45,10 +52,21 @@ def index_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listed.where(sound).drop("error"), listed.where(~sound).select("archive_name", "error")
 
 
-def _latest(members: DataFrame) -> DataFrame:
+def _latest(members: DataFrame, *precedence: Column) -> DataFrame:
     """Per base name, the member that wins: the greatest archive name, then the later member."""
-    place = F.struct("archive_name", "member_no")
-    return members.groupBy("file_name").agg(F.max(place).alias("place")).select("place.*")
+    place = F.struct(*precedence, "archive_name", "member_no")
+    winners = members.groupBy("file_name").agg(F.max(place).alias("place"))
+    return winners.select("place.archive_name", "place.member_no")
+
+
+def _with_wanted(archives: DataFrame, winners: DataFrame) -> DataFrame:
+    """The archives that hold some of the `winners`, with the numbers of those as `wanted`."""
+    # One number per member, for the one task that has to stream the archive anyway.
+    lists = winners.groupBy("archive_name").agg(F.collect_list("member_no").alias("wanted"))
+    weight = F.sum(1 + F.floor(F.size("wanted") / MEMBERS_PER_LOOKUP_ROW))
+    wanted, size = materialize_measured(lists, "wanted", n_rows=weight)
+    assigned = archives.join(broadcast_if_small(wanted, size["n_rows"] or 0), "archive_name")
+    return _spread(assigned, archives)
 
 
 def take_inventory(archives: DataFrame) -> DataFrame:
@@ -74,13 +92,21 @@ def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging:
     in `staging`, which must be on the same file system, and then moved over any older file.
     """
     spark = archives.sparkSession
-    # One number per member, for the one task that has to stream the archive anyway.
-    numbers = F.collect_list("member_no").alias("wanted")
-    wanted = _latest(members).groupBy("archive_name").agg(numbers)
     write = partial(
         task_io.write_members,
         folder_uri=make_folder(spark, folder),
         staging_uri=make_folder(spark, staging),
     )
-    assigned = _spread(archives.join(wanted, "archive_name"), archives)
+    assigned = _with_wanted(archives, _latest(members))
     return assigned.mapInArrow(write, from_arrow_schema(task_io.MANIFEST_SCHEMA))
+
+
+def read_latest(archives: DataFrame, members: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The members that win, as pieces of `csv_text` by `archive_name` and path (`file_name`).
+
+    Archives are ranked by their own name, whichever folder they lie in.
+    """
+    winners = _latest(members, F.substring_index("archive_name", "/", -1))
+    read = partial(task_io.read_members, piece_bytes=piece_bytes)
+    schema = from_arrow_schema(task_io.MEMBER_PIECE_SCHEMA)
+    return _with_wanted(archives, winners).mapInArrow(read, schema)

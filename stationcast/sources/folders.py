@@ -1,33 +1,90 @@
-"""Folders of delivered files. Only their names and sizes are listed up front; tasks read them.
+"""Delivered files, named by folder, by pattern or one by one. Tasks list them, and tasks read them.
 
 Spark's own file sources skip empty files and names that start with `_` or `.`, and tell a task
 nothing about the header of a file it reads from the middle. A delivery needs all three.
 """
 
+import posixpath
+import re
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote, unquote, urlsplit
+
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.schema import STATION_FILE_SCHEMA
 from stationcast.sources import task_io
 from stationcast.sources.files import qualified_uri
+from stationcast.sources.scratch import materialize, materialize_measured
 
 PIECE_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
 
+WILDCARD = re.compile(r"[*?[]")
+
+
+class _Start(NamedTuple):
+    """The existing file or folder that a location begins with, and the `patterns` that follow."""
+
+    file_system: str
+    path: str
+    found: FileInfo
+    patterns: list[str]
+
+
+def _start_of(spark: SparkSession, location: str) -> _Start:
+    uri = urlsplit(qualified_uri(spark, location))
+    file_system, path, patterns = f"{uri.scheme}://{uri.netloc}", unquote(uri.path), []
+    while True:
+        filesystem, inner_path = task_io.open_folder(file_system + quote(path))
+        if (found := filesystem.get_file_info(inner_path)).type != FileType.NotFound:
+            return _Start(file_system, path, found, patterns)
+        if not WILDCARD.search(path):
+            raise FileNotFoundError(location)
+        path, pattern = posixpath.split(path)
+        patterns.insert(0, pattern)
 
-def list_folder(spark: SparkSession, folder: str, suffixes: str | tuple[str, ...]) -> DataFrame:
-    """`folder`, `file_name` and `size` of the files in `folder` whose name ends in a suffix."""
-    uri = qualified_uri(spark, folder)
-    filesystem, path = task_io.open_folder(uri)
-    entries = filesystem.get_file_info(FileSelector(path))
-    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffixes)]
-    listing = {
-        "file_name": pa.array([file.base_name for file in files], pa.string()),
-        "size": pa.array([file.size for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing)).withColumn("folder", F.lit(uri))
+
+def _entry(start: _Start, root: str) -> dict:
+    name = start.path.removeprefix(root).strip("/")
+    if start.found.is_file:
+        return {"file_name": name, "size": start.found.size, "modified": start.found.mtime_ns}
+    return {"file_name": name, "patterns": start.patterns}
+
+
+def list_files(
+    spark: SparkSession, locations: str | Sequence[str], suffixes: str | tuple[str, ...]
+) -> DataFrame:
+    """`folder`, `file_name`, `size` and `modified` of the files at `locations`, each file once.
+
+    A location is one file, a folder with all its sub-folders, or a pattern like `20*/*.csv`, whose
+    wildcards match within one level. Folders and patterns give the files that end in one of
+    `suffixes`. `folder` is the deepest one that holds all locations, and names are paths below it.
+    """
+    starts = [_start_of(spark, each) for each in ([locations] if isinstance(locations, str) else locations)]
+    if len({start.file_system for start in starts}) != 1:
+        raise ValueError("give one or more locations, all on the same file system")
+    root = posixpath.commonpath(
+        [posixpath.dirname(start.path) if start.found.is_file else start.path for start in starts]
+    )
+    root_uri = starts[0].file_system + quote(root)
+    search = partial(task_io.search_folders, root_uri=root_uri, suffixes=suffixes)
+    schema = from_arrow_schema(task_io.ENTRY_SCHEMA)
+    entries = pa.Table.from_pylist([_entry(start, root) for start in starts], task_io.ENTRY_SCHEMA)
+    top_level = spark.createDataFrame(entries).mapInArrow(partial(search, deep=False), schema)
+    found, seen = materialize_measured(top_level, "top-level", n_folders=F.count("patterns"))
+    if n_folders := seen["n_folders"]:
+        folders = found.where(F.isnotnull("patterns"))
+        spread = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        below = materialize(spread.mapInArrow(partial(search, deep=True), schema), "sub-folders")
+        found = found.where(F.isnull("patterns")).unionByName(below)
+    files = found.dropDuplicates(["file_name"]) if len(starts) > 1 else found
+    return files.drop("patterns").withColumn("folder", F.lit(root_uri))
 
 
 def task_count(listing: DataFrame, task_bytes: int = TASK_BYTES) -> int:
@@ -49,9 +106,9 @@ def read_csv_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFr
     return spread.mapInArrow(task_io.read_pieces, STATION_FILE_SCHEMA)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The `.csv` files of `folder`, as `read_csv_files` gives them."""
-    return read_csv_files(list_folder(spark, folder, task_io.CSV_SUFFIX), piece_bytes)
+def read_csv_folder(spark: SparkSession, source: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The `.csv` files at `source` (see `list_files`), as `read_csv_files` gives them."""
+    return read_csv_files(list_files(spark, source, task_io.CSV_SUFFIX), piece_bytes)
 
 
 def cut_packed_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:

@@ -16,6 +16,11 @@ from stationcast.sources.task_io import CSV_SUFFIX
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def _origin(files: DataFrame) -> list[str]:
+    """`file_name` and whatever else tells where a text comes from."""
+    return [name for name in files.columns if name != "csv_text"]
+
+
 def _lines_with_header(files: DataFrame) -> DataFrame:
     """Each `line` after the header, with its file's `n_columns` and `layout`.
 
@@ -28,7 +33,7 @@ def _lines_with_header(files: DataFrame) -> DataFrame:
     names = F.when(header != "", F.transform(split_cells(header), unquote)).otherwise(F.array())
     layout = F.array(*[F.array_position("names", name) for name in CSV_HEADERS])
     described = split.withColumn("names", names).select(
-        "file_name",
+        *_origin(files),
         F.size("names").alias("n_columns"),
         layout.cast("array<int>").alias("layout"),
         F.slice("lines", 2, F.size("lines")).alias("body"),
@@ -46,7 +51,7 @@ def parse_station_files(files: DataFrame) -> DataFrame:
     positions = [F.get("layout", index) for index in range(len(RAW_COLUMNS))]
     picked = cells.withColumn("needed", pick_cells(F.col("cells"), positions))
     needed = [F.get("needed", index).alias(name) for index, name in enumerate(RAW_COLUMNS)]
-    return picked.select("file_name", *needed)
+    return picked.select(*_origin(files), *needed)
 
 
 def _missing_columns(layout: Column) -> Column:

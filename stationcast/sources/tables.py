@@ -14,9 +14,17 @@ from stationcast.schema import require_columns, with_standard_names
 from stationcast.sources.files import exists
 
 
+def _with_utc_instants(rows: DataFrame) -> DataFrame:
+    """Read timestamps without a zone, as pandas writes them, as UTC in any session time zone."""
+    zone_free = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    instants = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in zone_free}
+    return rows.withColumns(instants) if instants else rows
+
+
 def read_table(spark: SparkSession, location: str, needed: Iterable[str] = ()) -> DataFrame:
     """Read a Parquet table, failing early if it lacks any of the `needed` columns."""
-    return require_columns(with_standard_names(spark.read.parquet(location)), needed)
+    rows = with_standard_names(spark.read.parquet(location))
+    return _with_utc_instants(require_columns(rows, needed))
 
 
 def read_declared(spark: SparkSession, location: str, schema: str) -> DataFrame:

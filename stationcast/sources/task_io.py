@@ -7,16 +7,19 @@ installation.
 import gzip
 import hashlib
 import io
+import posixpath
 import re
 import sys
 import tarfile
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,8 +27,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 BUFFER_BYTES = 1 << 20
+BATCH_ROWS = 10_000
 CSV_SUFFIX = ".csv"
 
+# A file, or a folder that is still to be searched: for the `patterns` of its levels, or else whole.
+ENTRY_SCHEMA = pa.schema(
+    {
+        "file_name": "string",
+        "size": "int64",
+        "modified": "int64",
+        "patterns": pa.list_(pa.string()),
+    }
+)
+MEMBER_PIECE_SCHEMA = pa.schema(
+    {"archive_name": "string", "file_name": "string", "csv_text": "string"}
+)
 MEMBER_SCHEMA = pa.schema(
     {"archive_name": "string", "member_no": "int64", "file_name": "string", "error": "string"}
 )
@@ -61,6 +77,12 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _batches(rows: Iterable[dict], schema: pa.Schema, n_rows: int = BATCH_ROWS) -> Batches:
+    rows = iter(rows)
+    while some := list(islice(rows, n_rows)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def open_folder(folder_uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI. Connections are kept for the next file."""
     if folder_uri not in _folders:
@@ -73,6 +95,31 @@ def _locate(folder_uri: str, name: str) -> tuple[FileSystem, str]:
     return filesystem, f"{folder}/{name}"
 
 
+def _descend(entry: dict, root_uri: str, suffixes: tuple[str, ...], deep: bool) -> Iterator[dict]:
+    """What the folder `entry` holds: files and folders, or if `deep` the files of all levels."""
+    filesystem, path = _locate(root_uri, entry["file_name"])
+    pattern, *deeper = entry["patterns"] or ["*"]
+    for found in filesystem.get_file_info(FileSelector(path)):
+        if not fnmatchcase(found.base_name, pattern):
+            continue
+        name = posixpath.join(entry["file_name"], found.base_name)
+        if found.type == FileType.Directory:
+            folder = {"file_name": name, "patterns": deeper}
+            yield from _descend(folder, root_uri, suffixes, deep) if deep else [folder]
+        elif found.is_file and not deeper and name.endswith(suffixes):
+            yield {"file_name": name, "size": found.size, "modified": found.mtime_ns}
+
+
+def search_folders(entries: Batches, root_uri: str, suffixes: tuple[str, ...], deep: bool) -> Batches:
+    """`entries` with each folder replaced by what it holds."""
+    found = (
+        each
+        for entry in _rows(entries)
+        for each in ([entry] if entry["patterns"] is None else _descend(entry, root_uri, suffixes, deep))
+    )
+    return _batches(found, ENTRY_SCHEMA)
+
+
 def _open(folder_uri: str, name: str) -> IO[bytes]:
     filesystem, path = _locate(folder_uri, name)
     return io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES)
@@ -133,13 +180,28 @@ def write_members(archives: Batches, folder_uri: str, staging_uri: str) -> Batch
     """Write the members numbered in each archive's `wanted` list; one row per written file."""
     for archive in _rows(archives):
         wanted = set(archive["wanted"])
-        written = [
+        written = (
             _publish(content, _base_name(path), folder_uri, staging_uri)
             | {"archive_name": archive["archive_name"], "member_path": path}
             for number, path, content in _csv_members(archive)
             if number in wanted
-        ]
-        yield pa.RecordBatch.from_pylist(written, MANIFEST_SCHEMA)
+        )
+        yield from _batches(written, MANIFEST_SCHEMA)
+
+
+def _member_pieces(archive: dict, piece_bytes: int) -> Iterator[dict]:
+    wanted = set(archive["wanted"])
+    for number, path, content in _csv_members(archive):
+        header = content.readline()
+        while number in wanted and (body := content.read(piece_bytes) + content.readline()):
+            text = (header + body).decode("utf-8", "replace")
+            yield {"archive_name": archive["archive_name"], "file_name": path, "csv_text": text}
+
+
+def read_members(archives: Batches, piece_bytes: int) -> Batches:
+    """The members in each archive's `wanted` list, in pieces that each start with the header."""
+    pieces = (piece for archive in _rows(archives) for piece in _member_pieces(archive, piece_bytes))
+    return _batches(pieces, MEMBER_PIECE_SCHEMA, n_rows=4)
 
 
 def read_pieces(pieces: Batches) -> Batches:

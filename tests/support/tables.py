@@ -72,6 +72,11 @@ def read_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def written(folder: Path) -> dict[Path, int]:
+    """When each file below `folder` was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """`rows` as dicts with UTC times, sorted by `order`."""
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])

@@ -9,11 +9,11 @@ from stationcast.plans import ingest
 from stationcast.queries import deliveries
 from stationcast.queries.common_sql import trim_and_split
 from stationcast.schema import STATION_FILE_SCHEMA
-from stationcast.sources.folders import cut_packed_files, read_csv_folder
+from stationcast.sources.folders import cut_packed_files, list_files, read_csv_folder
 from stationcast.sources.station_csv import audit_headers, parse_station_files
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import arrow_table, frame, read_rows
+from tests.support.tables import archive, arrow_table, frame, read_rows
 
 MANIFEST_SCHEMA = (
     "file_name string, archive_name string, member_path string, size_bytes bigint, sha256 string"
@@ -99,3 +99,62 @@ def test_long_files_are_cut_without_losing_or_repeating_a_line(
     lines = arrow_table(brute_force.RAW_SCHEMA, brute_force.load(files))
     assert_same_rows(parse_station_files(pieces), lines)
     assert_same_rows(audit_headers(pieces), arrow_table(AUDIT_SCHEMA, brute_force.audit(files)))
+
+
+@pytest.fixture
+def scattered(tmp_path):
+    """Loose files and archives in several folders, each with one line that names its station."""
+    contents = {
+        "csv/a.csv": b"STATION\na",
+        "csv/_b[1].csv": b"STATION\nb",
+        "csv/c.CSV": b"STATION\nc",
+        "csv/2023/a.csv": b"STATION\ndeep",
+        "more/.a.csv": b"STATION\nmore",
+        "old/1.tar.gz": archive(("x/a.csv", b"STATION\nreplaced"), ("d.csv", b"STATION\nd")),
+        "old/cut.tar.gz": archive(("e.csv", b"STATION\ne"))[:-9],
+        "new/2.tar.gz": archive(("y/a.csv", b"STATION\nnewest"), ("empty.csv", b"")),
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    return tmp_path / "in"
+
+
+@pytest.mark.parametrize(
+    ("location", "names"),
+    [
+        ("csv", ["2023/a.csv", "_b[1].csv", "a.csv"]),
+        ("csv/*.csv", ["_b[1].csv", "a.csv"]),
+        ("*/*.csv", ["csv/_b[1].csv", "csv/a.csv", "more/.a.csv"]),
+        ("c?v/202[0-4]", ["csv/2023/a.csv"]),
+        ("csv/_b[1].csv", ["_b[1].csv"]),
+        ("csv/z*", []),
+    ],
+)
+def test_a_location_is_a_folder_a_pattern_or_one_file(spark, scattered, location, names):
+    listed = list_files(spark, f"{scattered}/{location}", ".csv").collect()
+    assert sorted(file.file_name for file in listed) == names
+
+
+def test_a_location_that_does_not_exist_is_an_error(spark, scattered):
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{scattered}/absent/*.csv", ".csv")
+
+
+def test_one_archive_can_be_extracted_by_its_path(spark, scattered, tmp_path):
+    report = ingest.extract(spark, f"{scattered}/old/1.tar.gz", str(tmp_path))
+    assert report == {"files_written": 2, "damaged_archives": 0}
+
+
+def test_mixed_deliveries_are_read_once_and_name_their_source(spark, scattered, tmp_path):
+    locations = ["new/2.tar.gz", "csv/*.csv", "*/*.csv", "old/*.tar.gz"]
+    report = ingest.load_deliveries(spark, [f"{scattered}/{each}" for each in locations], str(tmp_path))
+    assert report == {"rows": 5, "damaged_archives": 1}
+    raw = pq.read_table(tmp_path / "raw", columns=["station", "source_path", "member_path"])
+    assert sorted(tuple(row.values()) for row in raw.to_pylist()) == [
+        ("a", "csv/a.csv", None),
+        ("b", "csv/_b[1].csv", None),
+        ("d", "old/1.tar.gz", "d.csv"),
+        ("more", "more/.a.csv", None),
+        ("newest", "new/2.tar.gz", "y/a.csv"),
+    ]

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from stationcast.ml.search import sampled_folds
+from stationcast.operators import joins
 from stationcast.operators.cleaning import clean, to_features
 from stationcast.operators.splitting import learn_split
 from stationcast.queries import diagnostics, features, screening, training_data
-from stationcast.queries.dataset import table
+from stationcast.queries.dataset import table, usable_train
+from stationcast.sources.archives import index_archives, unpack_latest
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -46,9 +50,28 @@ def test_cleaning_shuffles_the_reports_once(spark, small_dir, final_plan):
     plan = final_plan(to_features(clean(table(spark, small_dir, "observations")).rows))
     assert plan.count("observations.parquet") == 1
     assert len(re.findall(r"- Exchange hashpartitioning\(station#\d+, _block", plan)) == 1
+    assert len(re.findall(r"Sort \[station#\d+ ASC NULLS FIRST, _block[^]]*date_ts", plan)) <= 2
+    assert not re.search(r"Sort \[[^]]*(short_gap|complete)", plan)
     assert "SinglePartition" not in plan
 
 
+def test_archives_in_a_table_are_not_shuffled(spark, small_dir, final_plan, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    archives = table(spark, small_dir, "station_archives")
+    members, _ = index_archives(archives)
+    plan = final_plan(unpack_latest(archives, members, f"{tmp_path}/csv", f"{tmp_path}/staging"))
+    assert "hashpartitioning" not in plan
+
+
+def test_a_sample_too_large_to_broadcast_shuffles_few_other_rows(spark, medium_dir, monkeypatch):
+    train = usable_train(spark, medium_dir)
+    usual = sampled_folds(train, 0.05).numbered
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    assert_same_rows(sampled_folds(train, 0.05).numbered.rows, usual.rows)
+    shuffled = joins._likely_matches(train, usual.rows, ["date_ts", "station"], usual.n_rows)
+    assert usual.n_rows <= shuffled.count() < 1.3 * usual.n_rows
+
+
 @pytest.mark.parametrize("analysis", [features.decode_observations, training_data.prefix_folds])
 def test_row_by_row_steps_do_not_shuffle(spark, small_dir, final_plan, analysis):
     assert "Exchange" not in final_plan(analysis(spark, small_dir))

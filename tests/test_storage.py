@@ -1,10 +1,12 @@
 """Scratch tables and partition replacement."""
 
+import pandas as pd
+
 from stationcast.concurrency import run_concurrently
 from stationcast.sources.files import read_json, write_json
 from stationcast.sources.scratch import materialize, scratch_scope
-from stationcast.sources.tables import replace_partitions, write_table
-from tests.support.tables import frame
+from stationcast.sources.tables import read_table, replace_partitions, write_table
+from tests.support.tables import at, frame, records
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path, monkeypatch):
@@ -35,3 +37,13 @@ def test_a_half_written_control_file_counts_as_absent(spark, tmp_path):
     (tmp_path / "half").write_text('{"rows": ')
     contents = [read_json(spark, str(tmp_path / name)) for name in ("whole", "half", "absent")]
     assert contents == [{"é": [1, None]}, None, None]
+
+
+def test_timestamps_without_a_zone_are_read_as_utc(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    # The second time doesn't exist on New York's clocks.
+    times = [at(0.0001), at(69 * 24 * 60 + 150)]
+    zone_free = pd.Series([time.replace(tzinfo=None) for time in times], dtype="datetime64[us]")
+    pd.DataFrame({"date_ts": zone_free}).to_parquet(tmp_path / "log")
+    found = records(read_table(spark, str(tmp_path / "log")), "date_ts")
+    assert [row["date_ts"] for row in found] == times

@@ -1,7 +1,6 @@
 """Chains of jobs resume after a stop, and the command line reaches every job."""
 
 import json
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -11,16 +10,13 @@ from stationcast.operators.splitting import SplitRules
 from stationcast.plans import models, prepare, workflows
 from stationcast.plans.reporting import run_stage
 from stationcast.queries.dataset import side_locations
+from tests.support.tables import archive, written
 
 
 def stop(*arguments, **options):
     raise InterruptedError
 
 
-def written(folder: Path):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
-
-
 def test_a_stage_runs_again_only_if_something_changed(spark, tmp_path):
     source, result, runs = tmp_path / "input", tmp_path / "result", []
 
@@ -59,6 +55,21 @@ def test_a_delivery_goes_on_from_its_last_finished_stage(spark, small_dir, tmp_p
     assert sum(earlier.values()) == sum(usual.values())
 
 
+def test_a_new_archive_of_any_name_is_extracted(spark, tmp_path, monkeypatch):
+    (source := tmp_path / "in").mkdir()
+    monkeypatch.setattr(prepare, "clean_files", stop)
+
+    def extracted():
+        with pytest.raises(InterruptedError):
+            workflows.prepare_delivery(spark, str(source), str(tmp_path / "out"))
+        return written(tmp_path / "out" / "csv")
+
+    (source / "a.tar.gz").write_bytes(archive(("a.csv", b"STATION")))
+    assert extracted() == extracted()
+    (source / "_b.tar.gz").write_bytes(archive(("b.csv", b"STATION")))
+    assert sorted(path.name for path in extracted()) == ["a.csv", "b.csv"]
+
+
 def test_a_finished_model_is_not_fitted_again(spark, small_dir, tmp_path, monkeypatch):
     arguments = (spark, *side_locations(small_dir), str(tmp_path), ["elastic"])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
