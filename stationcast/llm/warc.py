@@ -24,7 +24,7 @@ from stationcast.llm.storage import store
 from stationcast.llm.vectors import Batches
 from stationcast.sources import task_io
 from stationcast.sources.files import exists, make_folder
-from stationcast.sources.folders import list_folder, task_count
+from stationcast.sources.folders import list_files, task_count
 
 SUFFIXES = (".warc", ".warc.gz")
 VERSION = "WARC/1.1"
@@ -109,11 +109,11 @@ def _read_files(batches: Batches) -> Batches:
 
 
 def read_warc(spark: SparkSession, source: str) -> DataFrame:
-    """The records of the `.warc` and `.warc.gz` files in `source`, by `file_name` and `record_no`.
+    """The records of the `.warc` and `.warc.gz` files at `source`, by `file_name` and `record_no`.
 
     A damaged file gives the records before the damage, and then one row with only an `error`.
     """
-    listing = list_folder(spark, source, SUFFIXES)
+    listing = list_files(spark, source, SUFFIXES)
     spread = listing.repartition(task_count(listing, COMPRESSED_TASK_BYTES))
     return spread.mapInArrow(_read_files, from_arrow_schema(RECORDS))
 
