@@ -16,8 +16,8 @@ from stationcast.streaming.feeds import StreamOptions
 
 Starter = Callable[[str, StreamOptions], StreamingQuery]
 
-# A whole year arrives at once, so long periods cost nothing and keep the files few.
-CATCHING_UP = StreamOptions(period="month")
+# A whole year arrives at once, so large cells cost nothing and keep the files few.
+CATCHING_UP = StreamOptions(period="month", station_buckets=1)
 
 
 def _drain(spark: SparkSession, start: Starter, table: str, schema: str) -> DataFrame:

@@ -3,14 +3,11 @@
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.ml.fitting import load_model, predict
-from stationcast.operators.cleaning import to_features, to_numbers
-from stationcast.operators.decoding import decode_numbers, is_complete
-from stationcast.operators.gaps import is_short_gap, measure_gaps
+from stationcast.operators.cleaning import clean_numbers, to_features, to_numbers
 from stationcast.operators.inputs import is_usable, usable_rows
 from stationcast.operators.rates import (
     HAS_RATES,
@@ -18,12 +15,10 @@ from stationcast.operators.rates import (
     temperature_series,
     with_rates,
 )
-from stationcast.operators.series import BLOCK
 from stationcast.operators.timetable import take_timetable
 from stationcast.schema import FEATURE_SCHEMA, LABEL, OBSERVATION_SCHEMA, PREDICTION, STATION, TIME
-from stationcast.sources.scratch import materialize
 from stationcast.streaming.feeds import StreamOptions, read_feed, start
-from stationcast.streaming.settling import Derivation, last_per_station, settle_batch
+from stationcast.streaming.settling import Derivation
 from stationcast.streaming.sinks import append_batch
 
 # A stream never sees all gaps, so a fixed limit stands in for their quantile.
@@ -40,47 +35,22 @@ LIVE_PREDICTIONS_SCHEMA = (
 )
 
 
-def _derive_rates(readings: DataFrame, settled: Column) -> tuple[DataFrame, DataFrame]:
-    series = temperature_series(readings).transform(partial(materialize, label="temperatures"))
-    # Two carried entries lack two predecessors themselves, so they give no rates again.
-    predecessors = last_per_station(series.rows.where(settled), [TIME], 2)
-    carried = series.rows.where(~settled).unionByName(predecessors).select(*readings.columns)
-    return with_rates(series).rows.where(HAS_RATES).select(*RATE_COLUMNS), carried
+def _derive_rates(readings: DataFrame) -> DataFrame:
+    return with_rates(temperature_series(readings)).rows.where(HAS_RATES).select(*RATE_COLUMNS)
 
 
 def compute_rates(
     spark: SparkSession, source: str, output: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep `rates` current: each station's temperature lag and rates. Late reports go to `late`."""
-    derivation = Derivation("rates", temperature_readings, _derive_rates)
-    process = partial(settle_batch, derivation, output)
+    process = Derivation(output, options, "rates", temperature_readings, _derive_rates).take
     return start(read_feed(spark, source, OBSERVATION_SCHEMA, options), output, process, options)
 
 
-def _decoded_reports(placed: DataFrame) -> DataFrame:
-    return decode_numbers(to_numbers(placed)).withColumn("done", F.lit(False))
-
-
-def _derive_predictions(
-    model: PipelineModel, max_gap_minutes: float, reports: DataFrame, settled: Column
-) -> tuple[DataFrame, DataFrame]:
-    # A gap of 0 lets a report that is done serve as a predecessor but never give features again.
-    gap = F.when(F.col("done"), 0.0).otherwise(F.col("dt_min"))
-    stored = materialize(reports, "reports")
-    measured = measure_gaps(stored, take_timetable(stored)).with_columns({"dt_min": gap})
-    accepted = measured.divide("complete", is_short_gap(max_gap_minutes) & is_complete())
-    complete = accepted.where(F.col("complete")).transform(partial(materialize, label="complete"))
-    features = usable_rows(to_features(with_rates(complete, keep_gaps=True).rows))
-    predictions = predict(model, features).select(STATION, TIME, LABEL, "tmp_lag1", PREDICTION)
-
-    # The next rates need the last two complete reports. The next gap is measured from the last
-    # time of any report, and the first time keeps a predecessor from being dropped as the first.
-    ends = F.array(F.min(TIME), F.max(TIME)).alias(TIME)
-    bare_times = stored.where(settled).groupBy(STATION).agg(ends).withColumn(TIME, F.explode(TIME))
-    predecessors = last_per_station(complete.rows.where(settled), [BLOCK, *complete.order], 2)
-    done = predecessors.unionByName(bare_times, allowMissingColumns=True)
-    carried = done.withColumn("done", F.lit(True)).select(*stored.columns)
-    return predictions, stored.where(~settled).unionByName(carried)
+def _derive_predictions(model: PipelineModel, longest_gap: float, numbers: DataFrame) -> DataFrame:
+    features = to_features(clean_numbers(numbers, take_timetable(numbers), longest_gap))
+    predicted = predict(model, usable_rows(features))
+    return predicted.select(STATION, TIME, LABEL, "tmp_lag1", PREDICTION)
 
 
 def predict_from_feed(
@@ -97,7 +67,7 @@ def predict_from_feed(
     `max_gap_minutes` as the longest gap. Late reports go to `late`.
     """
     derive = partial(_derive_predictions, load_model(model_source), max_gap_minutes)
-    process = partial(settle_batch, Derivation("predictions", _decoded_reports, derive), output)
+    process = Derivation(output, options, "predictions", to_numbers, derive).take
     return start(read_feed(spark, source, OBSERVATION_SCHEMA, options), output, process, options)
 
 

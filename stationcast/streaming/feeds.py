@@ -1,17 +1,24 @@
 """Reading a folder as a stream, and running a batch function over it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from stationcast.sources.files import hadoop_path, qualified_uri
-from stationcast.sources.scratch import scratch_scope
+from stationcast.functions.times import period_start
+from stationcast.schema import STATION, TIME
+from stationcast.sources.files import hadoop_path, make_folder
+from stationcast.sources.folders import list_files
+from stationcast.sources.scratch import materialize_measured, scratch_scope
+from stationcast.sources.tables import read_declared
 from stationcast.sources.task_io import CSV_SUFFIX
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ARRIVAL_SCHEMA = "folder string, file_name string, size bigint"
+
+# By default Spark skips files a week older than the newest, such as a backfill that kept its times.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -22,18 +29,33 @@ class StreamOptions:
         every: time between batches, such as '1 minute'. If None, the stream takes in what has
             arrived and stops.
         files_per_batch: the most files in one batch; None takes all that are waiting.
-        period: 'day', 'week' or 'month', the span of one partition in tables that are merged
-            into. A batch reads and rewrites only the periods it has rows for, so busy feeds want
-            short ones. It must stay the same for the life of an output folder.
+        period: 'day', 'week' or 'month'. Tables that are merged into are partitioned into cells of
+            one period and one bucket of stations.
+        station_buckets: how many such buckets there are. A batch reads and rewrites only the cells
+            it has rows for, so busy feeds want short periods and many buckets. Both must stay the
+            same for the life of an output folder.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     period: str = "week"
+    station_buckets: int = 8
+
+    def bucket(self) -> Column:
+        """The bucket of a row's station, as text."""
+        return F.pmod(F.xxhash64(STATION), F.lit(self.station_buckets)).cast("string")
+
+    def period_of(self, time: str = TIME) -> Column:
+        """The first date, as text, of the period that holds a row's `time`."""
+        return period_start(F.col(time), self.period)
+
+    def cell(self, period: Column | None = None) -> Column:
+        """A row's cell, like `2024-01-01_3`: the bucket of its station in `period` or in its own."""
+        return F.concat_ws("_", self.period_of() if period is None else period, self.bucket())
 
 
 def _reader(spark: SparkSession, schema: str, options: StreamOptions) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if options.files_per_batch is None:
         return reader
     return reader.option("maxFilesPerTrigger", options.files_per_batch)
@@ -48,19 +70,6 @@ def read_feed(spark: SparkSession, source: str, schema: str, options: StreamOpti
     return _reader(spark, schema, options).parquet(source)
 
 
-def watch_csv_folder(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
-    """`folder`, `file_name` and `size` of the CSV files that land in `folder`, as a stream.
-
-    As in every Spark stream, a name that starts with `_` or `.` marks a file still being written.
-    """
-    reader = _reader(spark, BINARY_FILE_SCHEMA, options).format("binaryFile")
-    return reader.load(folder, pathGlobFilter=f"*{CSV_SUFFIX}").select(
-        F.lit(qualified_uri(spark, folder)).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size"),
-    )
-
-
 def start(
     stream: DataFrame,
     output: str,
@@ -80,3 +89,46 @@ def start(
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process_in_scope).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+
+
+def _note_arrivals(spark: SparkSession, source: str, ledger: str, options: StreamOptions) -> None:
+    """Append the CSV files at `source` that `ledger` lacks, a batch's worth to each of its files."""
+    known = read_declared(spark, ledger, ARRIVAL_SCHEMA)
+    with scratch_scope(spark):
+        listed = list_files(spark, source, CSV_SUFFIX).select(known.columns)
+        unknown = listed.join(known, "file_name", "left_anti")
+        arrived, found = materialize_measured(unknown, "arrivals", n_files=F.count("*"))
+        if found["n_files"]:
+            writer = arrived.write.option("maxRecordsPerFile", options.files_per_batch or 0)
+            writer.parquet(ledger, mode="append")
+
+
+def watch_csv_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    process: Callable[[DataFrame, int], None],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Like `start`, over listings of the CSV files that appear at `source`; each name comes once.
+
+    Spark's file source would skip names that start with `_` or `.`. So files are found as the batch
+    jobs find them and noted in `<output>/_arrivals`, which is what the stream reads. A file must be
+    complete when it gets its `.csv` name.
+    """
+    ledger = f"{output}/_arrivals"
+    make_folder(spark, ledger)
+    _note_arrivals(spark, source, ledger, options)
+    pace = replace(options, files_per_batch=options.files_per_batch and 1)
+    arrivals = read_feed(spark, ledger, ARRIVAL_SCHEMA, pace)
+    if not options.every:
+        return start(arrivals, output, process, options)
+
+    def process_and_look_again(batch: DataFrame, batch_id: int) -> None:
+        process(batch.where(F.isnotnull("file_name")), batch_id)
+        _note_arrivals(batch.sparkSession, source, ledger, options)
+
+    # A blank row per trigger brings on a batch, and so a new look, even when nothing has arrived.
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    ticking = arrivals.unionByName(ticks.select(), allowMissingColumns=True)
+    return start(ticking, output, process_and_look_again, options)

@@ -1,5 +1,6 @@
 """Streams that store arriving files and reports. None of them drops a row for being late."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,19 @@ from stationcast.operators.decoding import (
     report_time,
     with_time,
 )
+from stationcast.operators.joins import broadcast_if_small
 from stationcast.schema import OBSERVATION_SCHEMA, STATION, STATION_FILE_SCHEMA, TIME
 from stationcast.sources.folders import cut_packed_files, read_csv_files
-from stationcast.sources.scratch import materialize_measured
 from stationcast.sources.station_csv import parse_station_files
 from stationcast.sources.tables import read_partitions, write_table
-from stationcast.streaming.feeds import StreamOptions, read_feed, start, watch_csv_folder
+from stationcast.streaming.feeds import StreamOptions, read_feed, start, watch_csv_files
 from stationcast.streaming.sinks import (
-    PERIOD,
+    CELL,
     Carry,
     append_batch,
     append_unseen,
     merge_batch,
-    periods_of,
-    with_period,
+    store_arrivals,
 )
 
 CURRENT_MEASURES = ("tmp", "dew", "slp")
@@ -73,7 +73,8 @@ def load_files(
 ) -> StreamingQuery:
     """Append arriving station files to `raw` and keep each station's totals in `stations`.
 
-    `source` is a folder of CSV files or, if `packed`, of Parquet files with their names and text.
+    `source` is a folder or pattern of CSV files or, if `packed`, a folder of Parquet files with
+    their names and text.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -82,11 +83,9 @@ def load_files(
         carry = Carry(batch.sparkSession, output, batch_id)
         write_table(carry.save(_station_totals(raw, carry)), f"{output}/stations")
 
-    if packed:
-        feed = read_feed(spark, source, STATION_FILE_SCHEMA, options)
-    else:
-        feed = watch_csv_folder(spark, source, options)
-    return start(feed, output, process, options)
+    if not packed:
+        return watch_csv_files(spark, source, output, process, options)
+    return start(read_feed(spark, source, STATION_FILE_SCHEMA, options), output, process, options)
 
 
 def decode_reports(
@@ -101,14 +100,12 @@ def decode_reports(
         # Decoding replaces raw columns, so the row is kept whole beside its values.
         timed = batch.withColumns({"raw": F.struct("*"), TIME: parsed_once(report_time())})
         rejected = F.when(~all_present([STATION, TIME, *MEASURES]), F.col("raw"))
-        typed = ["obs_id", STATION, TIME, *FIELDS, PERIOD]
-        decoded = with_period(decode(timed), options.period).select(*typed, rejected.alias("raw"))
-        rows, found = materialize_measured(decoded, "decoded", periods=F.collect_set(PERIOD))
-        good = rows.where(F.isnull("raw")).select(*typed)
-        bad = rows.where(F.isnotnull("raw")).select("raw.*")
-        table = f"{output}/decoded"
+        decoded = decode(timed).select("obs_id", STATION, TIME, *FIELDS, rejected.alias("raw"))
+        arrived = store_arrivals(decoded, options.cell())
+        good = replace(arrived, rows=arrived.rows.where(F.isnull("raw")).drop("raw"))
+        bad = arrived.rows.where(F.isnotnull("raw")).select("raw.*")
         writes = [
-            partial(append_unseen, good, found["periods"], ["obs_id"], table, batch_id),
+            partial(append_unseen, good, ["obs_id"], f"{output}/decoded", batch_id),
             partial(append_batch, bad, f"{output}/quarantine", batch_id),
         ]
         run_concurrently(batch.sparkSession, writes)
@@ -129,11 +126,13 @@ def keep_current_reports(
         def merge() -> tuple[DataFrame, list[str]]:
             decoded = decode(placed_reports(batch), CURRENT_MEASURES)
             reports = decoded.select(STATION, TIME, "obs_id", "received_at", *CURRENT_MEASURES)
-            arrived = with_period(reports, options.period)
-            periods = periods_of(arrived)
-            table = f"{output}/current"
-            stored = read_partitions(batch.sparkSession, table, arrived.schema, PERIOD, periods)
-            return current_report_per_time(arrived.unionByName(stored)), periods
+            arrived = store_arrivals(reports, options.cell())
+            table, schema = f"{output}/current", arrived.rows.schema
+            stored = read_partitions(batch.sparkSession, table, schema, CELL, arrived.cells)
+            keys = broadcast_if_small(arrived.rows.select(STATION, TIME).distinct(), arrived.n_rows)
+            rivals = stored.join(keys, [STATION, TIME], "left_semi")
+            winners = current_report_per_time(arrived.rows.unionByName(rivals))
+            return winners.unionByName(stored.join(keys, [STATION, TIME], "left_anti")), arrived.cells
 
         merge_batch(batch.sparkSession, output, "current", batch_id, merge)
 

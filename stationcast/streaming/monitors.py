@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.functions.times import SECONDS_PER_DAY, period_start, time_slot
+from stationcast.functions.times import SECONDS_PER_DAY, time_slot
 from stationcast.operators.decoding import placed_reports
 from stationcast.operators.diagnostics import scored_rows
+from stationcast.operators.joins import broadcast_if_small
 from stationcast.operators.quality import daily_quality
 from stationcast.operators.runs import MAX_RUN_GAP_MINUTES, merge_runs, run_fragments
 from stationcast.schema import OBSERVATION_SCHEMA, PREDICTION_LOG_SCHEMA, STATION, TIME
 from stationcast.sources.files import make_folder
-from stationcast.sources.scratch import materialize_measured
+from stationcast.sources.scratch import materialize, materialize_measured
 from stationcast.sources.tables import read_declared, write_table
 from stationcast.streaming.feeds import StreamOptions, read_feed, start
 from stationcast.streaming.sinks import (
-    PERIOD,
+    BATCH,
+    CELL,
     Carry,
     append_unseen,
     merge_batch,
-    periods_of,
-    read_appended,
-    with_period,
+    read_cells,
+    store_arrivals,
 )
 
 ERROR_WINDOW_DAYS = 7
@@ -59,23 +60,36 @@ def track_runs(
 ) -> StreamingQuery:
     """Keep `runs` current: each station's unbroken runs, which late reports may extend or join.
 
-    Runs are partitioned by their end, so those that ended well before a batch's earliest report
-    are neither read nor rewritten.
+    A run lies in the cell of its end. Only the runs within reach of a station's new reports are
+    merged, and only the cells that lose or gain a run are rewritten.
     """
     table = f"{output}/runs"
+    gap = F.make_dt_interval(mins=F.lit(max_gap_minutes))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def merge() -> tuple[DataFrame, list[str]]:
-            reach = F.timestamp_seconds(F.unix_seconds(F.min("run_start")) - max_gap_minutes * 60)
-            fragments, found = materialize_measured(
-                run_fragments(batch, max_gap_minutes),
-                "run-fragments",
-                first_period=period_start(reach, options.period),
+            fragments = materialize(run_fragments(batch, max_gap_minutes), "run-fragments")
+            reaches, found = materialize_measured(
+                fragments.groupBy(STATION).agg(
+                    (F.min("run_start") - gap).alias("since"), (F.max("run_end") + gap).alias("until")
+                ),
+                "reaches",
+                n_stations=F.count("*"),
+                first_period=F.min(options.period_of("since")),
+                buckets=F.collect_set(options.bucket()),
             )
-            stored = read_declared(batch.sparkSession, table, f"{RUNS_SCHEMA}, {PERIOD} string")
-            recent = stored.where(F.col(PERIOD) >= F.lit(found["first_period"]))
-            runs = merge_runs(fragments.unionByName(recent.drop(PERIOD)), max_gap_minutes)
-            return with_period(runs, options.period, "run_end"), periods_of(recent)
+            stored = read_declared(batch.sparkSession, table, f"{RUNS_SCHEMA}, {CELL} string").where(
+                (F.col(CELL) >= F.lit(found["first_period"]))
+                & F.substring_index(CELL, "_", -1).isin(found["buckets"])
+            )
+            beside = stored.join(broadcast_if_small(reaches, found["n_stations"]), STATION, "left")
+            in_reach = F.expr("coalesce(run_end >= since AND run_start <= until, false)")
+            old = store_arrivals(beside.where(in_reach), F.col(CELL))
+            runs = merge_runs(fragments.union(old.rows.select(fragments.columns)), max_gap_minutes)
+            new = store_arrivals(runs, options.cell(options.period_of("run_end")))
+            cells = [*{*old.cells, *new.cells}]
+            bystanders = beside.where(F.col(CELL).isin(cells) & ~in_reach).select(stored.columns)
+            return new.rows.unionByName(bystanders), cells
 
         merge_batch(batch.sparkSession, output, "runs", batch_id, merge)
 
@@ -125,13 +139,13 @@ def watch_errors(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table, periods = f"{output}/residuals", periods_of(batch)
-        append_unseen(batch, periods, ["model_name", STATION, TIME], table, batch_id)
-        unseen = read_appended(batch, periods, table, batch_id)
+        table, arrived = f"{output}/residuals", store_arrivals(batch, options.cell())
+        append_unseen(arrived, ["model_name", STATION, TIME], table, batch_id)
+        unseen = read_cells(arrived.rows, table, arrived.cells).where(F.col(BATCH) == batch_id)
         carry = Carry(batch.sparkSession, output, batch_id)
         daily_sums = carry.save(_daily_error_sums(unseen, carry))
         write_table(_sliding_errors(daily_sums, days), f"{output}/errors")
 
     scored = scored_rows(read_feed(spark, source, PREDICTION_LOG_SCHEMA, options))
     residuals = scored.select("model_name", STATION, TIME, "residual")
-    return start(with_period(residuals, options.period), output, process, options)
+    return start(residuals, output, process, options)

@@ -1,96 +1,120 @@
-"""Features that depend on a station's previous reports, from a feed that is out of time order.
+"""Features that depend on a station's previous reports, from a feed that is in no order at all.
 
-Reports may arrive up to a day late. So once something was received at some moment, every report
-taken more than a day before that moment is either in or late: it is settled. Each batch appends
-the results that became settled, and replaces the partition `batch=pending` with those that could
-still change. The table is thus complete at any time, including when the feed ends.
-
-Only the unsettled reports and a few settled ones per station are carried from batch to batch.
-They are a table rather than per-station state, so a busy station is split like in the batch jobs.
+Every report that is not late is kept, by period and station bucket. A batch recomputes only the
+stations and periods that its reports can affect (see `stationcast.operators.reach`) and merges those
+into the result. That table thus always equals the batch job's over the reports so far, however they
+were cut into files and whichever file came first.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationcast.concurrency import run_concurrently
 from stationcast.functions.logic import all_present
 from stationcast.functions.text import parsed_once
-from stationcast.functions.times import LATE_AFTER_HOURS, MICROS_PER_HOUR, is_late
+from stationcast.functions.times import is_late
 from stationcast.operators.decoding import report_time
+from stationcast.operators.joins import join_lookup
+from stationcast.operators.reach import stretches_to_redo
 from stationcast.schema import STATION, TIME
-from stationcast.sources.tables import replace_partitions
-from stationcast.streaming.sinks import BATCH, Carry, append_batch
+from stationcast.sources.scratch import materialize_measured
+from stationcast.sources.tables import read_partitions
+from stationcast.streaming.feeds import StreamOptions
+from stationcast.streaming.sinks import (
+    BATCH,
+    CELL,
+    append_batch,
+    append_to_cells,
+    merge_batch,
+    read_cells,
+)
+
+PERIOD = "period"
 
-PENDING = "pending"
+# Per station, its periods with reports and how many results each gave. A cell is a whole bucket.
+STRETCH_SCHEMA = f"{STATION} string, {PERIOD} string, n_results bigint, {CELL} string"
 
 
 @dataclass(frozen=True)
 class Derivation:
-    """What a settling stream computes.
+    """What a stream computes from each station's series, and where it keeps that.
 
     Attributes:
-        table: the name of the result table.
-        prepare: turns raw reports with a station and `date_ts` into working rows.
-        derive: takes the working rows, carried and new, and the condition for a settled row. It
-            returns the results, and the working rows to carry on; settled ones among those must
-            not give results again.
+        table: the name of the result table in `output`.
+        prepare: turns raw reports with a station and `date_ts` into the readings that are kept.
+        derive: gives the results for some readings. More readings never take a result away.
     """
 
+    output: str
+    options: StreamOptions
     table: str
     prepare: Callable[[DataFrame], DataFrame]
-    derive: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
-
-
-def last_per_station(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """Each station's last `count` rows. Spark applies the limit in every task before shuffling."""
-    newest_first = Window.partitionBy(STATION).orderBy(*map(F.desc, order))
-    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") <= count).drop("_age")
-
-
-def _before(horizon: int | None) -> Column:
-    return F.coalesce(F.unix_micros(TIME) < F.lit(horizon), F.lit(False))
-
-
-def _set_aside(reports: DataFrame, late: Column, table: str, batch_id: int) -> int | None:
-    """Append the late reports to `table`, and return the microsecond of the last arrival of all."""
-    arrivals = Observation()
-    observed = reports.observe(arrivals, F.max(F.unix_micros("received_at")).alias("last"))
-    append_batch(observed.where(late).drop(TIME), table, batch_id)
-    return arrivals.get["last"]
-
-
-def _advance(horizon: int | None, last_arrival: int | None) -> int | None:
-    if last_arrival is None:
-        return horizon
-    reached = last_arrival - LATE_AFTER_HOURS * MICROS_PER_HOUR
-    return reached if horizon is None else max(horizon, reached)
-
-
-def settle_batch(derivation: Derivation, output: str, batch: DataFrame, batch_id: int) -> None:
-    """Take in one batch of raw reports. Batches are expected in `received_at` order.
-
-    Late reports are appended to `late`. So is a report whose file came so far out of order that
-    its time was already settled.
-    """
-    carry = Carry(batch.sparkSession, output, batch_id)
-    old_horizon = carry.previous_note()
-    reports = batch.withColumn(TIME, parsed_once(report_time()))
-    late = is_late(F.col(TIME), F.col("received_at")) | _before(old_horizon)
-    horizon = _advance(old_horizon, _set_aside(reports, late, f"{output}/late", batch_id))
-
-    settled = _before(horizon)
-    on_time = reports.where(~late & all_present([STATION, TIME]))
-    results, carried = derivation.derive(carry.with_previous(derivation.prepare(on_time)), settled)
-
-    labelled = results.withColumn(BATCH, F.when(settled, str(batch_id)).otherwise(PENDING))
-    table = f"{output}/{derivation.table}"
-    writes = [
-        partial(replace_partitions, labelled, table, BATCH, [str(batch_id), PENDING]),
-        partial(carry.save, carried, horizon),
-    ]
-    run_concurrently(batch.sparkSession, writes)
+    derive: Callable[[DataFrame], DataFrame]
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of raw reports. Those over a day late are appended to `late`."""
+        spark = batch.sparkSession
+        reports = batch.withColumn(TIME, parsed_once(report_time()))
+        late = is_late(F.col(TIME), F.col("received_at"))
+        on_time = reports.where(~late & all_present([STATION, TIME]))
+        readings = self.prepare(on_time).withColumn(CELL, self.options.cell())
+        writes = [
+            partial(append_to_cells, readings, f"{self.output}/readings", batch_id),
+            partial(append_batch, reports.where(late).drop(TIME), f"{self.output}/late", batch_id),
+        ]
+        cells, _ = run_concurrently(spark, writes)
+        if not cells:
+            return
+
+        read_readings = partial(read_cells, readings, f"{self.output}/readings")
+        buckets = {cell.rpartition("_")[2] for cell in cells}
+        schema = StructType.fromDDL(STRETCH_SCHEMA)
+        known = read_partitions(spark, f"{self.output}/stretches", schema, CELL, buckets)
+        changed = self._stretches(read_readings(cells).where(F.col(BATCH) == batch_id))
+        stretches = known.unionByName(changed.withColumn("n_results", F.lit(None).cast("long")))
+        merge = partial(self._merged_results, stretches, read_readings)
+        results = merge_batch(spark, self.output, self.table, batch_id, merge)
+
+        by_stretch = stretches.unionByName(self._stretches(results)).groupBy(STATION, PERIOD, CELL)
+        counted = by_stretch.agg(F.coalesce(F.max("n_results"), F.lit(0)).alias("n_results"))
+        merge_batch(spark, self.output, "stretches", batch_id, lambda: (counted, []))
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, self.options.period_of())
+
+    def _stretches(self, rows: DataFrame) -> DataFrame:
+        by_stretch = self._with_period(rows).groupBy(STATION, PERIOD)
+        return by_stretch.agg(F.count("*").alias("n_results")).withColumn(CELL, self.options.bucket())
+
+    def _merged_results(
+        self, stretches: DataFrame, read_readings: Callable[[Sequence[str]], DataFrame]
+    ) -> tuple[DataFrame, list[str]]:
+        """The new content of the cells that change. A stretch without `n_results` has new reports."""
+        by_stretch = stretches.groupBy(STATION, PERIOD).agg(
+            F.bool_or(F.isnull("n_results")).alias("changed"), F.max("n_results").alias("n_results")
+        )
+        cell = self.options.cell(F.col(PERIOD))
+        redo, found = materialize_measured(
+            stretches_to_redo(by_stretch, PERIOD),
+            "redo",
+            n_rows=F.count("*"),
+            read=F.collect_set(cell),
+            stale=F.collect_set(F.when(F.col("stale"), cell)),
+        )
+
+        def within(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+            keys, n_rows = [STATION, PERIOD], found["n_rows"]
+            placed = self._with_period(rows)
+            return join_lookup(placed, wanted, keys, how, lookup_rows=n_rows).drop(PERIOD)
+
+        stale = redo.where("stale")
+        derived = self.derive(within(read_readings(found["read"]).drop(CELL, BATCH), redo))
+        fresh = within(derived, stale).withColumn(CELL, self.options.cell())
+        table = f"{self.output}/{self.table}"
+        stored = read_partitions(redo.sparkSession, table, fresh.schema, CELL, found["stale"])
+        return within(stored, stale, "left_anti").unionByName(fresh), found["stale"]

@@ -2,29 +2,34 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stationcast.functions.times import period_start
-from stationcast.schema import TIME
+from stationcast.operators.joins import broadcast_if_small, join_few
 from stationcast.sources.files import read_json, write_json
+from stationcast.sources.scratch import materialize_measured
 from stationcast.sources.tables import read_partitions, replace_partitions, write_table
 
 BATCH = "batch"
-PERIOD = "period"
+CELL = "cell"
 
 
-def with_period(rows: DataFrame, period: str, time: str = TIME) -> DataFrame:
-    """Add `period`, the partition that a row belongs to by its `time`."""
-    return rows.withColumn(PERIOD, period_start(F.col(time), period))
+@dataclass(frozen=True)
+class Arrivals:
+    """Rows with a `cell`, those `cells`, and how many rows there are at most."""
+
+    rows: DataFrame
+    cells: Sequence[str]
+    n_rows: int
 
 
-def periods_of(rows: DataFrame) -> list[str]:
-    """The periods that `rows` fall in. The calendar bounds their number."""
-    return rows.agg(F.collect_set(PERIOD)).first()[0]
+def store_arrivals(rows: DataFrame, cell: Column) -> Arrivals:
+    """Compute a batch's `rows` once, with their `cell`. The calendar bounds the number of cells."""
+    figures = {"cells": F.collect_set(CELL), "n_rows": F.count("*")}
+    stored, found = materialize_measured(rows.withColumn(CELL, cell), "arrivals", **figures)
+    return Arrivals(stored, **found)
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -32,26 +37,31 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     return write_table(rows, f"{table}/{BATCH}={batch_id}")
 
 
-def append_unseen(
-    rows: DataFrame, periods: Sequence[str], keys: Sequence[str], table: str, batch_id: int
-) -> None:
-    """Append one copy of each row whose `keys` no earlier batch has appended.
+def append_to_cells(rows: DataFrame, table: str, batch_id: int) -> list[str]:
+    """Append `rows` in folders of the batch's own within their cells, and return those cells."""
+    written = Observation()
+    placed = rows.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", CELL)
+    writer = placed.observe(written, F.collect_set(CELL).alias("cells")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table, partitionBy=[CELL, BATCH])
+    return written.get["cells"]
 
-    Copies share a time, so only the keys stored for `periods`, those of `rows`, are compared. A
-    repeat is caught however late it comes, with no state that grows with the stream.
-    """
-    arrived = rows.dropDuplicates(list(keys)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    stored = read_partitions(rows.sparkSession, table, arrived.schema, PERIOD, periods)
-    unseen = arrived.join(stored.where(F.col(BATCH) < batch_id), list(keys), "left_anti")
-    writer = unseen.hint("rebalance", PERIOD).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite", partitionBy=[PERIOD, BATCH])
+
+def read_cells(like: DataFrame, table: str, cells: Sequence[str]) -> DataFrame:
+    """What `append_to_cells` has put into `cells` of rows `like` the given ones, with `batch`."""
+    schema = StructType([*like.schema, StructField(BATCH, LongType())])
+    return read_partitions(like.sparkSession, table, schema, CELL, cells)
 
 
-def read_appended(rows: DataFrame, periods: Sequence[str], table: str, batch_id: int) -> DataFrame:
-    """Those of `rows` that `append_unseen` appended in this batch."""
-    schema = StructType([*rows.schema, StructField(BATCH, LongType())])
-    stored = read_partitions(rows.sparkSession, table, schema, PERIOD, periods)
-    return stored.where(F.col(BATCH) == batch_id)
+def append_unseen(arrived: Arrivals, keys: Sequence[str], table: str, batch_id: int) -> None:
+    """Append one copy of each row whose `keys` no earlier batch has appended.
+
+    Copies share a cell, so only the keys stored there are read, and only those that the batch has
+    too leave their task. A repeat is caught however late it comes, without any growing state.
+    """
+    earlier = read_cells(arrived.rows, table, arrived.cells).where(F.col(BATCH) < batch_id)
+    seen = join_few(earlier.select(*keys), arrived.rows, keys, arrived.n_rows, "left_semi")
+    unseen = arrived.rows.join(broadcast_if_small(seen, arrived.n_rows), list(keys), "left_anti")
+    append_to_cells(unseen.dropDuplicates(list(keys)), table, batch_id)
 
 
 def merge_batch(
@@ -60,26 +70,27 @@ def merge_batch(
     table: str,
     batch_id: int,
     merge: Callable[[], tuple[DataFrame, Sequence[str]]],
-) -> None:
-    """Replace periods of `<output>/<table>` by what `merge` gives: their new rows and their names.
+) -> DataFrame:
+    """Replace cells of `<output>/<table>` by what `merge` gives: their new rows and their names.
 
-    The merged rows are written to a journal first. A batch that was stopped while replacing
-    partitions is finished from there, so no stored row is lost or merged twice.
+    The merged rows are written to a journal first, and returned from there. A batch that was stopped
+    while replacing cells is finished from the journal, so no stored row is lost or merged twice.
     """
-    journal = f"{output}/_journal"
+    journal = f"{output}/_journal/{table}"
     entry = read_json(spark, f"{journal}/entry.json")
     if entry is None or entry["batch_id"] != batch_id:
-        merged, periods = merge()
-        write_table(merged, f"{journal}/rows")
-        entry = {"batch_id": batch_id, "periods": list(periods), "schema": merged.schema.toDDL()}
+        merged, cells = merge()
+        write_table(merged.hint("rebalance", CELL), f"{journal}/rows")
+        entry = {"batch_id": batch_id, "cells": list(cells), "schema": merged.schema.toDDL()}
         write_json(spark, f"{journal}/entry.json", entry)
-    rows = spark.read.schema(entry["schema"]).parquet(f"{journal}/rows").hint("rebalance", PERIOD)
-    replace_partitions(rows, f"{output}/{table}", PERIOD, entry["periods"])
+    rows = spark.read.schema(entry["schema"]).parquet(f"{journal}/rows")
+    replace_partitions(rows, f"{output}/{table}", CELL, entry["cells"])
+    return rows
 
 
 @dataclass(frozen=True)
 class Carry:
-    """What one batch hands to the next: a table and a note.
+    """The table that one batch hands to the next.
 
     Batches alternate between two folders, so what a repeated batch reads is still intact.
     """
@@ -98,13 +109,6 @@ class Carry:
         reader = self.spark.read.schema(rows.schema)
         return rows.unionByName(reader.parquet(f"{self._folder(self.batch_id - 1)}/rows"))
 
-    def previous_note(self) -> Any:
-        """The note that the batch before saved; None for the first batch."""
-        if self.batch_id == 0:
-            return None
-        return read_json(self.spark, f"{self._folder(self.batch_id - 1)}/note.json")
-
-    def save(self, rows: DataFrame, note: Any = None) -> DataFrame:
-        """Keep `rows` and `note` for the next batch, and return the rows as written."""
-        write_json(self.spark, f"{self._folder(self.batch_id)}/note.json", note)
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Keep `rows` for the next batch, and return them as written."""
         return write_table(rows, f"{self._folder(self.batch_id)}/rows")

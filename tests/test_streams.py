@@ -3,7 +3,9 @@
 import os
 from collections import Counter
 from functools import partial
+from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,9 +22,9 @@ from stationcast.streaming import features, ingest, monitors, sinks
 from stationcast.streaming.feeds import StreamOptions
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql, to_pandas
-from tests.support.tables import DAY, arrow_table, at, records, report, write_parquet
+from tests.support.tables import DAY, WEEK, arrow_table, at, records, report, write_parquet, written
 
-ONE_BY_ONE = StreamOptions(files_per_batch=1)
+ONE_BY_ONE = StreamOptions(files_per_batch=1, station_buckets=2)
 
 
 class Feed:
@@ -32,11 +34,11 @@ class Feed:
         self.spark, self.source, self.output = spark, folder / "feed", folder / "output"
         self.source.mkdir()
 
-    def deliver(self, rows):
+    def deliver(self, rows, days_old=0):
         number = len(os.listdir(self.source))
         path = self.source / f"{number}.parquet"
         pq.write_table(rows, path)
-        os.utime(path, (number + 1e9, number + 1e9))
+        os.utime(path, (number + 1e9 - days_old * 86_400,) * 2)
 
     def run(self, stream):
         stream(str(self.source), str(self.output), ONE_BY_ONE).awaitTermination()
@@ -159,35 +161,77 @@ def test_a_repeated_prediction_counts_once_in_the_errors(spark, feed, awkward_di
     assert_same_rows(feed.table("errors", monitors.ERRORS_SCHEMA), expected)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_rates_wait_for_reports_that_are_out_of_order(spark, feed, request, folder):
+def arrivals_of(data_dir, order):
+    """The raw reports by `order`, after a junk row that claims to arrive in the far future."""
+    reports = pq.read_table(f"{data_dir}/observations.parquet").sort_by(order)
+    junk = report(-1, None, 0, obs_date=None, received_at=at(75 * 365 * DAY))
+    return pa.concat_tables([arrow_table(OBSERVATION_SCHEMA, [junk]).cast(reports.schema), reports])
+
+
+# Ordered by dew point, every file overlaps every other one in time.
+FEEDS = [("medium_dir", "received_at"), ("small_dir", "dew"), ("awkward_dir", "obs_id")]
+
+
+@pytest.mark.parametrize(("folder", "order"), FEEDS)
+def test_rates_do_not_depend_on_the_order_of_arrival(spark, feed, request, folder, order):
     data_dir = request.getfixturevalue(folder)
-    arrivals = pq.read_table(f"{data_dir}/observations.parquet").sort_by("received_at")
-    feed.run_with_restart(partial(features.compute_rates, spark), arrivals)
+    feed.run_with_restart(partial(features.compute_rates, spark), arrivals_of(data_dir, order))
     expected = run_sql(live_sql.STREAM_RATE_FEATURES, data_dir)
     assert_same_rows(feed.table("rates", features.RATES_SCHEMA), expected)
     assert feed.obs_ids("late") == obs_ids_where(LATE, data_dir)
 
 
-def test_a_pending_rate_is_corrected_until_it_is_settled(spark, feed):
+def test_an_on_time_report_corrects_rates_however_late_its_file_comes(spark, feed):
     def deliver(*rows):
         feed.deliver(arrow_table(OBSERVATION_SCHEMA, rows))
         feed.run(partial(features.compute_rates, spark))
         rates = records(feed.table("rates", features.RATES_SCHEMA), "date_ts")
         return [(row["tmp_lag1"], row["tmp"]) for row in rates]
 
-    assert deliver(report(1, "A", 0, 1), report(2, "A", 60, 2), report(4, "A", 180, 4)) == [(2, 4)]
-    assert deliver(report(9, "B", 0, received_at=at(120 + DAY))) == [(2, 4)]
-    assert deliver(report(3, "A", 120, 3, received_at=at(120 + DAY))) == [(2, 3), (3, 4)]
-    assert deliver(report(5, "A", 90, 9)) == [(2, 3), (3, 4)]
-    assert feed.obs_ids("late") == {9: 1, 5: 1}
-
-
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_live_predictions_equal_batch_predictions(spark, feed, saved_model, request, folder):
+    after_an_outage = report(4, "A", 30 * WEEK, 4)
+    assert deliver(report(1, "A", 0, 1), report(2, "A", 60, 2), after_an_outage) == [(2, 4)]
+    too_late = report(9, "A", 90, 9, received_at=at(91 + DAY))
+    assert deliver(report(3, "A", 120, 3, received_at=at(120 + DAY)), too_late) == [(2, 3), (3, 4)]
+    assert feed.obs_ids("late") == {9: 1}
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (ingest.decode_reports, "decoded"),
+        (ingest.keep_current_reports, "current"),
+        (monitors.track_runs, "runs"),
+        (features.compute_rates, "rates"),
+    ],
+)
+def test_one_straggler_rewrites_only_cells_of_its_station_and_time(spark, feed, stream, table):
+    places = product("ABCDEF", range(0, 8 * WEEK, 720))
+    feed.deliver(arrow_table(OBSERVATION_SCHEMA, [report(n, *p) for n, p in enumerate(places)]))
+    feed.run(partial(stream, spark))
+    before = written(feed.output / table)
+    feed.deliver(arrow_table(OBSERVATION_SCHEMA, [report(-1, "A", WEEK + 60)]))
+    feed.run(partial(stream, spark))
+
+    def cells(files):
+        return {part for path in files for part in path.parts if part.startswith("cell=")}
+
+    assert len(cells(before)) == 16
+    rewritten = cells(before.keys() ^ written(feed.output / table).keys())
+    assert len(rewritten) == (2 if table == "rates" else 1)
+
+
+def test_a_file_with_an_old_modification_time_is_read(spark, feed):
+    for days_old in (0, 30):
+        feed.deliver(arrow_table(OBSERVATION_SCHEMA, [report(days_old, "A", 0)]), days_old)
+        feed.run(partial(monitors.watch_quality, spark))
+    assert feed.table("daily_quality", monitors.DAILY_QUALITY_SCHEMA).first().n_rows == 2
+
+
+@pytest.mark.parametrize(("folder", "order"), FEEDS)
+def test_live_predictions_equal_batch_predictions(spark, feed, saved_model, request, folder, order):
     data_dir = request.getfixturevalue(folder)
-    arrivals = pq.read_table(f"{data_dir}/observations.parquet").sort_by("received_at")
-    feed.run_with_restart(partial(features.predict_from_feed, spark, saved_model), arrivals)
+    stream = partial(features.predict_from_feed, spark, saved_model)
+    feed.run_with_restart(stream, arrivals_of(data_dir, order))
     found = feed.table("predictions", features.LIVE_PREDICTIONS_SCHEMA)
     assert_same_rows(found, batch_predictions(spark, saved_model, data_dir))
 
@@ -223,7 +267,7 @@ def test_packed_files_give_each_stations_totals(spark, any_dir, tmp_path):
 def test_files_that_land_in_a_folder_are_loaded_once(spark, feed, awkward_dir, tmp_path):
     delivered = brute_force.csv_files(awkward_dir)
     texts = [delivered[name] for name in ("plain.csv", "_under.csv", "ragged.csv")]
-    files = dict(zip(["a.csv", "é 100%+b.csv", "c.csv"], texts))
+    files = dict(zip(["é 100%+a.csv", "_under.csv", ".c.csv"], texts))
     (feed.source / "ignored.txt").write_text(texts[0])
     for batch_id, (name, text) in enumerate(files.items()):
         (feed.source / name).write_bytes(text.encode())
@@ -234,3 +278,14 @@ def test_files_that_land_in_a_folder_are_loaded_once(spark, feed, awkward_dir, t
     assert_same_rows(feed.table("raw", brute_force.RAW_SCHEMA), lines)
     totals = feed.table("stations", ingest.STATION_TOTALS_SCHEMA)
     assert_same_rows(totals, station_totals(files, tmp_path))
+
+
+def test_a_running_stream_notices_a_file_that_lands_later(spark, feed):
+    paced = StreamOptions(every="100 milliseconds")
+    query = ingest.load_files(spark, str(feed.source), str(feed.output), paced)
+    (feed.source / "_a.part").write_text("STATION\nA\n")
+    (feed.source / "_a.part").rename(feed.source / "_a.csv")
+    while len(query.recentProgress) < 4 and not query.awaitTermination(1):
+        continue
+    query.stop()
+    assert [row.station for row in feed.table("raw", brute_force.RAW_SCHEMA).collect()] == ["A"]
