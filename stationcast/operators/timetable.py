@@ -19,6 +19,15 @@ def _previous_second() -> Column:
     return F.lag("last").over(Window.partitionBy(STATION).orderBy(BLOCK))
 
 
+def has_gap_between(one: float, other: float) -> Column:
+    """Whether a placed week has a report whose gap only one of two thresholds in minutes accepts."""
+    if one == other:
+        return F.lit(False)
+    gaps = F.array_append("steps", F.col("first") - _previous_second())
+    between = F.exists(gaps, lambda seconds: (seconds / 60 <= one) != (seconds / 60 <= other))
+    return F.coalesce(between, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Timetable:
     """The times of a table's reports.
@@ -35,7 +44,8 @@ class Timetable:
     largest_week: int
 
     @property
-    def _placed(self) -> DataFrame:
+    def placed(self) -> DataFrame:
+        """The weeks of the reports that have a station and a time."""
         return self.weeks.where(all_present([STATION, BLOCK]))
 
     def rows_per_station(self) -> DataFrame:
@@ -44,7 +54,7 @@ class Timetable:
 
     def gap_counts(self) -> DataFrame:
         """How often (`n_gaps`) each `dt_min` occurs between consecutive reports of a station."""
-        weeks = self._placed
+        weeks = self.placed
         within_weeks = weeks.select(F.explode("steps").alias("seconds"), F.lit(1).alias("n"))
         between_weeks = weeks.select(F.col("first") - _previous_second(), F.lit(1))
         same_second = weeks.select(F.lit(0), F.col("n_rows") - F.size("steps") - 1)
@@ -56,11 +66,11 @@ class Timetable:
     def previous_times(self) -> DataFrame:
         """Per station and week, the `date_ts` of the last report before it; null if none."""
         previous = F.timestamp_seconds(_previous_second()).alias(TIME)
-        return self._placed.select(STATION, BLOCK, previous)
+        return self.placed.select(STATION, BLOCK, previous)
 
     def crowded_weeks(self, max_rows: int) -> DataFrame:
         """The stations and weeks whose `n_rows` is above `max_rows`."""
-        return self._placed.where(F.col("n_rows") > max_rows).select(STATION, BLOCK, "n_rows")
+        return self.placed.where(F.col("n_rows") > max_rows).select(STATION, BLOCK, "n_rows")
 
 
 def take_timetable(reports: DataFrame) -> Timetable:

@@ -1,60 +1,223 @@
-"""Keeping a feature table current when reports arrive in several loads."""
+"""Keeping a feature table current when reports arrive in several loads.
+
+Besides the loads, the store keeps their timetable, from which both thresholds are taken anew. Only
+those weeks of a station are cleaned again that a load can affect: the weeks it has reports for, the
+weeks with a gap between the old and the new threshold, all weeks of a station that is no longer
+sparse, and the weeks whose rates look back into any of these.
+
+A load's changes and the new content of its months are stored before the load is committed, and the
+feature table is only touched after that. So a stop at any point can be finished later.
+"""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stationcast.functions.times import year_month
+from stationcast.concurrency import run_concurrently
+from stationcast.functions.times import SECONDS_PER_DAY, year_month
 from stationcast.operators.changes import table_changes
-from stationcast.operators.cleaning import CleaningRules, clean, to_features
-from stationcast.plans.prepare import read_features
+from stationcast.operators.cleaning import CleaningRules, clean_numbers, to_features, to_numbers
+from stationcast.operators.decoding import with_time
+from stationcast.operators.gaps import gap_threshold
+from stationcast.operators.joins import join_lookup
+from stationcast.operators.reach import stretches_to_redo
+from stationcast.operators.series import BLOCK, BLOCK_SECONDS, in_weeks
+from stationcast.operators.stations import take_census
+from stationcast.operators.timetable import Timetable, has_gap_between, take_timetable
 from stationcast.plans.reporting import Report, publish_report
-from stationcast.schema import RAW_COLUMNS, STATION, TIME, require_columns
-from stationcast.sources.files import make_folder
-from stationcast.sources.scratch import materialize, scratch_scope
-from stationcast.sources.tables import read_table, replace_partitions, write_table
+from stationcast.schema import FEATURE_SCHEMA, RAW_COLUMNS, STATION, TIME, require_columns
+from stationcast.sources.files import make_folder, read_json, write_json
+from stationcast.sources.scratch import materialize, materialize_measured, scratch_scope
+from stationcast.sources.tables import read_partitions, read_table, replace_partitions, write_table
 
 CHANGE_TYPES = ("insert", "update", "delete")
 LOAD_COLUMNS = ("obs_id", *RAW_COLUMNS)
+WEEK = (STATION, BLOCK)
+MONTH, NO_MONTH = "year_month", "unknown"
 
 
-def _keep_load(load: DataFrame, name: str, store: str) -> DataFrame:
-    """Store `load` under its name, and return the reports of all loads so far."""
-    if not re.fullmatch(r"[\w.-]+", name):
-        raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {name!r}")
-    reports = require_columns(load, LOAD_COLUMNS).select(*LOAD_COLUMNS)
-    write_table(reports, f"{store}/loads/load={name}")
-    return load.sparkSession.read.schema(reports.schema).parquet(f"{store}/loads").drop("load")
+@dataclass(frozen=True)
+class _Weeks:
+    """A stored table with one row for each of some weeks of stations, and the months they lie in."""
+
+    rows: DataFrame
+    size: int
+    months: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Weeks":
+        figures = {"size": F.count("*"), "numbers": F.collect_set(BLOCK)}
+        stored, found = materialize_measured(rows, "weeks", **figures)
+        n_days, epoch = BLOCK_SECONDS // SECONDS_PER_DAY, date(1970, 1, 1)
+        ends = {number * n_days + day for number in found["numbers"] for day in (0, n_days - 1)}
+        real = [end for end in ends if (date.min - epoch).days <= end <= (date.max - epoch).days]
+        return cls(stored, found["size"], [*{str(epoch + timedelta(end))[:7] for end in real}])
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_lookup(rows, self.rows, WEEK, how, lookup_rows=self.size)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows`, which have a time and a month, that lie in these weeks."""
+        near = rows.where(F.col(MONTH).isin(*self.months, NO_MONTH))
+        return self.join(in_weeks(near), "left_semi").drop(BLOCK)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, F.coalesce(year_month(F.col(TIME)), F.lit(NO_MONTH)))
+
+
+def _digest() -> Column:
+    return F.sum(F.xxhash64(*LOAD_COLUMNS).cast("decimal(20, 0)")).cast("string")
+
+
+@dataclass(frozen=True)
+class _Store:
+    """A store's folder, and the entries of the loads that it has committed."""
+
+    spark: SparkSession
+    folder: str
+    entries: list[dict]
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "_Store":
+        make_folder(spark, f"{folder}/features")
+        entries = (read_json(spark, f"{folder}/_state/load-{number}.json") for number in count())
+        return cls(spark, folder, list(takewhile(bool, entries)))
+
+    def state(self, table: str, ahead: int = 0) -> str:
+        """Loads take turns with two folders, so the last one's state outlives a failed next one."""
+        return f"{self.folder}/_state/{(len(self.entries) + ahead) % 2}/{table}"
+
+    def features(self, months: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(f"{FEATURE_SCHEMA}, {MONTH} string")
+        return read_partitions(self.spark, f"{self.folder}/features", schema, MONTH, months)
+
+    def keep(self, load: DataFrame, name: str) -> DataFrame:
+        """Store `load` by month, and return its reports and those of the committed loads."""
+        reports = _with_month(with_time(load))
+        write_table(reports, f"{self.folder}/loads/load={name}", [MONTH])
+        reader = self.spark.read.schema(f"{reports.schema.toDDL()}, load string")
+        names = [name, *(entry["report"]["load"] for entry in self.entries)]
+        return reader.parquet(f"{self.folder}/loads").where(F.col("load").isin(names))
+
+    def commit(self, entry: dict) -> "_Store":
+        write_json(self.spark, f"{self.folder}/_state/load-{len(self.entries)}.json", entry)
+        return replace(self, entries=[*self.entries, entry])
+
+    def finish(self) -> None:
+        """Put the months of the last committed load into the feature table, unless that is done."""
+        marker = f"{self.folder}/_state/merged.json"
+        if self.entries and read_json(self.spark, marker) != len(self.entries):
+            if months := self.entries[-1]["report"]["months_rewritten"]:
+                rows = self.spark.read.parquet(self.state("months"))
+                replace_partitions(rows, f"{self.folder}/features", MONTH, months)
+            write_json(self.spark, marker, len(self.entries))
+
+
+def _merged_timetable(store: _Store, reports: DataFrame, name: str) -> Timetable:
+    """The timetable of all `reports`, with the `n_results` that each week has in the feature table.
+
+    That is null for the weeks that are `touched` by the load `name`, and for sparse stations.
+    """
+    touched = _Weeks.of(in_weeks(reports.where(F.col("load") == name)).select(*WEEK).distinct())
+    renewed = take_timetable(touched.pick(reports))
+    weeks = renewed.weeks.withColumns({"n_results": F.lit(None).cast("long"), "touched": F.lit(True)})
+    if store.entries:
+        others = touched.join(store.spark.read.parquet(store.state("weeks")), "left_anti")
+        weeks = materialize(weeks.unionByName(others.withColumn("touched", F.lit(False))), "weeks")
+    return replace(renewed, weeks=weeks)
+
+
+def _clean_again(
+    reports: DataFrame, weeks: _Weeks, longest_gap: float | None, rules: CleaningRules
+) -> DataFrame:
+    n_rows, largest = weeks.rows.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    timetable = Timetable(weeks.rows, n_rows or 0, largest or 0)
+    cleaned = clean_numbers(to_numbers(weeks.pick(reports)), timetable, longest_gap, rules)
+    return _with_month(to_features(cleaned))
+
+
+def _stage_changes(store: _Store, name: str, stale: _Weeks, wanted: DataFrame) -> Report:
+    """Write what changes if the `stale` weeks get the `wanted` rows, and the months that result."""
+    old = stale.pick(store.features(stale.months))
+    changes = table_changes(old.drop(MONTH), wanted.drop(MONTH), [STATION, TIME])
+    written = _with_month(write_table(changes, f"{store.folder}/changes/load={name}"))
+    counts = [F.count_if(F.col("change_type") == kind) for kind in CHANGE_TYPES]
+    months, *n_changes = written.agg(F.sort_array(F.collect_set(MONTH)), *counts).first()
+    staying = stale.join(in_weeks(store.features(months)), "left_anti").drop(BLOCK)
+    arriving = wanted.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH)
+    write_table(staying.unionByName(arriving), store.state("months", ahead=1))
+    changed = dict(zip(CHANGE_TYPES, n_changes, strict=True))
+    return {"load": name, "changes": changed, "months_rewritten": months}
+
+
+def _stage(store: _Store, load: DataFrame, name: str, rules: CleaningRules) -> dict:
+    """Write all that `load` adds to the store but the features themselves, and return its entry."""
+    reports = store.keep(load, name)
+    timetable = _merged_timetable(store, reports, name)
+    census = take_census(timetable.rows_per_station(), rules.station_quantile)
+    of_kept = replace(timetable, weeks=census.keep(timetable.weeks))
+    longest_gap = gap_threshold(of_kept.gap_counts(), rules.gap_quantile)
+
+    earlier_gap = store.entries[-1]["gap_threshold"] if store.entries else longest_gap
+    changed = F.isnull("n_results") | has_gap_between(earlier_gap or 0, longest_gap or 0)
+    redo = _Weeks.of(stretches_to_redo(of_kept.placed.withColumn("changed", changed), BLOCK))
+    verdicts = census.stations.select(STATION, "kept")
+    weeks = join_lookup(timetable.weeks, verdicts, [STATION], lookup_rows=census.n_stations)
+    turned_sparse = weeks.where("NOT kept AND (touched OR n_results > 0)").select(*WEEK)
+    stale = _Weeks.of(redo.rows.where("stale").select(*WEEK).union(turned_sparse))
+    wanted = materialize(stale.pick(_clean_again(reports, redo, longest_gap, rules)), "refreshed")
+
+    def save_weeks() -> None:
+        tallied = stale.rows.unionByName(in_weeks(wanted), allowMissingColumns=True)
+        counts = replace(stale, rows=tallied.groupBy(*WEEK).agg(F.count(TIME).alias("n_new")))
+        n_results = F.when(F.col("kept"), F.coalesce("n_new", "n_results"))
+        counted = counts.join(weeks, "left").withColumn("n_results", n_results)
+        write_table(counted.drop("n_new", "kept", "touched"), store.state("weeks", ahead=1))
+
+    report, (digest,), _ = run_concurrently(
+        store.spark,
+        [
+            lambda: _stage_changes(store, name, stale, wanted),
+            reports.where(F.col("load") == name).agg(_digest()).first,
+            save_weeks,
+        ],
+    )
+    report["weeks_cleaned"] = redo.size
+    return {"report": report, "digest": digest, "rules": repr(rules), "gap_threshold": longest_gap}
 
 
 def apply_load(
-    load: DataFrame, name: str, store: str, rules: CleaningRules = CleaningRules()
+    load: DataFrame, name: str, folder: str, rules: CleaningRules = CleaningRules()
 ) -> Report:
-    """Bring the table `features` in `store` to what cleaning all loads so far would give.
+    """Bring the table `features` in `folder` to what cleaning all loads so far would give.
 
-    A load moves both thresholds, so it can change any row; features are therefore derived from
-    all loads, but only the months with a difference are rewritten. The differences of this run
-    are written to `changes`. Because they are taken against whatever is stored, applying a load
-    again under the same name changes nothing, and applying it after a stop finishes the merge.
+    The rows that the load inserts, updates and deletes stay listed in `changes/load=<name>`, and
+    only the months with such a row are rewritten. Applying a load again finishes it if it was
+    stopped, and otherwise changes nothing. Other reports under a used name raise a ValueError, and
+    so do other `rules` than the store's.
     """
-    spark = load.sparkSession
-    month = year_month(F.col(TIME))
-    make_folder(spark, f"{store}/features")
-    with scratch_scope(spark):
-        cleaning = clean(_keep_load(load, name, store), rules)
-        wanted = materialize(to_features(cleaning.rows), "refreshed")
-        stored = read_features(spark, store)
-        changes = write_table(table_changes(stored, wanted, [STATION, TIME]), f"{store}/changes")
-        counts = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in CHANGE_TYPES]
-        months, *n_changes = changes.agg(F.sort_array(F.collect_set(month)), *counts).first()
-        if months:
-            touched = wanted.withColumn("year_month", month).where(F.col("year_month").isin(months))
-            by_month = touched.hint("rebalance", "year_month")
-            replace_partitions(by_month, f"{store}/features", "year_month", months)
-    changed = dict(zip(CHANGE_TYPES, n_changes, strict=True))
-    report = {"load": name, "changes": changed, "months_rewritten": months}
-    return publish_report(spark, store, "refresh", report)
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {name!r}")
+    spark, load = load.sparkSession, require_columns(load, LOAD_COLUMNS).select(*LOAD_COLUMNS)
+    store = _Store.open(spark, folder)
+    if store.entries and store.entries[0]["rules"] != repr(rules):
+        raise ValueError(f"{folder} was cleaned with {store.entries[0]['rules']}")
+    store.finish()
+    entry = next((entry for entry in store.entries if entry["report"]["load"] == name), None)
+    if entry is None:
+        with scratch_scope(spark):
+            entry = _stage(store, load, name, rules)
+        store.commit(entry).finish()
+    elif entry["digest"] != load.agg(_digest()).first()[0]:
+        raise ValueError(f"the load {name!r} was already applied, with other reports")
+    return publish_report(spark, folder, "refresh", entry["report"])
 
 
 def refresh(

@@ -96,5 +96,5 @@ def refresh_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_folder(spark, "refresh")
     refresh.apply_load(reports.where(~late), "on-time", store)
     refresh.apply_load(reports.where(late), "late", store)
-    changes = read_table(spark, f"{store}/changes")
+    changes = read_table(spark, f"{store}/changes/load=late")
     return changes.select(STATION, TIME, "change_type", "dt_min", LABEL, *HISTORY)

@@ -1,5 +1,6 @@
 """The cleaning, splitting and refreshing jobs: what they write and what they report."""
 
+import itertools
 import json
 
 import pytest
@@ -11,7 +12,16 @@ from stationcast.plans import prepare, refresh, screen
 from stationcast.queries.features_sql import CLEAN_OBSERVATIONS, CLEANING_LEDGER
 from stationcast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, OBSERVATION_SCHEMA
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import at, feature_row, frame, records, report, write_parquet
+from tests.support.tables import (
+    WEEK,
+    at,
+    feature_row,
+    frame,
+    records,
+    report,
+    write_parquet,
+    written,
+)
 
 REPORTS = [
     report(1, "A", 0, 9),
@@ -125,6 +135,7 @@ def test_a_load_can_be_applied_again_after_a_stop(spark, awkward_dir, tmp_path,
     reports = spark.read.parquet(f"{awkward_dir}/observations.parquet")
     second, store = reports.where("obs_id % 5 = 0"), str(tmp_path)
     refresh.apply_load(reports.where("obs_id % 5 != 0"), "first", store)
+    before = prepare.read_features(spark, store).toArrow()
     replace_partitions = refresh.replace_partitions
 
     def stop_after_one_month(rows, table, column, months):
@@ -135,9 +146,48 @@ def test_a_load_can_be_applied_again_after_a_stop(spark, awkward_dir, tmp_path,
         patch.setattr(refresh, "replace_partitions", stop_after_one_month)
         refresh.apply_load(second, "second", store)
 
-    assert refresh.apply_load(second, "second", store)["months_rewritten"]
-    assert not refresh.apply_load(second, "second", store)["months_rewritten"]
-    assert_same_rows(prepare.read_features(spark, store), run_sql(CLEAN_OBSERVATIONS, awkward_dir))
+    finished = refresh.apply_load(second, "second", store)
+    assert len(finished["months_rewritten"]) > 1
+    files = written(tmp_path / "features")
+    assert refresh.apply_load(second, "second", store) == finished
+    assert written(tmp_path / "features") == files
+
+    after = prepare.read_features(spark, store)
+    assert_same_rows(after, run_sql(CLEAN_OBSERVATIONS, awkward_dir))
+    expected = table_changes(spark.createDataFrame(before), after, ["station", "date_ts"])
+    assert_same_rows(spark.read.parquet(f"{store}/changes/load=second"), expected)
+    with pytest.raises(ValueError, match="other reports"):
+        refresh.apply_load(reports, "second", store)
+
+
+def test_a_load_cleans_only_what_it_or_a_moved_threshold_affects(spark, tmp_path):
+    ids, so_far, store = itertools.count(), [], str(tmp_path / "store")
+
+    def series(station, minutes):
+        return [report(next(ids), station, minute, minute % 17) for minute in minutes]
+
+    def apply(name, rows):
+        so_far.extend(rows)
+        summary = refresh.apply_load(frame(spark, OBSERVATION_SCHEMA, rows), name, store)
+        write_parquet(tmp_path / "observations.parquet", OBSERVATION_SCHEMA, so_far)
+        assert_same_rows(prepare.read_features(spark, store), run_sql(CLEAN_OBSERVATIONS, tmp_path))
+        return summary
+
+    first = series("A", range(0, 20 * WEEK, 360)) + series("B", range(0, 20 * WEEK, 360))
+    first += series("slow", range(0, 14_400, 720)) + series("tiny", range(0, 1800, 360))
+    assert apply("first", first)["weeks_cleaned"] > 40
+
+    straggler = apply("straggler", series("A", [10 * WEEK + 90]))
+    assert straggler["changes"] == {"insert": 1, "update": 2, "delete": 0}
+    assert (straggler["weeks_cleaned"], straggler["months_rewritten"]) == (3, ["2024-03"])
+
+    # So many long gaps raise the threshold, which admits the 17 rates of a station without news.
+    longer_gaps = apply("longer-gaps", series("B", range(30 * WEEK, 30 * WEEK + 72_000, 720)))
+    assert longer_gaps["changes"] == {"insert": 99 + 17, "update": 0, "delete": 0}
+
+    # The smallest station outgrows that one, which becomes the sparse one in its place.
+    growth = apply("growth", series("tiny", range(9 * WEEK, 10 * WEEK, 360)))
+    assert growth["changes"] == {"insert": 2 + 27, "update": 0, "delete": 17}
 
 
 def test_a_load_name_cannot_leave_its_folder(spark, tmp_path):
