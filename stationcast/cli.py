@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.functions.times import PERIODS
 from stationcast.ml.catalog import KINDS
+from stationcast.ml.fitting import SCALERS
 from stationcast.operators.cleaning import RATE_MODES, CleaningRules
 from stationcast.operators.splitting import SplitRules
-from stationcast.plans import ingest, models, prepare, refresh, screen, workflows
+from stationcast.plans import forecast, ingest, models, prepare, refresh, screen, workflows
 from stationcast.session import build_session
 from stationcast.streaming import features as live_features
 from stationcast.streaming import ingest as live_ingest
@@ -24,6 +25,7 @@ from stationcast.streaming.feeds import StreamOptions
 JOBS: dict[str, Callable] = {
     "extract": ingest.extract,
     "load": ingest.load,
+    "load-deliveries": ingest.load_deliveries,
     "audit-files": ingest.audit_files,
     "validate": screen.validate,
     "chart-station-counts": screen.chart_station_counts,
@@ -38,6 +40,9 @@ JOBS: dict[str, Callable] = {
     "train-reduced": models.train_reduced,
     "evaluate": models.evaluate,
     "sweep": models.sweep,
+    "sweep-models": models.sweep_models,
+    "compare-scalings": models.compare_scalings,
+    "forecast": forecast.forecast,
     "fit": models.fit,
     "score": models.score,
     "prepare-delivery": workflows.prepare_delivery,
@@ -57,12 +62,13 @@ JOBS: dict[str, Callable] = {
 # A job gets the options that are named like its parameters or the fields of its rule objects.
 OPTIONS: dict[str, dict] = {
     "source": {"help": "location of the input"},
+    "sources": {"nargs": "+", "help": "folders, path patterns or files"},
     "train_source": {"help": "location of the train table"},
     "test_source": {"help": "location of the test table"},
     "model_source": {"help": "location of a saved model"},
     "output": {"help": "folder for the job's tables and report"},
     "packed": {"action": "store_true", "help": "the files are rows of a Parquet table"},
-    "load_name": {"help": "name of this load; a load of the same name is replaced"},
+    "load_name": {"help": "name of this load; a load is merged only once"},
     "station_quantile": {"type": float, "help": "remove stations up to this quantile of size"},
     "gap_quantile": {"type": float, "help": "drop reports after gaps above this quantile"},
     "rank_error": {"type": float, "help": "estimate the trim within this share; 0 is exact"},
@@ -81,9 +87,14 @@ OPTIONS: dict[str, dict] = {
     "settings": {"type": json.loads, "help": 'settings to override, such as {"depth": 6}'},
     "grid": {"type": json.loads, "help": 'candidates, such as [{"depth": 3}, {"depth": 5}]'},
     "values": {"type": json.loads, "help": 'settings to sweep, such as {"depth": [3, 5]}'},
+    "values_by_model": {"type": json.loads, "help": 'sweeps, such as {"rf": {"depth": [3, 5]}}'},
+    "scaling": {"choices": list(SCALERS), "help": "how the model scales its inputs"},
+    "scalings": {"choices": list(SCALERS), "nargs": "+", "help": "the scalings to compare"},
+    "horizons": {"type": int, "nargs": "+", "help": "hours ahead to forecast"},
     "every": {"help": "time between batches, such as '1 minute'; without it, stop when caught up"},
     "files_per_batch": {"type": int, "help": "most files in one batch"},
     "period": {"choices": PERIODS, "help": "span of one partition in tables that are merged into"},
+    "station_buckets": {"type": int, "help": "partitions per period in those tables"},
     "max_gap_minutes": {"type": int, "help": "longest gap that is still accepted"},
     "days": {"type": int, "help": "length of the sliding period"},
 }
