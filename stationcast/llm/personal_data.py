@@ -59,8 +59,9 @@ class Bootstrap:
     """When a pattern is trusted.
 
     It must find `min_support` different trusted instances. Its confidence is the trust of all the
-    instances it finds, divided by their number plus `prior`, and must reach `min_confidence`. So
-    trust fades with every step away from the seeds, of which there are at most `max_steps`.
+    instances it finds, divided by their number plus `prior`, and must reach `min_confidence`. An
+    instance keeps the trust that it was admitted with, so a pattern can't talk up its own finds,
+    and trust fades with every step away from the seeds, of which there are at most `max_steps`.
     """
 
     min_support: int = 3
@@ -158,7 +159,6 @@ def spread_trust(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFra
     trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
     # Decimals add up to the same sum in any order.
     total = F.sum(trust.cast("decimal(7, 6)")).cast("double")
-    n_trusted = 0
     for _ in range(settings.max_steps):
         by_pattern = edges.join(trusted.drop("pattern"), "instance", "left").groupBy("pattern")
         scored = by_pattern.agg(
@@ -166,13 +166,15 @@ def spread_trust(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFra
             (total / (F.count("*") + settings.prior)).alias("confidence"),
         )
         supported = scored.where(F.col("support") >= settings.min_support)
-        patterns = store(supported.where(F.col("confidence") >= settings.min_confidence), "patterns")
+        confident = supported.where(F.col("confidence") >= settings.min_confidence)
+        patterns = store(confident, "patterns")
         best = F.max(F.struct("confidence", "pattern")).alias("best")
         found = candidates.join(patterns, "pattern").groupBy("instance").agg(best)
-        n_before = n_trusted
-        trusted, n_trusted = store_counted(found.select("instance", "best.*"), "instances")
-        if n_trusted == n_before:
+        new = found.select("instance", "best.*").join(trusted, "instance", "left_anti")
+        admitted, n_admitted = store_counted(new, "instances")
+        if not n_admitted:
             break
+        trusted = trusted.unionByName(admitted)
     return trusted
 
 

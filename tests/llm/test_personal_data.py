@@ -18,15 +18,15 @@ def digits(value):
     return [int(char) for char in value if char.isdigit()]
 
 
-def passes_luhn(value):
+def is_card(value):
     weighted = [d * (1 + at % 2) for at, d in enumerate(reversed(digits(value)))]
-    return sum(d - 9 * (d > 9) for d in weighted) % 10 == 0
+    return 14 <= len(weighted) <= 19 and sum(d - 9 * (d > 9) for d in weighted) % 10 == 0
 
 
 FORMATS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and passes_luhn(value)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 PARTS = [*"a.@+- (0é", "7", "255", "256", "1.2.", "x@y.z", "4111111111111111", "+1 555 010", "_"]
@@ -64,14 +64,14 @@ def test_long_runs_of_one_character_are_read_in_linear_time():
 
 
 def test_trust_spreads_from_seeds_over_patterns_step_by_step(spark):
-    texts = [f"reach me at user{n}@mail.test please" for n in range(12)]
+    texts = [f"reach me at user{n}@mail.test please" for n in range(30)]
     texts += [f"reach me at handle{n}x7 please" for n in range(4)]
     texts += [f"login: handle{n}x7 ok" for n in range(4)]
     texts += ["login: secret99key ok", "secret99key", "reach me at 2024-01-31 please"]
     texts += [f"part number AB-{n}00-XYZ sold" for n in range(12)]
-    first_step = {(f"handle{n}x7", at + n) for n in range(4) for at in (12, 16)}
+    first_step = {(f"handle{n}x7", at + n) for n in range(4) for at in (30, 34)}
     assert values_found(spark, texts, Bootstrap(max_steps=1)) == first_step
-    assert values_found(spark, texts) == first_step | {("secret99key", 20), ("secret99key", 21)}
+    assert values_found(spark, texts) == first_step | {("secret99key", 38), ("secret99key", 39)}
 
 
 def test_copies_of_one_seed_are_no_evidence(spark, many_partitions):
@@ -82,7 +82,7 @@ def test_copies_of_one_seed_are_no_evidence(spark, many_partitions):
 def test_odd_rows_each_get_their_spans_in_code_points(spark):
     rows = odd_rows() + [(None, "🙂 10.0.0.1@mail.test")] * 2
     found = tuples(find_personal_data(documents(spark, rows)))
-    spans = [(doc_id, [(s["start"], s["end"], s["kind"]) for s in spans]) for doc_id, spans in found]
+    spans = [(doc_id, [(s["start"], s["end"], s["kind"]) for s in own]) for doc_id, own in found]
     overlapping = [(None, [(2, 20, "email"), (2, 10, "ip")])] * 2
     assert in_order(spans) == in_order([(doc_id, []) for doc_id, _ in odd_rows()] + overlapping)
 
