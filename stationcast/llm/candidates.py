@@ -48,7 +48,7 @@ def plant(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _regions(planted: DataFrame, forest: Forest) -> DataFrame:
-    """Each entry's `region`: its shortest prefix with few members, or a `share` of its whole path."""
+    """Each entry's `region`: its shortest prefix with few members, or a `share` of its path."""
     deep = planted.where("crowded")
     for depth in forest.depths[1:] or forest.depths:
         deep = _sized(deep, depth)

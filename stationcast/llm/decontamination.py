@@ -112,9 +112,9 @@ def _seed_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _matching_windows(hits: DataFrame, max_substitutions: int) -> DataFrame:
-    """The windows around `hits` that match: their `start`, `width`, and a bit per `replaced` word."""
+    """The windows around `hits` that match: `start`, `width`, and a bit per `replaced` word."""
     own, theirs = F.col("context"), F.col("item.context")
-    differing = sum(F.shiftleft((own[at] != theirs[at]).cast("int"), at) for at in range(CONTEXT_WORDS))
+    differing = sum((own[at] != theirs[at]).cast("int") * 2**at for at in range(CONTEXT_WORDS))
     n_before = F.least("position", "item.position", F.lit(WORDS_BEFORE))
     n_from = F.least(F.expr("n_words - position"), F.expr("item.n_words - item.position"))
     compared = hits.select(

@@ -104,7 +104,7 @@ def _derive_batches(batches: Batches) -> Batches:
 def derive_records(records: DataFrame) -> DataFrame:
     """The `header` and `block` of the records derived from the responses among `records`.
 
-    Every response gets a metadata record: JSON with all of its WARC and HTTP headers in their order,
+    Every response gets a metadata record: JSON with all its WARC and HTTP headers in their order,
     whether its digests hold, and its title and links. A successful HTML or plain-text response also
     gets a conversion record with its whole text. Both carry the response's id, date, target and
     payload digest, and their own ids follow from the response's, so a rerun gives the same records.

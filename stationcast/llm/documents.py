@@ -32,6 +32,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def has_word(text: Column) -> Column:
+    """Whether `text` holds anything but white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def place() -> Column:
     """Where a document stands when the earliest one wins: by `doc_id`, nulls last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_PLACE))
@@ -49,7 +54,10 @@ def attach(
     return packed.join(findings, same_row, how).drop("own_id", "own_hash")
 
 
-def without(docs: DataFrame, rejected: DataFrame, judged_by: Sequence[str] = ("text",)) -> DataFrame:
+def without(
+    docs: DataFrame, rejected: DataFrame, judged_by: Sequence[str] = ("text",)
+) -> DataFrame:
     """`docs` less the rows whose `ROW_KEY` is in `rejected`. Few rejections cost no shuffle."""
     keys, n_keys = store_counted(rejected.select(*ROW_KEY), "rejected")
-    return attach(docs, broadcast_if_small(keys, n_keys), "left_anti", judged_by).select("document.*")
+    others = attach(docs, broadcast_if_small(keys, n_keys), "left_anti", judged_by)
+    return others.select("document.*")

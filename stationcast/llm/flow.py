@@ -59,7 +59,7 @@ class Network:
         return distances
 
     def _push(self, node: Hashable, limit: int, best_arcs: dict[Hashable, list[Arc]]) -> int:
-        """Send up to `limit` units from `node` to the sink, and forget the arcs that are used up."""
+        """Send up to `limit` units from `node` to the sink, and forget the used-up arcs."""
         if node == SINK:
             return limit
         sent, arcs = 0, best_arcs[node]
@@ -88,13 +88,13 @@ class Network:
 
 
 def even_capacities(n_bytes: int, n_shards: int) -> dict[int, int]:
-    """Capacities for shards 0 to `n_shards` - 1 that add up to `n_bytes` and differ by at most 1."""
+    """Capacities for `n_shards` shards from 0 that add up to `n_bytes` and differ by at most 1."""
     share, n_larger = divmod(n_bytes, n_shards)
     return {shard: share + (shard < n_larger) for shard in range(n_shards)}
 
 
 def _pair_up(senders: Counter, receivers: Counter) -> list[Transfer]:
-    """Match bytes to be sent with bytes to be received. What finds no match stays in its counter."""
+    """Match bytes to be sent with bytes to be received. What is left stays in its counter."""
     transfers = []
     while senders and receivers:
         (source, surplus), (target, room) = senders.popitem(), receivers.popitem()

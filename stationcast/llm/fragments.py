@@ -153,7 +153,7 @@ def report_anchors(number: int, docs: pa.Table, min_bytes: int, n_parts: int) ->
 
 
 def take_census(part: int, parcels: pa.Table, crowd: int) -> pa.Table:
-    """The findings on the anchors of one `part` that several rows hold, for the blocks with them."""
+    """The findings on the anchors of one `part` that several rows hold, for their blocks."""
     sightings, blocks = _unpacked(parcels, SIGHTING, "block")
     order = np.argsort(sightings["key"])
     starts = np.flatnonzero(vectors.is_new(sightings["key"][order]))

@@ -77,13 +77,14 @@ def _parity(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     Melo, 2017), which refutes most false candidates without their sets.
     """
     n_bits = 64 * PARITY_WORDS
-    cells = np.repeat(np.arange(len(sizes)) * n_bits, sizes) + (shingles & n_bits - 1).view(np.int64)
+    bits = (shingles & (n_bits - 1)).view(np.int64)
+    cells = np.repeat(np.arange(len(sizes)) * n_bits, sizes) + bits
     flips = np.bincount(cells, minlength=len(sizes) * n_bits).astype(np.uint8)
     return np.packbits(flips & 1).view(np.int64).reshape(-1, PARITY_WORDS)
 
 
 def add_profiles(batches: Batches, forest: Forest) -> Batches:
-    """Replace `text` by the `PROFILE_FIELDS` of its set. Equal sets have the same 128-bit digest."""
+    """Replace `text` by the `PROFILE_FIELDS` of its set. Equal sets share a 128-bit digest."""
     n_labels = forest.n_trees * forest.depths[-1]
     factors = vectors.mix(np.arange(1, n_labels + 1, dtype=np.uint64)).astype(np.uint32) | 1
     for batch in vectors.text_slices(batches):

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import ROW_KEY, WHITE_SPACE, row_key, whole_text, without
+from stationcast.llm.documents import ROW_KEY, has_word, row_key, whole_text, without
 from stationcast.llm.expressions import let
 from stationcast.llm.storage import store, store_counted
 from stationcast.operators.joins import join_lookup
@@ -25,7 +25,7 @@ JUDGED_BY = ("text", *GROUP)
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
-# Sketches of a group are first merged in this many parts, so that no task merges those of all tasks.
+# Sketches of a group are first merged in this many parts, so no task merges those of all tasks.
 MERGE_PARTS = 256
 
 
@@ -113,9 +113,7 @@ def measure(docs: DataFrame) -> DataFrame:
         *GROUP,
         text.alias("text"),
         F.split(F.regexp_replace(text, r"[\t-\r]", " "), " ").alias("pieces"),
-        F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias(
-            "lines"
-        ),
+        F.filter(F.split(text, "\n"), has_word).alias("lines"),
     ).withColumn("words", F.array_remove("pieces", ""))
     counts = {
         "n_words": F.size("words"),
@@ -126,7 +124,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    return parts.select(*ROW_KEY, *GROUP, *[n.cast("long").alias(name) for name, n in counts.items()])
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
+    return parts.select(*ROW_KEY, *GROUP, *named)
 
 
 def _value(name: str) -> Column:

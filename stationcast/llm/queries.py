@@ -70,8 +70,10 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-    return F.array_join(each, ",")
+    def spelt(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, spelt), ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,11 @@ def _cuts(layout: Layout, transfers: Sequence[Transfer]) -> dict[str, list[tuple
     for file in layout.files:
         start = offsets[file.shard]
         offsets[file.shard] = end = start + file.n_bytes
-        within = [(low - start, to) for low, high, to in leaving[file.shard] if start < high and low < end]
+        within = [
+            (low - start, target)
+            for low, high, target in leaving[file.shard]
+            if start < high and low < end
+        ]
         if within:
             cuts[file.uri] = [(0, file.shard), *within]
     return cuts
@@ -142,7 +146,8 @@ def _reassign(rows: DataFrame, cuts: DataFrame, max_block_bytes: float) -> DataF
     block_middle = total.over(in_file) - block_bytes / 2
     own_middle = total.over(in_file.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     middle = F.when(block_bytes <= max_block_bytes, block_middle).otherwise(own_middle)
-    measured = rows.withColumn("text_hash", F.xxhash64("document.text")).withColumn("middle", middle)
+    hashed = rows.withColumn("text_hash", F.xxhash64("document.text"))
+    measured = hashed.withColumn("middle", middle)
     passed = F.filter("cuts", lambda cut: cut["offset"] <= F.col("middle"))
     return measured.join(cuts, "uri").withColumn("shard", F.element_at(passed, -1)["shard"])
 

@@ -50,7 +50,7 @@ class Tokenizer:
         return np.insert(data, bounds[:-1][spaced], ord(" ")), bounds + vectors.bounds_of(spaced)
 
     def _encode_each(self, strings: pa.Array) -> pa.Array:
-        """The ids of each of `strings`. An unknown character falls back to bytes, if the model can."""
+        """The ids of each of `strings`. Unknown characters become bytes, if the model has any."""
         data, bounds = vectors.flat_bytes(strings)
         is_first = _starts_character(data)
         firsts = np.flatnonzero(is_first)
@@ -86,7 +86,8 @@ class Tokenizer:
         texts = vectors.as_binary(data, bounds)
         if not self._vocabulary.adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
 
 def _share_model(rows: DataFrame, model_path: str) -> Broadcast:

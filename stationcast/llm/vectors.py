@@ -112,7 +112,7 @@ def word_hashes(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray
 
 
 def gram_hashes(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
-    """For each position with room for them, a hash of the `words` at the rising `offsets` from it."""
+    """For each position with room for them, a hash of the `words` at rising `offsets` from it."""
     n_grams = max(len(words) - offsets[-1], 0)
     hashes = np.zeros(n_grams, np.uint64)
     for offset in offsets:

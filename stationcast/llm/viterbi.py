@@ -102,7 +102,7 @@ class StreamingViterbi:
         return symbols == wanted
 
     def _allowed_pieces(self, pieces: np.ndarray, back: np.ndarray, row: int) -> np.ndarray:
-        """Per lane, shorten the longest of the `pieces` until it may follow the path to its start."""
+        """Per lane, shorten the longest of the `pieces` until it may follow the path before it."""
         lanes = np.arange(len(pieces))
         while (lanes := lanes[self._shorter[pieces[lanes]] != NO_PIECE]).size:
             tried = pieces[lanes]
@@ -137,7 +137,7 @@ class StreamingViterbi:
         return lowest
 
     def split(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each code point of the strings between `bounds`, the piece that ends with it, if any."""
+        """Per code point of the strings between `bounds`, the piece that ends with it, if any."""
         order = np.argsort(-np.diff(bounds))
         # With the longest first, the lanes that are still running are always the leading ones.
         starts, negated = bounds[order], -np.diff(bounds)[order]

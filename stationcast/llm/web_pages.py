@@ -96,8 +96,12 @@ def _decoded(body: bytes, content_type: str) -> str:
     return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
+def _plain(text: str) -> str:
+    return " ".join(html.unescape(text).split())
+
+
 def parse_html(markup: str) -> Page:
-    """The page in `markup`: one line per block, without scripts, styles, comments and extra spaces."""
+    """The page in `markup`: one line per block, without scripts, styles and comments."""
     hidden = UNSEEN.split(markup)
     elements = zip(hidden[1::3], hidden[2::3], strict=True)
     title = next((inner for name, inner in elements if name and name.lower() == "title"), None)
@@ -107,8 +111,8 @@ def parse_html(markup: str) -> Page:
         shown.append("\n" + text if name.lower() in BLOCKS else text)
         if name in ("a", "A") and (target := TARGET.search(attributes)):
             links.append(html.unescape(target[target.lastindex]))
-    lines = (" ".join(html.unescape(line).split()) for line in "".join(shown).split("\n"))
-    return Page(title and " ".join(html.unescape(title).split()), "\n".join(filter(None, lines)), links)
+    lines = map(_plain, "".join(shown).split("\n"))
+    return Page(title and _plain(title), "\n".join(filter(None, lines)), links)
 
 
 def read_page(response: Response) -> Page | None:
@@ -116,7 +120,8 @@ def read_page(response: Response) -> Page | None:
     fields = by_name(response.fields)
     content_type = fields.get("content-type", "").lower()
     is_html = content_type.startswith(("text/html", "application/xhtml"))
-    if response.status not in range(200, 300) or not (is_html or content_type.startswith("text/plain")):
+    is_text = is_html or content_type.startswith("text/plain")
+    if not is_text or response.status not in range(200, 300):
         return None
     body = response.payload
     if "chunked" in fields.get("transfer-encoding", "").lower():

@@ -38,7 +38,8 @@ def edited(text, positions, seed):
 def odd_rows(first_id=9000):
     """Nulls, empty and very long texts, repeated rows, and different texts under one id."""
     twice, shared, long = prose(40, "twice"), prose(60, "shared"), prose(30_000, "long")
-    texts = [None, "", " \t\n\r ", "one", "Ünï\x00cödé 🙂 ▁ 梦", long, f"{long}\nand a last line", shared]
+    texts = [None, "", " \t\n\r ", "one", "Ünï\x00cödé 🙂 ▁ 梦"]
+    texts += [long, f"{long}\nand a last line", shared]
     rows = list(enumerate(texts, first_id))
     rows += [(first_id + 20, twice)] * 2
     rows += [(first_id + 21, prose(30, "own")), (first_id + 21, shared)]

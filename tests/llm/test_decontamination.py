@@ -36,7 +36,8 @@ def all_overlaps(doc, item, allowed):
         aligned = range(max(shift, 0), min(len(doc), len(item) + shift))
         differing = {at for at in aligned if doc[at] != item[at - shift]}
         windows = [set(range(at, at + width)) for at in aligned if at + width <= aligned.stop]
-        covered = set().union(*(w for w in windows if len(w & differing) <= allowed * (width == 13)))
+        matching = [w for w in windows if len(w & differing) <= allowed * (width == 13)]
+        covered = set().union(*matching)
         for start in (at for at in covered if at - 1 not in covered):
             end = next(at for at in range(start, len(doc) + 1) if at not in covered)
             yield start, start - shift, end - start, len(differing & set(range(start, end)))
@@ -77,7 +78,8 @@ def test_overlaps_match_brute_force(spark, monkeypatch, allowed, filter_bits):
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_answered(spark):
     item = "Où est la gare du nord et quand part le dernier train pour Lille"
     disguised = "«OÙ» est la gare—du nord,\net quand… part le DERNIER train (pour Lille)?"
-    leaks = [(9007, disguised), (None, item), (5, f"{prose(30_000, 5)} {item}"), (6, item), (6, item)]
+    leaks = [(9007, disguised), (None, item), (6, item), (6, item)]
+    leaks.append((5, f"{prose(30_000, 5)} {item}"))
     docs = documents(spark, odd_rows() + leaks)
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, "")])
     expected = [(row[0], False) for row in odd_rows()] + [(row[0], True) for row in leaks]

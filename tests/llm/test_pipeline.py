@@ -11,9 +11,9 @@ ITEM = prose(30, "item")
 
 
 def data_folder(spark, folder, rows):
-    docs = documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(str(folder / "documents.parquet"))
-    write_parquet(folder / "benchmark.parquet", "item_id long, text string", [(1, ITEM)])
+    write_parquet(folder / "benchmark.parquet", "item_id bigint, text string", [(1, ITEM)])
     return str(folder)
 
 

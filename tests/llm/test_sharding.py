@@ -12,10 +12,11 @@ from stationcast.llm.sharding import open_layout, read_layout, reshard, write_la
 from tests.llm.corpus import documents, odd_rows, prose, tuples
 from tests.support.compare import assert_same_rows
 
-SHARDS = st.lists(st.tuples(st.integers(0, 50), st.integers(0, 50), st.sampled_from("abc")), max_size=9)
+# A size, a capacity and a zone.
+SHARD = st.tuples(st.integers(0, 50), st.integers(0, 50), st.sampled_from("abc"))
 
 
-@given(SHARDS)
+@given(st.lists(SHARD, max_size=9))
 @settings(deadline=None, database=None)
 def test_transfers_move_only_the_surplus_and_cross_zones_only_if_they_must(shards):
     lacking = sum(size - capacity for size, capacity, _ in shards)
@@ -61,7 +62,9 @@ def test_growing_rewrites_only_the_files_that_lose_rows(spark, tmp_path):
     assert new.sizes() == pytest.approx(capacities, rel=0.01)
     assert len(set(old.files) & set(new.files)) >= 9
 
-    before, after = (tuples(read_layout(spark, each), "doc_id", "shard", "size") for each in (old, new))
+    before, after = (
+        tuples(read_layout(spark, layout), "doc_id", "shard", "size") for layout in (old, new)
+    )
     moved = sum(was[2] for was, now in zip(before, after, strict=True) if was != now)
     assert moved == pytest.approx((old.sizes() - Counter(capacities)).total(), rel=0.01)
 

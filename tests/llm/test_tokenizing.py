@@ -88,8 +88,9 @@ def test_a_unigram_vocabulary_gives_the_likeliest_path():
 
 def test_a_model_that_normalises_is_followed_and_another_kind_refused(model):
     texts = ["  two   words ", "", " "]
-    expected = sentencepiece.SentencePieceProcessor(model_proto=model + SQUEEZE_SPACES).encode(texts)
-    assert Tokenizer(model + SQUEEZE_SPACES).encode(pa.array(texts)).to_pylist() == expected
+    squeezing = model + SQUEEZE_SPACES
+    expected = sentencepiece.SentencePieceProcessor(model_proto=squeezing).encode(texts)
+    assert Tokenizer(squeezing).encode(pa.array(texts)).to_pylist() == expected
     with pytest.raises(ValueError, match="unigram and BPE"):
         parse_model(model + WORD_MODEL)
 

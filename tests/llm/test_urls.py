@@ -89,7 +89,8 @@ def test_without_examples_of_both_kinds_only_rules_block(spark):
 
 def test_of_equally_long_rules_the_block_wins(spark):
     rules = [Rule(ALLOW, "a.com", "/"), Rule(BLOCK, "com", "/de")]
-    assert tuples(judge_urls(pages(spark, [(1, "http://a.com/de")]), rules), "verdict") == [(BLOCK,)]
+    judged = judge_urls(pages(spark, [(1, "http://a.com/de")]), rules)
+    assert tuples(judged, "verdict") == [(BLOCK,)]
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -98,5 +99,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_rulings_of_the_report_equal_their_sql(spark, medium_dir):
     by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    rulings = queries.url_filter(spark, medium_dir).select("page_id", "host", "path", "rule", by_rule)
+    judged = queries.url_filter(spark, medium_dir)
+    rulings = judged.select("page_id", "host", "path", "rule", by_rule)
     assert_same_rows(rulings, run_sql(queries_sql.URL_RULINGS, medium_dir))

@@ -63,7 +63,8 @@ def test_transfer_and_content_encodings_and_character_sets_are_undone():
     packed = gzip.compress("<p>größer</p>".encode("latin-1"))
     chunked = b"5;x=y\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     fields = ["Content-Type: text/html;\r\n charset=ISO-8859-1", "Transfer-Encoding: chunked"]
-    assert read_page(parse_response(http(chunked, *fields, "Content-Encoding: gzip"))).text == "größer"
+    response = parse_response(http(chunked, *fields, "Content-Encoding: gzip"))
+    assert read_page(response).text == "größer"
     assert read_page(parse_response(http(chunked, *fields, "Content-Encoding: br"))) is None
 
 
@@ -76,15 +77,18 @@ def test_derived_records_keep_the_id_headers_and_digests_of_their_response(spark
         f"WARC-Block-Digest: {sha1(b'something else')}",
     ]
     response = record(http(HTML, "Content-Type: text/html", "Via: b", "Via: a"), *source)
-    derived = [(fields_of(h), block) for h, block in tuples(derive_records(table(spark, [response])))]
+    records = tuples(derive_records(table(spark, [response])))
+    derived = [(fields_of(header), block) for header, block in records]
     (conversion, text), (metadata, content) = derived
     for fields, block in derived:
         assert fields["WARC-Refers-To"] == "<urn:test:1>"
         assert fields["WARC-Date"] == "2024-05-06T07:08:09Z"
         assert fields["WARC-Target-URI"] == "http://site.test/é"
         assert fields["WARC-Source-Payload-Digest"] == sha1(HTML)
-        assert (fields["WARC-Block-Digest"], int(fields["Content-Length"])) == (sha1(block), len(block))
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+        assert fields["WARC-Block-Digest"] == sha1(block)
+        assert fields["Content-Length"] == str(len(block))
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     assert text.decode() == TEXT
     assert json.loads(content) == {
         "warc_headers": [list(field) for field in fields_of(response[0]).items()],
@@ -118,7 +122,7 @@ def test_odd_records_give_what_they_can(spark):
 
 
 def test_written_files_are_standard_and_read_back_unchanged(spark, tmp_path):
-    records = [record(prose(50, n).encode() + b"\r\n\r\nWARC/1.0\r\n", f"N: {n}") for n in range(40)]
+    records = [record(prose(50, n).encode() + b"\r\n\r\nWARC/1.0\r\n") for n in range(40)]
     files = tuples(write_warc(table(spark, records), str(tmp_path / "out"), file_bytes=2000))
     assert len(files) > 3 and sum(n_records for _, n_records, _ in files) == 40
     packed = b"".join((tmp_path / "out" / name).read_bytes() for name, _, _ in files)
