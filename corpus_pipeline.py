@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.decontamination import drop_contaminated
-from stationcast.llm.documents import WHITE_SPACE
+from stationcast.llm.documents import has_word
 from stationcast.llm.lines import drop_shared_lines
 from stationcast.llm.near_copies import drop_near_copies
 from stationcast.llm.quality import drop_low_quality
@@ -31,7 +31,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that has no word left, such as a whole copy or a null text, goes.
     """
     trimmed = drop_shared_lines(docs, with_counts=False)
-    worded = trimmed.where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    worded = trimmed.where(has_word(F.col("text")))
     return worded.withColumn("n_chars", F.length("text").cast("long"))
 
 
