@@ -78,7 +78,8 @@ class ModelSpec:
 
     def without_setting(self, name: str) -> "ModelSpec":
         """The same model with one setting left at Spark ML's default."""
-        return ModelSpec(self.kind, {key: self.settings[key] for key in self.settings.keys() - {name}})
+        others = {key: value for key, value in self.settings.items() if key != name}
+        return ModelSpec(self.kind, others)
 
     def estimator(self, label: str = LABEL) -> Estimator:
         """An unfitted regressor of the column `label` on the `features` vector."""

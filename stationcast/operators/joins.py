@@ -29,7 +29,9 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
-def _likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+def _likely_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int
+) -> DataFrame:
     """The `rows` whose `keys` are among the `wanted` ones, and a few others."""
     n_filter_rows = min(n_keys // KEYS_PER_FILTER_ROW + 1, MAX_FILTER_ROWS)
     place = {"_filter_row": F.pmod(F.hash(*keys), F.lit(n_filter_rows)), "_bits": F.xxhash64(*keys)}

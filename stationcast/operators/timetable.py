@@ -20,7 +20,7 @@ def _previous_second() -> Column:
 
 
 def has_gap_between(one: float, other: float) -> Column:
-    """Whether a placed week has a report whose gap only one of two thresholds in minutes accepts."""
+    """Whether a placed week has a gap that only one of two thresholds in minutes accepts."""
     if one == other:
         return F.lit(False)
     gaps = F.array_append("steps", F.col("first") - _previous_second())

@@ -27,7 +27,7 @@ from stationcast.sources.task_io import CSV_SUFFIX
 
 
 def read_station_files(spark: SparkSession, source: str, *, packed: bool = False) -> DataFrame:
-    """CSV files by folder, pattern or path or, if `packed`, a table of `file_name` and `csv_text`."""
+    """CSV files by folder, pattern or path or, if `packed`, rows of `file_name` and `csv_text`."""
     if packed:
         return cut_packed_files(read_table(spark, source, ["file_name", "csv_text"]))
     return read_csv_folder(spark, source)
@@ -37,8 +37,8 @@ def extract(spark: SparkSession, source: str, output: str, *, packed: bool = Fal
     """Unpack the CSV members of all archives into one flat folder.
 
     `source` is a folder, pattern or path of `.tar.gz` files or, if `packed`, a Parquet table of
-    `archive_name` and `archive_bytes`. Writes the folder `csv`, the table `manifest` of the files in
-    it, and the table `damaged` of archives that could not be read to their end and so gave nothing.
+    `archive_name` and `archive_bytes`. Writes the folder `csv`, the table `manifest` of its files,
+    and the table `damaged` of archives that could not be read to their end and so gave nothing.
     """
     if packed:
         archives = read_table(spark, source, ["archive_name", "archive_bytes"])

@@ -44,7 +44,7 @@ MONTH, NO_MONTH = "year_month", "unknown"
 
 @dataclass(frozen=True)
 class _Weeks:
-    """A stored table with one row for each of some weeks of stations, and the months they lie in."""
+    """Some weeks of stations, stored as one row each, and the months that they lie in."""
 
     rows: DataFrame
     size: int
@@ -127,7 +127,7 @@ def _merged_timetable(store: _Store, reports: DataFrame, name: str) -> Timetable
     """
     touched = _Weeks.of(in_weeks(reports.where(F.col("load") == name)).select(*WEEK).distinct())
     renewed = take_timetable(touched.pick(reports))
-    weeks = renewed.weeks.withColumns({"n_results": F.lit(None).cast("long"), "touched": F.lit(True)})
+    weeks = renewed.weeks.selectExpr("*", "CAST(NULL AS long) AS n_results", "true AS touched")
     if store.entries:
         others = touched.join(store.spark.read.parquet(store.state("weeks")), "left_anti")
         weeks = materialize(weeks.unionByName(others.withColumn("touched", F.lit(False))), "weeks")

@@ -101,7 +101,9 @@ def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging:
     return assigned.mapInArrow(write, from_arrow_schema(task_io.MANIFEST_SCHEMA))
 
 
-def read_latest(archives: DataFrame, members: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_latest(
+    archives: DataFrame, members: DataFrame, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """The members that win, as pieces of `csv_text` by `archive_name` and path (`file_name`).
 
     Archives are ranked by their own name, whichever folder they lie in.

@@ -66,7 +66,8 @@ def list_files(
     wildcards match within one level. Folders and patterns give the files that end in one of
     `suffixes`. `folder` is the deepest one that holds all locations, and names are paths below it.
     """
-    starts = [_start_of(spark, each) for each in ([locations] if isinstance(locations, str) else locations)]
+    several = [locations] if isinstance(locations, str) else locations
+    starts = [_start_of(spark, location) for location in several]
     if len({start.file_system for start in starts}) != 1:
         raise ValueError("give one or more locations, all on the same file system")
     root = posixpath.commonpath(

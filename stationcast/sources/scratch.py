@@ -23,6 +23,14 @@ _roots_lock = threading.Lock()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """A new folder for a session on a single machine, removed when the application ends."""
+    folder = "file:" + tempfile.mkdtemp(prefix="stationcast-")
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Spark's own checkpoints are made to use it too."""
     context = spark.sparkContext
@@ -30,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stationcast-"))
+        context.setCheckpointDir(folder or _local_folder(spark))
     return folder or context.getCheckpointDir()
 
 

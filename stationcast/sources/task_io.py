@@ -15,7 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
-from itertools import islice
+from itertools import chain, islice
 from typing import IO
 
 import pyarrow as pa
@@ -110,14 +110,13 @@ def _descend(entry: dict, root_uri: str, suffixes: tuple[str, ...], deep: bool)
             yield {"file_name": name, "size": found.size, "modified": found.mtime_ns}
 
 
-def search_folders(entries: Batches, root_uri: str, suffixes: tuple[str, ...], deep: bool) -> Batches:
+def search_folders(
+    entries: Batches, root_uri: str, suffixes: tuple[str, ...], deep: bool
+) -> Batches:
     """`entries` with each folder replaced by what it holds."""
-    found = (
-        each
-        for entry in _rows(entries)
-        for each in ([entry] if entry["patterns"] is None else _descend(entry, root_uri, suffixes, deep))
-    )
-    return _batches(found, ENTRY_SCHEMA)
+    for entry in _rows(entries):
+        found = [entry] if entry["patterns"] is None else _descend(entry, root_uri, suffixes, deep)
+        yield from _batches(found, ENTRY_SCHEMA)
 
 
 def _open(folder_uri: str, name: str) -> IO[bytes]:
@@ -200,7 +199,7 @@ def _member_pieces(archive: dict, piece_bytes: int) -> Iterator[dict]:
 
 def read_members(archives: Batches, piece_bytes: int) -> Batches:
     """The members in each archive's `wanted` list, in pieces that each start with the header."""
-    pieces = (piece for archive in _rows(archives) for piece in _member_pieces(archive, piece_bytes))
+    pieces = chain.from_iterable(_member_pieces(each, piece_bytes) for each in _rows(archives))
     return _batches(pieces, MEMBER_PIECE_SCHEMA, n_rows=4)
 
 

@@ -50,7 +50,7 @@ class StreamOptions:
         return period_start(F.col(time), self.period)
 
     def cell(self, period: Column | None = None) -> Column:
-        """A row's cell, like `2024-01-01_3`: the bucket of its station in `period` or in its own."""
+        """A row's cell, like `2024-01-01_3`: its station's bucket in `period` or in its own."""
         return F.concat_ws("_", self.period_of() if period is None else period, self.bucket())
 
 
@@ -92,7 +92,7 @@ def start(
 
 
 def _note_arrivals(spark: SparkSession, source: str, ledger: str, options: StreamOptions) -> None:
-    """Append the CSV files at `source` that `ledger` lacks, a batch's worth to each of its files."""
+    """Append the CSV files at `source` that `ledger` lacks, one batch's worth per ledger file."""
     known = read_declared(spark, ledger, ARRIVAL_SCHEMA)
     with scratch_scope(spark):
         listed = list_files(spark, source, CSV_SUFFIX).select(known.columns)

@@ -132,7 +132,8 @@ def keep_current_reports(
             keys = broadcast_if_small(arrived.rows.select(STATION, TIME).distinct(), arrived.n_rows)
             rivals = stored.join(keys, [STATION, TIME], "left_semi")
             winners = current_report_per_time(arrived.rows.unionByName(rivals))
-            return winners.unionByName(stored.join(keys, [STATION, TIME], "left_anti")), arrived.cells
+            bystanders = stored.join(keys, [STATION, TIME], "left_anti")
+            return winners.unionByName(bystanders), arrived.cells
 
         merge_batch(batch.sparkSession, output, "current", batch_id, merge)
 

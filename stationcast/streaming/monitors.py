@@ -1,5 +1,7 @@
 """Streams that watch the feed and the models. Late rows count, however late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,6 +53,34 @@ def watch_quality(
     return start(days, output, publish, options, mode="complete")
 
 
+def _merged_runs(
+    reports: DataFrame, table: str, options: StreamOptions, max_gap_minutes: int
+) -> tuple[DataFrame, list[str]]:
+    """The new content of the cells of `table` that lose or gain a run through `reports`."""
+    gap = F.make_dt_interval(mins=F.lit(max_gap_minutes))
+    fragments = materialize(run_fragments(reports, max_gap_minutes), "run-fragments")
+    since, until = F.min("run_start") - gap, F.max("run_end") + gap
+    reaches, found = materialize_measured(
+        fragments.groupBy(STATION).agg(since.alias("since"), until.alias("until")),
+        "reaches",
+        n_stations=F.count("*"),
+        first_period=F.min(options.period_of("since")),
+        buckets=F.collect_set(options.bucket()),
+    )
+    stored = read_declared(reports.sparkSession, table, f"{RUNS_SCHEMA}, {CELL} string")
+    in_buckets = stored.where(F.substring_index(CELL, "_", -1).isin(found["buckets"]))
+    recent = in_buckets.where(F.col(CELL) >= F.lit(found["first_period"]))
+    beside = recent.join(broadcast_if_small(reaches, found["n_stations"]), STATION, "left")
+    in_reach = F.expr("coalesce(run_end >= since AND run_start <= until, false)")
+
+    old = store_arrivals(beside.where(in_reach), F.col(CELL))
+    runs = merge_runs(fragments.union(old.rows.select(fragments.columns)), max_gap_minutes)
+    new = store_arrivals(runs, options.cell(options.period_of("run_end")))
+    cells = [*{*old.cells, *new.cells}]
+    bystanders = beside.where(F.col(CELL).isin(cells) & ~in_reach).select(stored.columns)
+    return new.rows.unionByName(bystanders), cells
+
+
 def track_runs(
     spark: SparkSession,
     source: str,
@@ -64,33 +94,9 @@ def track_runs(
     merged, and only the cells that lose or gain a run are rewritten.
     """
     table = f"{output}/runs"
-    gap = F.make_dt_interval(mins=F.lit(max_gap_minutes))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def merge() -> tuple[DataFrame, list[str]]:
-            fragments = materialize(run_fragments(batch, max_gap_minutes), "run-fragments")
-            reaches, found = materialize_measured(
-                fragments.groupBy(STATION).agg(
-                    (F.min("run_start") - gap).alias("since"), (F.max("run_end") + gap).alias("until")
-                ),
-                "reaches",
-                n_stations=F.count("*"),
-                first_period=F.min(options.period_of("since")),
-                buckets=F.collect_set(options.bucket()),
-            )
-            stored = read_declared(batch.sparkSession, table, f"{RUNS_SCHEMA}, {CELL} string").where(
-                (F.col(CELL) >= F.lit(found["first_period"]))
-                & F.substring_index(CELL, "_", -1).isin(found["buckets"])
-            )
-            beside = stored.join(broadcast_if_small(reaches, found["n_stations"]), STATION, "left")
-            in_reach = F.expr("coalesce(run_end >= since AND run_start <= until, false)")
-            old = store_arrivals(beside.where(in_reach), F.col(CELL))
-            runs = merge_runs(fragments.union(old.rows.select(fragments.columns)), max_gap_minutes)
-            new = store_arrivals(runs, options.cell(options.period_of("run_end")))
-            cells = [*{*old.cells, *new.cells}]
-            bystanders = beside.where(F.col(CELL).isin(cells) & ~in_reach).select(stored.columns)
-            return new.rows.unionByName(bystanders), cells
-
+        merge = partial(_merged_runs, batch, table, options, max_gap_minutes)
         merge_batch(batch.sparkSession, output, "runs", batch_id, merge)
 
     make_folder(spark, table)

@@ -1,9 +1,9 @@
 """Features that depend on a station's previous reports, from a feed that is in no order at all.
 
 Every report that is not late is kept, by period and station bucket. A batch recomputes only the
-stations and periods that its reports can affect (see `stationcast.operators.reach`) and merges those
-into the result. That table thus always equals the batch job's over the reports so far, however they
-were cut into files and whichever file came first.
+stations and periods that its reports can affect (see `stationcast.operators.reach`) and merges
+those into the result. That table thus always equals the batch job's over the reports so far,
+however they were cut into files and whichever file came first.
 """
 
 from collections.abc import Callable, Sequence
@@ -89,12 +89,13 @@ class Derivation:
 
     def _stretches(self, rows: DataFrame) -> DataFrame:
         by_stretch = self._with_period(rows).groupBy(STATION, PERIOD)
-        return by_stretch.agg(F.count("*").alias("n_results")).withColumn(CELL, self.options.bucket())
+        counted = by_stretch.agg(F.count("*").alias("n_results"))
+        return counted.withColumn(CELL, self.options.bucket())
 
     def _merged_results(
         self, stretches: DataFrame, read_readings: Callable[[Sequence[str]], DataFrame]
     ) -> tuple[DataFrame, list[str]]:
-        """The new content of the cells that change. A stretch without `n_results` has new reports."""
+        """The new content of the cells that change. Stretches without `n_results` have news."""
         by_stretch = stretches.groupBy(STATION, PERIOD).agg(
             F.bool_or(F.isnull("n_results")).alias("changed"), F.max("n_results").alias("n_results")
         )

@@ -73,8 +73,8 @@ def merge_batch(
 ) -> DataFrame:
     """Replace cells of `<output>/<table>` by what `merge` gives: their new rows and their names.
 
-    The merged rows are written to a journal first, and returned from there. A batch that was stopped
-    while replacing cells is finished from the journal, so no stored row is lost or merged twice.
+    The merged rows are written to a journal first, and returned from there. A batch that was
+    stopped while replacing cells is finished from it, so no stored row is lost or merged twice.
     """
     journal = f"{output}/_journal/{table}"
     entry = read_json(spark, f"{journal}/entry.json")

@@ -148,7 +148,8 @@ def test_one_archive_can_be_extracted_by_its_path(spark, scattered, tmp_path):
 
 def test_mixed_deliveries_are_read_once_and_name_their_source(spark, scattered, tmp_path):
     locations = ["new/2.tar.gz", "csv/*.csv", "*/*.csv", "old/*.tar.gz"]
-    report = ingest.load_deliveries(spark, [f"{scattered}/{each}" for each in locations], str(tmp_path))
+    sources = [f"{scattered}/{location}" for location in locations]
+    report = ingest.load_deliveries(spark, sources, str(tmp_path))
     assert report == {"rows": 5, "damaged_archives": 1}
     raw = pq.read_table(tmp_path / "raw", columns=["station", "source_path", "member_path"])
     assert sorted(tuple(row.values()) for row in raw.to_pylist()) == [

@@ -20,7 +20,7 @@ from stationcast.queries.features_sql import CLEAN_OBSERVATIONS
 from stationcast.schema import FEATURE_SCHEMA, MODEL_INPUTS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql, to_pandas
-from tests.support.tables import feature_row, frame
+from tests.support.tables import feature_row, frame, write_parquet
 
 
 @pytest.fixture(params=["medium", "awkward"])

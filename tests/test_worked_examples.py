@@ -188,7 +188,8 @@ EXAMPLES = [
     (
         diagnostics.predictions_over_time,
         FOREST,
-        "obs_day n_rows mean_actual min_actual max_actual mean_predicted min_predicted max_predicted",
+        "obs_day n_rows mean_actual min_actual max_actual "
+        "mean_predicted min_predicted max_predicted",
         [(date(2024, 1, 1), 2, 1, 0, 2, 2, 1, 3), (date(2024, 1, 2), 1, 4, 4, 4, 2, 2, 2)],
     ),
     (
