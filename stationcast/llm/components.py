@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.storage import store, store_counted
+from stationcast.llm.storage import store
 from stationcast.llm.vectors import GOLDEN, Batches, mix
 
 MAX_TASK_EDGES = 1_000_000
@@ -44,31 +44,41 @@ def _contract(batches: Batches, level: int, max_edges: int) -> Batches:
         yield pa.record_batch({"node": nodes, "root": nodes[parent]})
 
 
+def _around_nodes(edges: DataFrame) -> DataFrame:
+    """Each edge in the tasks of both its nodes. Spark splits a node with very many edges."""
+    both_ways = F.expr("array(struct(node, other), struct(other AS node, node AS other))")
+    return edges.toDF("node", "other").select(F.inline(both_ways)).hint("rebalance", "node")
+
+
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Each `node` of `edges` (two long columns) with its `component`, which is one of its nodes.
 
-    Every task merges the edges around its nodes, a bounded portion at a time. Where tasks give a
+    Every task merges the edges around its nodes, `max_task_edges` at a time. Where tasks give a
     node different roots, those roots are the next level's graph, which is smaller by a constant
-    factor on average. Each level is stored, and a node with very many edges is split over tasks.
+    factor on average. Levels are stored, and end once the disputes, if any, fit one portion.
     """
-    levels = []
-    while True:
-        one_way = edges.toDF("node", "other")
-        both_ways = one_way.select(
-            F.inline(F.expr("array(struct(node, other), struct(other AS node, node AS other))"))
-        )
+    levels: list[DataFrame] = []
+
+    def contracted(portions: DataFrame) -> DataFrame:
         contract = partial(_contract, level=len(levels), max_edges=max_task_edges)
-        merged = both_ways.hint("rebalance", "node").mapInArrow(contract, "node long, root long")
-        roots = store(merged, "roots")
+        return store(portions.mapInArrow(contract, "node long, root long"), "roots")
+
+    while True:
+        roots = contracted(_around_nodes(edges))
         by_node = roots.groupBy("node").agg(
-            F.min("root").alias("component"), (F.min("root") < F.max("root")).alias("disputed")
+            F.min("root").alias("component"),
+            F.when(F.min("root") < F.max("root"), F.count("*")).alias("n_claims"),
         )
-        labels, n_disputed = store_counted(by_node, "labels", F.col("disputed"))
-        levels.append(labels.drop("disputed"))
-        if not n_disputed:
+        labels = store(by_node, "labels")
+        levels.append(labels.drop("n_claims"))
+        if not (n_claims := labels.agg(F.sum("n_claims")).first()[0]):
+            break
+        claims = roots.join(labels.dropna(), "node").select("root", "component")
+        edges = claims.where(F.col("root") != F.col("component"))
+        if n_claims <= max_task_edges:
+            levels.append(contracted(edges.repartition(1)))
             break
-        rivals = roots.join(labels.where("disputed"), "node").select("root", "component")
-        edges = rivals.where(F.col("root") != F.col("component")).distinct()
+        edges = edges.distinct()
 
     labels = levels.pop()
     for lower in reversed(levels):

@@ -1,10 +1,9 @@
-"""Intermediate tables of operators whose steps would not all fit on the executors' disks at once."""
+"""Intermediate tables of operators whose steps would not all fit on the disks at once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.sources.scratch import materialize, new_folder, scratch_scope
 from stationcast.sources.tables import write_table
@@ -14,7 +13,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let each write in the block free its shuffle files at once, not at some garbage collection."""
+    """Let each write in the block free its shuffle files at once, not at a garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
@@ -29,10 +28,10 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def store_counted(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `store`, and count the stored rows, or those of them `where` a condition holds."""
+def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `store`, with the number of rows."""
     stored = store(rows, label)
-    return stored, stored.where(F.lit(True) if where is None else where).count()
+    return stored, stored.count()
 
 
 def store_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
