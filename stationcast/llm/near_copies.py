@@ -2,8 +2,8 @@
 
 Documents with the same set of shingles become one node first, so exact copies cost nothing more.
 `candidates` proposes pairs of nodes, links are confirmed on the full sets, and groups are the
-connected components. A pair whose nodes are already connected can't change the groups, so each
-node's closest candidate is tried first and most other pairs never need their sets.
+connected components. A pair whose nodes are already connected can't change the groups, so a few
+candidates of each node are tried first, and most other pairs never need their sets.
 """
 
 import math
@@ -40,11 +40,17 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, nodes: DataFrame, forest: F
     return once.mapInArrow(partial(add_shingles, forest=forest), schema)
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    """The pairs that are the closest one of either of their nodes."""
+def _first_tries(pairs: DataFrame) -> DataFrame:
+    """Of each node's pairs, the closest and two arbitrary ones.
+
+    The closest is the likeliest link, but alone it would leave every tight knot of a large group to
+    itself. A few arbitrary edges per node leave few edges between components (Holm et al., 2019).
+    """
+    draws = [F.xxhash64("node", "a", "b", F.lit(draw)) for draw in range(2)]
+    ranks = [F.col("distance").cast("long"), *draws]
+    picks = F.array(*[F.min(F.struct(rank.alias("rank"), "a", "b")) for rank in ranks])
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
-    best = ends.groupBy("node").agg(F.min(F.struct("distance", "a", "b")).alias("pair"))
-    return best.select("pair.*")
+    return ends.groupBy("node").agg(picks.alias("picks")).select(F.inline("picks"))
 
 
 def _confirmed(pairs: DataFrame, shingled: DataFrame, forest: Forest) -> DataFrame:
@@ -78,8 +84,8 @@ def _connect(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     crowded = shingled.where("crowded")
     index = store(candidates.index_rare_shingles(crowded, sets, forest), "rare-shingles")
 
-    first_tries = _closest(neighbours.union(candidates.hub_pairs(index, forest)))
-    labels = connected_components(_confirmed(first_tries, shingled, forest))
+    tried = _first_tries(neighbours.union(candidates.hub_pairs(index, forest)))
+    labels = connected_components(_confirmed(tried, shingled, forest))
     n_before = math.inf
     while True:
         placed = _labelled(_labelled(neighbours, labels, "a", "of_a"), labels, "b", "of_b")
@@ -88,16 +94,16 @@ def _connect(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
         undecided = apart.union(crossing)
         if not (n_undecided := undecided.count()):
             return labels
-        # Trying only the closest pays while the pairs are many and it halves their number.
+        # Trying only a few per node pays while the pairs are many and it halves their number.
         try_all = not n_involved < n_undecided <= n_before / 2
-        links = _confirmed(undecided if try_all else _closest(undecided), shingled, forest)
+        links = _confirmed(undecided if try_all else _first_tries(undecided), shingled, forest)
         labels, n_before = connected_components(labels.union(links)), n_undecided
         if try_all:
             return labels
 
 
 def _group(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Per row, its `ROW_KEY`, `n_shingles` and the key of the `leader` of its group, if it has one."""
+    """Per row, its `ROW_KEY`, `n_shingles` and the key of its group's `leader`, if any."""
     texts = docs.select(*row_key(), whole_text().cast("binary").alias("text"))
     schema = f"doc_id long, row_hash long, {PROFILE_FIELDS}"
     profiles = store(texts.mapInArrow(partial(add_profiles, forest=forest), schema), "profiles")
