@@ -113,8 +113,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     start or end ids are added. Of equally likely paths, the one with the longer last piece wins.
 
     Null and empty texts have no ids. Repeated rows each get a row, null ids are passed on, other
-    columns are ignored, and no rows give no rows. Texts of any length are encoded whole, though a
-    very long stretch that pieces could bridge anywhere, like one letter repeated, is slow.
+    columns are ignored, and no rows give no rows. Texts of any length are encoded whole.
     """
     shared = _share_model(docs, model_path)
 

@@ -3,7 +3,8 @@
 Each string is a lane that is read one character at a time. For every boundary the search keeps a
 backpointer: the last piece of the best path that ends there. Only the boundaries within one piece's
 length can still be extended. Once their paths all pass through one boundary, the pieces before it
-are final, so they are committed and their backpointers dropped.
+are final, so they are committed and their backpointers dropped. The rare string that would keep the
+lanes running long after all others have ended is searched alone, in the same way.
 
 For a unigram model the best path has the highest sum of scores. A BPE model has no probabilities,
 but its encoding is the one path on which every two neighbours would also stay apart if they were
@@ -12,7 +13,8 @@ same search gives exactly the ids of the merges.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +29,9 @@ UNKNOWN_PENALTY = 10.0
 
 CACHE_BITS = 21
 
+# A step of all lanes costs as much as some fifty characters of a string that is searched alone.
+MAX_LANE_CHARS = 4096
+
 
 class _Cached:
     """A slow function of two small integers, applied to arrays through a cache of fixed size."""
@@ -136,12 +141,57 @@ class StreamingViterbi:
             row -= 1
         return lowest
 
+    def stream(self, codes: Iterable[int]) -> Iterator[int]:
+        """The pieces of one string of any length, each as soon as it is committed."""
+        next_state, stays_apart = map(lru_cache(1 << 16), (self._next_state, self._stays_apart))
+        length, shorter, score = self._length.data, self._shorter.data, self._score.data
+        back, totals, state, patience = [self._unknown], [0.0], 0, self.window
+
+        def ends_of(piece: int) -> Iterator[int]:
+            while piece != NO_PIECE:
+                yield piece
+                piece = shorter[piece]
+
+        def total_with(piece: int) -> float:
+            return totals[-length[piece]] + score[piece]
+
+        def path_to(row: int) -> list[int]:
+            pieces = []
+            while row:
+                pieces.append(back[row])
+                row -= length[back[row]]
+            return pieces[::-1]
+
+        for code in codes:
+            state = next_state(state, code)
+            options = ends_of(self._longest.item(state))
+            if self._vocabulary.by_merges:
+                best = next(piece for piece in options if stays_apart(back[-length[piece]], piece))
+            else:
+                best = max(options, key=total_with)
+            totals.append(total_with(best))
+            back.append(best)
+            if len(back) > patience:
+                surviving = set(range(len(back) - 1 - self._depth[state], len(back)))
+                while len(surviving) > 1:
+                    surviving.remove(row := max(surviving))
+                    surviving.add(row - length[back[row]])
+                yield from path_to(meeting := surviving.pop())
+                del back[:meeting], totals[:meeting]
+                patience = 2 * len(back) + self.window
+        yield from path_to(len(back) - 1)
+
     def split(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per code point of the strings between `bounds`, the piece that ends with it, if any."""
-        order = np.argsort(-np.diff(bounds))
+        chosen = np.full(len(codes), NO_PIECE, np.int32)
+        n_long = np.count_nonzero(np.diff(bounds) > MAX_LANE_CHARS)
+        long, order = np.split(np.argsort(-np.diff(bounds)), [n_long])
+        for start, end in zip(bounds[long], bounds[long + 1], strict=True):
+            pieces = np.fromiter(self.stream(codes[start:end].data), np.int32)
+            chosen[start + np.cumsum(self._length[pieces]) - 1] = pieces
+
         # With the longest first, the lanes that are still running are always the leading ones.
         starts, negated = bounds[order], -np.diff(bounds)[order]
-        chosen = np.full(len(codes), NO_PIECE, np.int32)
         states, committed = np.zeros((2, len(order)), int)
         totals = np.zeros((0 if self._vocabulary.by_merges else self.window + 1, len(order)))
         back, base = np.full((1, len(order)), self._unknown, np.int32), 0

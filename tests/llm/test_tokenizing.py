@@ -1,6 +1,7 @@
 """The streaming search gives the ids of the SentencePiece library, and decoding undoes it."""
 
 import random
+from itertools import cycle, islice
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm import queries
+from stationcast.llm import queries, viterbi
 from stationcast.llm.pieces import NORMAL, UNKNOWN, Vocabulary, parse_model
 from stationcast.llm.tokenizing import Tokenizer, decode_documents, encode_documents
 from stationcast.llm.vectors import bounds_of
@@ -72,7 +73,19 @@ def test_a_long_stretch_is_committed_while_it_is_read(tokenizer, library, monkey
     assert len(held) > 100 and max(held) <= 3 * 16
 
 
-def test_a_unigram_vocabulary_gives_the_likeliest_path():
+def test_very_long_words_get_the_ids_of_the_merges(tokenizer, library):
+    texts = ["a" * 100_001, " " * 20_000, "".join(random.Random(2).choices("ACGT", k=50_000))]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_an_endless_string_gives_its_first_pieces(model, library):
+    pieces = StreamingViterbi(parse_model(model)).stream(map(ord, cycle(" never ending")))
+    assert list(islice(pieces, 6)) == library.encode("never ending") * 3
+
+
+@pytest.mark.parametrize("max_lane_chars", [4096, 5])
+def test_a_unigram_vocabulary_gives_the_likeliest_path(monkeypatch, max_lane_chars):
+    monkeypatch.setattr(viterbi, "MAX_LANE_CHARS", max_lane_chars)
     rng = random.Random(5)
     texts = {"".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(40)} | {*"abc", "aa"}
     # Whole numbers make many paths tie.
