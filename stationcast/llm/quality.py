@@ -44,6 +44,7 @@ SIGNALS = {
     "capital_share": Signal("n_capitals", "word_chars", 0.08),
     "dup_line_share": Signal("n_dup_lines", "n_lines", 0.12),
     "repeat_share": Signal("n_repeat_words", "n_words", 0.1),
+    "stutter_share": Signal("n_stutters", "n_words", 0.1),
 }
 
 
@@ -81,6 +82,11 @@ def _n_repeats(items: Column) -> Column:
     return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _n_stutters(words: Column) -> Column:
+    """How many `words` equal the one just before them."""
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def _n_repeat_words(words: Column) -> Column:
     """How many `words` lie in a window that occurs more than once."""
 
@@ -122,6 +128,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": _n_repeats(F.col("lines")),
         "n_repeat_words": _n_repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
+        "n_stutters": let(F.col("words"), _n_stutters),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
     named = [count.cast("long").alias(name) for name, count in counts.items()]

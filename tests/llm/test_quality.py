@@ -60,6 +60,7 @@ def test_a_text_is_judged_by_its_own_group_or_the_next_wider_one(spark):
         (3, table_like(1), "de", "rare"),
         (4, table_like(1), None, "rare"),
         (5, prose(60, 5).upper(), "en", "news"),
+        (6, " ".join(sorted(prose(15, 6).split() * 4)), "en", "news"),
     ]
     verdicts = judge_quality(documents(spark, rows), SMALL_GROUPS)
     assert tuples(verdicts.where("doc_id < 100 OR NOT kept"), "doc_id", "basis", "outliers") == [
@@ -68,6 +69,7 @@ def test_a_text_is_judged_by_its_own_group_or_the_next_wider_one(spark):
         (3, "language", []),
         (4, "corpus", ["symbol_rate"]),
         (5, "source", ["capital_share"]),
+        (6, "source", ["stutter_share"]),
     ]
 
 
