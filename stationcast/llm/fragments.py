@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from stationcast.llm import vectors
+from stationcast.llm.documents import ROW_KEY
 
 # What a block reports of an anchor. `before` and `after` are hashes of its only neighbour, or 0.
 SIGHTING = np.dtype([("key", "<u4"), ("before", "<u8"), ("after", "<u4"), ("n_rows", "u1")])
@@ -44,7 +45,7 @@ class Block:
 
     def __init__(self, docs: pa.Table):
         ordered = docs.sort_by([("place", "ascending"), ("text", "ascending")])
-        self.doc_ids = ordered["doc_id"]
+        self.row_keys = ordered.select(ROW_KEY)
         self.places = ordered["place"].to_numpy()
         self.data, self.bounds = vectors.flat_bytes(ordered["text"].combine_chunks())
 

@@ -13,14 +13,14 @@ def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: str | Column,
     having: Column | None = None,
     **figures: Column,
 ) -> DataFrame:
     """Add the aggregates `figures` over the rows with equal `keys`, as a window would.
 
     No task sees a whole group. The figures are aggregated on the map side first, and joined back on
-    the keys and a salt drawn from the column `spread_by`. They are repeated only for the salts that
+    the keys and a salt drawn from `spread_by`. They are repeated only for the salts that
     their group uses, so small groups cost nothing extra. Rows with a null key are dropped, and so
     are groups whose figures fail `having`.
     """

@@ -27,7 +27,7 @@ def _dropped_positions(
     shared = with_group_figures(
         store(_hashed_lines(docs, min_chars), "lines"),
         ["line_hash"],
-        spread_by="doc_id",
+        spread_by=F.struct(*ROW_KEY),
         having=F.col("n_documents") >= min_documents,
         n_documents=F.count_distinct(place()),
         first_place=F.min(place()),

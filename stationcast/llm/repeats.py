@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import vectors
-from stationcast.llm.documents import place, whole_text
+from stationcast.llm.documents import ROW_KEY, attach, place, row_key, whole_text
 from stationcast.llm.fragments import (
     FRAGMENTS,
     PARCELS,
@@ -35,17 +35,10 @@ from stationcast.llm.suffixes import REPEATS, index_fragments
 ROW_BYTES = 32
 
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-REMAINS = pa.schema(
-    {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(SPAN), "kept": pa.binary()}
-)
+KEYS = dict.fromkeys(ROW_KEY, pa.int64())
+REMAINS = pa.schema(KEYS | {"n_bytes": "int64", "removed": pa.list_(SPAN), "kept": "binary"})
 OCCURRENCES = pa.schema(
-    {
-        "repeat_id": pa.binary(),
-        "n_bytes": pa.int64(),
-        "first_doc_id": pa.int64(),
-        "doc_id": pa.int64(),
-        "start": pa.int64(),
-    }
+    {"repeat_id": "binary", "n_bytes": "int64", "first_doc_id": "int64", **KEYS, "start": "int64"}
 )
 
 
@@ -66,19 +59,6 @@ class RepeatSearch:
             raise ValueError("repeats must have at least 8 bytes")
 
 
-def _deal(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
-    """`docs` as bytes with the number of their `block`, and how many blocks there are."""
-    total = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
-    n_blocks = total // search.block_bytes + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-        F.col("doc_id").cast("long"),
-        place().alias("place"),
-        whole_text().cast("binary").alias("text"),
-    )
-    return dealt, n_blocks
-
-
 def _per_group(rows: DataFrame, key: str, work: Callable, schema: pa.Schema) -> DataFrame:
     """The tables that `work` makes of each value of `key` and its rows."""
     return rows.groupBy(key).applyInArrow(
@@ -144,7 +124,7 @@ def _list_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
     portions = [OCCURRENCES.empty_table()]
     for position, repeat in _occurrences(matches):
         row = block.row_at(position)
-        where = [block.doc_ids.take(row), position - block.bounds[row]]
+        where = [*block.row_keys.take(row).columns, position - block.bounds[row]]
         portions.append(pa.table([*(f.take(repeat) for f in figures), *where], schema=OCCURRENCES))
     return pa.concat_tables(portions)
 
@@ -166,7 +146,7 @@ def _cut_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
     span_bounds = np.searchsorted(starts, block.bounds)
     kept_bounds = block.bounds - vectors.bounds_of(ends - starts)[span_bounds]
     columns = [
-        block.doc_ids,
+        *block.row_keys.columns,
         np.diff(block.bounds),
         vectors.as_lists(spans, span_bounds),
         vectors.as_binary(block.data[~removed], kept_bounds),
@@ -174,6 +154,32 @@ def _cut_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
     return pa.table(columns, schema=REMAINS)
 
 
+def _search(
+    docs: DataFrame, search: RepeatSearch, answer: Callable, schema: pa.Schema
+) -> DataFrame:
+    """What `answer` makes of each block of `docs` and the repeats that occur in it."""
+    text = whole_text().cast("binary")
+    rows = docs.select(*row_key(), place().alias("place"), text.alias("text"))
+    weight = F.octet_length("text").cast("long") + ROW_BYTES
+    by_key = rows.groupBy(*ROW_KEY).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+    total, most_repeated = by_key.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    # Equal rows share a block. If that would swell one, they are answered once and joined back.
+    flooded = (most_repeated or 0) > search.block_bytes
+    if flooded:
+        rows = store(rows.distinct(), "different-rows")
+    n_blocks = (total or 0) // search.block_bytes + 1
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks)))
+
+    unwanted = [] if "repeat_id" in schema.names else ["repeat_ids"]
+    matches = store_result(
+        docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search).drop(*unwanted)
+    )
+    answers = _per_block(blocks, matches, answer, schema)
+    if flooded:
+        answers = attach(docs, answers, "inner").drop("document")
+    return answers.drop("row_hash")
+
+
 def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of the maximal repeats that documents with different ids share.
 
@@ -183,9 +189,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     which keeps the result linear in the corpus; the ends of a crowded repeat come window by window.
     Odd rows are treated as in `remove_repeats`, and a row without repeats has no occurrence.
     """
-    blocks, n_blocks = _deal(docs, search)
-    matches = store_result(docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search))
-    return _per_block(blocks, matches, _list_occurrences, OCCURRENCES)
+    return _search(docs, search, _list_occurrences, OCCURRENCES)
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -198,8 +202,4 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Null and empty texts have no bytes. Repeats within a document, or between rows of one id, stay.
     A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
-    blocks, n_blocks = _deal(docs, search)
-    matches = store_result(
-        docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search).drop("repeat_ids")
-    )
-    return _per_block(blocks, matches, _cut_occurrences, REMAINS)
+    return _search(docs, search, _cut_occurrences, REMAINS)

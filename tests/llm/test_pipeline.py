@@ -48,7 +48,7 @@ def test_every_stage_removes_its_own_kind_of_fault(spark, tmp_path, monkeypatch)
     assert all(docs.schema == seen[0].schema for docs in seen)
     kept = tuples(seen[-1].select(["doc_id", "text", "n_chars"]))
     assert kept[:2] == [(1, rows[0][1], len(rows[0][1])), (2, texts[2], len(texts[2]))]
-    assert [doc_id for doc_id, _, _ in kept[3:]] == [9005, 9007, 9020, 9021, None]
+    assert [doc_id for doc_id, _, _ in kept[3:]] == [9005, 9006, 9007, 9020, 9021, None]
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model_path())
     assert encoded == in_order((doc_id, library.encode(text)) for doc_id, text, _ in kept)
 

@@ -75,7 +75,7 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(text, min_bytes):
     ids=["one block", "crowded", "short repeats"],
 )
 def test_removal_matches_brute_force(spark, many_partitions, search):
-    rows = tangled_rows() + odd_rows()
+    rows = tangled_rows() + odd_rows() + [(None, prose(60, "original"))] * 70
     found = tuples(remove_repeats(documents(spark, rows), search))
     assert found == in_order(brute_force(rows, search.min_bytes))
 
