@@ -84,6 +84,16 @@ def describe_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return described.fillna(0, ["n_values", "n_null"])
 
 
+def describe_ranges(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Of `describe_features`, only the ranges. So few figures are cheaper as one wide aggregate."""
+
+    def extent(name: str) -> Column:
+        ends = F.min(name).alias("min_value"), F.max(name).alias("max_value")
+        return F.struct(F.lit(name).alias("feature"), *ends)
+
+    return summary_rows(rows, map(extent, inputs))
+
+
 def min_max(value: Column, fitted: Row) -> Column:
     """Maps the training range to [0, 1], unclipped. A constant input becomes 0.5."""
     if fitted.min_value == fitted.max_value:
@@ -103,15 +113,16 @@ def scale_inputs(
     test: DataFrame,
     scaling: Callable[[Column, Row], Column],
     inputs: Sequence[str] = MODEL_INPUTS,
+    describe: Callable[[DataFrame, Sequence[str]], DataFrame] = describe_features,
 ) -> DataFrame:
     """Both tables with `inputs` scaled by `min_max` or `standard`, as learned from `train` alone.
 
-    An input without any training value becomes null.
+    `describe` gives the figures that the scaling needs. An input without any training value becomes
+    null.
     """
-    unknown = F.lit(None).cast("double")
-    scaled = {
-        fitted.feature: scaling(F.col(fitted.feature), fitted) if fitted.n_values else unknown
-        for fitted in describe_features(train, inputs).collect()
+    scaled = dict.fromkeys(inputs, F.lit(None).cast("double")) | {
+        fitted.feature: scaling(F.col(fitted.feature), fitted)
+        for fitted in describe(train, inputs).where(F.isnotnull("min_value")).collect()
     }
     return stack_sides(train, test).withColumns(scaled)
 

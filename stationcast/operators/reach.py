@@ -19,7 +19,7 @@ def stretches_to_redo(stretches: DataFrame, order: str) -> DataFrame:
     """The stretches whose reports must be read again, and whether their results are `stale`.
 
     `stretches` has, for each station in question, all stretches with reports: their place in
-    `order`, whether they have `changed`, and `n_results`, at most as many as they have given.
+    `order`, whether they have `changed`, and the `n_results` that they have given before.
     """
     firm = ~F.col("changed") & (F.col("n_results") >= MIN_FIRM_RESULTS)
 

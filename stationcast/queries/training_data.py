@@ -91,7 +91,8 @@ def numeric_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows with every input scaled to its training range."""
     train, test = usable_sides(spark, data_dir)
-    return inputs.scale_inputs(train, test, inputs.min_max).select(*SCALED_COLUMNS)
+    scaled = inputs.scale_inputs(train, test, inputs.min_max, describe=inputs.describe_ranges)
+    return scaled.select(*SCALED_COLUMNS)
 
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

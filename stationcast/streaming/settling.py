@@ -47,7 +47,8 @@ class Derivation:
     Attributes:
         table: the name of the result table in `output`.
         prepare: turns raw reports with a station and `date_ts` into the readings that are kept.
-        derive: gives the results for some readings. More readings never take a result away.
+        derive: gives the results for some readings. One that it accepts must stay accepted when
+            more arrive.
     """
 
     output: str
