@@ -16,14 +16,13 @@ import pyarrow as pa
 
 from stationcast.llm import vectors
 from stationcast.llm.documents import ROW_KEY
+from stationcast.llm.parcels import look_up, pack, unpack
 
 # What a block reports of an anchor. `before` and `after` are hashes of its only neighbour, or 0.
 SIGHTING = np.dtype([("key", "<u4"), ("before", "<u8"), ("after", "<u4"), ("n_rows", "u1")])
 FINDING = np.dtype([("key", "<u4"), ("flags", "u1")])
 SHARED, SOLE_BEFORE, SOLE_AFTER, CROWDED = 1, 2, 4, 8
 
-# Records between a block and a part travel packed in one value, at a fraction of the cost of rows.
-PARCELS = pa.schema({"block": pa.int64(), "part": pa.int64(), "records": pa.binary()})
 FRAGMENTS = pa.schema(
     {
         "block": pa.int64(),
@@ -118,19 +117,6 @@ def _agreed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(least == np.maximum.reduceat(values, starts), least, 0)
 
 
-def _parcels(records: np.ndarray, block: np.ndarray | int, part: np.ndarray | int) -> pa.Table:
-    block, part = np.broadcast_arrays(block, part)
-    starts = np.flatnonzero(vectors.is_new(block) | vectors.is_new(part))
-    packed = vectors.as_binary(records, np.append(starts, len(records)))
-    return pa.table([block[starts], part[starts], packed], schema=PARCELS)
-
-
-def _unpacked(parcels: pa.Table, record: np.dtype, sender: str) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = vectors.flat_bytes(parcels["records"].combine_chunks())
-    senders = np.repeat(parcels[sender].to_numpy(), np.diff(bounds) // record.itemsize)
-    return data.view(record), senders
-
-
 def report_anchors(number: int, docs: pa.Table, min_bytes: int, n_parts: int) -> pa.Table:
     """The sightings of block `number`: one per different anchor, however often it occurs there."""
     anchors = find_anchors(Block(docs), min_bytes)
@@ -150,12 +136,12 @@ def report_anchors(number: int, docs: pa.Table, min_bytes: int, n_parts: int) ->
     sightings["before"] = _agreed(before[order], starts)
     sightings["after"] = _agreed(after[order], starts)
     sightings["n_rows"] = np.minimum(n_rows, 255)
-    return _parcels(sightings, number, keys[order[starts]] >> 32)
+    return pack(sightings, number, keys[order[starts]] >> 32)
 
 
 def take_census(part: int, parcels: pa.Table, crowd: int) -> pa.Table:
     """The findings on the anchors of one `part` that several rows hold, for their blocks."""
-    sightings, blocks = _unpacked(parcels, SIGHTING, "block")
+    sightings, blocks = unpack(parcels, SIGHTING, "block")
     order = np.argsort(sightings["key"])
     starts = np.flatnonzero(vectors.is_new(sightings["key"][order]))
     n_rows = np.add.reduceat(sightings["n_rows"][order], starts, dtype=np.int64)
@@ -169,15 +155,7 @@ def take_census(part: int, parcels: pa.Table, crowd: int) -> pa.Table:
     findings["key"] = sightings["key"]
     findings["flags"][order] = np.repeat(flags, np.diff(starts, append=len(order)))
     shared = findings["flags"] != 0
-    return _parcels(findings[shared], blocks[shared], part)
-
-
-def _flags_of(keys: np.ndarray, parcels: pa.Table) -> np.ndarray:
-    findings, parts = _unpacked(parcels, FINDING, "part")
-    known = parts << 32 | findings["key"]
-    order = np.argsort(known)
-    nearest = order.take(np.searchsorted(known[order], keys), mode="clip")
-    return np.where(known[nearest] == keys, findings["flags"][nearest], 0)
+    return pack(findings[shared], blocks[shared], part)
 
 
 def cut_fragments(
@@ -192,7 +170,8 @@ def cut_fragments(
         return FRAGMENTS.empty_table()
     block = Block(docs)
     anchors = find_anchors(block, min_bytes)
-    flags = _flags_of(anchors.keys(n_parts), parcels)
+    findings, parts = unpack(parcels, FINDING, "part")
+    flags = look_up(anchors.keys(n_parts), parts << 32 | findings["key"], findings["flags"])
     inseparable = (flags[:-1] & SOLE_AFTER != 0) & (flags[1:] & SOLE_BEFORE != 0)
     breaks = np.concatenate([[True], ~inseparable | (np.diff(anchors.row) != 0), [True]])
     heads, tails = (np.flatnonzero(side & (flags != 0)) for side in (breaks[:-1], breaks[1:]))

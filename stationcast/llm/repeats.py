@@ -16,18 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import vectors
 from stationcast.llm.documents import ROW_KEY, attach, place, row_key, whole_text
-from stationcast.llm.fragments import (
-    FRAGMENTS,
-    PARCELS,
-    Block,
-    cut_fragments,
-    report_anchors,
-    take_census,
-)
+from stationcast.llm.fragments import FRAGMENTS, Block, cut_fragments, report_anchors, take_census
+from stationcast.llm.parcels import PARCELS, per_block, per_group
 from stationcast.llm.storage import store, store_result
 from stationcast.llm.suffixes import REPEATS, index_fragments
 
@@ -59,27 +52,12 @@ class RepeatSearch:
             raise ValueError("repeats must have at least 8 bytes")
 
 
-def _per_group(rows: DataFrame, key: str, work: Callable, schema: pa.Schema) -> DataFrame:
-    """The tables that `work` makes of each value of `key` and its rows."""
-    return rows.groupBy(key).applyInArrow(
-        lambda keys, group: work(keys[0].as_py(), group), from_arrow_schema(schema)
-    )
-
-
-def _per_block(blocks: DataFrame, mail: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
-    """The tables that `work` makes of each block's number, documents and rows of `mail`."""
-    together = blocks.groupBy("block").cogroup(mail.groupBy("block"))
-    return together.applyInArrow(
-        lambda keys, docs, rows: work(keys[0].as_py(), docs, rows), from_arrow_schema(schema)
-    )
-
-
 def _matches(blocks: DataFrame, n_blocks: int, search: RepeatSearch) -> DataFrame:
     """Per block and fragment: where it `starts` there, and the maximal repeats within it."""
     sizes = {"min_bytes": search.min_bytes, "n_parts": n_blocks}
-    sightings = _per_group(blocks, "block", partial(report_anchors, **sizes), PARCELS)
-    census = _per_group(sightings, "part", partial(take_census, crowd=search.crowd), PARCELS)
-    cut = _per_block(blocks, store(census, "anchors"), partial(cut_fragments, **sizes), FRAGMENTS)
+    sightings = per_group(blocks, "block", partial(report_anchors, **sizes), PARCELS)
+    census = per_group(sightings, "part", partial(take_census, crowd=search.crowd), PARCELS)
+    cut = per_block(blocks, store(census, "anchors"), partial(cut_fragments, **sizes), FRAGMENTS)
 
     fragments = store(cut, "fragments").withColumn("fragment_id", F.unhex(F.md5("content")))
     different = fragments.groupBy("content", "bucket").agg(
@@ -91,7 +69,7 @@ def _matches(blocks: DataFrame, n_blocks: int, search: RepeatSearch) -> DataFram
             "bucket": F.pmod(F.coalesce("bucket", F.xxhash64("content")), F.lit(n_blocks)),
         }
     )
-    repeats = _per_group(
+    repeats = per_group(
         routed, "bucket", lambda _, rows: index_fragments(rows, search.min_bytes), REPEATS
     )
     occurrences = fragments.select("block", "fragment_id", "starts")
@@ -174,7 +152,7 @@ def _search(
     matches = store_result(
         docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search).drop(*unwanted)
     )
-    answers = _per_block(blocks, matches, answer, schema)
+    answers = per_block(blocks, matches, answer, schema)
     if flooded:
         answers = attach(docs, answers, "inner").drop("document")
     return answers.drop("row_hash")
