@@ -5,7 +5,7 @@ with a long common prefix stand together (Bawa, Condie and Ganesan, 2005). A set
 neighbours in its region, and regions go deeper where the tree is dense, so no set gets many pairs.
 
 Splitting a crowded region may separate two near copies. The sets of such regions are therefore also
-indexed by their rarest shingles, where two near copies are sure to meet (Xiao et al., 2008).
+indexed by their rarest shingles, where two near copies are sure to meet (see `rarity`).
 
 A set is a `node` with `n_shingles` and a `parity` bitmap. A pair has nodes `a` < `b`, and a lower
 bound of the `distance` between their sets.
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.groups import with_group_figures
 from stationcast.llm.minhash import LABEL_BYTES, PARITY_WORDS, Forest
+from stationcast.llm.rarity import index_rare_shingles
+from stationcast.llm.storage import store
 
 # The sets under one shingle are compared in tiles of about this many.
 TILE_SETS = 512
@@ -84,9 +86,13 @@ def _outline(*more: str) -> Column:
 
 
 def neighbour_pairs(planted: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The plausible pairs of sets that are neighbours in a region of some tree."""
+    """The plausible pairs of sets that are neighbours in a region of some tree.
+
+    In a crowd, which the index covers, only the next set counts: it has the longest common prefix.
+    """
     in_order = Window.partitionBy("tree", "region", "share").orderBy("path", "node")
-    following = F.collect_list("node").over(in_order.rowsBetween(1, forest.region_size - 1))
+    later = F.collect_list("node").over(in_order.rowsBetween(1, forest.region_size - 1))
+    following = F.when(F.col("crowded"), F.slice(later, 1, 1)).otherwise(later)
     entries = _regions(planted, forest).select(F.col("node").alias("a"), following.alias("nodes"))
     pairs = entries.select("a", F.explode("nodes").alias("b"))
     outlined = (
@@ -103,24 +109,10 @@ def _leaves_room(n_left: Column, size: Column, other_size: Column, forest: Fores
     return (100 + forest.min_percent) * n_left >= forest.min_percent * (size + other_size)
 
 
-def index_rare_shingles(crowded: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The `crowded` sets under each `shingle` that could be the rarest they share with a near copy.
-
-    `n_left` counts the set's shingles that are no rarer, and so bounds what such a pair shares.
-    """
-    counted = with_group_figures(
-        crowded.select("node", F.explode("shingles").alias("shingle")),
-        ["shingle"],
-        spread_by="node",
-        having=F.col("n_sets") > 1,
-        n_sets=F.count("*"),
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_sets"), "shingle")
-    ranked = counted.select("node", "shingle", F.row_number().over(commonest_first).alias("n_left"))
-    entries = ranked.join(sets.select("node", "n_shingles", "parity"), "node")
-    n_left = F.col("n_left").cast("long")
-    rare_enough = 100 * n_left >= forest.min_percent * F.col("n_shingles")
-    return entries.where(rare_enough).withColumn("n_left", n_left)
+def index_crowded(shingled: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The entries of `index_rare_shingles` for the sets that are crowded in some tree."""
+    entries = index_rare_shingles(shingled.where("crowded"), forest.min_percent)
+    return entries.join(sets.select("node", "n_shingles", "parity"), "node")
 
 
 def _typicality() -> Column:
@@ -152,9 +144,8 @@ def crossing_pairs(index: DataFrame, forest: Forest) -> DataFrame:
         least_size=F.min("n_shingles"),
         n_tiles=F.ceil(F.count("*") / TILE_SETS),
     )
-    hopeful = disputed.where(
-        _leaves_room(F.col("n_left"), F.col("n_shingles"), F.col("least_size"), forest)
-    )
+    may_link = _leaves_room(F.col("n_left"), F.col("n_shingles"), F.col("least_size"), forest)
+    hopeful = store(disputed.where(may_link), "disputed")
     entry = _outline("component", "n_left")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     outsiders = hopeful.where(F.col("component") != F.col("main"))

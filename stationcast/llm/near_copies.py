@@ -81,8 +81,7 @@ def _connect(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     paired = neighbours.select(F.explode(F.array("a", "b")), F.lit(False))
     involved = planted.where("crowded").select("node", "crowded").union(paired)
     shingled, n_involved = store_counted(_with_shingles(docs, sets, involved, forest), "shingles")
-    crowded = shingled.where("crowded")
-    index = store(candidates.index_rare_shingles(crowded, sets, forest), "rare-shingles")
+    index = store(candidates.index_crowded(shingled, sets, forest), "rare-shingles")
 
     tried = _first_tries(neighbours.union(candidates.hub_pairs(index, forest)))
     labels = connected_components(_confirmed(tried, shingled, forest))

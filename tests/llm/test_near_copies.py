@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from stationcast.llm import candidates, queries
+from stationcast.llm import candidates, queries, rarity
 from stationcast.llm.components import connected_components
 from stationcast.llm.minhash import Forest
 from stationcast.llm.near_copies import drop_near_copies, group_near_copies
@@ -63,6 +63,7 @@ def hard_rows():
 )
 def test_groups_match_brute_force(spark, monkeypatch, forest):
     monkeypatch.setattr(candidates, "TILE_SETS", 10)
+    monkeypatch.setattr(rarity, "BLOCK_SHINGLES", 5000)
     rows = hard_rows() + odd_rows()
     expected = brute_force(rows, forest.shingle_words, forest.min_percent)
     assert tuples(group_near_copies(documents(spark, rows), forest)) == in_order(expected)
