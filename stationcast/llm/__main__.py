@@ -11,7 +11,7 @@ from stationcast.llm.derivatives import build_derivatives
 from stationcast.llm.flow import even_capacities
 from stationcast.llm.lines import drop_shared_lines
 from stationcast.llm.near_copies import drop_near_copies, group_near_copies
-from stationcast.llm.personal_data import find_personal_data
+from stationcast.llm.personal_data import find_personal_data, mask_personal_data
 from stationcast.llm.quality import drop_low_quality, judge_quality
 from stationcast.llm.repeats import find_repeats, remove_repeats
 from stationcast.llm.sharding import open_layout, reshard
@@ -32,6 +32,7 @@ TABLE_JOBS: dict[str, Callable] = {
     "find-overlaps": find_overlaps,
     "drop-contaminated": drop_contaminated,
     "find-personal-data": find_personal_data,
+    "mask-personal-data": mask_personal_data,
     "encode": encode_documents,
     "decode": decode_documents,
 }

@@ -4,6 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. An
 looks like an identifier is a candidate. The words around each mention form patterns such as
 `call _` or `_ for help`, and patterns and instances form a graph. Trust then flows in turns: a
 pattern is as good as the instances that it finds, and an instance as good as its best pattern.
+
+Credentials have no format and seldom stand where addresses do, so no trust would reach them. The
+candidates that follow a cue such as `password:` therefore start out trusted too.
 """
 
 import hashlib
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.documents import valid_text
+from stationcast.llm.documents import ROW_KEY, attach, row_key, valid_text
 from stationcast.llm.storage import store, store_counted
 from stationcast.llm.vectors import Batches, text_slices
 
@@ -40,6 +43,10 @@ IMPERSONAL = re.compile(r"v?\d+(\.\d+)+|\d{1,4}([-/])\d\d?\2\d{1,4}|\d{4}-\d{4}|
 CONTEXT_CHARS = 48
 CONTEXT_TOKEN = re.compile(r"[^\W\d]+|[=:#]")
 
+# Words that announce a credential or a personal number, as in `password: ...` or `api_key = ...`.
+CUE_WORDS = "access_token account api_key apikey iban passport passwd password secret ssn token"
+CUES = tuple(f"{word} {mark} _" for word in CUE_WORDS.split() for mark in "=:")
+
 MENTION = pa.struct(
     {
         "start": pa.int32(),
@@ -49,7 +56,7 @@ MENTION = pa.struct(
         "patterns": pa.list_(pa.string()),
     }
 )
-MENTIONS = pa.schema({"doc_id": pa.int64(), "mentions": pa.list_(MENTION)})
+MENTIONS = pa.schema(dict.fromkeys(ROW_KEY, pa.int64()) | {"mentions": pa.list_(MENTION)})
 
 Span = tuple[int, int, str]
 
@@ -62,12 +69,15 @@ class Bootstrap:
     instances it finds, divided by their number plus `prior`, and must reach `min_confidence`. An
     instance keeps the trust that it was admitted with, so a pattern can't talk up its own finds,
     and trust fades with every step away from the seeds, of which there are at most `max_steps`.
+    The instances of the patterns in `cues` have `cue_confidence` before the first step.
     """
 
     min_support: int = 3
     prior: float = 1.0
     min_confidence: float = 0.5
     max_steps: int = 4
+    cues: tuple[str, ...] = CUES
+    cue_confidence: float = 0.9
 
 
 def _emails(text: str) -> Iterator[re.Match]:
@@ -136,14 +146,14 @@ def _find_mentions(batches: Batches) -> Batches:
             seeds = seed_spans(text)
             spans = [*seeds, *_candidate_spans(text, seeds)]
             mentions.append([_mention(text, span) for span in spans])
-        yield pa.record_batch([batch["doc_id"], mentions], schema=MENTIONS)
+        yield pa.record_batch([*batch.select(ROW_KEY).columns, mentions], schema=MENTIONS)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Per document, a `row_no` and its `mentions` of seeds and candidates."""
+    """Per document, its `ROW_KEY`, a `row_no` and its `mentions` of seeds and candidates."""
     # Every mention has a digit or an @, so other texts needn't leave the JVM.
     text = F.when(F.col("text").rlike("[0-9@]"), valid_text()).otherwise("")
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    texts = docs.select(*row_key(), text.alias("text"))
     found = texts.mapInArrow(_find_mentions, from_arrow_schema(MENTIONS))
     return store(found.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
 
@@ -154,8 +164,10 @@ def spread_trust(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFra
     `edges` has each pair of a `pattern` and an `instance` once, and `is_seed`. Both sides of every
     join are stored tables, so Spark can split the edges of a very common pattern or instance.
     """
-    trusted = edges.select("instance", F.lit(0.0).alias("confidence"), "pattern").limit(0)
     candidates = edges.where(~F.col("is_seed"))
+    cued = candidates.where(F.col("pattern").isin(*settings.cues)).groupBy("instance")
+    given = F.lit(float(settings.cue_confidence)).alias("confidence")
+    trusted = store(cued.agg(given, F.min("pattern").alias("pattern")), "cued-instances")
     trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
     # Decimals add up to the same sum in any order.
     total = F.sum(trust.cast("decimal(7, 6)")).cast("double")
@@ -190,17 +202,8 @@ def _span(mention: Column, confidence: Column, pattern: Column) -> Column:
     )
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """Per row of `docs`, `doc_id` and its `spans` of personal data, by start and then by kind.
-
-    A span has `start` and `end` (code points, end exclusive), `kind`, `confidence` and `pattern`.
-    Seeds are always reported, with confidence 1, and those of different kinds may overlap. A
-    discovered value has the kind `identifier` and is reported wherever it stands, also outside the
-    pattern that revealed it. Values count once per pattern, so copies of a text add no evidence.
-
-    Null and empty texts have no spans. Repeated rows each get a row, null ids are passed on, other
-    columns are ignored, and no rows give no rows.
-    """
+def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+    """Per row of `docs`, its `ROW_KEY` and its `spans`."""
     by_document = _mentions(docs)
     mention = F.col("mention")
     mentions = by_document.select("row_no", F.explode("mentions").alias("mention")).withColumns(
@@ -220,4 +223,47 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     )
     ordered = F.sort_array(F.concat(seeds, F.coalesce("discovered", F.array())))
     spans = F.transform(ordered, lambda span: span.dropFields("rank"))
-    return by_document.join(discovered, "row_no", "left").select("doc_id", spans.alias("spans"))
+    return by_document.join(discovered, "row_no", "left").select(*ROW_KEY, spans.alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+    """Per row of `docs`, `doc_id` and its `spans` of personal data, by start and then by kind.
+
+    A span has `start` and `end` (code points, end exclusive), `kind`, `confidence` and `pattern`.
+    Seeds are always reported, with confidence 1, and those of different kinds may overlap. A
+    discovered value has the kind `identifier` and is reported wherever it stands, also outside the
+    pattern that revealed it. Values count once per pattern, so copies of a text add no evidence.
+
+    Null and empty texts have no spans. Repeated rows each get a row, null ids are passed on, other
+    columns are ignored, and no rows give no rows.
+    """
+    return _spans(docs, settings).drop("row_hash")
+
+
+def _masked(text: str, spans: list[dict]) -> str:
+    parts, reached = [], 0
+    for span in spans:
+        if span["start"] >= reached:
+            parts += [text[reached : span["start"]], f"<{span['kind']}>"]
+        reached = max(reached, span["end"])
+    return "".join([*parts, text[reached:]])
+
+
+def _mask_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = zip(texts, spans, strict=True)
+    masked = (_masked(text.as_py(), own.as_py()) if own.is_valid else None for text, own in rows)
+    return pa.array(masked, pa.string())
+
+
+def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+    """`docs` with every span of `find_personal_data` replaced by its kind, like `<email>`.
+
+    Spans that overlap become one mark, named after the first. Texts without spans, null and empty
+    ones too, stay as they are. Every row is returned, with its other columns unchanged; an empty
+    table stays empty.
+    """
+    found = _spans(docs, settings).where(F.size("spans") > 0).dropDuplicates(list(ROW_KEY))
+    affected = F.when(F.isnotnull("spans"), F.make_valid_utf8("document.text"))
+    text = F.coalesce(F.arrow_udf(_mask_texts, "string")(affected, "spans"), "document.text")
+    masked = F.col("document").withField("text", text).alias("document")
+    return attach(docs, store(found, "spans"), "left").select(masked).select("document.*")

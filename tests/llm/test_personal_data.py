@@ -10,8 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm import queries
-from stationcast.llm.personal_data import Bootstrap, find_personal_data, seed_spans
+from stationcast.llm.personal_data import (
+    Bootstrap,
+    find_personal_data,
+    mask_personal_data,
+    seed_spans,
+)
 from tests.llm.corpus import documents, in_order, odd_rows, tuples
+from tests.support.compare import assert_same_rows
 
 
 def digits(value):
@@ -74,6 +80,28 @@ def test_trust_spreads_from_seeds_over_patterns_step_by_step(spark):
     assert values_found(spark, texts) == first_step | {("secret99key", 38), ("secret99key", 39)}
 
 
+def test_cued_values_teach_patterns_that_no_format_stands_in(spark):
+    texts = [f'API_KEY = "made{n}up0key"' for n in range(5)]
+    texts += [f"bearer made{n}up0key" for n in range(5)] + ["bearer unseen77key"]
+    texts += [f"part number AB-{n}00-XYZ sold" for n in range(12)]
+    cued = {(f"made{n}up0key", at + n) for n in range(5) for at in (0, 5)}
+    assert values_found(spark, texts) == cued | {("unseen77key", 10)}
+    assert values_found(spark, texts, Bootstrap(cues=())) == set()
+
+
+def test_masking_replaces_each_span_and_leaves_all_else(spark):
+    cases = [
+        (0, "password: made1up2", "password: <identifier>"),
+        (1, "🙂 a@b.test, +1 555 010 0199.", "🙂 <email>, <phone>."),
+        (1, "10.0.0.1@mail.test é", "<email> é"),
+        *[(None, "10.0.0.1", "<ip>")] * 2,
+        (2, "é a@b.test " * 20_000, "é <email> " * 20_000),
+    ]
+    before, after = ([(case[0], case[side]) for case in cases] for side in (1, 2))
+    masked = mask_personal_data(documents(spark, odd_rows() + before))
+    assert_same_rows(masked, documents(spark, odd_rows() + after))
+
+
 def test_copies_of_one_seed_are_no_evidence(spark, many_partitions):
     texts = ["write to one@mail.test now"] * 300 + ["write to room1234b now"]
     assert values_found(spark, texts) == set()
@@ -89,6 +117,7 @@ def test_odd_rows_each_get_their_spans_in_code_points(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
+    assert mask_personal_data(documents(spark, [])).count() == 0
 
 
 def test_the_report_counts_and_lists_every_seed(spark, medium_dir, supplied_rows):
