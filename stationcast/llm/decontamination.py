@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import vectors
 from stationcast.llm.documents import ROW_KEY, attach, row_key, valid_text, without
+from stationcast.llm.groups import join_salted
 from stationcast.llm.storage import store, store_counted
 from stationcast.llm.vectors import Batches
 
@@ -33,6 +34,9 @@ CONTEXT_WORDS = WORDS_BEFORE + WINDOW_WORDS
 
 SEED_FIELDS = "seed long, position int, n_words int, context array<long>"
 
+# A seed with its context takes about 250 bytes, so this many are some 50 MB.
+MAX_BROADCAST_SEEDS = 200_000
+
 # The Bloom filter over the benchmark's seeds takes a byte per cell, so at most 64 MB.
 CELLS_PER_SEED = 64
 MAX_FILTER_BITS = 26
@@ -98,7 +102,11 @@ def _in_filter(shared_filter: Broadcast, seeds: np.ndarray) -> np.ndarray:
 
 
 def _seed_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The pairs of a document's seed and an `item`'s seed that have the same hash."""
+    """The pairs of a document's seed and an `item`'s seed that have the same hash.
+
+    A passage that very many documents quote never gathers in one task: the seeds of a small
+    benchmark are broadcast, and those of a larger one are joined on a salt.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     hashed = items.mapInArrow(partial(_seeds, choose=_everywhere), f"item_id long, {SEED_FIELDS}")
     item_seeds, n_seeds = store_counted(hashed, "benchmark-seeds")
@@ -108,7 +116,11 @@ def _seed_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         f"doc_id long, row_hash long, {SEED_FIELDS}",
     )
     item = F.struct("position", "n_words", "context").alias("item")
-    return doc_seeds.join(item_seeds.select("seed", "item_id", item), "seed")
+    partners = item_seeds.select("seed", "item_id", item)
+    if n_seeds <= MAX_BROADCAST_SEEDS:
+        return doc_seeds.join(F.broadcast(partners), "seed")
+    spot = F.struct(*ROW_KEY, "position")
+    return join_salted(store(doc_seeds, "document-seeds"), partners, "seed", spread_by=spot)
 
 
 def _matching_windows(hits: DataFrame, max_substitutions: int) -> DataFrame:

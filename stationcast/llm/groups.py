@@ -1,4 +1,4 @@
-"""Giving rows the figures of their group, when one group may hold much of the table."""
+"""Giving rows the figures or the partners of their group, when one group may hold much of the table."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,23 @@ from pyspark.sql import functions as F
 SALTS = 4096
 
 
+def _salted(rows: DataFrame, spread_by: str | Column) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+
+
+def join_salted(
+    rows: DataFrame, partners: DataFrame, key: str, *, spread_by: str | Column
+) -> DataFrame:
+    """The inner join on `key`, with the `rows` of one key spread over tasks by `spread_by`.
+
+    `partners` are repeated only for the salts that their key uses, so never more often than the
+    result holds them. `rows` are read twice, and should be a stored table.
+    """
+    salted = _salted(rows, spread_by)
+    repeated = partners.join(salted.select(key, "salt").distinct(), key)
+    return salted.join(repeated, [key, "salt"]).drop("salt")
+
+
 def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],
@@ -24,7 +41,7 @@ def with_group_figures(
     their group uses, so small groups cost nothing extra. Rows with a null key are dropped, and so
     are groups whose figures fail `having`.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = _salted(rows, spread_by)
     named = [figure.alias(name) for name, figure in figures.items()]
     groups = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"), *named)
     if having is not None:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stationcast.llm import decontamination, queries
 from stationcast.llm.decontamination import (
@@ -53,8 +54,11 @@ def test_some_mask_avoids_any_three_substitutions():
         assert any(placement.isdisjoint(replaced) for placement in placements)
 
 
-@pytest.mark.parametrize(("allowed", "filter_bits"), [(3, 26), (1, 6)])
-def test_overlaps_match_brute_force(spark, monkeypatch, allowed, filter_bits):
+@pytest.mark.parametrize(
+    ("allowed", "filter_bits", "broadcast_seeds"), [(3, 26, 10_000), (1, 6, 10_000), (3, 6, 0)]
+)
+def test_overlaps_match_brute_force(spark, monkeypatch, allowed, filter_bits, broadcast_seeds):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_seeds)
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     rng = random.Random(allowed)
     items = list(enumerate(prose(n, f"item{n}") for n in (6, 7, 12, 13, 14, 30, 70)))
@@ -75,6 +79,18 @@ def test_overlaps_match_brute_force(spark, monkeypatch, allowed, filter_bits):
     assert tuples(found, *OVERLAP) == in_order(expected)
 
 
+def test_a_much_quoted_seed_of_a_large_benchmark_is_spread_over_tasks(
+    spark, monkeypatch, configure, many_partitions
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    item = prose(7, "quoted")
+    docs = documents(spark, [(doc_id, item) for doc_id in range(800)])
+    hits = decontamination._seed_hits(docs, benchmark(spark, [(1, item)]))
+    by_task = [n_hits for _, n_hits in hits.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 800 and max(by_task) < 200
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_answered(spark):
     item = "Où est la gare du nord et quand part le dernier train pour Lille"
     disguised = "«OÙ» est la gare—du nord,\net quand… part le DERNIER train (pour Lille)?"
