@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import vectors
 from stationcast.llm.documents import ROW_KEY, attach, place, row_key, whole_text
+from stationcast.llm.extension import extend_groups
 from stationcast.llm.fragments import FRAGMENTS, Block, cut_fragments, report_anchors, take_census
 from stationcast.llm.parcels import PARCELS, per_block, per_group
 from stationcast.llm.storage import store, store_result
@@ -132,6 +133,10 @@ def _cut_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
     return pa.table(columns, schema=REMAINS)
 
 
+def _for_each_row(docs: DataFrame, answers: DataFrame) -> DataFrame:
+    return attach(docs, answers, "inner").drop("document")
+
+
 def _search(
     docs: DataFrame, search: RepeatSearch, answer: Callable, schema: pa.Schema
 ) -> DataFrame:
@@ -153,21 +158,27 @@ def _search(
         docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search).drop(*unwanted)
     )
     answers = per_block(blocks, matches, answer, schema)
-    if flooded:
-        answers = attach(docs, answers, "inner").drop("document")
-    return answers.drop("row_hash")
+    return _for_each_row(docs, answers) if flooded else answers
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of the maximal repeats that documents with different ids share.
 
     A row has the `repeat_id`, `n_bytes` and `first_doc_id` of its group, and its own `doc_id` and
-    `start` in UTF-8 bytes. A group holds all occurrences of its bytes in the corpus. Where further
-    occurrences join or leave a repeat midway, it comes as overlapping groups, one per stretch,
-    which keeps the result linear in the corpus; the ends of a crowded repeat come window by window.
+    `start` in UTF-8 bytes. A group holds all occurrences of its bytes in the corpus, and they
+    differ, or a text ends, both before and after it. A part that further documents hold is a group
+    nested in the longer one. Every shared string of `min_bytes` lies in a group with exactly its
+    occurrences. A repeat that is only the overlap of such groups' members may be left out, as near
+    copies have quadratically many of those.
+
     Odd rows are treated as in `remove_repeats`, and a row without repeats has no occurrence.
     """
-    return _search(docs, search, _list_occurrences, OCCURRENCES)
+
+    def whole_groups() -> DataFrame:
+        return extend_groups(docs, _search(docs, search, _list_occurrences, OCCURRENCES))
+
+    groups = store_result(docs.sparkSession, "repeat-groups", whole_groups)
+    return _for_each_row(docs, groups).drop("row_hash")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -180,4 +191,4 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Null and empty texts have no bytes. Repeats within a document, or between rows of one id, stay.
     A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
-    return _search(docs, search, _cut_occurrences, REMAINS)
+    return _search(docs, search, _cut_occurrences, REMAINS).drop("row_hash")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -44,6 +45,27 @@ def tangled_rows():
     return list(enumerate(texts, -5))
 
 
+def bytes_at(texts, members, offset):
+    """The different bytes that lie `offset` from the members. Each end of a text is its own."""
+    return {
+        texts[doc_id][start + offset] if 0 <= start + offset < len(texts[doc_id]) else (doc_id,)
+        for doc_id, start in members
+    }
+
+
+def grown_windows(texts, width):
+    """Length and members of each shared window, once it is as long as its occurrences allow."""
+    windows = defaultdict(list)
+    for doc_id, data in texts.items():
+        for at in range(len(data) - width + 1):
+            windows[data[at : at + width]].append((doc_id, at))
+    for members in windows.values():
+        if members[0][0] != members[-1][0]:
+            before = next(n for n in count() if len(bytes_at(texts, members, -1 - n)) > 1)
+            after = next(n for n in count(width) if len(bytes_at(texts, members, n)) > 1)
+            yield before + after, tuple((doc_id, at - before) for doc_id, at in members)
+
+
 def groups_of(occurrences):
     groups = defaultdict(list)
     for repeat_id, n_bytes, first_doc_id, doc_id, start in tuples(occurrences):
@@ -88,7 +110,18 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert groups_of(find_repeats(documents(spark, rows))) == [(n_bytes, 1, members)]
 
 
-def test_every_group_lists_all_places_of_its_bytes(spark):
+def test_a_quoted_part_is_nested_in_the_whole_passage_and_odd_rows_are_answered(spark):
+    opening, quote, closing = (prose(300, part) for part in ("opening", "quote", "closing"))
+    passage = f"{opening}<{quote}>{closing}"
+    rows = [(1, f"A{passage}"), *[(2, f"{passage}B")] * 2, (3, quote), (4, ""), (None, None)]
+    at = len(opening.encode()) + 1
+    assert groups_of(find_repeats(documents(spark, rows))) == [
+        (len(quote.encode()), 1, [(1, at + 1), (2, at), (2, at), (3, 0)]),
+        (len(passage.encode()), 1, [(1, 1), (2, 0), (2, 0)]),
+    ]
+
+
+def test_every_group_is_maximal_and_lists_all_places_of_its_bytes(spark):
     texts = {doc_id: text.encode() for doc_id, text in tangled_rows()}
     search = RepeatSearch(block_bytes=20_000, crowd=40)
     groups = groups_of(find_repeats(documents(spark, tangled_rows()), search))
@@ -99,11 +132,15 @@ def test_every_group_lists_all_places_of_its_bytes(spark):
         holders = [(at, text) for at, text in texts.items() if repeat in text]
         assert members == [(at, m.start()) for at, text in holders for m in anywhere.finditer(text)]
         assert n_bytes >= 50 and first_doc_id == doc_id < members[-1][0]
+        assert all(len(bytes_at(texts, members, offset)) > 1 for offset in (-1, n_bytes))
+    different = {(n_bytes, tuple(members)) for n_bytes, _, members in groups}
+    assert len(different) == len(groups) and different >= set(grown_windows(texts, 50))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_any_window_lose_nothing(spark, rows):
     assert tuples(remove_repeats(documents(spark, rows))) == in_order(brute_force(rows, 50))
+    assert find_repeats(documents(spark, rows)).count() == 0
 
 
 def test_the_report_matches_brute_force(spark, medium_dir, supplied_rows):
