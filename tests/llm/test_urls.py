@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationcast.llm import queries, queries_sql, urls
-from stationcast.llm.urls import ALLOW, BLOCK, ModelSettings, Rule, judge_urls
+from stationcast.llm.urls import ALLOW, BLOCK, ModelSettings, Rule, drop_blocked_urls, judge_urls
 from stationcast.sources.tables import small_table
 from tests.llm.corpus import in_order, tuples, with_clashes, words
 from tests.support.compare import assert_same_rows, run_sql
@@ -17,6 +18,14 @@ def pages(spark, rows):
     return with_clashes(small_table(spark, rows, "page_id long, url string"))
 
 
+def url(page_id, ending):
+    """A made-up address. Those of odd ids read like spam."""
+    rng = random.Random(page_id)
+    spam = rng.choices(["casino", "bets", "777", "pills", "free", "xxx"], k=3)
+    first, second, third = spam if page_id % 2 else words(3, page_id)
+    return f"http://{first}-{second}.{ending}/{third}"
+
+
 def test_odd_urls_are_split_and_the_longest_rule_wins(spark):
     long_path = "/de/" + "x" * 20_000
     cases = [
@@ -40,13 +49,6 @@ def test_odd_urls_are_split_and_the_longest_rule_wins(spark):
 
 
 def test_hosts_that_no_rule_covers_are_judged_by_their_spelling(spark):
-    # Made-up addresses: the odd ids read like spam.
-    def url(page_id, ending):
-        rng = random.Random(page_id)
-        spam = rng.choices(["casino", "bets", "777", "pills", "free", "xxx"], k=3)
-        first, second, third = spam if page_id % 2 else words(3, page_id)
-        return f"http://{first}-{second}.{ending}/{third}"
-
     rows = [(at, url(at, "invalid" if at % 2 else "test")) for at in range(600)]
     rows += [(at, url(at, "example")) for at in range(600, 800)]
     judged = judge_urls(pages(spark, rows), [Rule(ALLOW, "test", "/"), Rule(BLOCK, "invalid", "/")])
@@ -55,6 +57,38 @@ def test_hosts_that_no_rule_covers_are_judged_by_their_spelling(spark):
     assert sum((verdict == BLOCK) == page_id % 2 for page_id, verdict in unruled) >= 196
 
 
+def test_labels_alone_train_a_filter_that_keeps_whole_rows(spark):
+    labels = [(url(at, "test"), BLOCK if at % 2 else ALLOW) for at in range(600)]
+    labels += [(None, ALLOW), (url(1, "test"), None), (url(2, "test"), "unsure")]
+    labelled = small_table(spark, labels, "url string, verdict string")
+    rows = [(at, url(at, "test")) for at in range(600, 620)] * 2 + [(None, None)]
+    kept = drop_blocked_urls(pages(spark, rows), labelled=labelled)
+    assert_same_rows(kept, pages(spark, rows[::2]))
+
+
+def test_a_url_that_is_no_utf8_is_scored(spark):
+    # The last URL is corrupted on purpose.
+    rows = [(1, b"http://aa.org/aa"), (2, b"http://bb.com/de/bb"), (3, b"http://a.org/\xff\xc3")]
+    raw = small_table(spark, rows, "page_id long, url binary")
+    judged = judge_urls(raw.withColumn("url", raw["url"].cast("string")), queries.URL_RULES)
+    scored = judged.where("score IS NOT NULL")
+    assert tuples(scored, "page_id", "verdict") == [(1, ALLOW), (2, BLOCK), (3, ALLOW)]
+
+
+def test_grams_are_counted_by_code_point_however_long_the_address(spark):
+    addresses = ["", "a\n🙂é🙂", "é/" * 500_000]
+    padded = [urls.START * 2 + address + urls.END for address in addresses]
+    expected = Counter(text[at : at + 3] for text in padded for at in range(len(text) - 2))
+    examples = small_table(spark, zip(addresses), "address string")
+    assert dict(tuples(urls.count_grams(examples, 2))) == expected
+
+
+def test_a_rare_verdict_is_pruned_by_its_own_size(spark):
+    rows = [(ALLOW, "aa", 10**12), (BLOCK, "bb", 4)]
+    grams = small_table(spark, rows, "verdict string, gram string, count long")
+    assert urls.fit_models(grams, ModelSettings(order=1))[BLOCK]["b"] == ({"b": 0.5}, 0.5)
+
+
 @pytest.mark.parametrize("max_grams", [100_000, 12])
 def test_every_context_spreads_all_of_its_probability_even_when_pruned(spark, max_grams):
     rows = [(ALLOW, address) for address in ("abab", "abb", "baab", "a", "bbba")] * 2
