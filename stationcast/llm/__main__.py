@@ -2,7 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +19,7 @@ from stationcast.llm.quality import drop_low_quality, judge_quality
 from stationcast.llm.repeats import find_repeats, remove_repeats
 from stationcast.llm.sharding import open_layout, reshard
 from stationcast.llm.tokenizing import decode_documents, encode_documents
-from stationcast.llm.urls import Rule, judge_urls
+from stationcast.llm.urls import Rule, drop_blocked_urls, judge_urls
 from stationcast.session import build_session
 
 # These read the Parquet table `--source` and write their result to `--output`.
@@ -24,6 +27,7 @@ TABLE_JOBS: dict[str, Callable] = {
     "judge-quality": judge_quality,
     "drop-low-quality": drop_low_quality,
     "judge-urls": judge_urls,
+    "drop-blocked-urls": drop_blocked_urls,
     "drop-shared-lines": drop_shared_lines,
     "find-repeats": find_repeats,
     "remove-repeats": remove_repeats,
@@ -46,27 +50,56 @@ def reshard_evenly(spark: SparkSession, source: str, output: str, n_shards: int)
 
 FOLDER_JOBS: dict[str, Callable] = {"derive": build_derivatives, "reshard": reshard_evenly}
 
-# A job gets the options that are named like its parameters.
+# A job gets the options that are named like its parameters, unless those hold its settings.
 OPTIONS: dict[str, dict] = {
     "source": {"help": "location of the input"},
     "output": {"help": "a location that doesn't exist yet"},
     "benchmark": {"help": "location of the table of benchmark items"},
+    "labelled": {"help": "location of a table of url and verdict (allow or block) to learn from"},
     "model_path": {"help": "a SentencePiece model file on this machine"},
     "n_shards": {"type": int, "help": "number of shards to end up with"},
     "rules": {"type": Rule.parse, "nargs": "+", "help": "rules such as block:example.org/ads/"},
 }
+TABLE_OPTIONS = ("benchmark", "labelled")
+
+
+def default_settings(job: Callable) -> dict[str, Any]:
+    """What can be tuned: the fields of the job's settings object, or else its numbers and flags."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    numbers = {name: value for name, value in defaults.items() if isinstance(value, int | float)}
+    return next(map(asdict, filter(is_dataclass, defaults.values())), numbers)
+
+
+def _tuned(job: Callable, settings: Mapping[str, Any]) -> dict[str, Any]:
+    """The arguments that give `job` these `settings`."""
+    if unknown := settings.keys() - default_settings(job).keys():
+        raise ValueError(f"the job has no setting {', '.join(sorted(unknown))}")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(parameter.default):
+            return {name: replace(parameter.default, **settings)}
+    return dict(settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser, with one sub-command per job."""
+    """The parser, with one sub-command per job. Options that are left out keep their defaults."""
     parser = argparse.ArgumentParser(prog="python -m stationcast.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in (TABLE_JOBS | FOLDER_JOBS).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for option, settings in OPTIONS.items():
-            if option in ("source", "output", *inspect.signature(job).parameters):
-                command.add_argument(f"--{option.replace('_', '-')}", required=True, **settings)
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
+        )
+        options = {"source": True, "output": True} | {
+            option: parameter.default is parameter.empty
+            for option, parameter in inspect.signature(job).parameters.items()
+            if option in OPTIONS and not is_dataclass(parameter.default)
+        }
+        for option, required in options.items():
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, required=required, **OPTIONS[option])
+        if defaults := default_settings(job):
+            usage = f"JSON that changes some of {json.dumps(defaults)}"
+            command.add_argument("--settings", type=json.loads, help=usage)
     return parser
 
 
@@ -75,8 +108,8 @@ def run(spark: SparkSession, job: str, source: str, output: str, **options) -> N
     if job in FOLDER_JOBS:
         FOLDER_JOBS[job](spark, source, output, **options)
         return
-    if "benchmark" in options:
-        options["benchmark"] = spark.read.parquet(options["benchmark"])
+    options |= _tuned(TABLE_JOBS[job], options.pop("settings", {}))
+    options |= {name: spark.read.parquet(options[name]) for name in options.keys() & TABLE_OPTIONS}
     TABLE_JOBS[job](spark.read.parquet(source), **options).write.parquet(output)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.sources.tables import small_table
 
 SYLLABLES = "ka lo mi ne su ta ri ven dor qua é ßa".split()
-DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
+DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 # Extra columns that are named like those the operators work with.
 CLASHING = (

@@ -4,7 +4,7 @@ import pytest
 
 from stationcast.llm.__main__ import FOLDER_JOBS, TABLE_JOBS, build_parser, run
 from stationcast.llm.urls import BLOCK, Rule
-from tests.llm.corpus import prose, tuples
+from tests.llm.corpus import DOCUMENT_SCHEMA, prose, tuples
 from tests.support.tables import write_parquet
 
 
@@ -29,3 +29,23 @@ def test_a_job_reads_its_tables_and_writes_its_result(spark, tmp_path):
     line = f"drop-contaminated --source {docs} --benchmark {items} --output {tmp_path}/clean"
     run(spark, **vars(build_parser().parse_args(line.split())))
     assert tuples(spark.read.parquet(f"{tmp_path}/clean")) == rows[1:]
+
+
+@pytest.mark.parametrize(
+    ("job", "settings", "texts"),
+    [
+        ("drop-low-quality", '{"min_words": 3}', ["a\nb c"]),
+        ("drop-shared-lines", '{"min_chars": 1, "keep_first": false}', ["b c", "d"]),
+    ],
+)
+def test_settings_reach_the_operator(spark, tmp_path, job, settings, texts):
+    rows = [(1, "a\nb c", "en", "web"), (2, "a\nd", "en", "web")]
+    docs = write_parquet(tmp_path / "docs", DOCUMENT_SCHEMA, rows)
+    line = f"{job} --source {docs} --output {tmp_path}/kept --settings"
+    run(spark, **vars(build_parser().parse_args([*line.split(), settings])))
+    assert tuples(spark.read.parquet(f"{tmp_path}/kept"), "text") == list(zip(texts))
+
+
+def test_an_unknown_setting_is_refused_before_anything_is_read(spark):
+    with pytest.raises(ValueError, match="no setting fences"):
+        run(spark, "judge-quality", "absent", "unused", settings={"fences": 2})
