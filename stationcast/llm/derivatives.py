@@ -12,13 +12,21 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm.storage import store
 from stationcast.llm.vectors import Batches, cuts
-from stationcast.llm.warc import BATCH_BYTES, LINE_END, VERSION, header_field, read_warc, write_warc
+from stationcast.llm.warc import (
+    BATCH_BYTES,
+    LINE_END,
+    RECORDS,
+    VERSION,
+    header_field,
+    read_warc,
+    write_warc,
+)
 from stationcast.llm.web_pages import by_name, parse_fields, parse_response, read_page
 from stationcast.plans.reporting import Report, publish_report
 from stationcast.sources.scratch import scratch_scope
@@ -93,12 +101,24 @@ def _derive(header: str, block: bytes) -> Iterator[dict]:
         yield record(CONVERSION, page.text)
 
 
-def _derive_batches(batches: Batches) -> Batches:
+def _derive_batches(batches: Batches, schema: pa.Schema = DERIVED) -> Batches:
     for batch in batches:
         for rows in cuts(pc.binary_length(batch["block"]).to_numpy(), BATCH_BYTES):
             responses = zip(*batch[rows].to_pydict().values(), strict=True)
             derived = [record for response in responses for record in _derive(*response)]
-            yield pa.RecordBatch.from_pylist(derived, DERIVED)
+            yield pa.RecordBatch.from_pylist(derived, schema)
+
+
+def _derive_beside_damage(batches: Batches) -> Batches:
+    """Like `_derive_batches` for rows of `read_warc`; those with an `error` are passed on."""
+    for batch in batches:
+        yield batch.filter(batch["error"].is_valid())
+        responses = batch.filter(batch["error"].is_null()).select(DERIVED.names)
+        yield from _derive_batches([responses], RECORDS)
+
+
+def _has_type(kind: str) -> Column:
+    return F.lower(header_field("WARC-Type")) == kind
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -114,7 +134,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     other types or without a header give nothing. A repeated response gives its records again, other
     columns are ignored, and no rows give no rows. Needs no shuffle.
     """
-    responses = records.where(F.lower(header_field("WARC-Type")) == "response")
+    responses = records.where(_has_type("response"))
     whole = responses.select("header", F.coalesce("block", F.lit(b"")).alias("block"))
     return whole.mapInArrow(_derive_batches, from_arrow_schema(DERIVED))
 
@@ -122,14 +142,16 @@ def derive_records(records: DataFrame) -> DataFrame:
 def build_derivatives(spark: SparkSession, source: str, output: str) -> Report:
     """Derive the WARC folders `metadata` and `conversion` from the WARC files in `source`.
 
-    The table `damaged` names the files that could not be read to their end.
+    The table `damaged` names the files that could not be read to their end. The crawl is read once,
+    and only what is derived from it is stored.
     """
     with scratch_scope(spark):
-        records = store(read_warc(spark, source), "crawl")
-        damaged = records.where(F.col("error").isNotNull()).drop("header", "block")
+        records = read_warc(spark, source).where(_has_type("response") | F.isnotnull("error"))
+        found = records.mapInArrow(_derive_beside_damage, from_arrow_schema(RECORDS))
+        derived = store(found, "derived")
+        damaged = derived.where(F.isnotnull("error")).drop("header", "block")
         report = {"damaged_files": write_counted(damaged, f"{output}/damaged")}
-        derived = store(derive_records(records), "derived")
         for kind in CONTENT_TYPES:
-            files = write_warc(derived.where(header_field("WARC-Type") == kind), f"{output}/{kind}")
+            files = write_warc(derived.where(_has_type(kind)), f"{output}/{kind}")
             report[f"{kind}_records"] = files.agg(F.sum("n_records")).first()[0] or 0
     return publish_report(spark, output, "derivatives", report)

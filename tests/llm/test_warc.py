@@ -139,6 +139,8 @@ def test_the_job_keeps_what_precedes_damage_and_lists_the_damaged_files(spark, t
     (crawl / "empty.warc").write_bytes(b"")
     report = build_derivatives(spark, str(crawl), str(tmp_path))
     assert report == {"damaged_files": 2, "metadata_records": 3, "conversion_records": 3}
+    damaged = tuples(spark.read.parquet(str(tmp_path / "damaged")), "file_name", "record_no")
+    assert damaged == [("cut.warc", 1), ("junk.warc.gz", 0)]
     texts = tuples(read_warc(spark, str(tmp_path / "conversion")), "block")
     assert texts == [(b"page 0",), (b"page 1",), (b"page 2",)]
 
