@@ -1,6 +1,7 @@
 """The streaming search gives the ids of the SentencePiece library, and decoding undoes it."""
 
 import random
+import struct
 from itertools import cycle, islice
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tests.llm.corpus import documents, in_order, odd_rows, tuples
 
 # Protocol buffers merge, so these bytes at a model's end change one setting each.
 SQUEEZE_SPACES, WORD_MODEL = b"\x1a\x02\x20\x01", b"\x12\x02\x18\x03"
+UNIGRAM_MODEL = b"\x12\x02\x18\x01"
 
 PARTS = [*" \n\t=-.a1é梦🙂\0", "  ", " " * 17, "the", "ing", "tion", "====", "<s>", "Привет", "aaaa"]
 
@@ -99,6 +101,16 @@ def test_a_unigram_vocabulary_gives_the_likeliest_path(monkeypatch, max_lane_cha
     assert found == [piece for string in strings for piece in best_path(string, scores)]
 
 
+def test_a_unigram_model_gives_the_ids_of_the_library(model, supplied_rows):
+    # Runs of spaces score -1e9, which would swamp the library's sums in single precision.
+    unigram = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -99)) + UNIGRAM_MODEL
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(PARTS, k=12)) for _ in range(500)]
+    texts += [text for _, text in supplied_rows]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=unigram).encode(texts)
+    assert Tokenizer(unigram).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_model_that_normalises_is_followed_and_another_kind_refused(model):
     texts = ["  two   words ", "", " "]
     squeezing = model + SQUEEZE_SPACES
