@@ -20,7 +20,7 @@ from stationcast.sources.folders import (
     read_csv_files,
     read_csv_folder,
 )
-from stationcast.sources.scratch import scratch_scope
+from stationcast.sources.scratch import scratch_scope, staging_folder
 from stationcast.sources.station_csv import audit_headers, parse_station_files
 from stationcast.sources.tables import read_table, write_counted, write_tables
 from stationcast.sources.task_io import CSV_SUFFIX
@@ -44,9 +44,9 @@ def extract(spark: SparkSession, source: str, output: str, *, packed: bool = Fal
         archives = read_table(spark, source, ["archive_name", "archive_bytes"])
     else:
         archives = read_archive_folder(spark, source)
-    with scratch_scope(spark):
-        members, damaged = index_archives(archives)
-        manifest = unpack_latest(archives, members, f"{output}/csv", f"{output}/_staging")
+    with scratch_scope(spark), staging_folder(spark, output) as staging:
+        members, damaged = index_archives(archives, staging)
+        manifest = unpack_latest(members, f"{output}/csv", staging)
         counts = write_tables(output, {"manifest": manifest, "damaged": damaged})
     report = {"files_written": counts["manifest"], "damaged_archives": counts["damaged"]}
     return publish_report(spark, output, "extract", report)

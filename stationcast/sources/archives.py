@@ -1,11 +1,11 @@
 """Unpacking deliveries of gzip-compressed tar files.
 
 Gzip can't be split, so work is spread archive by archive, and each is streamed in constant
-memory. A first pass checks every archive to its end and lists its members. Spark then picks one
-member per file name, and a second pass writes or reads those.
+memory. One pass checks every archive to its end, lists its members and, for unpacking, copies them
+to a staging folder. Spark then picks one member per file name, and many tasks move those into
+place. So an archive is decompressed once, and its content is never shuffled.
 
-Archives in folders are never shuffled, only their names. Archives that are rows of a table stay
-where they are as long as the list of picked members is small enough to broadcast.
+Reading the picked members as rows, without files in between, takes a second pass.
 """
 
 from functools import partial, reduce
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.operators.joins import broadcast_if_small
+from stationcast.operators.joins import broadcast_if_small, join_lookup
 from stationcast.sources import task_io
 from stationcast.sources.files import make_folder
 from stationcast.sources.folders import PIECE_BYTES, list_files, task_count
@@ -40,23 +40,27 @@ def _spread(work: DataFrame, archives: DataFrame) -> DataFrame:
     return work.repartition(task_count(archives, COMPRESSED_TASK_BYTES), "archive_name")
 
 
-def index_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+def index_archives(archives: DataFrame, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The CSV members of the sound archives, and the damaged archives with their `error`.
 
-    `archives` has `archive_name` and `archive_bytes`, or comes from `read_archive_folder`.
+    `archives` has `archive_name` and `archive_bytes`, or comes from `read_archive_folder`. With a
+    `staging` folder, the members are also copied there for `unpack_latest`.
     """
-    schema = from_arrow_schema(task_io.MEMBER_SCHEMA)
-    members = _spread(archives, archives).mapInArrow(task_io.list_members, schema)
-    listed = materialize(members, "members")
-    sound = F.col("error").isNull()
-    return listed.where(sound).drop("error"), listed.where(~sound).select("archive_name", "error")
+    staging_uri = staging and make_folder(archives.sparkSession, staging)
+    read = partial(task_io.list_members, staging_uri=staging_uri)
+    found = _spread(archives, archives).mapInArrow(read, from_arrow_schema(task_io.MEMBER_SCHEMA))
+    listed, seen = materialize_measured(found, "members", n_rows=F.count("error"))
+    damaged = listed.where(F.isnotnull("error")).select("archive_name", "error")
+    names = damaged.drop("error")
+    members = join_lookup(listed, names, names.columns, "left_anti", lookup_rows=seen["n_rows"])
+    return members.drop("error"), damaged
 
 
 def _latest(members: DataFrame, *precedence: Column) -> DataFrame:
     """Per base name, the member that wins: the greatest archive name, then the later member."""
     place = F.struct(*precedence, "archive_name", "member_no")
-    winners = members.groupBy("file_name").agg(F.max(place).alias("place"))
-    return winners.select("place.archive_name", "place.member_no")
+    winner = F.max_by(F.struct(*members.columns), place).alias("winner")
+    return members.groupBy("file_name").agg(winner).select("winner.*")
 
 
 def _with_wanted(archives: DataFrame, winners: DataFrame) -> DataFrame:
@@ -85,20 +89,19 @@ def take_inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def unpack_latest(archives: DataFrame, members: DataFrame, folder: str, staging: str) -> DataFrame:
-    """A table of the files in `folder` that evaluating it writes there, one per base name.
+def unpack_latest(members: DataFrame, folder: str, staging: str) -> DataFrame:
+    """A table of the files that evaluating it moves from `staging` to `folder`, one per base name.
 
-    When a name recurs, the greatest archive name wins, then the later member. Files are completed
-    in `staging`, which must be on the same file system, and then moved over any older file.
+    When a name recurs, the greatest archive name wins, then the later member. Both folders must be
+    on the same file system. An older file is replaced, and none is ever seen half written.
     """
-    spark = archives.sparkSession
-    write = partial(
-        task_io.write_members,
+    spark = members.sparkSession
+    publish = partial(
+        task_io.publish_members,
         folder_uri=make_folder(spark, folder),
         staging_uri=make_folder(spark, staging),
     )
-    assigned = _with_wanted(archives, _latest(members))
-    return assigned.mapInArrow(write, from_arrow_schema(task_io.MANIFEST_SCHEMA))
+    return _latest(members).mapInArrow(publish, from_arrow_schema(task_io.MANIFEST_SCHEMA))
 
 
 def read_latest(

@@ -77,6 +77,18 @@ def materialize_measured(
     return materialize(rows.observe(measured, *named), label), measured.get
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in `parent` for files that are moved once complete. It ends with the block."""
+    location = f"{parent}/_staging-{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.mkdirs(path)
+    try:
+        yield location
+    finally:
+        filesystem.delete(path, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `materialize` makes inside the block as soon as the block ends."""

@@ -42,9 +42,6 @@ ENTRY_SCHEMA = pa.schema(
 MEMBER_PIECE_SCHEMA = pa.schema(
     {"archive_name": "string", "file_name": "string", "csv_text": "string"}
 )
-MEMBER_SCHEMA = pa.schema(
-    {"archive_name": "string", "member_no": "int64", "file_name": "string", "error": "string"}
-)
 MANIFEST_SCHEMA = pa.schema(
     {
         "file_name": "string",
@@ -54,6 +51,9 @@ MANIFEST_SCHEMA = pa.schema(
         "sha256": "string",
     }
 )
+MEMBER_SCHEMA = pa.schema(
+    [*MANIFEST_SCHEMA, ("member_no", "int64"), ("staged_name", "string"), ("error", "string")]
+)
 
 # Signs of a damaged archive. Errors of the file system are left out: they should fail the task.
 DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
@@ -135,7 +135,9 @@ def _csv_members(archive: dict) -> Iterator[tuple[int, str, IO[bytes]]]:
     with _open_archive(archive) as packed, gzip.open(packed) as unpacked:
         options = {"tarinfo": _StrictMember, "encoding": "utf-8", "errors": "replace"}
         with tarfile.open(fileobj=unpacked, mode="r|", **options) as members:
-            for number, member in enumerate(members):
+            for number, member in enumerate(iter(members.next, None)):
+                # `tarfile` would keep every header that it has read.
+                members.members.clear()
                 if member.isreg() and member.name.endswith(CSV_SUFFIX):
                     yield number, member.name, members.extractfile(member)
         # The checksum is only verified at the very end of the compressed stream.
@@ -147,45 +149,48 @@ def _base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def list_members(archives: Batches) -> Batches:
-    """One row per CSV member, or a single row with an `error` for a damaged archive."""
-    for archive in _rows(archives):
-        try:
-            found = [
-                {"member_no": number, "file_name": _base_name(path)}
-                for number, path, _ in _csv_members(archive)
-            ]
-        except DAMAGE as error:
-            found = [{"error": f"{type(error).__name__}: {error}"}]
-        rows = [{"archive_name": archive["archive_name"], **row} for row in found]
-        yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
-
-
-def _publish(content: IO[bytes], name: str, folder_uri: str, staging_uri: str) -> dict:
-    """Copy `content` to a staging file and move that into place, so none is seen half written."""
-    filesystem, target = _locate(folder_uri, name)
-    _, staged = _locate(staging_uri, uuid.uuid4().hex)
-    digest, size = hashlib.sha256(), 0
-    with filesystem.open_output_stream(staged, compression=None) as sink:
+def _stage(content: IO[bytes], staging_uri: str) -> dict:
+    """Copy `content` to a file that no other attempt of the task writes to."""
+    name, digest, size = uuid.uuid4().hex, hashlib.sha256(), 0
+    filesystem, path = _locate(staging_uri, name)
+    with filesystem.open_output_stream(path, compression=None) as sink:
         while chunk := content.read(BUFFER_BYTES):
             sink.write(chunk)
             digest.update(chunk)
             size += len(chunk)
-    filesystem.move(staged, target)
-    return {"file_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
-
-
-def write_members(archives: Batches, folder_uri: str, staging_uri: str) -> Batches:
-    """Write the members numbered in each archive's `wanted` list; one row per written file."""
-    for archive in _rows(archives):
-        wanted = set(archive["wanted"])
-        written = (
-            _publish(content, _base_name(path), folder_uri, staging_uri)
-            | {"archive_name": archive["archive_name"], "member_path": path}
-            for number, path, content in _csv_members(archive)
-            if number in wanted
-        )
-        yield from _batches(written, MANIFEST_SCHEMA)
+    return {"staged_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _listed(archive: dict, staging_uri: str | None) -> Iterator[dict]:
+    origin = {"archive_name": archive["archive_name"]}
+    try:
+        for number, path, content in _csv_members(archive):
+            member = {"member_no": number, "member_path": path, "file_name": _base_name(path)}
+            yield origin | member | (_stage(content, staging_uri) if staging_uri else {})
+    except DAMAGE as error:
+        yield origin | {"error": f"{type(error).__name__}: {error}"}
+
+
+def list_members(archives: Batches, staging_uri: str | None) -> Batches:
+    """One row per CSV member, which is copied to `staging_uri` if there is one.
+
+    A damaged archive gives the members before the damage, and then a row with an `error`.
+    """
+    members = chain.from_iterable(_listed(archive, staging_uri) for archive in _rows(archives))
+    return _batches(members, MEMBER_SCHEMA)
+
+
+def publish_members(members: Batches, folder_uri: str, staging_uri: str) -> Batches:
+    """Move staged `members` into place, unless an earlier attempt of the task has done so."""
+    for batch in members:
+        for member in batch.to_pylist():
+            filesystem, target = _locate(folder_uri, member["file_name"])
+            _, staged = _locate(staging_uri, member["staged_name"])
+            if filesystem.get_file_info(staged).is_file:
+                filesystem.move(staged, target)
+            elif filesystem.get_file_info(target).size != member["size_bytes"]:
+                raise FileNotFoundError(f"{staged} is gone, but has not become {target}")
+        yield batch.select(MANIFEST_SCHEMA.names)
 
 
 def _member_pieces(archive: dict, piece_bytes: int) -> Iterator[dict]:

@@ -4,11 +4,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from stationcast.plans import ingest
 from stationcast.queries import deliveries
 from stationcast.queries.common_sql import trim_and_split
 from stationcast.schema import STATION_FILE_SCHEMA
+from stationcast.sources.archives import index_archives, read_archive_folder, unpack_latest
 from stationcast.sources.folders import cut_packed_files, list_files, read_csv_folder
 from stationcast.sources.station_csv import audit_headers, parse_station_files
 from tests.support import brute_force
@@ -77,6 +79,7 @@ def test_a_folder_of_archives_is_unpacked_over_older_files(spark, awkward_dir, t
     expected = {name: file["content"] for name, file in brute_force.extract(awkward_dir).items()}
     written = {path.name: path.read_bytes() for path in (output / "csv").iterdir()}
     assert written == expected | {"unrelated.txt": b"stays"}
+    assert not list(output.glob("_staging*"))
     damaged = pq.read_table(output / "damaged")["archive_name"].to_pylist()
     assert sorted(damaged) == sorted(path.name for path in source.glob("x *"))
     assert report == {"files_written": len(expected), "damaged_archives": len(damaged)}
@@ -146,6 +149,16 @@ def test_one_archive_can_be_extracted_by_its_path(spark, scattered, tmp_path):
     assert report == {"files_written": 2, "damaged_archives": 0}
 
 
+def test_moving_staged_files_can_be_repeated_but_notices_lost_ones(spark, scattered, tmp_path):
+    staging = str(tmp_path / "staging")
+    members, _ = index_archives(read_archive_folder(spark, f"{scattered}/old"), staging)
+    manifest = unpack_latest(members, str(tmp_path / "csv"), staging)
+    assert sorted(manifest.collect()) == sorted(manifest.collect())
+    assert sorted(path.name for path in (tmp_path / "csv").iterdir()) == ["a.csv", "d.csv"]
+    with pytest.raises(PythonException, match="is gone"):
+        unpack_latest(members, str(tmp_path / "elsewhere"), staging).collect()
+
+
 def test_mixed_deliveries_are_read_once_and_name_their_source(spark, scattered, tmp_path):
     locations = ["new/2.tar.gz", "csv/*.csv", "*/*.csv", "old/*.tar.gz"]
     sources = [f"{scattered}/{location}" for location in locations]

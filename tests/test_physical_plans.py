@@ -10,7 +10,7 @@ from stationcast.operators.cleaning import clean, to_features
 from stationcast.operators.splitting import learn_split
 from stationcast.queries import diagnostics, features, screening, training_data
 from stationcast.queries.dataset import table, usable_train
-from stationcast.sources.archives import index_archives, unpack_latest
+from stationcast.sources.archives import index_archives, read_latest, unpack_latest
 from tests.support.compare import assert_same_rows
 
 
@@ -58,9 +58,10 @@ def test_cleaning_shuffles_the_reports_once(spark, small_dir, final_plan):
 def test_archives_in_a_table_are_not_shuffled(spark, small_dir, final_plan, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     archives = table(spark, small_dir, "station_archives")
-    members, _ = index_archives(archives)
-    plan = final_plan(unpack_latest(archives, members, f"{tmp_path}/csv", f"{tmp_path}/staging"))
-    assert "hashpartitioning" not in plan
+    members, _ = index_archives(archives, f"{tmp_path}/staging")
+    assert "hashpartitioning" not in final_plan(read_latest(archives, members))
+    plan = final_plan(unpack_latest(members, f"{tmp_path}/csv", f"{tmp_path}/staging"))
+    assert "archive_bytes" not in plan
 
 
 def test_a_sample_too_large_to_broadcast_shuffles_few_other_rows(spark, medium_dir, monkeypatch):
