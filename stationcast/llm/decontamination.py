@@ -123,8 +123,14 @@ def _seed_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return join_salted(store(doc_seeds, "document-seeds"), partners, "seed", spread_by=spot)
 
 
-def _matching_windows(hits: DataFrame, max_substitutions: int) -> DataFrame:
-    """The windows around `hits` that match: `start`, `width`, and a bit per `replaced` word."""
+def _matching_windows(docs: DataFrame, benchmark: DataFrame, max_substitutions: int) -> DataFrame:
+    """The windows around seed hits that match: `start`, `width`, and a bit per `replaced` word.
+
+    A window comes once for each seed in it, up to 25 times.
+    """
+    if not 0 <= max_substitutions <= MAX_SUBSTITUTIONS:
+        raise ValueError(f"the masks cover 0 to {MAX_SUBSTITUTIONS} substitutions")
+    hits = _seed_hits(docs, benchmark)
     own, theirs = F.col("context"), F.col("item.context")
     differing = sum((own[at] != theirs[at]).cast("int") * 2**at for at in range(CONTEXT_WORDS))
     n_before = F.least("position", "item.position", F.lit(WORDS_BEFORE))
@@ -167,9 +173,7 @@ def find_overlaps(
     Null and empty texts match nothing, repeated rows give their overlaps once, null ids are passed
     on, other columns are ignored, and there are no overlaps if either table is empty.
     """
-    if not 0 <= max_substitutions <= MAX_SUBSTITUTIONS:
-        raise ValueError(f"the masks cover 0 to {MAX_SUBSTITUTIONS} substitutions")
-    windows = _matching_windows(_seed_hits(docs, benchmark), max_substitutions)
+    windows = _matching_windows(docs, benchmark, max_substitutions).distinct()
     alignment = (*ROW_KEY, "item_id", "shift")
     in_order = Window.partitionBy(*alignment).orderBy("start")
     advance = F.col("start") - F.lag("start").over(in_order)
@@ -209,5 +213,9 @@ def judge_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, max_substitutions: int = MAX_SUBSTITUTIONS
 ) -> DataFrame:
-    """The rows of `docs` in which `find_overlaps` finds nothing, unchanged."""
-    return without(docs, find_overlaps(docs, benchmark, max_substitutions))
+    """The rows of `docs` in which `find_overlaps` finds nothing, unchanged.
+
+    One matching window settles it, so a contaminated document sends only its key into the shuffle.
+    """
+    windows = _matching_windows(docs, benchmark, max_substitutions)
+    return without(docs, windows.select(*ROW_KEY).distinct())
