@@ -17,10 +17,11 @@ from stationcast.llm.near_copies import drop_near_copies, group_near_copies
 from stationcast.llm.personal_data import find_personal_data, mask_personal_data
 from stationcast.llm.quality import drop_low_quality, judge_quality
 from stationcast.llm.repeats import find_repeats, remove_repeats
-from stationcast.llm.sharding import open_layout, reshard
+from stationcast.llm.sharding import MANIFEST, adopt_layout, open_layout, reshard
 from stationcast.llm.tokenizing import decode_documents, encode_documents
 from stationcast.llm.urls import Rule, drop_blocked_urls, judge_urls
 from stationcast.session import build_session
+from stationcast.sources.files import exists
 
 # These read the Parquet table `--source` and write their result to `--output`.
 TABLE_JOBS: dict[str, Callable] = {
@@ -43,8 +44,12 @@ TABLE_JOBS: dict[str, Callable] = {
 
 
 def reshard_evenly(spark: SparkSession, source: str, output: str, n_shards: int) -> None:
-    """Turn the layout in `source` into one of `n_shards` equal shards, moving the fewest bytes."""
-    layout = open_layout(spark, source)
+    """Turn the shards in `source` into `n_shards` equal ones, moving the fewest bytes.
+
+    `source` is an earlier result of this job, or a Parquet table in folders named `shard=<number>`.
+    """
+    is_layout = exists(spark, f"{source}/{MANIFEST}")
+    layout = open_layout(spark, source) if is_layout else adopt_layout(spark, source)
     reshard(spark, layout, even_capacities(layout.sizes().total(), n_shards), output)
 
 

@@ -23,6 +23,7 @@ from stationcast.sources.tables import small_table
 
 # Names the folders of a layout, and is not a column of its files.
 SHARD_FOLDER = "shard"
+MANIFEST = "manifest.json"
 
 
 class ShardFile(NamedTuple):
@@ -65,6 +66,16 @@ def document_size() -> Column:
     return F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 1
 
 
+def _measure_files(spark: SparkSession, folder: str, shard: str) -> list[ShardFile]:
+    """The files with rows of the table in `folder`, which is partitioned by the column `shard`."""
+    rows = spark.read.schema(f"text string, {shard} int").parquet(folder)
+    by_file = rows.groupBy(shard, "_metadata.file_path").agg(F.count("*"), F.sum(document_size()))
+    files = [ShardFile(*row) for row in by_file.collect()]
+    if len({file.uri for file in files if file.shard is not None}) < len(files):
+        raise ValueError(f"every file of {folder} must belong to exactly one {shard}")
+    return sorted(files)
+
+
 def _write_files(placed: DataFrame, folder: str) -> list[ShardFile]:
     """Write each `document` under its `shard`, into a folder that must not exist yet."""
     spark, schema = placed.sparkSession, placed.schema["document"].dataType
@@ -74,14 +85,12 @@ def _write_files(placed: DataFrame, folder: str) -> list[ShardFile]:
     with releasing_shuffles(spark):
         rows = placed.select("document.*", F.col("shard").alias(name))
         rows.write.parquet(f"{folder}/files", partitionBy=name)
-    written = spark.read.schema(f"text string, {name} int").parquet(f"{folder}/files")
-    by_file = written.groupBy(name, "_metadata.file_path").agg(F.count("*"), F.sum(document_size()))
-    return sorted(ShardFile(*row) for row in by_file.collect())
+    return _measure_files(spark, f"{folder}/files", name)
 
 
 def _publish(spark: SparkSession, layout: Layout, folder: str) -> Layout:
     content = {"schema": layout.schema.jsonValue(), "files": [f._asdict() for f in layout.files]}
-    write_json(spark, f"{folder}/manifest.json", content)
+    write_json(spark, f"{folder}/{MANIFEST}", content)
     return layout
 
 
@@ -93,12 +102,18 @@ def write_layout(docs: DataFrame, shard: Column, folder: str) -> Layout:
 
 def open_layout(spark: SparkSession, folder: str) -> Layout:
     """The layout that was written to `folder`. Its manifest comes last, so it is complete."""
-    if (manifest := read_json(spark, f"{folder}/manifest.json")) is None:
+    if (manifest := read_json(spark, f"{folder}/{MANIFEST}")) is None:
         raise FileNotFoundError(f"{folder} holds no finished layout")
     files = [ShardFile(**file) for file in manifest["files"]]
     return Layout(files, StructType.fromJson(manifest["schema"]))
 
 
+def adopt_layout(spark: SparkSession, folder: str) -> Layout:
+    """The layout of any Parquet table in folders named `shard=<number>`. Nothing is rewritten."""
+    schema = spark.read.parquet(folder).drop(SHARD_FOLDER).schema
+    return Layout(_measure_files(spark, folder, SHARD_FOLDER), schema)
+
+
 def read_layout(spark: SparkSession, layout: Layout) -> DataFrame:
     """The documents of `layout`, with their `size`, `shard` and `slot`, which counts up from 0."""
     n_rows, places = Counter(), []

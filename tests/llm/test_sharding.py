@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stationcast.llm.__main__ import reshard_evenly
 from stationcast.llm.flow import SINK, SOURCE, Network, Transfer, even_capacities, plan_transfers
-from stationcast.llm.sharding import open_layout, read_layout, reshard, write_layout
+from stationcast.llm.sharding import adopt_layout, open_layout, read_layout, reshard, write_layout
 from tests.llm.corpus import documents, odd_rows, prose, tuples
 from tests.support.compare import assert_same_rows
 
@@ -82,6 +83,24 @@ def test_shrinking_keeps_every_odd_row_and_column_in_gapless_slots(spark, tmp_pa
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def test_a_plain_partitioned_table_can_be_resharded_again_and_again(spark, tmp_path):
+    rows = [(at, prose(20, at)) for at in range(600)]
+    docs = documents(spark, rows).withColumn("shard", F.col("doc_id") % 2)
+    docs.write.parquet(f"{tmp_path}/2", partitionBy="shard")
+    for n_shards in (3, 4):
+        reshard_evenly(spark, f"{tmp_path}/{n_shards - 1}", f"{tmp_path}/{n_shards}", n_shards)
+    layout = open_layout(spark, f"{tmp_path}/4")
+    assert layout.sizes() == pytest.approx(even_capacities(layout.sizes().total(), 4), rel=0.02)
+    assert_same_rows(read_layout(spark, layout).drop("size", "shard", "slot"), docs.drop("shard"))
+
+
+def test_a_table_whose_files_mix_shards_is_not_adopted(spark, tmp_path):
+    docs = documents(spark, [(1, "a"), (2, "b")], n_partitions=1)
+    docs.withColumn("shard", F.col("doc_id").cast("int")).write.parquet(f"{tmp_path}/mixed")
+    with pytest.raises(ValueError, match="exactly one shard"):
+        adopt_layout(spark, f"{tmp_path}/mixed")
+
+
 def test_an_empty_layout_stays_empty(spark, tmp_path):
     old = write_layout(documents(spark, []), F.lit(0), str(tmp_path / "old"))
     new = reshard(spark, old, even_capacities(0, 16), str(tmp_path / "new"))
