@@ -27,32 +27,43 @@ FRAGMENTS = pa.schema(
     {
         "block": pa.int64(),
         "content": pa.binary(),
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "first_place": pa.int64(),
         "last_place": pa.int64(),
         "starts": pa.list_(pa.int32()),
     }
 )
 
+BLOCK_ORDER = ("place", *ROW_KEY, "n_bytes")
+
 # A window's position in its chunk rides in the low bits of the hashes that are compared.
 CHUNK_WINDOWS = 1 << 15
 POSITION_MASK = np.uint64((1 << 24) - 1)
 
 
-class Block:
-    """The documents of one block end to end, in an order that is the same in every pass."""
+class Outline:
+    """Where the documents of one block lie end to end. Their order is the same in every pass."""
 
     def __init__(self, docs: pa.Table):
-        ordered = docs.sort_by([("place", "ascending"), ("text", "ascending")])
+        ordered = docs.select(BLOCK_ORDER).sort_by([(name, "ascending") for name in BLOCK_ORDER])
         self.row_keys = ordered.select(ROW_KEY)
         self.places = ordered["place"].to_numpy()
-        self.data, self.bounds = vectors.flat_bytes(ordered["text"].combine_chunks())
+        self.bounds = vectors.bounds_of(ordered["n_bytes"].to_numpy())
 
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         """The document that holds each of the byte `positions`."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
+class Block(Outline):
+    """An outline with the bytes of its documents."""
+
+    def __init__(self, docs: pa.Table):
+        super().__init__(docs)
+        ordered = docs.sort_by([(name, "ascending") for name in (*BLOCK_ORDER, "text")])
+        self.data, _ = vectors.flat_bytes(ordered["text"].combine_chunks())
+
+
 class Anchors(NamedTuple):
     """A block's anchors in text order, each chosen by the windows from `first` up to `end`."""
 
@@ -82,6 +93,11 @@ def _anchor_bytes(min_bytes: int) -> int:
     return max(min_bytes * 4 // 9, 8)
 
 
+def sighting_share(min_bytes: int) -> float:
+    """About how many bytes of sightings a byte of text gives, if none of it recurs in its block."""
+    return SIGHTING.itemsize * 2 / (min_bytes - _anchor_bytes(min_bytes) + 2)
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while step := min(covered, width - covered):
@@ -117,8 +133,10 @@ def _agreed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(least == np.maximum.reduceat(values, starts), least, 0)
 
 
-def report_anchors(number: int, docs: pa.Table, min_bytes: int, n_parts: int) -> pa.Table:
-    """The sightings of block `number`: one per different anchor, however often it occurs there."""
+def report_anchors(
+    number: int, docs: pa.Table, min_bytes: int, n_parts: int, parts: range
+) -> pa.Table:
+    """The sightings of block `number` for `parts`: one per different anchor, however frequent."""
     anchors = find_anchors(Block(docs), min_bytes)
     distance = np.diff(anchors.position).view(np.uint64)
     adjacent = np.diff(anchors.row) == 0
@@ -127,7 +145,8 @@ def report_anchors(number: int, docs: pa.Table, min_bytes: int, n_parts: int) ->
     after[:-1] = np.where(adjacent, anchors.hash[1:] + distance, 0)
 
     keys = anchors.keys(n_parts)
-    order = np.argsort(keys, kind="stable")
+    wanted = np.flatnonzero((keys >= parts.start << 32) & (keys < parts.stop << 32))
+    order = wanted[np.argsort(keys[wanted], kind="stable")]
     new_key = vectors.is_new(keys[order])
     starts = np.flatnonzero(new_key)
     n_rows = np.add.reduceat(new_key | vectors.is_new(anchors.row[order]), starts, dtype=np.int64)
@@ -198,7 +217,7 @@ def cut_fragments(
     columns = [
         np.full(len(numbers), number),
         list(numbers),
-        pa.array(buckets[leaders], mask=leaders >= len(cores)),
+        pa.array(buckets[leaders].astype(np.int32), mask=leaders >= len(cores)),
         np.minimum.reduceat(places, bounds[:-1]),
         np.maximum.reduceat(places, bounds[:-1]),
         vectors.as_lists(starts[order].astype(np.int32), bounds),

@@ -5,11 +5,18 @@ occurs once. So the documents are dealt into blocks, a census of hashes finds th
 recur (`fragments`), and equal fragments are merged. Each task then builds the enhanced suffix array
 of some buckets of fragments and scans it for maximal repeats (`suffixes`), which are joined back to
 all occurrences. Hashes only route the text: whether two passages are equal is decided on bytes.
+
+The larger a corpus, the more of each text recurs in it, so fragments grow faster than the corpus.
+Census and index therefore run in passes, each over as many keys as fit into a fixed share of the
+corpus's size. A pass frees its shuffles before the next one starts, and leaves only its answers.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +27,33 @@ from pyspark.sql import functions as F
 from stationcast.llm import vectors
 from stationcast.llm.documents import ROW_KEY, attach, place, row_key, whole_text
 from stationcast.llm.extension import extend_groups
-from stationcast.llm.fragments import FRAGMENTS, Block, cut_fragments, report_anchors, take_census
+from stationcast.llm.fragments import (
+    FRAGMENTS,
+    Block,
+    Outline,
+    cut_fragments,
+    report_anchors,
+    sighting_share,
+    take_census,
+)
 from stationcast.llm.parcels import PARCELS, per_block, per_group
-from stationcast.llm.storage import store, store_result
+from stationcast.llm.storage import packing_tightly, store, store_result
 from stationcast.llm.suffixes import REPEATS, index_fragments
 
 # What a row weighs in a block besides its text.
 ROW_BYTES = 32
 
+# What a fragment weighs in a pass besides its text and its starts.
+FRAGMENT_BYTES = 48
+
+# A pass takes on this share of the bytes of all blocks, or of a small corpus those of so many.
+PASS_SHARE = 0.6
+MIN_PASS_BLOCKS = 64
+
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 KEYS = dict.fromkeys(ROW_KEY, pa.int64())
 REMAINS = pa.schema(KEYS | {"n_bytes": "int64", "removed": pa.list_(SPAN), "kept": "binary"})
+CUTS = pa.schema({"block": "int64", "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32())})
 OCCURRENCES = pa.schema(
     {"repeat_id": "binary", "n_bytes": "int64", "first_doc_id": "int64", **KEYS, "start": "int64"}
 )
@@ -53,30 +76,89 @@ class RepeatSearch:
             raise ValueError("repeats must have at least 8 bytes")
 
 
-def _matches(blocks: DataFrame, n_blocks: int, search: RepeatSearch) -> DataFrame:
-    """Per block and fragment: where it `starts` there, and the maximal repeats within it."""
-    sizes = {"min_bytes": search.min_bytes, "n_parts": n_blocks}
-    sightings = per_group(blocks, "block", partial(report_anchors, **sizes), PARCELS)
-    census = per_group(sightings, "part", partial(take_census, crowd=search.crowd), PARCELS)
-    cut = per_block(blocks, store(census, "anchors"), partial(cut_fragments, **sizes), FRAGMENTS)
+class Blocks(NamedTuple):
+    """Documents with the number of their `block`. If `merged`, equal rows come only once."""
+
+    rows: DataFrame
+    n_blocks: int
+    merged: bool
+
+
+def _deal(docs: DataFrame, search: RepeatSearch) -> Blocks:
+    text = whole_text().cast("binary")
+    n_bytes = F.octet_length(text).cast("long").alias("n_bytes")
+    rows = docs.select(*row_key(), place().alias("place"), n_bytes, text.alias("text"))
+    weight = F.col("n_bytes") + ROW_BYTES
+    by_key = rows.groupBy(*ROW_KEY).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+    total, most_repeated = by_key.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    # Equal rows share a block. If that would swell one, they are answered once and joined back.
+    flooded = (most_repeated or 0) > search.block_bytes
+    if flooded:
+        rows = store(rows.distinct(), "different-rows")
+    n_blocks = (total or 0) // search.block_bytes + 1
+    block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks))
+    return Blocks(rows.withColumn("block", block), n_blocks, flooded)
+
+
+def _count_passes(n_bytes: float, blocks: Blocks, search: RepeatSearch) -> int:
+    room = max(PASS_SHARE * blocks.n_blocks, MIN_PASS_BLOCKS) * search.block_bytes
+    return max(math.ceil(n_bytes / room), 1)
+
+
+def _census(blocks: Blocks, search: RepeatSearch) -> DataFrame:
+    """The parcels that tell each block which of its anchors are shared."""
+    n_parts = blocks.n_blocks
+
+    def findings(parts: range) -> DataFrame:
+        report = partial(report_anchors, min_bytes=search.min_bytes, n_parts=n_parts, parts=parts)
+        sightings = per_group(blocks.rows, "block", report, PARCELS)
+        census = per_group(sightings, "part", partial(take_census, crowd=search.crowd), PARCELS)
+        return store(census, "anchors")
 
-    fragments = store(cut, "fragments").withColumn("fragment_id", F.unhex(F.md5("content")))
+    n_bytes = sighting_share(search.min_bytes) * blocks.n_blocks * search.block_bytes
+    n_passes = _count_passes(n_bytes, blocks, search)
+    borders = [n_parts * turn // n_passes for turn in range(n_passes + 1)]
+    return reduce(DataFrame.union, [findings(range(*ends)) for ends in pairwise(borders)])
+
+
+def _matches(fragments: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Per block and fragment: where it `starts` there, and the maximal repeats within it.
+
+    `fragments` must hold all rows of its buckets.
+    """
+    fragment_id = F.unhex(F.md5("content")).alias("fragment_id")
     different = fragments.groupBy("content", "bucket").agg(
         F.min("first_place").alias("first_place"), F.max("last_place").alias("last_place")
     )
-    routed = different.withColumns(
-        {
-            "fragment_id": F.unhex(F.md5("content")),
-            "bucket": F.pmod(F.coalesce("bucket", F.xxhash64("content")), F.lit(n_blocks)),
-        }
-    )
+    named = different.select("*", fragment_id)
     repeats = per_group(
-        routed, "bucket", lambda _, rows: index_fragments(rows, search.min_bytes), REPEATS
+        named, "bucket", lambda _, rows: index_fragments(rows, search.min_bytes), REPEATS
     )
-    occurrences = fragments.select("block", "fragment_id", "starts")
+    occurrences = fragments.select("block", fragment_id, "starts")
     return occurrences.join(store(repeats, "repeats"), "fragment_id").drop("fragment_id")
 
 
+def _search(blocks: Blocks, search: RepeatSearch, answer: Callable, schema: pa.Schema) -> DataFrame:
+    """What `answer` makes of each block's outline and the repeats that each pass finds in it."""
+    with packing_tightly(blocks.rows.sparkSession):
+        cut = partial(cut_fragments, min_bytes=search.min_bytes, n_parts=blocks.n_blocks)
+        census = _census(blocks, search)
+        fragments = store(per_block(blocks.rows, census, cut, FRAGMENTS), "fragments")
+        outlines = store(blocks.rows.drop("text"), "outlines")
+
+        weight = F.octet_length("content").cast("long") + 4 * F.size("starts") + FRAGMENT_BYTES
+        n_passes = _count_passes(fragments.agg(F.sum(weight)).first()[0] or 0, blocks, search)
+        key = F.coalesce("bucket", F.xxhash64("content"))
+        routed = fragments.withColumn("bucket", F.pmod(key, F.lit(blocks.n_blocks * n_passes)))
+        unwanted = [] if "repeat_id" in schema.names else ["repeat_ids"]
+
+        def answers(turn: int) -> DataFrame:
+            matches = _matches(routed.where(F.col("bucket") % n_passes == turn), search)
+            return store(per_block(outlines, matches.drop(*unwanted), answer, schema), "answers")
+
+        return reduce(DataFrame.union, map(answers, range(n_passes)))
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
@@ -98,7 +180,7 @@ def _occurrences(matches: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _list_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
-    block = Block(docs)
+    block = Outline(docs)
     figures = [pc.list_flatten(matches[name]) for name in ("repeat_ids", "lengths", "first_places")]
     portions = [OCCURRENCES.empty_table()]
     for position, repeat in _occurrences(matches):
@@ -108,14 +190,28 @@ def _list_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
     return pa.concat_tables(portions)
 
 
-def _cut_occurrences(_: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
-    block = Block(docs)
+def _covered(reach: np.ndarray) -> np.ndarray:
+    """Whether each byte lies in a span, given where the longest span from each byte ends."""
+    return np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
+
+
+def _list_cuts(number: int, docs: pa.Table, matches: pa.Table) -> pa.Table:
+    """The runs of bytes of block `number` in which a repeat occurs after its first document."""
+    block = Outline(docs)
     lengths, first_places = _flat(matches["lengths"]), _flat(matches["first_places"])
-    reach = np.zeros(len(block.data), np.int32)
+    reach = np.zeros(block.bounds[-1], np.int32)
     for position, repeat in _occurrences(matches):
         later = first_places[repeat] < block.places[block.row_at(position)]
         np.maximum.at(reach, position[later], (position + lengths[repeat])[later])
-    removed = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
+    edges = np.flatnonzero(np.diff(_covered(reach), prepend=False, append=False)).astype(np.int32)
+    return pa.table([[number], [edges[::2]], [edges[1::2]]], schema=CUTS)
+
+
+def _make_cuts(_: int, docs: pa.Table, cuts: pa.Table) -> pa.Table:
+    block = Block(docs)
+    reach = np.zeros(len(block.data), np.int32)
+    np.maximum.at(reach, _flat(cuts["starts"]), _flat(cuts["ends"]))
+    removed = _covered(reach)
 
     borders = np.union1d(np.flatnonzero(vectors.is_new(removed)), block.bounds)
     is_span = removed[borders[:-1]]
@@ -137,30 +233,6 @@ def _for_each_row(docs: DataFrame, answers: DataFrame) -> DataFrame:
     return attach(docs, answers, "inner").drop("document")
 
 
-def _search(
-    docs: DataFrame, search: RepeatSearch, answer: Callable, schema: pa.Schema
-) -> DataFrame:
-    """What `answer` makes of each block of `docs` and the repeats that occur in it."""
-    text = whole_text().cast("binary")
-    rows = docs.select(*row_key(), place().alias("place"), text.alias("text"))
-    weight = F.octet_length("text").cast("long") + ROW_BYTES
-    by_key = rows.groupBy(*ROW_KEY).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
-    total, most_repeated = by_key.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-    # Equal rows share a block. If that would swell one, they are answered once and joined back.
-    flooded = (most_repeated or 0) > search.block_bytes
-    if flooded:
-        rows = store(rows.distinct(), "different-rows")
-    n_blocks = (total or 0) // search.block_bytes + 1
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks)))
-
-    unwanted = [] if "repeat_id" in schema.names else ["repeat_ids"]
-    matches = store_result(
-        docs.sparkSession, "matches", lambda: _matches(blocks, n_blocks, search).drop(*unwanted)
-    )
-    answers = per_block(blocks, matches, answer, schema)
-    return _for_each_row(docs, answers) if flooded else answers
-
-
 def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of the maximal repeats that documents with different ids share.
 
@@ -175,7 +247,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     """
 
     def whole_groups() -> DataFrame:
-        return extend_groups(docs, _search(docs, search, _list_occurrences, OCCURRENCES))
+        occurrences = _search(_deal(docs, search), search, _list_occurrences, OCCURRENCES)
+        return extend_groups(docs, occurrences)
 
     groups = store_result(docs.sparkSession, "repeat-groups", whole_groups)
     return _for_each_row(docs, groups).drop("row_hash")
@@ -191,4 +264,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Null and empty texts have no bytes. Repeats within a document, or between rows of one id, stay.
     A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
-    return _search(docs, search, _cut_occurrences, REMAINS).drop("row_hash")
+    blocks = _deal(docs, search)
+    find_cuts = partial(_search, blocks, search, _list_cuts, CUTS)
+    cuts = store_result(docs.sparkSession, "cuts", find_cuts)
+    remains = per_block(blocks.rows, cuts, _make_cuts, REMAINS)
+    return (_for_each_row(docs, remains) if blocks.merged else remains).drop("row_hash")

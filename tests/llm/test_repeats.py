@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm import queries
+from stationcast.llm import queries, repeats
+from stationcast.llm.parcels import per_group
 from stationcast.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from stationcast.llm.suffixes import NOTHING, maximal_intervals
 from tests.llm.corpus import documents, edited, in_order, odd_rows, place, prose, tuples
@@ -102,6 +103,25 @@ def test_removal_matches_brute_force(spark, many_partitions, search):
     assert found == in_order(brute_force(rows, search.min_bytes))
 
 
+def test_no_shuffle_outweighs_a_corpus_of_recurring_phrases(spark, monkeypatch):
+    rng = random.Random(3)
+    phrases = [prose(7, n) for n in range(700)]
+    rows = [(doc_id, " ".join(rng.choices(phrases, k=12))) for doc_id in range(300)]
+    n_bytes = sum(len(text.encode()) for _, text in rows)
+    shuffled = defaultdict(list)
+
+    def weighing(table, key, *how):
+        if payload := {"part": "records", "bucket": "content"}.get(key):
+            shuffled[key].append(table.selectExpr(f"sum(octet_length({payload}))").first()[0])
+        return per_group(table, key, *how)
+
+    monkeypatch.setattr(repeats, "per_group", weighing)
+    found = remove_repeats(documents(spark, rows), RepeatSearch(block_bytes=n_bytes // 110))
+    assert tuples(found) == in_order(brute_force(rows, 50))
+    assert max(shuffled["part"]) < 0.7 * n_bytes < sum(shuffled["part"])
+    assert max(shuffled["bucket"]) < 0.7 * n_bytes < sum(shuffled["bucket"])
+
+
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage = prose(400, "passage")
     n_bytes = len(passage.encode())
