@@ -4,8 +4,9 @@ import pytest
 from pyspark import SparkContext
 
 from stationcast.ml.catalog import tuned
-from stationcast.ml.fitting import fit_model, predict, spread_for
+from stationcast.ml.fitting import fit_model, predict, save_model, spread_for
 from stationcast.operators.diagnostics import scored_rows
+from stationcast.plans import models as jobs
 from tests.support.compare import assert_same_rows
 
 
@@ -40,3 +41,11 @@ def test_rows_are_dealt_anew_only_if_few_tasks_would_score_them(one_split):
     assert spread.rdd.getNumPartitions() == 4
     assert_same_rows(spread, one_split)
     assert spread_for(model, spread) is spread
+
+
+def test_a_saved_forest_scores_a_single_file_on_all_cores(spark, one_split, tmp_path):
+    model, source = str(tmp_path / "model"), str(tmp_path / "rows")
+    save_model(small_model(one_split, "rf"), model)
+    one_split.write.parquet(source)
+    assert jobs.score(spark, model, source, str(tmp_path))["n_rows"] == 40_000
+    assert len(list((tmp_path / "predictions").glob("*.parquet"))) == 4
