@@ -3,6 +3,7 @@
 import pytest
 from pyspark import SparkContext
 
+from stationcast.ml import inspection
 from stationcast.ml.catalog import tuned
 from stationcast.ml.fitting import fit_model, predict, save_model, spread_for
 from stationcast.operators.diagnostics import scored_rows
@@ -49,3 +50,16 @@ def test_a_saved_forest_scores_a_single_file_on_all_cores(spark, one_split, tmp_
     one_split.write.parquet(source)
     assert jobs.score(spark, model, source, str(tmp_path))["n_rows"] == 40_000
     assert len(list((tmp_path / "predictions").glob("*.parquet"))) == 4
+
+
+def test_the_loss_history_is_worked_out_on_all_cores(one_split, monkeypatch):
+    model, staged_mse, n_tasks = small_model(one_split, "gbrt"), inspection.staged_mse, []
+
+    def counting_tasks(model, rows, n_rows):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return staged_mse(model, rows, n_rows)
+
+    monkeypatch.setattr(inspection, "staged_mse", counting_tasks)
+    history = inspection.boosting_loss_history(model, one_split, one_split).collect()
+    assert n_tasks == [4, 4]
+    assert [row.test_mse for row in history] == pytest.approx(staged_mse(model, one_split, 40_000))
