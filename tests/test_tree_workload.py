@@ -4,7 +4,7 @@ import pytest
 from pyspark import SparkContext
 
 from stationcast.ml import inspection
-from stationcast.ml.catalog import tuned
+from stationcast.ml.catalog import TUNED, tuned
 from stationcast.ml.fitting import fit_model, predict, save_model, spread_for
 from stationcast.operators.diagnostics import scored_rows
 from stationcast.plans import models as jobs
@@ -63,3 +63,11 @@ def test_the_loss_history_is_worked_out_on_all_cores(one_split, monkeypatch):
     history = inspection.boosting_loss_history(model, one_split, one_split).collect()
     assert n_tasks == [4, 4]
     assert [row.test_mse for row in history] == pytest.approx(staged_mse(model, one_split, 40_000))
+
+
+def test_the_tuned_forest_is_the_same_without_a_node_id_per_row_and_tree(one_split):
+    assert not TUNED["rf"].estimator().getCacheNodeIds()
+    lean = tuned("rf", {"trees": 3, "depth": 3})
+    specs = lean, lean.with_setting("cacheNodeIds", True)
+    models = [fit_model(one_split, spec, ["dew"]) for spec in specs]
+    assert_same_rows(*(predict(model, one_split.limit(89)) for model in models))
