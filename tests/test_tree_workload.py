@@ -4,8 +4,8 @@ import pytest
 from pyspark import SparkContext
 
 from stationcast.ml import inspection
-from stationcast.ml.catalog import TUNED, tuned
-from stationcast.ml.fitting import fit_model, predict, save_model, spread_for
+from stationcast.ml.catalog import GRIDS, TUNED, tuned
+from stationcast.ml.fitting import fit_model, predict, save_model, spread_for, training_set
 from stationcast.operators.diagnostics import scored_rows
 from stationcast.plans import models as jobs
 from tests.support.compare import assert_same_rows
@@ -71,3 +71,10 @@ def test_the_tuned_forest_is_the_same_without_a_node_id_per_row_and_tree(one_spl
     specs = lean, lean.with_setting("cacheNodeIds", True)
     models = [fit_model(one_split, spec, ["dew"]) for spec in specs]
     assert_same_rows(*(predict(model, one_split.limit(89)) for model in models))
+
+
+def test_a_task_of_the_searched_forest_holds_no_more_as_the_table_grows(one_split):
+    assert not any(spec.estimator().getCacheNodeIds() for spec in GRIDS["rf"])
+    for n_rows, n_tasks in ((5_000_000, 10), (15_000_000, 30)):
+        with training_set(one_split, ["dew"], for_trees=True, n_rows=n_rows) as prepared:
+            assert prepared.scaled.rdd.getNumPartitions() == n_tasks
