@@ -1,6 +1,8 @@
 """Chains of jobs resume after a stop, and the command line reaches every job."""
 
 import json
+from pathlib import Path
+from threading import Event
 
 import pandas as pd
 import pytest
@@ -81,6 +83,30 @@ def test_a_finished_model_is_not_fitted_again(spark, small_dir, tmp_path, monkey
     assert pd.read_parquet(tmp_path / "comparison").model_name.tolist() == ["elastic"]
 
 
+def test_tree_models_take_turns_beside_the_linear_model(spark, tmp_path, monkeypatch):
+    # The errors are made up for the test.
+    errors = {"elastic": 2.0, "gbrt": 1.0, "rf": 3.0}
+    started = {name: Event() for name in errors}
+    (source := tmp_path / "input").write_text("rows")
+
+    def fit(spark, name, source, output):
+        started[name].set()
+        if name == "rf":
+            assert started["elastic"].wait(60)
+            assert not started["gbrt"].wait(2)
+        Path(output, "model").mkdir(parents=True)
+        return {"n_train": 1}
+
+    def score(spark, model, source, output, *, usable_only):
+        return {"n_rows": 1, "rmse": errors[Path(output).name], "mae": 0.0, "r2": 0.0}
+
+    monkeypatch.setattr(models, "fit", fit)
+    monkeypatch.setattr(models, "score", score)
+    reports = workflows.compare_models(spark, str(source), str(source), str(tmp_path))
+    assert list(reports) == ["elastic", "gbrt", "rf"]
+    assert pd.read_parquet(tmp_path / "comparison").model_name.tolist() == ["gbrt", "elastic", "rf"]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stopped:
